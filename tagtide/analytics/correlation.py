@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import hour_index
 from tagtide.operators.components import component_roots
-from tagtide.operators.joins import salted_join
+from tagtide.operators.joins import salt_of, salted_join
 from tagtide.runtime import materialize
 
 HAND_SIZE = 512
 
-_GROUP_SALTS = 256
 # Below this ratio of variance to sum of squares, the one-pass formula has lost too many digits.
 _WELL_CONDITIONED = 1e-6
 
@@ -28,12 +27,16 @@ _WELL_CONDITIONED = 1e-6
 def hourly_curves(points: DataFrame, group: Column, member: Column) -> DataFrame:
     """One saved row per group and member, with its ``curve`` of maxima per UTC hour."""
     hours = (
-        points.select(group.alias("group"), member.alias("member"), hour_index().alias("hour"), "value")
+        points.select(
+            group.alias("group"), member.alias("member"), hour_index().alias("hour"), "value"
+        )
         .where(F.isnotnull("group") & F.isnotnull("member"))
         .groupBy("group", "member", "hour")
         .agg(F.max("value").alias("value"))
     )
-    curves = hours.groupBy("group", "member").agg(F.collect_list(F.struct("hour", "value")).alias("curve"))
+    curves = hours.groupBy("group", "member").agg(
+        F.collect_list(F.struct("hour", "value")).alias("curve")
+    )
     return materialize(curves, "curves")
 
 
@@ -85,11 +88,8 @@ def correlated_groups(
         .select("group", "member", F.coalesce("parent", "member").alias("root"))
     )
     sizes = members.groupBy("group", "root").agg(F.count("*").alias("size"))
-    return salted_join(members, sizes, ["group", "root"], _member_hash(F.lit(_GROUP_SALTS)))
-
-
-def _member_hash(modulus: Column) -> Column:
-    return F.pmod(F.xxhash64("member"), modulus)
+    sized = salted_join(members, sizes, ["group", "root"], salt_of("member"))
+    return sized.select("group", "member", "root", "size")
 
 
 def _compare_hands(
@@ -102,8 +102,8 @@ def _compare_hands(
     eligible = curves.where(F.size("curve") >= min_hours)
     hands = eligible.groupBy("group").agg(F.ceil(F.count("*") / hand_size).alias("n_hands"))
     dealt = (
-        salted_join(eligible, hands, ["group"], _member_hash(F.lit(_GROUP_SALTS)))
-        .withColumn("hand", _member_hash(F.col("n_hands")))
+        salted_join(eligible, hands, ["group"], salt_of("member"))
+        .withColumn("hand", salt_of("member", F.col("n_hands")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_hands") - 1)))
         .withColumns({"low": F.least("hand", "other"), "high": F.greatest("hand", "other")})
     )

@@ -56,6 +56,7 @@ def holt_winters(
     later_months = F.slice("months", SEASON + 1, F.size("months"))
     final = F.aggregate(later_months, _state(level, F.lit(0.0), seasons), step)
     horizon = F.col("index") + 1
+    forecast = F.col("state.level") + horizon * F.col("state.trend") + F.col("season")
     return (
         dense.select(*SERIES, "tags", "last", evaluated_once(state=final))
         .select("*", F.posexplode("state.seasons").alias("index", "season"))
@@ -64,7 +65,7 @@ def holt_winters(
             "tags",
             horizon.alias("horizon"),
             month_start(F.col("last") + horizon).alias("ts"),
-            (F.col("state.level") + horizon * F.col("state.trend") + F.col("season")).alias("forecast"),
+            forecast.alias("forecast"),
         )
     )
 
@@ -113,7 +114,9 @@ def forecast_with_intervals(
     )
 
 
-def forecast_year(offsets: np.ndarray, values: np.ndarray, coverage: float) -> tuple[np.ndarray, ...]:
+def forecast_year(
+    offsets: np.ndarray, values: np.ndarray, coverage: float
+) -> tuple[np.ndarray, ...]:
     """Forecast, low and high for months 0 to 11, from ``values`` at negative month ``offsets``.
 
     Each candidate model forecasts each of the latest years from the years before it. The one
@@ -124,7 +127,8 @@ def forecast_year(offsets: np.ndarray, values: np.ndarray, coverage: float) -> t
     table = np.full((years, SEASON), np.nan)
     table.flat[offsets + years * SEASON] = values
     counts = np.isfinite(table).sum(axis=1)
-    tested = np.flatnonzero((counts > 0) & (counts.cumsum() - counts >= SEASON))[-_VALIDATION_YEARS:]
+    has_history = counts.cumsum() - counts >= SEASON
+    tested = np.flatnonzero(has_history & (counts > 0))[-_VALIDATION_YEARS:]
 
     choices = []
     scales = [(np.positive, np.positive)] + [(np.log, np.exp)] * bool(values.min() > 0)
@@ -162,7 +166,9 @@ def _candidate_forecasts(table: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
     latest = np.where(seen, time, 0).max(axis=(1, 2), keepdims=True)
     weights = seen * (1 - _LEVEL_GAINS[:, None, None, None]) ** np.maximum(latest - time, 0)
-    levels = np.einsum("gtym,stym->sgt", weights, excess - slopes * elapsed) / weights.sum(axis=(2, 3))
+    unexplained = excess - slopes * elapsed
+    # The axes are slope, gain, target, year and month.
+    levels = np.einsum("gtym,stym->sgt", weights, unexplained) / weights.sum(axis=(2, 3))
 
     ahead = targets[:, None] * SEASON + np.arange(SEASON) - mid_time[:, 0]
     forecasts = (usual[:, 0] + slopes[..., 0] * ahead)[:, None] + levels[..., None]

@@ -63,14 +63,18 @@ def hourly_traffic(points: DataFrame, inbound: str, outbound: str, by: str) -> D
     )
 
 
-def hourly_anomaly_scores(points: DataFrame, baseline_hours: int = 24, min_baseline: int = 6) -> DataFrame:
+def hourly_anomaly_scores(
+    points: DataFrame, baseline_hours: int = 24, min_baseline: int = 6
+) -> DataFrame:
     """The z-score of each hourly maximum against the clock hours before it.
 
     The score is null with fewer than ``min_baseline`` such hours, or if they are all equal.
     """
     before = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-baseline_hours, -1)
     n_baseline = F.count("value").over(before)
-    score = F.try_divide(F.col("value") - F.avg("value").over(before), F.stddev_pop("value").over(before))
+    score = F.try_divide(
+        F.col("value") - F.avg("value").over(before), F.stddev_pop("value").over(before)
+    )
     return (
         downsample(points, "1h", "max")
         .withColumn("hour", hour_index())
@@ -84,7 +88,9 @@ def hourly_anomaly_scores(points: DataFrame, baseline_hours: int = 24, min_basel
     )
 
 
-def hourly_autocorrelation(points: DataFrame, lags: Sequence[int], min_pairs: int = 12) -> DataFrame:
+def hourly_autocorrelation(
+    points: DataFrame, lags: Sequence[int], min_pairs: int = 12
+) -> DataFrame:
     """Per series and lag: the correlation of its hourly maxima with those ``lag`` hours earlier.
 
     Empty hours form no pairs. ``r`` is null if either side is constant.
@@ -105,6 +111,35 @@ def hourly_autocorrelation(points: DataFrame, lags: Sequence[int], min_pairs: in
         .select(*SERIES, "value", F.inline_outer("lagged"))
         .where(F.isnotnull("earlier"))
         .groupBy(*SERIES, "lag_hours")
-        .agg(F.count("*").alias("n_pairs"), F.try_divide(F.covar_pop("earlier", "value"), spreads).alias("r"))
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.try_divide(F.covar_pop("earlier", "value"), spreads).alias("r"),
+        )
         .where(F.col("n_pairs") >= min_pairs)
     )
+
+
+def flat_spells(points: DataFrame, min_hours: int) -> DataFrame:
+    """Spells in which a series reported one and the same value in ``min_hours`` hours or more.
+
+    Hours without a point neither end a spell nor count towards it.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy("ts")
+    continues = F.coalesce(F.col("level") == F.lag("level").over(in_order), F.lit(False))
+    return (
+        downsample(points, "1h", {"low": "min", "high": "max", "n": "count"})
+        .withColumn("level", F.when(F.col("low") == F.col("high"), F.col("low")))
+        .withColumn("starts", ~continues)
+        .withColumn("spell", F.count_if("starts").over(in_order))
+        .where(F.isnotnull("level"))
+        .groupBy(*SERIES, "spell")
+        .agg(
+            F.min("ts").alias("first_hour"),
+            F.max("ts").alias("last_hour"),
+            F.count("*").alias("n_hours"),
+            F.sum("n").alias("n_points"),
+            F.max("level").alias("value"),
+        )
+        .where(F.col("n_hours") >= min_hours)
+        .drop("spell")
+    )

@@ -26,8 +26,12 @@ def _whole_series() -> WindowSpec:
 
 def calendar_rollup(points: DataFrame, units: Sequence[str], aggregators: Aggregators) -> DataFrame:
     """Downsample to several calendar ``units`` in one pass; ``unit`` tells the rows apart."""
-    periods = [F.struct(F.lit(unit).alias("unit"), floor_time("ts", unit).alias("ts")) for unit in units]
-    copies = points.select("metric", "tags", F.col("ts").alias("at"), "value", F.inline(F.array(*periods)))
+    periods = [
+        F.struct(F.lit(unit).alias("unit"), floor_time("ts", unit).alias("ts")) for unit in units
+    ]
+    copies = points.select(
+        "metric", "tags", F.col("ts").alias("at"), "value", F.inline(F.array(*periods))
+    )
     return with_series_key(aggregate(copies, ["metric", "tags", "unit", "ts"], aggregators, "at"))
 
 

@@ -53,7 +53,10 @@ def value_percentiles(sketches: DataFrame, shares: Mapping[str, float]) -> DataF
         F.max("max_value").alias("max_value"),
         F.kll_merge_agg_double("sketch", VALUE_SKETCH_SIZE).alias("sketch"),
     )
-    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in shares.items()}
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+        for name, share in shares.items()
+    }
     return merged.withColumns(estimates).drop("sketch")
 
 

@@ -1,6 +1,7 @@
 """Smoothing raw series of any density, in time linear in the number of points."""
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def moving_average(points: DataFrame, window: str) -> DataFrame:
     window_ms = duration_ms(window)
     if window_ms == 0:
         raise ValueError("the window must be longer than zero")
-    n_blocks = next(n for n in range(math.ceil(window_ms / BLOCK_MS), window_ms + 1) if window_ms % n == 0)
+    n_blocks = next(n for n in count(math.ceil(window_ms / BLOCK_MS)) if window_ms % n == 0)
     block_ms = window_ms // n_blocks
 
     # Each point appears at its own time, and again at the time at which it leaves the window.
@@ -83,6 +84,7 @@ def exponential_smoothing(points: DataFrame, alpha: float) -> DataFrame:
         .withColumn("term", F.col("value") * F.when(position == 0, 1.0).otherwise(alpha) * decay)
         .select(*SERIES, "ts", "value", "chunk", "offset", "term")
     )
+    carried = F.col("total") * F.pow(keep, (F.col("ahead") - 1) * length) * keep**length
     carry = (
         terms.groupBy("chunk", *SERIES)
         .agg(F.sum("term").alias("total"), F.count("*").alias("size"))
@@ -91,7 +93,7 @@ def exponential_smoothing(points: DataFrame, alpha: float) -> DataFrame:
         .select(
             *SERIES,
             (F.col("chunk") + F.col("ahead")).alias("chunk"),
-            (F.col("total") * F.pow(keep, (F.col("ahead") - 1) * length) * keep**length).alias("term"),
+            carried.alias("term"),
         )
     )
     so_far = (

@@ -1,22 +1,20 @@
 """Compressing series into flat runs with a guaranteed error."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import utc_day
-from tagtide.operators.joins import salted_join
-from tagtide.operators.ordered import time_block
-from tagtide.operators.settle import SERIES, per_series
+from tagtide.operators.ordered import BLOCK, with_block_context
+from tagtide.operators.settle import SERIES
 
 _RUNS = (
-    "metric string, series_key string, day int, lane bigint, width double,"
+    "metric string, series_key string, day int, block bigint, width double,"
     " first_ms bigint, last_ms bigint, n_points bigint, low double, high double,"
     " opens boolean, closes boolean"
 )
-_LANE = ["lane", "day", *SERIES]
 
 
 def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
@@ -28,13 +26,18 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
     Growing runs is sequential, so it happens per time block. Only the runs at the ends of the
     blocks then meet, in one more lane per day, where those that fit are joined across blocks.
     """
-    daily = points.withColumn("day", F.unix_date(utc_day()))
-    width = 2 * error_share * (F.max("value") - F.min("value"))
-    widths = per_series(daily, ["day"], width.alias("width")).drop("tags")
-    single_points = salted_join(daily, widths, [*SERIES, "day"], time_block()).select(
+    day = F.unix_date(utc_day("start"))
+    whole_day = Window.partitionBy(*SERIES, day)
+    day_range = F.max("high").over(whole_day) - F.min("low").over(whole_day)
+    blocks = with_block_context(
+        points.select(*SERIES, "ts", "value"),
+        summary={"start": F.min("ts"), "low": F.min("value"), "high": F.max("value")},
+        context={"day": day, "width": 2 * error_share * day_range},
+    )
+    single_points = blocks.select(
         *SERIES,
         "day",
-        time_block().alias("lane"),
+        "block",
         "width",
         F.unix_millis("ts").alias("first_ms"),
         F.unix_millis("ts").alias("last_ms"),
@@ -45,7 +48,9 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
         F.lit(True).alias("closes"),
     )
     at_block_end = F.col("opens") | F.col("closes")
-    runs = _grow(_grow(single_points).withColumn("lane", F.when(~at_block_end, F.col("lane"))))
+    block_runs = _grow(single_points, BLOCK)
+    ends_together = block_runs.withColumn("block", F.when(~at_block_end, F.col("block")))
+    runs = _grow(ends_together, [*BLOCK, "day"])
     return runs.select(
         *SERIES,
         F.timestamp_millis("first_ms").alias("first_ts"),
@@ -55,8 +60,8 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
     )
 
 
-def _grow(runs: DataFrame) -> DataFrame:
-    ordered = runs.repartition(*_LANE).sortWithinPartitions(*_LANE, "first_ms")
+def _grow(runs: DataFrame, lane: Sequence[str]) -> DataFrame:
+    ordered = runs.repartition(*lane).sortWithinPartitions(*lane, "first_ms")
     return ordered.mapInArrow(_join_neighbours, _RUNS)
 
 

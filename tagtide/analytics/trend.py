@@ -4,12 +4,12 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, Moment, epoch_ms, instant
-from tagtide.operators.joins import salted_join
-from tagtide.operators.ordered import time_block
+from tagtide.operators.joins import salt_of, salted_join
+from tagtide.operators.ordered import with_block_context
 from tagtide.operators.settle import SERIES, per_series
 from tagtide.runtime import materialize
 
@@ -17,6 +17,8 @@ PART_POINTS = 32_768
 
 _MAX_PASSES = 200
 _MAX_CUTS = 2000
+# The smallest ellipse around half of another has its axes scaled by these, relative to the cut.
+_ALONG, _ACROSS = 2 / 3, (4 / 3) ** 0.5
 _FIT = "level double, slope double, loss double, floor double"
 
 log = logging.getLogger(__name__)
@@ -77,7 +79,8 @@ def huber_trend(
     for _ in range(_MAX_PASSES):
         tried = materialize(_reweigh(split.select(*SERIES, "part", "xy"), lines), "lines")
         loss = F.col("loss")
-        done = (loss <= F.col("floor") * (1 + tolerance)) | (loss >= F.col("last_loss") * (1 - tolerance / 1000))
+        near_floor = loss <= F.col("floor") * (1 + tolerance)
+        done = near_floor | (loss >= F.col("last_loss") * (1 - tolerance / 1000))
         finished = finished.unionByName(tried.where(done).select(*result))
         unfinished = tried.where(~done)
         if unfinished.isEmpty():
@@ -92,17 +95,20 @@ def _fit_parts(
 ) -> DataFrame:
     @F.arrow_udf(_FIT)
     def fit(parts: pa.Array) -> pa.Array:
-        xy = parts.flatten()
-        sizes = parts.value_lengths().to_numpy()
-        fitted = fit_huber_lines(xy.field("x").to_numpy(), xy.field("y").to_numpy(), sizes, tolerance)
+        x, y = (parts.flatten().field(name).to_numpy() for name in ("x", "y"))
+        fitted = fit_huber_lines(x, y, parts.value_lengths().to_numpy(), tolerance)
         return pa.StructArray.from_arrays(fitted, ["level", "slope", "loss", "floor"])
 
-    sizes = per_series(points, [], F.count("*").alias("n_points")).select(*SERIES, "n_points")
-    sized = salted_join(points, sizes.where(F.col("n_points") >= min_points), SERIES, time_block())
+    sized = with_block_context(
+        points.select(*SERIES, "ts", "value"),
+        summary={"size": F.count("*")},
+        context={"n_points": F.sum("size").over(Window.partitionBy(*SERIES))},
+    )
     pair = F.struct(_days_since(origin).alias("x"), F.col("value").alias("y"))
     return (
-        sized.withColumn("n_parts", F.ceil(F.col("n_points") / part_points))
-        .groupBy(*SERIES, "n_points", "n_parts", F.pmod(F.xxhash64("ts"), "n_parts").alias("part"))
+        sized.where(F.col("n_points") >= min_points)
+        .withColumn("n_parts", F.ceil(F.col("n_points") / part_points))
+        .groupBy(*SERIES, "n_points", "n_parts", salt_of("ts", F.col("n_parts")).alias("part"))
         .agg(F.collect_list(pair).alias("xy"))
         .withColumn("fit", fit("xy"))
         .select(*SERIES, "n_points", "n_parts", "part", "xy", "fit.*")
@@ -110,7 +116,7 @@ def _fit_parts(
 
 
 def _reweigh(parts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line's ``loss`` over all its parts, and the ``next`` line of reweighted least squares."""
+    """Each line's ``loss`` over all parts, and the ``next`` line by reweighted least squares."""
     x = F.col("x")
     residual = F.col("y") - F.col("level") - F.col("slope") * x
     size = F.abs(residual)
@@ -135,7 +141,9 @@ def _reweigh(parts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def fit_huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float) -> list[np.ndarray]:
+def fit_huber_lines(
+    x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float
+) -> list[np.ndarray]:
     """Level, slope, loss and a floor under the least loss, for each run of ``sizes`` points.
 
     This is the ellipsoid method, for all runs at once. It keeps an ellipse that holds the best
@@ -175,7 +183,7 @@ def fit_huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance:
         direction /= np.where(reach > 0, reach, 1)[:, None]
         step = np.einsum("nij,nj->ni", axes, direction)
         line = line - step / 3
-        axes = np.sqrt(4 / 3) * axes + (2 / 3 - np.sqrt(4 / 3)) * step[:, :, None] * direction[:, None, :]
+        axes = _ACROSS * axes + (_ALONG - _ACROSS) * np.einsum("ni,nj->nij", step, direction)
         loss, gradient = evaluate(line)
         best[loss < best_loss] = line[loss < best_loss]
         best_loss = np.fmin(loss, best_loss)

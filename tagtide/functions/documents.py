@@ -28,9 +28,11 @@ def is_success(status: Column) -> Column:
 
 def parse_whole(body: Column, data_type: str) -> Column:
     """Parse a body that is exactly one JSON value of ``data_type``, bare NaN allowed, else null."""
-    # from_json ignores whatever follows the first value. Inside a wrapper it is a syntax error.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit("}"))
-    return F.from_json(wrapped, f"map<string,{data_type}>", _DIALECT)["body"]
+    # from_json ignores whatever follows the first value. So the body is wrapped, and counts only
+    # if the parser gets from its end straight to the wrapper's last entry.
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end":null}'))
+    entries = F.map_values(F.from_json(wrapped, f"map<string,{data_type}>", _DIALECT))
+    return F.try_element_at(entries, F.lit(-2))
 
 
 def array_elements(body: Column) -> Column:

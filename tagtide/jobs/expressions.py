@@ -13,7 +13,7 @@ from tagtide.plans.expression_query import force_single_series, query_expression
 from tagtide.plans.saved_expressions import save_derived_metrics
 from tagtide.runtime import materialize, new_folder
 from tagtide.sources import responses
-from tagtide.sources.quarantine import set_aside
+from tagtide.sources.quarantine import accepted, set_aside
 from tagtide.sources.tables import read_table
 from tagtide.store.points import PointStore
 
@@ -24,7 +24,10 @@ def expression_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error percentage and the good requests of each data centre, per ten minutes."""
     outputs = query_expressions(
         finite_points(spark, data_dir),
-        [Selector(metric, {"dc": "alder|birch|cedar"}) for metric in ("http.errors", "http.requests")],
+        [
+            Selector(metric, {"dc": "alder|birch|cedar"})
+            for metric in ("http.errors", "http.requests")
+        ],
         {"error_percent": "100 * m1 / m2", "good": "m2 - m1"},
         now=NOW,
         fill=0,
@@ -81,7 +84,9 @@ def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_expressions_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_expressions_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compute every saved derived metric per host and hour, and store each as a new metric."""
     out_dir = out_dir or new_folder(spark, "saved-expressions-run")
     store = PointStore(spark, f"{out_dir}/store")
@@ -90,7 +95,9 @@ def saved_expressions_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     return store.read().select(F.col("metric").alias("expr_id"), tag_column("host"), "ts", "value")
 
 
-def expression_responses_collapse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expression_responses_collapse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite saved expression responses so that each output is the total of its series."""
     out_dir = out_dir or new_folder(spark, "expression-responses-collapse")
     saved = read_table(spark, data_dir, "expr_responses").dropDuplicates(["response_id"])
@@ -99,3 +106,9 @@ def expression_responses_collapse(spark: SparkSession, data_dir: str, out_dir: s
     collapsed = materialize(responses.collapse_outputs(parsed), "collapsed")
     responses.collapsed_documents(collapsed).write.text(f"{out_dir}/responses")
     return responses.collapsed_rows(collapsed)
+
+
+def expression_responses_unfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfold the matrices of saved expression responses into long rows that name their series."""
+    saved = read_table(spark, data_dir, "expr_responses").dropDuplicates(["response_id"])
+    return responses.output_entries(accepted(responses.check_expression_responses(saved)))

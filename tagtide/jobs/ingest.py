@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.jobs.common import POINT_COLUMNS, SHARED_FOLDERS, tag_column
+from tagtide.operators.settle import with_series_key
 from tagtide.runtime import new_folder
 from tagtide.sources.csv_files import conform, read_csv, unpack_files
 from tagtide.sources.frames import FrameMapping
-from tagtide.sources.put_calls import check_calls
-from tagtide.sources.quarantine import split_on_disk
+from tagtide.sources.put_calls import call_writes, check_calls
+from tagtide.sources.quarantine import accepted, split_on_disk
 from tagtide.sources.tables import read_table
 from tagtide.store import loads
 from tagtide.store.points import Layout, PointStore
 
-METER_SCHEMA = "taken_at timestamp, site string, meter string, kwh double, volts int, comment string"
+METER_SCHEMA = (
+    "taken_at timestamp, site string, meter string, kwh double, volts int, comment string"
+)
 
 METERS = FrameMapping("taken_at", ["kwh", "volts"], ["site", "meter"], prefix="meter.")
 PUMPS = FrameMapping(
@@ -23,7 +26,9 @@ PUMPS = FrameMapping(
     prefix="pump.",
     precedence="reading_id",
 )
-EVENTS = FrameMapping("ts", ["value"], {"user": "user_id"}, metric="event_type", precedence="event_id")
+EVENTS = FrameMapping(
+    "ts", ["value"], {"user": "user_id"}, metric="event_type", precedence="event_id"
+)
 
 
 def csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,6 +81,12 @@ def put_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read().select(*POINT_COLUMNS)
 
 
+def arrays_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the valid calls with its call and list position, to trace a point's origin."""
+    calls = accepted(check_calls(read_table(spark, data_dir, "put_calls")))
+    return with_series_key(call_writes(calls)).select("call_id", "position", *POINT_COLUMNS)
+
+
 def put_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort write calls into valid and rejected, and tell each sender its call's first fault."""
     out_dir = out_dir or new_folder(spark, "put-rejects")

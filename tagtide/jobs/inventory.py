@@ -52,14 +52,28 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps(finite_points(spark, data_dir), longer_than="2h")
 
 
-def approx_series_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each metric's daily load is repeats and overwrites, to find faulty senders."""
+    return catalog.write_conflicts(raw_writes(spark, data_dir))
+
+
+def series_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series of each metric come and go per day; short-lived ones bloat an index."""
+    return catalog.series_churn(raw_writes(spark, data_dir))
+
+
+def approx_series_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save a sketch of each metric's series per day, and estimate from these how they grow."""
     out_dir = out_dir or new_folder(spark, "approx-series-count")
     daily = sketches.daily_series_sketches(raw_writes(spark, data_dir))
     return sketches.active_series(save(daily, f"{out_dir}/sketches"))
 
 
-def approx_percentile_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_percentile_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save a sketch of each metric's values per day, and estimate its percentiles from these."""
     out_dir = out_dir or new_folder(spark, "approx-percentile-rollup")
     daily = sketches.daily_value_sketches(finite_points(spark, data_dir))
@@ -69,4 +83,5 @@ def approx_percentile_rollup(spark: SparkSession, data_dir: str, out_dir: str |
 
 def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag pairs behind at least 1% of the write volume."""
-    return sketches.heavy_tags(raw_writes(spark, data_dir), 0.01).withColumnRenamed("n_rows", "est_rows")
+    heavy = sketches.heavy_tags(raw_writes(spark, data_dir), min_share=0.01)
+    return heavy.withColumnRenamed("n_rows", "est_rows")

@@ -12,12 +12,13 @@ from tagtide.ml.neighbours import nearest_hosts
 from tagtide.runtime import materialize, new_folder, save
 from tagtide.sources.tables import read_table
 
-# Models learn from the time before this and are judged on the time from then on.
+# Models learn from the time before this and are tested on the time from then on.
 TRAIN_UNTIL = "2024-03-09 00:00"
 
 
 def _host_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(complete_features(finite_points(spark, data_dir), HOST_METRICS), "host-hours")
+    hours = complete_features(finite_points(spark, data_dir), HOST_METRICS)
+    return materialize(hours, "host-hours")
 
 
 def ml_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,9 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     return supervised.forecast_next_hour(points, "cpu.user", TRAIN_UNTIL, f"{out_dir}/model")
 
 
-def incident_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incident_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The probability that a host-hour is troubled, learned from earlier incident tickets."""
     out_dir = out_dir or new_folder(spark, "incident-classifier")
     hours, incidents = _host_hours(spark, data_dir), read_table(spark, data_dir, "incidents")
@@ -57,7 +60,8 @@ def feature_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Each host-hour as two principal components, for plotting the whole fleet on a plane."""
     out_dir = out_dir or new_folder(spark, "feature-pca")
     hours = _host_hours(spark, data_dir)
-    return covariance.principal_components(hours, len(HOST_METRICS), 2, f"{out_dir}/axes").drop("features")
+    projected = covariance.principal_components(hours, len(HOST_METRICS), 2, f"{out_dir}/axes")
+    return projected.drop("features")
 
 
 def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def rolling_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.hourly_anomaly_scores(finite_points(spark, data_dir))
 
 
+def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of four hours or more on one value: a hung collector, or a disk that is full."""
+    return monitoring.flat_spells(finite_points(spark, data_dir), min_hours=4)
+
+
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each series resembles itself some hours earlier, which reveals daily cycles."""
     return monitoring.hourly_autocorrelation(finite_points(spark, data_dir), [1, 2, 3, 6, 12, 24])
@@ -44,7 +49,7 @@ def correlated_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts of each rack whose load rises together, and which should not share a rack."""
     load = select_points(finite_points(spark, data_dir), "cpu.user")
     curves = correlation.hourly_curves(load, tag("rack"), tag("host"))
-    groups = correlation.correlated_groups(curves, min_r=0.6).select("group", "member", "root", "size")
+    groups = correlation.correlated_groups(curves, min_r=0.6)
     return groups.toDF("rack", "host", "group_host", "group_size")
 
 

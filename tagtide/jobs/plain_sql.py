@@ -1,6 +1,7 @@
 """The jobs restated as DuckDB queries: the obvious single-machine way to the same results."""
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
@@ -21,10 +22,13 @@ def plain_sql(job: str) -> str:
     """
     text = _read(f"{job}.sql")
     uses = _SHARED.search(text)
-    if not uses:
-        return text
-    shared = ",\n".join(f"{name} AS (\n{_read(f'shared/{name}.sql')})" for name in uses[1].split(", "))
-    return f"WITH {shared}\nSELECT * FROM (\n{_SHARED.sub('', text)})"
+    return with_shared(_SHARED.sub("", text), uses[1].split(", ")) if uses else text
+
+
+def with_shared(query: str, names: Sequence[str]) -> str:
+    """Make the named files of ``sql/shared`` available to ``query``."""
+    shared = ",\n".join(f"{name} AS (\n{_read(f'shared/{name}.sql')})" for name in names)
+    return f"WITH {shared}\nSELECT * FROM (\n{query})"
 
 
 def _read(name: str) -> str:

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, all_points, finite_points, tag_column
+from tagtide.functions.times import TimeRange
+from tagtide.jobs.common import (
+    NOW,
+    POINT_COLUMNS,
+    WEEK_START,
+    all_points,
+    finite_points,
+    tag_column,
+)
 from tagtide.operators import aggregate
 from tagtide.operators.downsample import downsample
 from tagtide.operators.interpolate import sum_interpolated
 from tagtide.operators.select import select_points
 from tagtide.operators.shape import style_times
-from tagtide.functions.times import TimeRange
 from tagtide.plans.saved_queries import answer_saved_queries, check_saved_queries
 from tagtide.plans.series_query import DEFAULT_START, SubQuery, as_series, merged, query
 from tagtide.runtime import new_folder
@@ -26,6 +33,17 @@ def query_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_series(query(finite_points(spark, data_dir), sub_queries, "1d-ago", now=NOW))
 
 
+def multi_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's tail load per role, spread of inlet heat and median traffic, as long rows."""
+    sub_queries = [
+        SubQuery("cpu.user", {"role": "web|db|cache|batch"}, "p95"),
+        SubQuery("inlet.temp", {"dc": "alder|birch"}, "dev", group=False),
+        SubQuery("net.out", {}, "median", rate=True),
+    ]
+    answers = query(finite_points(spark, data_dir), sub_queries, "1w-ago", now=NOW)
+    return answers.select("query_index", *POINT_COLUMNS)
+
+
 def query_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """One load curve for the week: each data centre's mean user CPU plus the peak system CPU."""
     sub_queries = [
@@ -38,7 +56,7 @@ def query_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_last_hour(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
     """The total of every metric over the hour up to ``now``, with times as epochs."""
     last_hour = TimeRange.of(DEFAULT_START, "now", now)
-    totals = aggregate.aggregate_series(select_points(finite_points(spark, data_dir), time_range=last_hour))
+    totals = aggregate.aggregate_series(finite_points(spark, data_dir).where(last_hour.contains()))
     return style_times(totals.select("metric", "ts", "value"), "epoch")
 
 
@@ -59,7 +77,8 @@ def filter_literal_or(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, range, mean and deviation across the series of each metric, at every time."""
-    columns = {"n": "count"} | {f"{name}_value": name for name in ("sum", "min", "max", "avg", "dev")}
+    names = ("sum", "min", "max", "avg", "dev")
+    columns = {"n": "count"} | {f"{name}_value": name for name in names}
     combined = aggregate.aggregate_series(all_points(spark, data_dir), columns)
     return combined.select("metric", "ts", *columns)
 

@@ -10,6 +10,7 @@ from tagtide.functions.times import TimeRange
 from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, finite_points
 from tagtide.operators import downsample as buckets
 from tagtide.operators import rates
+from tagtide.operators.interpolate import resample
 from tagtide.operators.select import select_points
 from tagtide.operators.settle import SERIES
 from tagtide.operators.shape import chunk_series, parallel_arrays
@@ -26,14 +27,21 @@ def downsample(spark: SparkSession, data_dir: str, interval: str = "6h") -> Data
 def downsample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on the week's full hourly grid, with one value column per fill policy."""
     week = TimeRange.of(WEEK_START, NOW)
-    hourly = buckets.downsample(select_points(finite_points(spark, data_dir), time_range=week), "1h")
+    hourly = buckets.downsample(finite_points(spark, data_dir).where(week.contains()), "1h")
     policies = {"with_zero": 0, "with_scalar": -1.5, "with_nan": "nan", "with_null": "null"}
-    values = [F.coalesce("value", fill_value(policy)).alias(name) for name, policy in policies.items()]
+    values = [
+        F.coalesce("value", fill_value(policy)).alias(name) for name, policy in policies.items()
+    ]
     return buckets.fill_buckets(hourly, "1h", week).select(*SERIES, "ts", "filled", *values)
 
 
+def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series interpolated onto the quarter hours, but not across gaps of over two hours."""
+    return resample(finite_points(spark, data_dir), "15m", longest_gap="2h").select(*POINT_COLUMNS)
+
+
 def collect_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series as parallel arrays of up to 1,000 epochs and values, as write calls hold them."""
+    """Every series as parallel arrays of up to 1,000 epochs and values, as in write calls."""
     chunks = parallel_arrays(chunk_series(finite_points(spark, data_dir), 1000), "epoch")
     return chunks.select(*SERIES, F.col("chunk_no").cast("int"), "timestamps", "vals")
 
@@ -45,7 +53,8 @@ def rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily growth of each network counter, unspoiled by its restarts."""
-    return rates.daily_increase(select_points(finite_points(spark, data_dir), ["net.in", "net.out"]))
+    counters = select_points(finite_points(spark, data_dir), ["net.in", "net.out"])
+    return rates.daily_increase(counters)
 
 
 def time_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:

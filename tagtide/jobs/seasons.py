@@ -16,7 +16,8 @@ def downsample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly and yearly totals, means and maxima of every monthly series."""
     columns = {"n_months": "count", "sum_value": "sum", "avg_value": "avg", "max_value": "max"}
     periods = monthly.calendar_rollup(monthly_series(spark, data_dir), ["quarter", "year"], columns)
-    return _by_name(periods.withColumn("n_months", F.col("n_months").cast("int")), "unit", "ts", *columns)
+    counted = periods.withColumn("n_months", F.col("n_months").cast("int"))
+    return _by_name(counted, "unit", "ts", *columns)
 
 
 def temperature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months of every series, by smoothing level, trend and season."""
-    return _by_name(forecast.holt_winters(monthly_series(spark, data_dir)), "horizon", "ts", "forecast")
+    year = forecast.holt_winters(monthly_series(spark, data_dir))
+    return _by_name(year, "horizon", "ts", "forecast")
 
 
 def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

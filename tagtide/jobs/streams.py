@@ -22,7 +22,8 @@ def stream_put_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Ingest the queued JSON write requests into the point store as they arrive."""
     out_dir = out_dir or new_folder(spark, "stream-put-ingest")
     job = PutIngest(spark, out_dir, PointStore(spark, f"{out_dir}/store", SHARED_FOLDERS))
-    return replay(read_table(spark, data_dir, "put_bodies"), "queued_at", job).select(*POINT_COLUMNS)
+    requests = read_table(spark, data_dir, "put_bodies")
+    return replay(requests, "queued_at", job).select(*POINT_COLUMNS)
 
 
 def stream_forward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,9 @@ def stream_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay(raw_writes(spark, data_dir), "received_at", job)
 
 
-def stream_latest_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_value(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the current value of every series, and mark those that have been quiet for a day."""
     job = LatestValues(spark, out_dir or new_folder(spark, "stream-latest-value"))
     latest = replay(raw_writes(spark, data_dir), "received_at", job)
@@ -67,7 +70,9 @@ def stream_expression(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay(raw_writes(spark, data_dir), "received_at", job)
 
 
-def stream_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_threshold_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group high CPU and latency into episodes, so that one spell of trouble pages once."""
     out_dir = out_dir or new_folder(spark, "stream-threshold-alerts")
     job = ThresholdEpisodes(spark, out_dir, {"cpu.user": 80, "http.latency": 200}, gap="90m")
@@ -80,7 +85,9 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay(raw_writes(spark, data_dir), "received_at", job)
 
 
-def stream_baseline_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_baseline_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit a baseline per series on the first four days, and score each later write on arrival."""
     out_dir = out_dir or new_folder(spark, "stream-baseline-scoring")
     writes = raw_writes(spark, data_dir)
@@ -90,7 +97,10 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str, out_dir: str | N
     return replay(writes.where(~is_history), "received_at", job)
 
 
-def stream_adaptive_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_adaptive_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flag the hours in which a host departs from the habits that it has shown so far."""
     out_dir = out_dir or new_folder(spark, "stream-adaptive-anomalies")
-    return replay(raw_writes(spark, data_dir), "received_at", AdaptiveAnomalies(spark, out_dir, HOST_METRICS))
+    job = AdaptiveAnomalies(spark, out_dir, HOST_METRICS)
+    return replay(raw_writes(spark, data_dir), "received_at", job)

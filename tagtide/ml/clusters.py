@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.ml.features import HOURS_PER_DAY, array_sum, distance
-from tagtide.runtime import materialize, save
+from tagtide.runtime import materialize
 
 
 def cluster_shapes(profiles: DataFrame, k: int, centres_path: str, starts: int = 2) -> DataFrame:
@@ -24,13 +24,13 @@ def cluster_shapes(profiles: DataFrame, k: int, centres_path: str, starts: int =
     mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
     found = sorted(assigned.groupBy("label").agg(mean_shape).collect())
     labels, centres = [label for label, _ in found], [centre for _, centre in found]
-    table = profiles.sparkSession.range(1, numPartitions=1)
     all_centres = F.lit(centres).cast("array<array<double>>")
-    save(table.select(F.posexplode(all_centres).alias("cluster_no", "centre")), centres_path)
+    numbered = F.posexplode(all_centres).alias("cluster_no", "centre")
+    profiles.sparkSession.range(1, numPartitions=1).select(numbered).write.parquet(centres_path)
 
-    cluster_no = (F.array_position(F.lit(labels).cast("array<int>"), F.col("label")) - 1).cast("int")
+    number = F.array_position(F.lit(labels).cast("array<int>"), F.col("label")).cast("int") - 1
     return assigned.select(
-        "host", cluster_no.alias("cluster_no"), distance("shape", all_centres[cluster_no]).alias("distance")
+        "host", number.alias("cluster_no"), distance("shape", all_centres[number]).alias("distance")
     )
 
 

@@ -45,7 +45,8 @@ class Axes:
         variances, vectors = np.linalg.eigh(covariance * np.outer(scales, scales))
         components = vectors.T[::-1]
         largest = components[np.arange(size), np.abs(components).argmax(axis=1)]
-        return cls(n_rows, means, deviations, variances[::-1], components * np.sign(largest)[:, None])
+        signed = components * np.sign(largest)[:, None]
+        return cls(n_rows, means, deviations, variances[::-1], signed)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Axes":
@@ -55,7 +56,9 @@ class Axes:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the axes as a one-row Parquet table."""
-        columns = [F.lit(np.asarray(part).tolist()).alias(name) for name, part in vars(self).items()]
+        columns = [
+            F.lit(np.asarray(part).tolist()).alias(name) for name, part in vars(self).items()
+        ]
         spark.range(1, numPartitions=1).select(*columns).write.parquet(path)
 
     def coordinate(self, component: int) -> Column:
@@ -88,4 +91,5 @@ def principal_components(rows: DataFrame, size: int, count: int, model_path: str
 def outlier_scores(rows: DataFrame, size: int, history_until: Moment) -> DataFrame:
     """Score the rows from ``history_until`` on by how far they lie from the rows before."""
     is_history = F.col("ts") < instant(history_until)
-    return rows.where(~is_history).withColumn("score", Axes.fit(rows.where(is_history), size).mahalanobis())
+    axes = Axes.fit(rows.where(is_history), size)
+    return rows.where(~is_history).withColumn("score", axes.mahalanobis())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.ml.features import distance
-from tagtide.operators.joins import salted_join
+from tagtide.operators.joins import salt_of, salted_join
 from tagtide.runtime import materialize
 
 CELL_SIZE = 1024
@@ -45,7 +45,7 @@ def nearest_hosts(
         return _closest(_search(profiles.withColumn("cell", F.lit(0)), k), k)
 
     # Random cells give every host k neighbours to begin with, however remote it is.
-    random_cell = F.pmod(F.xxhash64("host"), F.lit(max(1, n_hosts // (20 * k + 100))))
+    random_cell = salt_of("host", max(1, n_hosts // (20 * k + 100)))
     found = _search(profiles.withColumn("cell", random_cell), k)
     radii = _true_radii(profiles, k)
     for seed in range(_MAX_CARVINGS):
@@ -70,7 +70,9 @@ def _carve(profiles: DataFrame, cell_size: int, seed: int) -> DataFrame:
         )
         in_lot_order = F.sort_array(F.collect_list(F.struct("lot", "pivot")))["pivot"]
         needed = F.least(F.ceil(2 * overlap * F.sum("n") / cell_size), F.lit(_PIVOTS)).cast("int")
-        cells = drawn.groupBy("cell").agg(F.slice(in_lot_order, 1, needed).alias("pivots"), F.sum("n").alias("n"))
+        cells = drawn.groupBy("cell").agg(
+            F.slice(in_lot_order, 1, needed).alias("pivots"), F.sum("n").alias("n")
+        )
         crowded = materialize(cells.where(F.col("n") > cell_size).drop("n"), "pivots")
         if crowded.isEmpty():
             return members
@@ -85,8 +87,9 @@ def _carve(profiles: DataFrame, cell_size: int, seed: int) -> DataFrame:
             ),
         )
         targets = F.coalesce(F.slice(F.sort_array(ranked)["cell"], 1, overlap), F.array("cell"))
-        joined = salted_join(members, crowded, ["cell"], F.pmod(draw, F.lit(_CELL_SALTS)), "left")
-        members = materialize(joined.select("host", "profile", F.explode(targets).alias("cell")), "cells")
+        joined = salted_join(members, crowded, ["cell"], salt_of("host", _CELL_SALTS), "left")
+        moved = joined.select("host", "profile", F.explode(targets).alias("cell"))
+        members = materialize(moved, "cells")
 
 
 def _search(members: DataFrame, k: int) -> DataFrame:
@@ -107,7 +110,9 @@ def _search(members: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    return members.groupBy("cell").applyInPandas(search, "host string, neighbour string, distance double")
+    return members.groupBy("cell").applyInPandas(
+        search, "host string, neighbour string, distance double"
+    )
 
 
 def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -121,7 +126,9 @@ def _closest(candidates: DataFrame, k: int) -> DataFrame:
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, k)
     hosts = candidates.groupBy("host").agg(nearest.alias("nearest"))
     placed = hosts.select("host", F.posexplode("nearest").alias("index", "each"))
-    return placed.select("host", (F.col("index") + 1).alias("place"), "each.neighbour", "each.distance")
+    return placed.select(
+        "host", (F.col("index") + 1).alias("place"), "each.neighbour", "each.distance"
+    )
 
 
 def _true_radii(profiles: DataFrame, k: int) -> dict[str, float]:
@@ -139,8 +146,9 @@ def _true_radii(profiles: DataFrame, k: int) -> dict[str, float]:
 
     # A probe finds itself as well, so its k-th neighbour comes in place k + 1.
     place = F.row_number().over(Window.partitionBy("probe").orderBy("distance"))
-    nearest = profiles.mapInPandas(nearest_in, "probe int, distance double").withColumn("place", place)
-    radii = nearest.where(F.col("place") <= k + 1).groupBy("probe").agg(F.max("distance"))
+    candidates = profiles.mapInPandas(nearest_in, "probe int, distance double")
+    nearest = candidates.withColumn("place", place).where(F.col("place") <= k + 1)
+    radii = nearest.groupBy("probe").agg(F.max("distance"))
     return {probes[probe].host: radius for probe, radius in radii.collect()}
 
 

@@ -1,6 +1,7 @@
 """Models that are trained on earlier rows, saved, reloaded and applied to later rows."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,14 +19,26 @@ from tagtide.runtime import materialize
 
 _LOAD_INPUTS = ["previous", "latest", "two_ago", "day_mean", "usual", "usual_before"]
 
+log = logging.getLogger(__name__)
 
-def train_and_apply(rows: DataFrame, is_training: Column, stages: list, model_path: str) -> DataFrame:
-    """Fit the stages to the training rows, save the model, and apply its saved copy to the rest."""
-    training = rows.where(is_training)
+
+def train_and_apply(
+    rows: DataFrame,
+    is_training: Column,
+    stages: list,
+    model_path: str,
+    untrained: Mapping[str, Column],
+) -> DataFrame:
+    """Fit the stages to the training rows, save the model, and apply its saved copy to the rest.
+
+    While there is no history to train on, the rest get the ``untrained`` columns instead.
+    """
+    training, rest = rows.where(is_training), rows.where(~is_training)
     if training.isEmpty():
-        raise ValueError("there are no rows to train on")
+        log.warning("there are no rows to train on, so no model is saved at %s", model_path)
+        return rest.withColumns(untrained)
     Pipeline(stages=stages).fit(training).save(model_path)
-    return PipelineModel.load(model_path).transform(rows.where(~is_training))
+    return PipelineModel.load(model_path).transform(rest)
 
 
 def load_history(points: DataFrame, metric: str) -> DataFrame:
@@ -50,6 +63,7 @@ def load_history(points: DataFrame, metric: str) -> DataFrame:
     earlier_days = Window.partitionBy("host", "clock").orderBy("hour").rowsBetween(-28, -1)
     day_mean = F.avg("actual").over(by_hour.rangeBetween(-24, -1))
     previous = F.max("actual").over(hour_before)
+    two_ago = F.max("actual").over(by_hour.rangeBetween(-2, -2))
     return (
         hours.withColumn("usual", F.coalesce(F.avg("actual").over(earlier_days), day_mean))
         .select(
@@ -59,7 +73,7 @@ def load_history(points: DataFrame, metric: str) -> DataFrame:
             "usual",
             previous.alias("previous"),
             F.max("last.value").over(hour_before).alias("latest"),
-            F.coalesce(F.max("actual").over(by_hour.rangeBetween(-2, -2)), previous).alias("two_ago"),
+            F.coalesce(two_ago, previous).alias("two_ago"),
             day_mean.alias("day_mean"),
             F.coalesce(F.max("usual").over(hour_before), previous).alias("usual_before"),
             F.concat_ws("@", F.max("last.role").over(hour_before), "clock").alias("role_clock"),
@@ -68,7 +82,9 @@ def load_history(points: DataFrame, metric: str) -> DataFrame:
     )
 
 
-def forecast_next_hour(points: DataFrame, metric: str, train_until: Moment, model_path: str) -> DataFrame:
+def forecast_next_hour(
+    points: DataFrame, metric: str, train_until: Moment, model_path: str
+) -> DataFrame:
     """One linear model for all hosts; gives ``predicted`` for the hours from ``train_until`` on.
 
     It sees the host's own recent and usual load and the daily rhythm of its role, so it also
@@ -78,9 +94,12 @@ def forecast_next_hour(points: DataFrame, metric: str, train_until: Moment, mode
     stages = [
         FeatureHasher(inputCols=["role_clock"], outputCol="rhythm", numFeatures=512),
         VectorAssembler(inputCols=[*_LOAD_INPUTS, "rhythm"], outputCol="features"),
-        LinearRegression(labelCol="actual", predictionCol="predicted", regParam=0.1, solver="normal"),
+        LinearRegression(
+            labelCol="actual", predictionCol="predicted", regParam=0.1, solver="normal"
+        ),
     ]
-    scored = train_and_apply(history, F.col("ts") < instant(train_until), stages, model_path)
+    is_past = F.col("ts") < instant(train_until)
+    scored = train_and_apply(history, is_past, stages, model_path, {"predicted": F.col("previous")})
     return scored.select("host", "ts", "actual", "previous", "predicted")
 
 
@@ -96,7 +115,9 @@ def label_incident_hours(host_hours: DataFrame, incidents: DataFrame) -> DataFra
     troubled = (
         incidents.where(F.isnotnull("ended_at") & (first <= last))
         .select("host", F.explode(F.sequence(first, last)).alias("hour"))
-        .select("host", F.timestamp_millis(F.col("hour") * HOUR).alias("ts"), F.lit(True).alias("label"))
+        .select(
+            "host", F.timestamp_millis(F.col("hour") * HOUR).alias("ts"), F.lit(True).alias("label")
+        )
         .distinct()
     )
     return host_hours.join(troubled, ["host", "ts"], "left").fillna(False, ["label"])
@@ -106,10 +127,16 @@ def classify_incidents(
     host_hours: DataFrame, incidents: DataFrame, train_until: Moment, model_path: str
 ) -> DataFrame:
     """Give the host-hours from ``train_until`` on a ``score``: their probability of trouble."""
-    labelled = materialize(label_incident_hours(materialize(host_hours, "host-hours"), incidents), "labelled")
-    rows = labelled.withColumns({"vector": array_to_vector("features"), "target": F.col("label").cast("double")})
-    learner = LogisticRegression(featuresCol="vector", labelCol="target", family="binomial", regParam=0.01, tol=1e-4)
-    scored = train_and_apply(rows, F.col("ts") < instant(train_until), [learner], model_path)
+    labelled = materialize(label_incident_hours(host_hours, incidents), "labelled")
+    rows = labelled.withColumns(
+        {"vector": array_to_vector("features"), "target": F.col("label").cast("double")}
+    )
+    learner = LogisticRegression(
+        featuresCol="vector", labelCol="target", family="binomial", regParam=0.01, tol=1e-4
+    )
+    is_past = F.col("ts") < instant(train_until)
+    undecided = {"probability": array_to_vector(F.lit([0.5, 0.5]))}
+    scored = train_and_apply(rows, is_past, [learner], model_path, undecided)
     return scored.select("host", "ts", "label", vector_to_array("probability")[1].alias("score"))
 
 
@@ -126,7 +153,11 @@ def impute_measure(
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="measures"),
         PolynomialExpansion(degree=2, inputCol="measures", outputCol="features"),
-        LinearRegression(labelCol="actual", predictionCol="predicted", regParam=1e-6, solver="normal"),
+        LinearRegression(
+            labelCol="actual", predictionCol="predicted", regParam=1e-6, solver="normal"
+        ),
     ]
-    scored = train_and_apply(rows, may_train & F.isnotnull("actual"), stages, model_path)
-    return scored.drop("measures", "features").withColumn("value", F.coalesce("actual", "predicted"))
+    unknown = {"predicted": F.lit(None).cast("double")}
+    scored = train_and_apply(rows, may_train & F.isnotnull("actual"), stages, model_path, unknown)
+    value = F.coalesce("actual", "predicted")
+    return scored.select(*rows.columns, "predicted", value.alias("value"))

@@ -58,7 +58,9 @@ def aggregate(
 
     usable = F.when(is_finite(), F.col("value"))
     shares = {out: _PERCENTILES[name] for out, name in named.items() if name in _PERCENTILES}
-    direct = {out: _direct(name, usable, identity) for out, name in named.items() if out not in shares}
+    direct = {
+        out: _direct(name, usable, identity) for out, name in named.items() if out not in shares
+    }
     direct["_saw_nan"] = F.bool_or(F.isnan("value"))
     if shares:
         grouped = with_percentiles(rows, keys, usable, shares, F.col(identity), direct)

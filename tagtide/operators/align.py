@@ -51,7 +51,9 @@ def align(
     )
     by = shared_tags(operands) if on is None else on
     combined = aggregate_series(labelled, aggregator, by, keys=["operand"])
-    columns = [F.max(F.when(F.col("operand") == name, F.col("value"))).alias(name) for name in names]
+    columns = [
+        F.max(F.when(F.col("operand") == name, F.col("value"))).alias(name) for name in names
+    ]
     return with_series_key(combined.groupBy("tags", "ts").agg(*columns))
 
 

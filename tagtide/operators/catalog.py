@@ -1,6 +1,6 @@
 """What is in the store: name lookup and profiles of metrics, series and tags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
@@ -122,3 +122,43 @@ def tag_profile(rows: DataFrame) -> DataFrame:
         F.min_by("tag_value", F.struct(-F.col("n"), "tag_value")).alias("top_value"),
         F.max("n").alias("top_series"),
     )
+
+
+def write_conflicts(writes: DataFrame) -> DataFrame:
+    """Per metric and UTC day, where the rows of the log went.
+
+    ``n_repeats`` are copies of a write and ``n_overwritten`` are writes that lost to a later one;
+    with ``n_points`` they add up to ``n_rows``. ``n_corrected`` points ended on another value than
+    they began with.
+    """
+    points = per_series(
+        writes,
+        ["ts"],
+        F.count("*").alias("rows"),
+        F.count_distinct("write_id").alias("writes"),
+        F.min_by("value", "write_id").eqNullSafe(F.max_by("value", "write_id")).alias("unchanged"),
+    )
+    return points.groupBy("metric", utc_day().alias("day")).agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum(F.col("rows") - F.col("writes")).alias("n_repeats"),
+        F.sum(F.col("writes") - 1).alias("n_overwritten"),
+        F.count("*").alias("n_points"),
+        F.count_if(~F.col("unchanged")).alias("n_corrected"),
+    )
+
+
+def series_churn(rows: DataFrame) -> DataFrame:
+    """Per metric and UTC day: its active series, and those first or last seen on that day."""
+    days = per_series(rows, [utc_day().alias("day")], F.count("*"))
+    life = Window.partitionBy(*SERIES)
+    return (
+        days.withColumns(
+            {"first_day": F.min("day").over(life), "last_day": F.max("day").over(life)}
+        )
+        .groupBy("metric", "day")
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(F.col("day") == F.col("first_day")).alias("n_first_seen"),
+            F.count_if(F.col("day") == F.col("last_day")).alias("n_last_seen"),
+        )
+    )

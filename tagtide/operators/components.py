@@ -7,11 +7,9 @@ a number of passes that grows with the logarithm of the longest chain, and never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import salted_join
+from tagtide.operators.joins import salt_of, salted_join
 from tagtide.runtime import materialize
 
-_HUB_SALTS = 256
-
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Point every node at the smallest node of its component.
@@ -28,24 +26,25 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just one, and is not a parent itself."""
     ends = edges.select("group", F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    degrees = ends.groupBy("group", "end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    degrees = ends.groupBy("group", "end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("n")
+    )
     return degrees.where((F.col("is_child") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def _lowest_parents(edges: DataFrame, as_column: str) -> DataFrame:
-    return edges.groupBy("group", F.col("node").alias(as_column)).agg(F.min("parent").alias("lowest"))
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("group", "node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children to its lowest parent."""
-    salt = F.pmod(F.xxhash64("node"), F.lit(_HUB_SALTS))
-    joined = salted_join(edges, _lowest_parents(edges, "parent"), ["group", "parent"], salt, "left")
+    lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    joined = salted_join(edges, lowest, ["group", "parent"], salt_of("node"), "left")
     return joined.select("group", "node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node, and its other parents, to its lowest parent."""
-    salt = F.pmod(F.xxhash64("parent"), F.lit(_HUB_SALTS))
-    joined = salted_join(edges, _lowest_parents(edges, "node"), ["group", "node"], salt)
+    joined = salted_join(edges, _lowest_parents(edges), ["group", "node"], salt_of("parent"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return joined.select("group", moved.alias("node"), F.col("lowest").alias("parent")).distinct()

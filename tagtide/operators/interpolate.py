@@ -1,10 +1,10 @@
-"""Summing series whose clocks differ, by linear interpolation.
+"""Linear interpolation: putting series on a common clock, and summing series whose clocks differ.
 
-Evaluating every series at every time of its group costs series times timestamps. But between two
-of its points a series is a straight line, and a sum of lines is a line. So each segment *opens*
-by adding its slope and intercept to the group and *closes* by taking them away again, and a
-running sum over these events gives the group's line at any time. The work is linear in the
-number of points.
+For the sum, evaluating every series at every time of its group would cost series times
+timestamps. But between two of its points a series is a straight line, and a sum of lines is a
+line. So each segment *opens* by adding its slope and intercept to the group and *closes* by taking
+them away again, and a running sum over these events gives the group's line at any time. The work
+is linear in the number of points.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import has_tags, tag, tag_map
+from tagtide.functions.times import duration_ms
 from tagtide.operators.ordered import BLOCK_MS, with_previous
 from tagtide.operators.settle import with_series_key
 
@@ -25,6 +26,28 @@ _INTERCEPT = [f"intercept{i}" for i in range(len(_GRIDS) + 1)]
 _LINE = ["n_open", *_SLOPE, *_INTERCEPT]
 
 
+def resample(points: DataFrame, every: str, longest_gap: str) -> DataFrame:
+    """Read each series off at every multiple of ``every`` between its first and last point.
+
+    Times that fall between two points more than ``longest_gap`` apart are left out.
+    """
+    step_ms = duration_ms(every)
+    end = F.unix_millis("ts")
+    bridged = end - F.unix_millis("prev_ts") <= duration_ms(longest_gap)
+    begin = F.when(bridged, F.unix_millis("prev_ts")).otherwise(end - 1)
+    first, last = F.floor(begin / step_ms) + 1, F.floor(end / step_ms)
+    at = F.col("tick") * step_ms
+    rise = (F.col("value") - F.col("prev_value")) * (at - begin) / (end - begin)
+    value = F.when(at == end, F.col("value")).otherwise(F.col("prev_value") + rise)
+    return (
+        with_previous(points)
+        .where(first <= last)
+        .withColumn("tick", F.explode(F.sequence(first, last)))
+        .withColumns({"ts": F.timestamp_millis(at), "value": value})
+        .select(points.columns)
+    )
+
+
 def sum_interpolated(
     points: DataFrame, by: Sequence[str] = (), block_ms: int = BLOCK_MS
 ) -> DataFrame:

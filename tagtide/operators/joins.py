@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 
 
+def salt_of(identity: Column | str, salts: Column | int = 256) -> Column:
+    """One of ``salts`` numbers from 0, the same for a row whenever its task is run again."""
+    return F.pmod(F.xxhash64(identity), F.lit(salts))
+
+
 def salted_join(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
 ) -> DataFrame:
@@ -16,7 +21,7 @@ def salted_join(
     A side row is copied only to the salts that its key really has, so quiet keys stay cheap
     however finely the busy ones are split. ``how`` is ``"inner"`` or ``"left"``.
     """
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", F.xxhash64(salt))
     cells = salted.select(*keys, "_salt").distinct()
     return salted.join(cells.join(side, list(keys)), [*keys, "_salt"], how).drop("_salt")
 

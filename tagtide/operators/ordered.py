@@ -1,22 +1,23 @@
-"""Looking back along a series without putting the series in one task.
+"""Looking along a series without putting the series in one task.
 
-A window partitioned by series would send the busiest series to a single task. Here windows are
-partitioned by series and *time block* instead. Points have whole milliseconds, so a three-hour
-block holds 10.8 million of them at most, however large the table is.
+A window partitioned by series would send the busiest series to a single task. Here points are
+shuffled by series and *time block* instead. Points have whole milliseconds, so a three-hour block
+holds 10.8 million of them at most, however large the table is.
 
-What a block needs from the blocks before it is worked out on one summary row per block and
-enters the block as an extra *carry* row, which sorts first and is dropped afterwards.
+What a block needs to know about the rest of its series is worked out on one summary row per
+block. The summaries are taken from the same shuffle, so the points move only once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import HOUR, Interval
-from tagtide.operators.settle import SERIES, per_series
+from tagtide.functions.times import HOUR, Interval, utc_day
+from tagtide.operators.settle import SERIES
 
 BLOCK_MS = 3 * HOUR
+BLOCK = ("block", *SERIES)
 
 
 def time_block(ts: Column | str = "ts") -> Column:
@@ -24,20 +25,33 @@ def time_block(ts: Column | str = "ts") -> Column:
     return Interval(BLOCK_MS).index(ts)
 
 
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_previous(points: DataFrame) -> DataFrame:
     """Add ``prev_ts`` and ``prev_value`` of the series' previous point, however far back."""
-    blocked = points.withColumn("_block", time_block())
-    ends = per_series(
-        blocked, ["_block"], F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    blocks = _in_blocks(points, time_block())
+    in_block = Window.partitionBy(*BLOCK).orderBy("ts")
+    inner = blocks.select(
+        *points.columns,
+        F.lag("ts").over(in_block).alias("prev_ts"),
+        F.lag("value").over(in_block).alias("prev_value"),
+    )
+
+    ends = blocks.groupBy(*BLOCK).agg(
+        *[F.min_by(name, "ts").alias(name) for name in points.columns if name not in SERIES],
+        F.max("ts").alias("last_ts"),
+        F.max_by("value", "ts").alias("last_value"),
     )
-    next_block = F.lead("_block").over(_across_blocks())
-    carry = ends.select(*SERIES, next_block.alias("_block"), "ts", "value")
-    in_block = _within_block("ts")
-    return _scan(
-        blocked,
-        carry.where(F.isnotnull("_block")),
-        {"prev_ts": F.lag("ts").over(in_block), "prev_value": F.lag("value").over(in_block)},
+    across = Window.partitionBy(*SERIES).orderBy("block")
+    first_of_block = ends.select(
+        *points.columns,
+        F.lag("last_ts").over(across).alias("prev_ts"),
+        F.lag("last_value").over(across).alias("prev_value"),
     )
+    return inner.where(F.isnotnull("prev_ts")).unionByName(first_of_block)
 
 
 def steps(points: DataFrame) -> DataFrame:
@@ -45,50 +59,65 @@ def steps(points: DataFrame) -> DataFrame:
     return with_previous(points).where(F.isnotnull("prev_ts"))
 
 
-def with_position(points: DataFrame, restart_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, counting each series' points in time order from 0.
+def with_block_context(
+    rows: DataFrame,
+    summary: Mapping[str, Column],
+    context: Mapping[str, Column],
+    block: Column | None = None,
+) -> DataFrame:
+    """Add ``block`` and the ``context`` columns, which tell each block about its series.
+
+    ``summary`` holds aggregates over one block. ``context`` holds window expressions over these
+    summary rows. Pass only the columns that are needed afterwards.
+    """
+    blocks = _in_blocks(rows, time_block() if block is None else block)
+    # Two branches share a shuffle only if they read the same columns from it. This test is always
+    # true, and keeps Catalyst from pruning the summary's branch into a shuffle of its own.
+    reads_all = F.max(F.hash(*[name for name in rows.columns if name not in SERIES])).isNotNull()
+    facts = (
+        blocks.groupBy(*BLOCK)
+        .agg(reads_all.alias("reads_all"), *[each.alias(name) for name, each in summary.items()])
+        .where("reads_all")
+        .select(*BLOCK, *[each.alias(name) for name, each in context.items()])
+    )
+    return blocks.join(facts.hint("merge"), list(BLOCK))
+
+
+def with_position(points: DataFrame, daily: bool = False) -> DataFrame:
+    """Number each series' points in time order from 0, anew each UTC day if ``daily``.
 
-    The count starts again for every value of the ``restart_by`` columns.
+    Gives ``metric``, ``series_key``, ``ts``, ``value`` and ``position``.
     """
-    blocked = points.withColumn("_block", time_block())
-    sizes = per_series(blocked, [*restart_by, "_block"], F.count("*").alias("_size"))
-    before = F.sum("_size").over(_earlier_rows(_across_blocks(restart_by)))
-    carry = sizes.select(*SERIES, *restart_by, "_block", before.alias("_size"))
-    counted = F.sum("_size").over(_earlier_rows(_within_block("ts", restart_by)))
-    return _scan(
-        blocked.withColumn("_size", F.lit(1).cast("bigint")),
-        carry.where(F.isnotnull("_size")),
-        {"position": F.coalesce(counted, F.lit(0))},
-    ).drop("_size")
+    across = Window.partitionBy(*SERIES, *[utc_day("start")] * daily).orderBy("block")
+    blocks = with_block_context(
+        points.select(*SERIES, "ts", "value"),
+        summary={"size": F.count("*"), "start": F.min("ts")},
+        context={"before": F.coalesce(F.sum("size").over(earlier_rows(across)), F.lit(0))},
+    )
+    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("ts"))
+    return blocks.select(*SERIES, "ts", "value", (F.col("before") + place - 1).alias("position"))
 
 
 def with_earlier_max(
-    rows: DataFrame, column: str, order: str, name: str, block_size: int = 1_000_000
+    rows: DataFrame, column: Column, order: str, name: str, block_size: int = 1_000_000
 ) -> DataFrame:
     """Add ``name``: the largest ``column`` among the series' rows with a lower ``order``.
 
     ``order`` is an integer that is unique within a series; ``block_size`` consecutive values of
     it make one block.
     """
-    blocked = rows.withColumn("_block", F.call_function("div", F.col(order), F.lit(block_size)))
-    peaks = blocked.groupBy(*SERIES, "_block").agg(F.max(column).alias(column))
-    before = F.max(column).over(_earlier_rows(_across_blocks()))
-    carry = peaks.select(*SERIES, "_block", before.alias(column)).where(F.isnotnull(column))
-    return _scan(blocked, carry, {name: F.max(column).over(_earlier_rows(_within_block(order)))})
-
-
-def _scan(blocked: DataFrame, carry: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    both = blocked.unionByName(carry.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
-    return both.withColumns(columns).where(F.isnull("_carry")).drop("_carry", "_block")
-
-
-def _across_blocks(extra_keys: Sequence[str] = ()) -> WindowSpec:
-    return Window.partitionBy(*SERIES, *extra_keys).orderBy("_block")
-
-
-def _within_block(order: str, extra_keys: Sequence[str] = ()) -> WindowSpec:
-    return Window.partitionBy("_block", *SERIES, *extra_keys).orderBy(F.asc_nulls_first(order))
+    across = Window.partitionBy(*SERIES).orderBy("block")
+    blocks = with_block_context(
+        rows,
+        summary={"peak": F.max(column)},
+        context={"earlier_peak": F.max("peak").over(earlier_rows(across))},
+        block=F.call_function("div", F.col(order), F.lit(block_size)),
+    )
+    in_block = F.max(column).over(earlier_rows(Window.partitionBy(*BLOCK).orderBy(order)))
+    return blocks.select(*rows.columns, F.greatest("earlier_peak", in_block).alias(name))
 
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+    # A key that cannot be null spares the joins an inferred filter, which would set the branches
+    # below the shuffle apart.
+    return rows.withColumn("block", F.coalesce(block, F.lit(0))).repartition(*BLOCK)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import sorted_entries
+from tagtide.operators.joins import salt_of
 
 CROWDED_GROUP = 20_000
 
@@ -21,6 +22,8 @@ CROWDED_GROUP = 20_000
 _SKETCH_ACCURACY = 10_000
 _MARGIN = 3 / _SKETCH_ACCURACY
 _SALTS = 256
+# A 128-bit fingerprint of the group, which is far cheaper to sort and join on than its tags.
+_GROUP = ("_group_high", "_group_low")
 
 
 def with_percentiles(
@@ -36,13 +39,14 @@ def with_percentiles(
     Nulls are skipped. ``identity`` tells the rows of a group apart and is used to spread crowded
     groups over tasks. ``others`` are further aggregates to compute in the same pass.
     """
-    group = F.struct(*[sorted_entries(key) if key == "tags" else key for key in keys])
-    marked = rows.withColumns({"_group": group, "_value": value})
-    salted = marked.withColumn("_salt", F.pmod(F.xxhash64(identity), F.lit(_SALTS)))
-    bracketed = salted.join(_brackets(marked, list(shares.values())), ["_group", "_salt"], "left")
+    parts = [sorted_entries(key) if key == "tags" else F.col(key) for key in keys]
+    fingerprint = {name: F.xxhash64(F.lit(name), *parts, *map(F.isnull, keys)) for name in _GROUP}
+    marked = rows.withColumns({**fingerprint, "_value": value})
+    salted = marked.withColumn("_salt", salt_of(identity, _SALTS))
+    bracketed = salted.join(_brackets(marked, list(shares.values())), [*_GROUP, "_salt"], "left")
 
     small_values = F.collect_list(F.when(F.isnull("_brackets"), F.col("_value")))
-    tallied = bracketed.groupBy(*keys).agg(
+    tallied = bracketed.groupBy(*_GROUP, *keys).agg(
         F.count("_value").alias("_n"),
         F.sort_array(small_values).alias("_small"),
         *[_tally(F.col("_brackets")[i]).alias(f"_tally{i}") for i in range(len(shares))],
@@ -58,7 +62,7 @@ def with_percentiles(
 def _brackets(marked: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For crowded groups only: one bracket per share, copied to every salt."""
     edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-_MARGIN, _MARGIN)]
-    sketched = marked.groupBy("_group").agg(
+    sketched = marked.groupBy(*_GROUP).agg(
         F.count("_value").alias("n"),
         F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("edges"),
     )
@@ -67,7 +71,7 @@ def _brackets(marked: DataFrame, shares: Sequence[float]) -> DataFrame:
         for i in range(0, len(edges), 2)
     ]
     return sketched.where(F.col("n") > CROWDED_GROUP).select(
-        "_group",
+        *_GROUP,
         F.array(*brackets).alias("_brackets"),
         F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("bigint"))).alias("_salt"),
     )

@@ -9,6 +9,8 @@ from tagtide.functions.numbers import is_finite
 from tagtide.functions.tags import TAGS_TYPE, series_key
 
 SERIES = ("metric", "series_key")
+# The time comes first because, where Spark has to sort, it tells rows apart most cheaply.
+POINT_KEY = ("ts", "metric", "tags")
 POINT_TYPES = {"metric": "string", "tags": TAGS_TYPE, "ts": "timestamp", "value": "double"}
 
 
@@ -54,7 +56,7 @@ def settle(writes: DataFrame, precedence: Sequence[str] = ("write_id",)) -> Data
     check_point_schema(writes)
     columns = dict.fromkeys([*POINT_TYPES, *precedence])
     addressed = writes.select(*columns).where(F.isnotnull("metric") & F.isnotnull("ts"))
-    points = with_series_key(keep_latest(addressed, ["metric", "tags", "ts"], precedence))
+    points = with_series_key(keep_latest(addressed, POINT_KEY, precedence))
     return points.select("metric", "tags", "series_key", "ts", "value")
 
 

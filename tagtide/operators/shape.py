@@ -6,22 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import series_key, tags_from_key
-from tagtide.operators.joins import salted_join
+from tagtide.functions.tags import series_key
+from tagtide.functions.times import utc_day
+from tagtide.operators.joins import salt_of, salted_join
 from tagtide.operators.ordered import with_position
 from tagtide.operators.settle import SERIES
 
 TIME_STYLES = ("datetime", "epoch", "none")
 
-_MATRIX_SALTS = 1024
-
 
 def _check_time_style(times: str) -> None:
     if times not in TIME_STYLES:
         raise ValueError(f"times must be one of {', '.join(TIME_STYLES)}, not {times!r}")
 
 
-def _in_time_order() -> Column:
+def in_time_order() -> Column:
+    """The aggregate that packs a group into an ascending array of (ts, value) pairs."""
     return F.sort_array(F.collect_list(F.struct("ts", "value")))
 
 
@@ -33,27 +33,27 @@ def style_times(rows: DataFrame, times: str) -> DataFrame:
     return rows.drop("ts") if times == "none" else rows
 
 
-def chunk_series(points: DataFrame, size: int, restart_by: Sequence[str] = ()) -> DataFrame:
+def chunk_series(points: DataFrame, size: int, daily: bool = False) -> DataFrame:
     """Cut each series, in time order, into rows of ``size`` points; the last may be shorter.
 
-    ``points`` holds the (ts, value) pairs of a chunk. ``chunk_no`` counts from 0 for every value
-    of the ``restart_by`` columns.
+    ``points`` holds the (ts, value) pairs of a chunk, and ``chunk_no`` counts from 0. With
+    ``daily``, each UTC ``day`` is cut on its own.
     """
     if size < 1:
         raise ValueError("a chunk holds at least one point")
+    day = [utc_day().alias("day")] if daily else []
     chunks = (
-        with_position(points, restart_by)
-        .groupBy(*SERIES, *restart_by, F.floor(F.col("position") / size).alias("chunk_no"))
-        .agg(_in_time_order().alias("points"))
+        with_position(points, daily)
+        .groupBy(F.floor(F.col("position") / size).alias("chunk_no"), *SERIES, *day)
+        .agg(in_time_order().alias("points"))
     )
     return describe_chunks(chunks)
 
 
 def describe_chunks(chunks: DataFrame) -> DataFrame:
-    """Add the tags, size and time span of chunks whose ``points`` are in time order."""
+    """Add the size and time span of chunks whose ``points`` are in time order."""
     return chunks.withColumns(
         {
-            "tags": tags_from_key(),
             "n_points": F.size("points"),
             "first_ts": F.element_at("points", 1)["ts"],
             "last_ts": F.element_at("points", -1)["ts"],
@@ -67,7 +67,7 @@ def whole_series(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     A series has to fit in one row, so this is for results over a limited range. Use
     :func:`chunk_series` for series of any length.
     """
-    return series.groupBy(*keys).agg(_in_time_order().alias("points"))
+    return series.groupBy(*keys).agg(in_time_order().alias("points"))
 
 
 def parallel_arrays(packed: DataFrame, times: str = "datetime") -> DataFrame:
@@ -89,7 +89,9 @@ def as_matrix(outputs: DataFrame, label: Column | None = None) -> DataFrame:
     labelled = outputs.select(
         "id", "ts", (series_key() if label is None else label).alias("label"), "value"
     )
-    rows = labelled.groupBy("id", "ts").agg(F.collect_list(F.struct("label", "value")).alias("cells"))
+    rows = labelled.groupBy("id", "ts").agg(
+        F.collect_list(F.struct("label", "value")).alias("cells")
+    )
     headers = (
         rows.select("id", F.inline("cells"))
         .groupBy("id")
@@ -99,8 +101,7 @@ def as_matrix(outputs: DataFrame, label: Column | None = None) -> DataFrame:
         F.array_except("labels", "cells.label"),
         lambda name: F.struct(name.alias("label"), F.lit(math.nan).alias("value")),
     )
-    salt = F.pmod(F.xxhash64("ts"), F.lit(_MATRIX_SALTS))
-    return salted_join(rows, headers, ["id"], salt).select(
+    return salted_join(rows, headers, ["id"], salt_of("ts")).select(
         "id",
         "ts",
         F.size("labels").alias("n_series"),

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tagtide.functions.tags import tag_map
 from tagtide.operators.align import hourly_host_means, operand_names
 from tagtide.operators.settle import with_series_key
 from tagtide.plans.expression_query import DEFAULT_FILL
-from tagtide.sources.quarantine import write_quarantine
+from tagtide.sources.quarantine import rejected, write_quarantine
 from tagtide.store.points import PointStore
 
 _PAGE_SIZE = 200
@@ -53,27 +54,28 @@ def derive_metrics(points: DataFrame, definitions: Sequence[Definition]) -> Data
     means = {metric: F.col("means")[i] for i, metric in enumerate(metrics)}
     results = F.array(*[_result(each, means) for each in definitions])
     evaluated = hourly_host_means(points, metrics).select("host", "ts", F.inline(results))
-    tags = tag_map({"host": F.col("host")})
-    return with_series_key(evaluated.where("present").select("metric", tags.alias("tags"), "ts", "value"))
+    tags = tag_map({"host": F.col("host")}).alias("tags")
+    return with_series_key(evaluated.where("present").select("metric", tags, "ts", "value"))
 
 
 def save_derived_metrics(
     points: DataFrame, saved: DataFrame, store: PointStore, quarantine_path: str
 ) -> None:
     """Evaluate every saved definition into ``store``; report the unsound ones with a reason."""
-    for page in _pages(saved):
-        faults = {each.expr_id: each.fault() for each in page}
-        skipped = [(expr_id, fault) for expr_id, fault in faults.items() if fault]
-        report = saved.sparkSession.createDataFrame(skipped, "expr_id string, reason string")
-        write_quarantine(report.coalesce(1), quarantine_path)
-        sound = [each for each in page if not faults[each.expr_id]]
-        if sound:
-            store.upsert(derive_metrics(points, sound))
+    for definitions in sound_definitions(saved, quarantine_path):
+        store.upsert(derive_metrics(points, definitions))
 
 
-def _pages(saved: DataFrame) -> Iterator[tuple[Definition, ...]]:
+def sound_definitions(saved: DataFrame, quarantine_path: str) -> Iterator[list[Definition]]:
+    """Pages of the definitions that can be evaluated. The others are reported with a reason."""
     rows = saved.select("expr_id", "metrics", "expr", F.coalesce("vpol", F.lit(DEFAULT_FILL)))
-    return batched((Definition(*row) for row in rows.toLocalIterator()), _PAGE_SIZE)
+    for page in batched((Definition(*row) for row in rows.toLocalIterator()), _PAGE_SIZE):
+        faults = [each.fault() for each in page]
+        columns = [[each.expr_id for each in page], pa.array(faults, pa.string())]
+        report = saved.sparkSession.createDataFrame(pa.table(columns, ["expr_id", "reason"]))
+        write_quarantine(rejected(report).coalesce(1), quarantine_path)
+        if not all(faults):
+            yield [each for each, fault in zip(page, faults) if not fault]
 
 
 def _result(definition: Definition, means: dict[str, Column]) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import FARTHEST_MS, SECOND, UNIT_MILLIS, Moment, TimeRange, epoch_ms
-from tagtide.operators.joins import Lookup
-from tagtide.operators.ordered import steps, time_block
+from tagtide.operators.joins import Lookup, salt_of
+from tagtide.operators.ordered import steps
 from tagtide.operators.rates import change_per_second
 from tagtide.operators.select import select_points
 from tagtide.operators.settle import SERIES
@@ -20,6 +20,7 @@ SAVED_AGGREGATORS = ("sum", "min", "max", "avg", "count")
 SAVED_UNITS = "smhdw"
 
 _PUSHED_METRICS = 1000
+_SALTS = 4096
 
 
 def check_saved_queries(saved: DataFrame, now: Moment = "now") -> DataFrame:
@@ -60,7 +61,9 @@ def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
 
     wanted = F.transform(
         F.map_entries("tags"),
-        lambda entry: F.struct(entry["key"].alias("key"), F.split(entry["value"], r"\|").alias("any")),
+        lambda entry: F.struct(
+            entry["key"].alias("key"), F.split(entry["value"], r"\|").alias("any")
+        ),
     )
     asked = queries.select(
         "query_id",
@@ -70,13 +73,13 @@ def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
         F.col("aggr").alias("aggregator"),
         wanted.alias("wanted"),
     )
-    paired = Lookup(asked, ["metric"]).attach(rows, F.struct(time_block(), F.hash("series_key") % 64))
-    in_range = (F.unix_millis(earliest) >= F.col("start_ms")) & (F.unix_millis("ts") <= F.col("end_ms"))
+    paired = Lookup(asked, ["metric"]).attach(rows, salt_of(F.struct("series_key", "ts"), _SALTS))
     tags = F.col("tags")
     matches = F.forall("wanted", lambda each: F.array_contains(each["any"], tags[each["key"]]))
     grouping = F.map_filter(tags, lambda key, _: F.array_contains("wanted.key", key))
     return (
-        paired.where(in_range)
+        paired.where(F.unix_millis(earliest) >= F.col("start_ms"))
+        .where(F.unix_millis("ts") <= F.col("end_ms"))
         .where(matches)
         .select("query_id", "aggregator", *SERIES, grouping.alias("tags"), "ts", "value")
     )
@@ -99,7 +102,9 @@ def _narrow(points: DataFrame, queries: DataFrame) -> DataFrame:
 def _bound_ms(text: Column, now_ms: int) -> Column:
     """Epoch milliseconds of ``now``, ``<n><unit>-ago`` or epoch seconds; otherwise null."""
     ago = rf"\A([0-9]+)([{SAVED_UNITS}])-ago\z"
-    units = F.create_map(*[F.lit(part) for unit in SAVED_UNITS for part in (unit, UNIT_MILLIS[unit])])
+    units = F.create_map(
+        *[F.lit(part) for unit in SAVED_UNITS for part in (unit, UNIT_MILLIS[unit])]
+    )
     back = F.regexp_extract(text, ago, 1).try_cast("double") * units[F.regexp_extract(text, ago, 2)]
     millis = (
         F.when(text == "now", float(now_ms))

@@ -42,7 +42,9 @@ class SubQuery(Selector):
         try:
             return query if isinstance(query, cls) else cls(**query)
         except TypeError as error:
-            raise ValueError(f"a sub-query has a metric, tags and an aggregator: {query!r}") from error
+            raise ValueError(
+                f"a sub-query has a metric, tags and an aggregator: {query!r}"
+            ) from error
 
 
 def query(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import salt_of
 from tagtide.operators.settle import SERIES
 from tagtide.remote.payloads import BATCH_POINTS, call_batches, series_batches
 from tagtide.remote.sending import Retry, Sender, send
@@ -37,7 +38,9 @@ class Receipts:
     @classmethod
     def of_calls(cls, spark: SparkSession, path: str) -> "Receipts":
         """Receipts for :func:`deliver_calls`."""
-        return cls(spark, path, "call_id bigint, batch_no int, n_points int", ["call_id", "batch_no"])
+        return cls(
+            spark, path, "call_id bigint, batch_no int, n_points int", ["call_id", "batch_no"]
+        )
 
     def read(self) -> DataFrame:
         """The latest receipt of each batch. Reading sends nothing."""
@@ -53,12 +56,9 @@ class Receipts:
         identity = [*self.key, "digest"]
         done = self.read().where("accepted").select(*identity)
         owed = batches.withColumn("digest", F.xxhash64("payload")).join(done, identity, "left_anti")
-        if instalments > 1:
-            owed = materialize(owed, "owed-batches")
-        for number in range(instalments):
-            due = owed if instalments == 1 else owed.where(F.pmod("digest", F.lit(instalments)) == number)
-            sent = send(due, sender, retry)
-            self.table.append(sent.withColumn("payload", F.when(~F.col("accepted"), F.col("payload"))))
+        unless_accepted = F.when(~F.col("accepted"), F.col("payload"))
+        for due in _in_instalments(owed, instalments):
+            self.table.append(send(due, sender, retry).withColumn("payload", unless_accepted))
 
     def retry_failed(self, sender: Sender, retry: Retry = Retry()) -> None:
         """Give the batches that used up their attempts another run, from their kept payloads."""
@@ -66,6 +66,13 @@ class Receipts:
         self.deliver(failed, sender, retry)
 
 
+def _in_instalments(batches: DataFrame, count: int) -> list[DataFrame]:
+    if count == 1:
+        return [batches]
+    saved = materialize(batches, "owed-batches")
+    return [saved.where(salt_of("digest", count) == number) for number in range(count)]
+
+
 def deliver_points(
     points: DataFrame,
     sender: Sender,
@@ -98,5 +105,9 @@ def deliver_calls(
         "success": F.sum(F.when(F.col("accepted"), F.col("n_points"))),
         "failed": F.sum(F.when(~F.col("accepted"), F.col("n_points"))),
     }
-    sent = receipts.read().groupBy("call_id").agg(*[total.alias(name) for name, total in totals.items()])
+    sent = (
+        receipts.read()
+        .groupBy("call_id")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+    )
     return valid_calls.select("call_id").join(sent, "call_id", "left").fillna(0, list(totals))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from tagtide.sources.responses import check_query_responses, response_entries
 # Takes a JSON request and gives the HTTP status and body. OSError means that there was no answer.
 Fetcher = Callable[[str], tuple[int, str]]
 
+SLICE = ("start_ms", "end_ms")
 SLICE_POINTS = 20_000
 
 _FLUSH_BYTES = 4 * 2**20
@@ -57,23 +58,40 @@ def _ask_one(request: str, fetcher: Fetcher, retry: Retry) -> tuple[int | None,
     return answer
 
 
-def plan_slices(metrics: DataFrame, time_range: TimeRange, longest: str = "1d") -> DataFrame:
-    """Cut the range, for each ``metric``, into disjoint slices with inclusive millisecond bounds.
-
-    If ``metrics`` has an ``n_points`` estimate, busy metrics get shorter slices, so that no
-    answer is much larger than :data:`SLICE_POINTS`.
-    """
-    span = time_range.end_ms - time_range.start_ms + 1
-    length = F.lit(duration_ms(longest)).cast("bigint")
-    if "n_points" in metrics.columns:
-        length = F.least(length, F.ceil(F.try_divide(F.lit(float(span * SLICE_POINTS)), "n_points")))
-    starts = F.sequence(F.lit(time_range.start_ms), F.lit(time_range.end_ms), length)
-    end = F.least(F.col("start_ms") + length - 1, F.lit(time_range.end_ms))
+def cut_into_slices(ranges: DataFrame, length_ms: Column) -> DataFrame:
+    """Cut each row's inclusive ``start_ms`` to ``end_ms`` at the multiples of ``length_ms``."""
+    start, end = F.col("start_ms"), F.col("end_ms")
+    numbers = F.sequence(F.floor(start / length_ms), F.floor(end / length_ms))
+    cut = F.col("slice_no") * length_ms
     return (
-        metrics.where(F.lit(span > 0))
-        .withColumn("start_ms", F.explode(starts))
-        .select("metric", "start_ms", end.alias("end_ms"))
+        ranges.where(start <= end)
+        .withColumn("slice_no", F.explode(numbers))
+        .withColumns(
+            {"start_ms": F.greatest(start, cut), "end_ms": F.least(end, cut + length_ms - 1)}
+        )
+        .drop("slice_no")
+    )
+
+
+def query_request(aggregator: Column, tags: Column, rate: Column) -> Column:
+    """The JSON of a plain query for a row's ``metric`` from ``start_ms`` to ``end_ms``."""
+    sub_query = F.struct(
+        "metric", aggregator.alias("aggregator"), tags.alias("tags"), rate.alias("rate")
     )
+    return F.to_json(
+        F.struct(
+            F.col("start_ms").alias("start"),
+            F.col("end_ms").alias("end"),
+            F.lit(True).alias("msResolution"),
+            F.array(sub_query).alias("queries"),
+        )
+    )
+
+
+def within_slice(entries: DataFrame) -> DataFrame:
+    """Keep each point only for the slice that owns its time; a store may round ranges outwards."""
+    owned = F.unix_millis("ts").between(F.col("start_ms"), F.col("end_ms"))
+    return entries.where(owned).drop(*SLICE)
 
 
 def fetch_points(
@@ -84,25 +102,24 @@ def fetch_points(
     longest_slice: str = "1d",
     retry: Retry = Retry(),
 ) -> DataFrame:
-    """The remote store's unaggregated points of the distinct ``metrics`` in a range.
+    """The remote store's unaggregated points in a range, for a table of distinct ``metric`` names.
 
-    A slice that fails or cannot be read fails the job; it is never mistaken for an empty one.
+    If the table has an ``n_points`` estimate, busy metrics get shorter slices, so that no answer
+    is much larger than :data:`SLICE_POINTS`. A slice that fails or cannot be read fails the job;
+    it is never mistaken for an empty one.
     """
+    length = F.lit(duration_ms(longest_slice)).cast("bigint")
+    if "n_points" in metrics.columns:
+        span = float(time_range.end_ms - time_range.start_ms + 1)
+        length = F.least(length, F.ceil(F.try_divide(F.lit(span * SLICE_POINTS), "n_points")))
+    bounds = {"start_ms": F.lit(time_range.start_ms), "end_ms": F.lit(time_range.end_ms)}
     filters = {key: F.lit("|".join(alternatives(wanted))) for key, wanted in (tags or {}).items()}
-    sub_query = F.struct("metric", F.lit("none").alias("aggregator"), tag_map(filters).alias("tags"))
-    request = F.struct(
-        F.col("start_ms").alias("start"),
-        F.col("end_ms").alias("end"),
-        F.lit(True).alias("msResolution"),
-        F.array(sub_query).alias("queries"),
+    request = query_request(F.lit("none"), tag_map(filters), rate=F.lit(False))
+    requests = cut_into_slices(metrics.withColumns(bounds), length).select(
+        *SLICE, request.alias("request")
     )
-    slices = plan_slices(metrics, time_range, longest_slice)
-    requests = slices.select("start_ms", "end_ms", F.to_json(request).alias("request"))
 
     answers = check_query_responses(ask(requests, fetcher, retry))
     failure = F.format_string("slice failed (%s, status %s): %s", "reason", "status", "request")
     elements = F.when(F.isnull("reason"), F.col("elements")).otherwise(F.raise_error(failure))
-    entries = response_entries(answers.withColumn("elements", elements), ["start_ms", "end_ms"])
-    # A store may round a range outwards. Each point is kept by the one slice that owns its time.
-    owned = F.unix_millis("ts").between(F.col("start_ms"), F.col("end_ms"))
-    return entries.where(owned).drop("start_ms", "end_ms")
+    return within_slice(response_entries(answers.withColumn("elements", elements), SLICE))

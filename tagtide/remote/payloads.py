@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.documents import evaluated_once
 from tagtide.functions.numbers import parse_number
-from tagtide.functions.tags import or_empty
-from tagtide.functions.times import utc_day
+from tagtide.functions.tags import TAGS_TYPE, or_empty, tags_from_key
 from tagtide.operators.settle import SERIES, with_series_key
-from tagtide.operators.shape import chunk_series, describe_chunks
+from tagtide.operators.shape import chunk_series, describe_chunks, in_time_order
 from tagtide.sources.put_calls import epoch_at
 
 BATCH_POINTS = 20
@@ -26,14 +26,18 @@ def call_batches(valid_calls: DataFrame, size: int = BATCH_POINTS) -> DataFrame:
 
     def batch(first: Column) -> Column:
         positions = F.sequence(first, F.least(first + size, length) - 1)
-        points = F.transform(positions, lambda at: _point(epoch_at(at), parse_number(F.get("vals", at))))
+        points = F.transform(
+            positions, lambda at: _point(epoch_at(at), parse_number(F.get("vals", at)))
+        )
         return F.struct(F.size(positions).alias("n_points"), F.to_json(points).alias("payload"))
 
     batches = F.transform(F.sequence(F.lit(0), length - 1, F.lit(size)), batch)
     return (
         valid_calls.where(length > 0)
         .withColumn("call_points", length)
-        .select("call_id", "metric", "call_points", F.posexplode(batches).alias("batch_no", "batch"))
+        .select(
+            "call_id", "metric", "call_points", F.posexplode(batches).alias("batch_no", "batch")
+        )
         .select("call_id", "batch_no", "metric", "call_points", "batch.*")
     )
 
@@ -53,30 +57,38 @@ def loose_batches(writes: DataFrame, size: int = BATCH_POINTS) -> DataFrame:
     chunks = (
         split.withColumn("chunk_no", F.floor(number / size))
         .groupBy(*SERIES, "split", "chunk_no")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "value"))).alias("points"))
+        .agg(in_time_order().alias("points"))
     )
     return _with_payload(describe_chunks(chunks.drop("split", "chunk_no")))
 
 
+def payload_writes(batches: DataFrame) -> DataFrame:
+    """The writes in payloads that were made here from series, and so need no checking."""
+    points = f"array<struct<timestamp bigint, metric string, value double, tags {TAGS_TYPE}>>"
+    writes = batches.select(F.inline(F.from_json("payload", points)))
+    return writes.select("metric", "tags", F.timestamp_millis("timestamp").alias("ts"), "value")
+
+
 def series_documents(points: DataFrame, size: int = DOCUMENT_POINTS) -> DataFrame:
     """Each series and UTC day as ``{metric, tags, dps}`` documents of ``size`` points at most."""
     dps = F.map_from_arrays(
         F.transform("points.ts", lambda ts: F.unix_millis(ts).cast("string")), "points.value"
     )
-    return chunk_series(points.withColumn("day", utc_day()), size, ["day"]).select(
+    return chunk_series(points, size, daily=True).select(
         *SERIES,
         "day",
         F.col("chunk_no").cast("int").alias("doc_no"),
         "n_points",
         "first_ts",
         "last_ts",
-        F.to_json(F.struct("metric", "tags", dps.alias("dps"))).alias("doc"),
+        F.to_json(F.struct("metric", tags_from_key().alias("tags"), dps.alias("dps"))).alias("doc"),
     )
 
 
 def _with_payload(chunks: DataFrame) -> DataFrame:
     points = F.transform("points", lambda each: _point(F.unix_millis(each["ts"]), each["value"]))
-    return chunks.withColumn("payload", F.to_json(points)).drop("points", "tags")
+    tagged = chunks.select("*", evaluated_once(tags=tags_from_key()))
+    return tagged.withColumn("payload", F.to_json(points)).drop("points", "tags")
 
 
 def _point(epoch: Column, value: Column) -> Column:

@@ -20,7 +20,9 @@ def _per_request(log: DataFrame) -> DataFrame:
 def delivered_per_metric(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Per metric: the points offered, those in requests that were ever accepted, and the rest."""
     outcomes = requests.dropDuplicates(["request_id"]).join(_per_request(log), "request_id", "left")
-    offered = outcomes.select("delivered", F.explode(array_elements(F.col("body"))).alias("element"))
+    offered = outcomes.select(
+        "delivered", F.explode(array_elements(F.col("body"))).alias("element")
+    )
     totals = (
         offered.groupBy(field(F.col("element"), "metric", "string").alias("metric"))
         .agg(F.count("*").alias("points"), F.count_if("delivered").alias("success"))
@@ -28,7 +30,9 @@ def delivered_per_metric(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
     points, success = F.col("points"), F.col("success")
     half_up_percent = F.call_function("div", 200 * success + points, 2 * points)
-    return totals.withColumns({"failed": points - success, "success_pct": half_up_percent.cast("int")})
+    return totals.withColumns(
+        {"failed": points - success, "success_pct": half_up_percent.cast("int")}
+    )
 
 
 def triage(requests: DataFrame, log: DataFrame, max_attempts: int) -> DataFrame:
@@ -45,7 +49,11 @@ def triage(requests: DataFrame, log: DataFrame, max_attempts: int) -> DataFrame:
         .otherwise("resent")
     )
     return sized.join(_per_request(log), "request_id", "left").select(
-        "request_id", "body", "n_points", attempts.alias("attempts_before"), outcome.alias("outcome")
+        "request_id",
+        "body",
+        "n_points",
+        attempts.alias("attempts_before"),
+        outcome.alias("outcome"),
     )
 
 
@@ -59,7 +67,8 @@ def resume_delivery(
     requests aside with their bodies.
     """
     is_settled = F.col("outcome").isin("delivered", "empty")
-    sorted_out = triage(requests, log, retry.attempts).withColumn("body", F.when(~is_settled, F.col("body")))
+    open_body = F.when(~is_settled, F.col("body"))
+    sorted_out = triage(requests, log, retry.attempts).withColumn("body", open_body)
     saved = save(sorted_out, f"{out_dir}/requests", partition_by="outcome")
 
     owed = saved.where(F.col("outcome") == "resent").withColumnRenamed("body", "payload")

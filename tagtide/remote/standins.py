@@ -51,7 +51,9 @@ class FolderStore:
             (F.crc32("metric") % _SHARDS).alias("shard"),
             F.floor(ms / DAY).alias("day"),
         )
-        ordered = rows.hint("rebalance", "shard", "day").sortWithinPartitions("shard", "day", "metric", "ms")
+        ordered = rows.hint("rebalance", "shard", "day").sortWithinPartitions(
+            "shard", "day", "metric", "ms"
+        )
         ordered.write.option("parquet.block.size", 2**20).partitionBy("shard", "day").parquet(path)
         return cls(path)
 
@@ -72,7 +74,8 @@ class FolderStore:
         return 200, json.dumps(answer)
 
     def _series(self, metric: str, start_ms: int, end_ms: int) -> dict[str, dict[int, float]]:
-        shard = f"{self.path.replace('s3a://', 's3://')}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
+        root = self.path.replace("s3a://", "s3://")
+        shard = f"{root}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
         filters = [("metric", "=", metric), ("ms", ">=", start_ms), ("ms", "<=", end_ms)]
         series = defaultdict(dict)
         for day in range(start_ms // DAY, end_ms // DAY + 1):

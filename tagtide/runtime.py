@@ -43,7 +43,7 @@ def spread(documents: DataFrame) -> DataFrame:
     splits large can still be minutes of parsing. Larger scans are left alone.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
 
 
 class Files:
@@ -58,8 +58,13 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """Names matching ``pattern``; both are relative to the root."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString()[len(self.root) + 1 :] for status in found]
+        found = self._system.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # One call for the whole listing, "{path,path}"; asking path by path is slow for thousands.
+        paths = self._hadoop.FileUtil.stat2Paths(found)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{self.root}/")[1:]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

@@ -23,7 +23,9 @@ def unpack_files(files: DataFrame, folder: str) -> str:
 
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
     """Every field as text, null where it is empty or lacking. ``names`` replace the header."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names]) if names else None
+    schema = (
+        T.StructType([T.StructField(name, T.StringType()) for name in names]) if names else None
+    )
     return spark.read.csv(path, schema=schema, **_DIALECT)
 
 
@@ -60,8 +62,11 @@ def conform(
 ) -> DataFrame:
     """Bring inferred columns to the types a consumer relies on.
 
-    One stray field widens a whole inferred column; here it becomes a single null instead.
+    One stray field widens a whole inferred column; here it becomes a single null instead. Files
+    without even a header give an empty table.
     """
+    if not records.columns:
+        return records.sparkSession.createDataFrame([], schema)
     columns = []
     for field in _as_struct(schema):
         cell, found = column(field.name), records.schema[field.name].dataType

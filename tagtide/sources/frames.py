@@ -11,7 +11,7 @@ from tagtide.functions.numbers import parse_decimal
 from tagtide.functions.tags import tag_map
 from tagtide.functions.times import TIME_FORMAT, as_point_time
 from tagtide.operators.settle import settle
-from tagtide.sources.quarantine import write_quarantine
+from tagtide.sources.quarantine import rejected, write_quarantine
 
 
 def column(name: str) -> Column:
@@ -42,6 +42,11 @@ class FrameMapping:
     def tag_columns(self) -> Mapping[str, str]:
         return self.tags if isinstance(self.tags, Mapping) else {name: name for name in self.tags}
 
+    def metric_of(self, value_column: str) -> Column:
+        """The metric of the points that come from one value column."""
+        name = column(self.metric) if self.metric else F.lit(value_column)
+        return F.concat(F.lit(self.prefix), name)
+
     def check(self, frame: DataFrame) -> None:
         """Raise ValueError if the mapping does not fit ``frame``."""
         if not self.values or (self.metric and len(self.values) > 1):
@@ -61,7 +66,8 @@ def frame_to_points(
     written to ``quarantine_path`` if one is given.
     """
     mapping.check(frame)
-    ts = as_point_time(column(mapping.time), frame.schema[mapping.time].dataType, mapping.time_format)
+    time_type = frame.schema[mapping.time].dataType
+    ts = as_point_time(column(mapping.time), time_type, mapping.time_format)
     values = {name: _as_double(frame.schema[name]) for name in mapping.values}
 
     reason = F.when(ts.isNull(), "no_time")
@@ -69,14 +75,11 @@ def frame_to_points(
         reason = reason.when(column(mapping.metric).isNull(), "no_metric")
         reason = reason.when(values[mapping.values[0]].isNull(), "no_value")
     if quarantine_path:
-        faulty = frame.where(reason.isNotNull())
-        write_quarantine(faulty.select(F.struct("*").alias("row"), reason.alias("reason")), quarantine_path)
+        checked = frame.select(F.struct("*").alias("row"), reason.alias("reason"))
+        write_quarantine(rejected(checked), quarantine_path)
 
     cells = [
-        F.struct(
-            F.concat(F.lit(mapping.prefix), column(mapping.metric) if mapping.metric else F.lit(name)).alias("metric"),
-            value.alias("value"),
-        )
+        F.struct(mapping.metric_of(name).alias("metric"), value.alias("value"))
         for name, value in values.items()
     ]
     tags = tag_map({key: column(name) for key, name in mapping.tag_columns.items()})
@@ -95,4 +98,6 @@ def _as_double(field: T.StructField) -> Column:
         return parse_decimal(column(field.name))
     if isinstance(field.dataType, T.NumericType | T.BooleanType):
         return column(field.name).cast("double")
-    raise ValueError(f"column {field.name!r} of type {field.dataType.simpleString()} holds no numbers")
+    raise ValueError(
+        f"column {field.name!r} of type {field.dataType.simpleString()} holds no numbers"
+    )

@@ -39,7 +39,8 @@ def period_records(files: DataFrame) -> DataFrame:
         .where(F.col("line_no") > 0)
     )
     label = F.substring_index("line", ",", 1)
-    year, number = F.substring(label, 1, 4).try_cast("int"), F.substring(label, 6, 2).try_cast("int")
+    year = F.substring(label, 1, 4).try_cast("int")
+    number = F.substring(label, 6, 2).try_cast("int")
     is_month = F.substring(label, 5, 1) == "M"
     start = month_start(year * 12 + (number - 1) * F.when(is_month, 1).otherwise(3))
     return records.select(
@@ -66,7 +67,8 @@ def period_points(records: DataFrame) -> DataFrame:
     )
     # Unreadable cells are null and lose to any number, so they can be dropped after settling,
     # where the filter does not make Spark parse every cell a second time.
-    return settle(writes, ["value"]).where(is_finite())
+    numbers = writes.withColumn("value", F.when(is_finite(), F.col("value")))
+    return settle(numbers, ["value"]).where(F.isnotnull("value"))
 
 
 def monthly_points(files: DataFrame) -> DataFrame:

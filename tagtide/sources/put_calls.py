@@ -36,7 +36,7 @@ def call_writes(valid_calls: DataFrame) -> DataFrame:
         "position",
         "metric",
         or_empty(F.col("tags")).alias("tags"),
-        F.coalesce(listed, F.timestamp_millis(F.unix_millis("called_at"))).alias("ts"),
+        F.coalesce(listed, "called_at").alias("ts"),
         parse_number(F.col("text")).alias("value"),
     )
 

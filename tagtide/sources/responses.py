@@ -15,7 +15,8 @@ from tagtide.functions.documents import (
     parse_whole,
     tags_field,
 )
-from tagtide.functions.times import LARGEST_EPOCH, from_epoch
+from tagtide.functions.tags import series_key
+from tagtide.functions.times import from_epoch, is_epoch
 from tagtide.operators.settle import settle, with_series_key
 
 
@@ -26,7 +27,8 @@ def check_query_responses(responses: DataFrame) -> DataFrame:
 
 def check_expression_responses(responses: DataFrame) -> DataFrame:
     """Checked responses; ``elements`` holds the ``outputs`` of a successful, complete object."""
-    return _check(responses, field(parse_whole(F.col("body"), "variant"), "outputs", "array<variant>"))
+    document = parse_whole(F.col("body"), "variant")
+    return _check(responses, field(document, "outputs", "array<variant>"))
 
 
 def _check(responses: DataFrame, elements: Column) -> DataFrame:
@@ -67,6 +69,44 @@ def latest_answers(entries: DataFrame) -> DataFrame:
     return settle(entries, ["response_id", "value"])
 
 
+def output_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
+    """One row per cell of the outputs of parsed expression responses, nulls included.
+
+    A row of an output is a time and one value per series. The entry of ``meta`` whose ``index``
+    is that column gives the series' tags.
+    """
+    output = F.col("output")
+    described = F.transform(
+        field(output, "meta", "array<variant>"),
+        lambda meta: F.struct(
+            field(meta, "index", "int").alias("index"),
+            series_key(tags_field(meta)).alias("series_key"),
+        ),
+    )
+    outputs = parsed.select(*keep, F.posexplode("elements").alias("output_no", "output")).select(
+        *keep,
+        "output_no",
+        field(output, "id", "string").alias("id"),
+        evaluated_once(dps=field(output, "dps", "array<array<double>>"), described=described),
+    )
+    entry = F.col("entry")
+    epoch_ms = F.get(entry, 0).try_cast("bigint")
+    return (
+        outputs.select("*", F.inline("described"))
+        .select("*", F.explode("dps").alias("entry"))
+        .where(F.col("index").between(1, F.size(entry) - 1) & is_epoch(epoch_ms))
+        .select(
+            *keep,
+            "output_no",
+            "id",
+            F.col("index").alias("series_no"),
+            "series_key",
+            F.timestamp_millis(epoch_ms).alias("ts"),
+            F.get(entry, "index").alias("value"),
+        )
+    )
+
+
 def collapse_outputs(parsed: DataFrame) -> DataFrame:
     """Add up all series of each output of parsed expression responses.
 
@@ -93,7 +133,7 @@ def _collapse_rows(dps: Column) -> Column:
         )
         epoch_ms = F.get(entry, 0).try_cast("bigint")
         row = F.struct(row_no.alias("row_no"), epoch_ms.alias("epoch_ms"), total.alias("value"))
-        return F.when((F.size(entry) > 1) & epoch_ms.between(-LARGEST_EPOCH, LARGEST_EPOCH), row)
+        return F.when((F.size(entry) > 1) & is_epoch(epoch_ms), row)
 
     return F.array_compact(F.transform(dps, collapse))
 
@@ -124,4 +164,6 @@ def collapsed_documents(collapsed: DataFrame) -> DataFrame:
             F.array().cast("array<string>").alias("meta"),
         ),
     )
-    return collapsed.select(F.to_json(F.struct("response_id", outputs.alias("outputs"))).alias("doc"))
+    return collapsed.select(
+        F.to_json(F.struct("response_id", outputs.alias("outputs"))).alias("doc")
+    )

@@ -7,7 +7,7 @@ from tagtide.functions.times import utc_day
 from tagtide.operators.settle import SERIES
 from tagtide.runtime import save
 
-VERDICTS = ("equal", "different", "local_only", "remote_only")
+OUTCOMES = ("equal", "different", "local_only", "remote_only")
 
 _KEY = ["ts", *SERIES]
 
@@ -24,30 +24,34 @@ def with_action(after: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def reconcile(local: DataFrame, remote: DataFrame) -> DataFrame:
-    """One row per point of either side, with both values and one of the :data:`VERDICTS`.
+    """One row per point of either side, with both values and one of the :data:`OUTCOMES`.
 
     Neither side may hold null values.
     """
     paired = local.select(*_KEY, F.col("value").alias("local_value")).join(
         remote.select(*_KEY, F.col("value").alias("remote_value")), _KEY, "full"
     )
-    verdict = (
+    outcome = (
         F.when(F.isnull("remote_value"), "local_only")
         .when(F.isnull("local_value"), "remote_only")
         .when(F.col("local_value") == F.col("remote_value"), "equal")
         .otherwise("different")
     )
-    return paired.withColumn("verdict", verdict)
+    return paired.withColumn("outcome", outcome)
 
 
 def audit(local: DataFrame, remote: DataFrame, findings_path: str) -> DataFrame:
-    """Save the points on which the sides disagree; count each verdict per metric and UTC day.
+    """Save the points on which the sides disagree; count each outcome per metric and UTC day.
 
-    The findings have one folder per verdict. Equal points leave only their metric and day there,
+    The findings have one folder per outcome. Equal points leave only their metric and day there,
     which Parquet encodes in next to no space, so the sides are joined just once.
     """
-    differs = F.col("verdict") != "equal"
-    details = {name: F.when(differs, F.col(name)) for name in ("series_key", "ts", "local_value", "remote_value")}
+    differs = F.col("outcome") != "equal"
+    details = {
+        name: F.when(differs, F.col(name))
+        for name in ("series_key", "ts", "local_value", "remote_value")
+    }
     findings = reconcile(local, remote).withColumn("day", utc_day()).withColumns(details)
-    counts = [F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in VERDICTS]
-    return save(findings, findings_path, partition_by="verdict").groupBy("metric", "day").agg(*counts)
+    counts = [F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES]
+    saved = save(findings, findings_path, partition_by="outcome")
+    return saved.groupBy("metric", "day").agg(*counts)

@@ -19,7 +19,9 @@ def load_frame(frame: DataFrame, mapping: FrameMapping, store: PointStore, quara
 
 def load_csv(path: str, mapping: FrameMapping, store: PointStore, quarantine: str) -> None:
     """Insert CSV files with a header. The mapping fixes the types, so none are inferred."""
-    load_frame(read_csv_text(store.table.spark, path), mapping, store, quarantine)
+    records = read_csv_text(store.table.spark, path)
+    if records.columns:
+        load_frame(records, mapping, store, quarantine)
 
 
 def load_period_tables(files: DataFrame, store: PointStore, quarantine: str) -> None:

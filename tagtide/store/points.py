@@ -69,7 +69,11 @@ class PointStore:
             partition_by=folders,
             sort_by=[*SERIES, "ts"],
             fold=latest_per(
-                "ts", *SERIES, "resolution", *folders, precedence=["load_no", "write_id", "position"]
+                "ts",
+                *SERIES,
+                "resolution",
+                *folders,
+                precedence=["load_no", "write_id", "position"],
             ),
         )
 
@@ -104,9 +108,11 @@ class PointStore:
         Both bounds are inclusive, and either may be left open. Besides the point columns there
         are ``resolution``, ``n_points`` and the ``load_no`` that wrote the point.
         """
-        rows = self.table.read()
+        only = None
         if metric is not None:
-            rows = rows.where(F.col("metric_folder") == self.layout.metric_folder(F.lit(metric)))
+            folder = self.layout.metric_folder(F.lit(metric)).alias("metric_folder")
+            only = self.table.spark.range(1, numPartitions=1).select(folder).first().asDict()
+        rows = self.table.read(only=only)
         time_range = None
         if start is not None or end is not None:
             time_range = TimeRange.of(start, end, now)
@@ -141,10 +147,14 @@ class PointStore:
         self.table.replace(rows.where(~is_old).unionByName(means, allowMissingColumns=True))
 
     def _next_load_no(self) -> int:
-        return len(self.table.commits()) + 1
+        return max((commit.number for commit in self.table.commits()), default=0) + 1
 
     def _stamp(
-        self, points: DataFrame, load_no: int, write_id: Column | int = 0, position: Column | int = 0
+        self,
+        points: DataFrame,
+        load_no: int,
+        write_id: Column | int = 0,
+        position: Column | int = 0,
     ) -> DataFrame:
         check_point_schema(points)
         if self._files.read_text(_LAYOUT_FILE) is None:

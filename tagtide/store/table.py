@@ -9,7 +9,7 @@ time.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ _COMMIT_COLUMNS = "commit_no int, commit_mode string, commit_label string"
 _ANY_COMMIT = "commit_no=*/commit_mode=*/commit_label=*"
 _PATH = re.compile(r"commit_no=(\d+)/commit_mode=(\w+)/commit_label=([\w.-]+)/?(.*)")
 _NO_LABEL = "-"
+# Sorted points take a few bytes each, so row groups of the usual size would be too coarse to skip.
+_WRITE_OPTIONS = {
+    "parquet.block.row.count.limit": 2**18,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 
 @dataclass(frozen=True, order=True)
@@ -43,6 +48,10 @@ class Commit:
         return f"commit_no={self.number}/commit_mode={self.mode}/commit_label={self.label}"
 
 
+# The folder that one commit wrote for one partition.
+_Part = tuple[Commit, str]
+
+
 def latest_per(*keys: str, precedence: Sequence[str] = ()) -> Fold:
     """The fold that makes appends upserts: highest ``precedence`` wins, then the later commit."""
     return lambda rows: keep_latest(rows, keys, [*precedence, "commit_no"])
@@ -86,26 +95,36 @@ class Table:
 
     def compact(self, min_commits: int = 2) -> None:
         """Rewrite the partitions that are spread over at least ``min_commits`` commits."""
-        scattered = [name for name, commits in self._live().items() if len(commits) >= min_commits]
+        live = self._live(self._parts(_ANY_COMMIT))
+        scattered = [name for name, commits in live.items() if len(commits) >= min_commits]
         if scattered:
             self.replace(self.read(scattered))
 
     def read(
-        self, partitions: Collection[str] | None = None, matching: DataFrame | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        matching: DataFrame | None = None,
+        only: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """The current rows, optionally of some ``partitions`` only.
 
+        ``only`` fixes the values of partition columns, so that other folders are not even listed.
         With ``matching``, only rows that equal one of its rows in its columns, which must be part
         of the key. They are picked out before the fold, so the others are never merged.
         """
-        whole, scattered = [], []
-        for name, commits in self._live().items():
+        parts = self._parts(_ANY_COMMIT, only)
+        whole, scattered = set(), set()
+        for name, commits in self._live(parts).items():
             if partitions is None or name in partitions:
                 side = scattered if self.fold and len(commits) > 1 else whole
-                side += [(commit, name) for commit in commits]
-
-        def scan(parts: list[tuple[Commit, str]]) -> DataFrame:
-            rows = self._scan([f"{commit.folder}/{name}" for commit, name in parts])
+                side.update((commit, name) for commit in commits)
+
+        def scan(chosen: set[_Part]) -> DataFrame:
+            # Spark lists one commit folder much faster than its partition folders one by one.
+            cut = {commit for commit, name in parts if only or (commit, name) not in chosen}
+            rows = self._scan(
+                {f"{each.folder}/{name if each in cut else ''}" for each, name in chosen}
+            )
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         rows = scan(whole).select(self._fields.names)
@@ -135,10 +154,11 @@ class Table:
 
         They are safe to remove while no job is writing or reading an earlier snapshot.
         """
-        live = self._live()
+        parts = self._parts(_ANY_COMMIT)
+        live = self._live(parts)
         return [
             f"{self._files.root}/{commit.folder}/{name}".rstrip("/")
-            for commit, name in self._parts(_ANY_COMMIT)
+            for commit, name in parts
             if commit not in live.get(name, ())
         ]
 
@@ -158,33 +178,33 @@ class Table:
             typed = typed.hint("rebalance", *self.partition_by)
         if self.sort_by:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self._files.root}/{commit.folder}")
+        writer = typed.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
+        writer.parquet(f"{self._files.root}/{commit.folder}")
         return commit
 
-    def _parts(self, commit_pattern: str) -> list[tuple[Commit, str]]:
-        pattern = "/".join([commit_pattern, *[f"{name}=*" for name in self.partition_by]])
-        return sorted(map(_parse, self._files.glob(pattern)))
+    def _parts(self, commits: str, only: Mapping[str, str] | None = None) -> list[_Part]:
+        levels = [f"{name}={(only or {}).get(name, '*')}" for name in self.partition_by]
+        return sorted(map(_parse, self._files.glob("/".join([commits, *levels]))))
 
-    def _live(self) -> dict[str, list[Commit]]:
-        """For each partition, its latest replacement and the appends since."""
+    def _live(self, parts: Sequence[_Part]) -> dict[str, list[Commit]]:
+        """For each partition, its latest finished replacement and the appends since."""
         finished = set(self.commits())
         live = defaultdict(list)
-        for commit, name in self._parts(_ANY_COMMIT):
+        for commit, name in parts:
             if commit in finished:
                 live[name] = [commit] if commit.mode == "replace" else [*live[name], commit]
         return live
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_COMMIT_COLUMNS}")
         if folders:
-            paths = [f"{self._files.root}/{folder}" for folder in folders]
+            paths = [f"{self._files.root}/{folder}" for folder in sorted(folders)]
             rows = reader.option("basePath", self._files.root).parquet(*paths)
         else:
             rows = reader.parquet().limit(0)
         return rows.drop("commit_mode", "commit_label")
 
 
-def _parse(path: str) -> tuple[Commit, str]:
+def _parse(path: str) -> _Part:
     number, mode, label, rest = _PATH.fullmatch(path).groups()
     return Commit(int(number), mode, label), rest

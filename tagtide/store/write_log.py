@@ -8,10 +8,9 @@ Parquet rather than in streaming state means that nothing ever has to expire.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.functions.times import floor_time, utc_day
-from tagtide.operators.settle import SERIES, keep_latest, with_series_key
+from tagtide.operators.settle import POINT_KEY, SERIES, keep_latest, with_series_key
 from tagtide.store.table import Commit, Table
 
 _SCHEMA = (
@@ -55,6 +54,6 @@ class WriteLog:
     def add(self, writes: DataFrame, label: str | None = None) -> Change:
         """Log a batch of raw writes. Repeats and the order of batches do not matter."""
         columns = writes.select("metric", "tags", "ts", "value", "write_id")
-        winners = with_series_key(keep_latest(columns, ["metric", "tags", "ts"], ["write_id"]))
-        timed = winners.withColumns({"hour": floor_time(F.col("ts"), "1h"), "day": utc_day()})
+        winners = with_series_key(keep_latest(columns, POINT_KEY, ["write_id"]))
+        timed = winners.withColumns({"hour": floor_time("ts", "1h"), "day": utc_day()})
         return Change(self.table, self.table.append(timed, label))

@@ -26,7 +26,7 @@ _VARIANCE_GAIN = 0.03
 _SURPRISE_CAP = 2.0
 
 _STATE = "level array<double>, variance array<double>, rhythm array<double>, seen array<double>"
-_VERDICTS = "host string, hour bigint, score double, top_metric string"
+_SCORES = "host string, hour bigint, score double, top_metric string"
 
 
 @dataclass
@@ -61,26 +61,31 @@ class HostModel:
         lesson = np.clip(surprise, -cap, cap)
         level_step = lesson * np.maximum(1 / (hours + 1), _LEVEL_GAIN)
         rhythm_gain = np.maximum(1 / (self.seen[clock_hour] + 1.5), _RHYTHM_GAIN)
-        variance_gain = (present & (hours > 0)) * np.maximum(1 / np.maximum(hours, 1), _VARIANCE_GAIN)
+        variance_gain = np.maximum(1 / np.maximum(hours, 1), _VARIANCE_GAIN)
         self.level += level_step
         self.rhythm[clock_hour] += rhythm_gain * (lesson - level_step)
-        self.variance += variance_gain * (lesson**2 - self.variance)
+        self.variance += (present & (hours > 0)) * variance_gain * (lesson**2 - self.variance)
         self.seen[clock_hour] += present
         return scores
 
 
 class AdaptiveAnomalies(StreamJob):
-    """Judges each host's hour, once it is over, against what the host has done until then.
+    """Scores each host's hour, once it is over, against what the host has done until then.
 
     The first query reduces the writes to one row per host and hour, so a busy host is no larger
     than any other when the second query feeds these rows, in order, to the host's model.
 
-    A verdict is about the present and is final. It rests on the writes that arrived within
+    A score is about the present and is final. It rests on the writes that arrived within
     ``patience`` of their time, in a stream that is ordered by arrival.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, metrics: Sequence[str], threshold: float = 2.5, patience: str = "15m"
+        self,
+        spark: SparkSession,
+        path: str,
+        metrics: Sequence[str],
+        threshold: float = 2.5,
+        patience: str = "15m",
     ):
         super().__init__(spark, path)
         self.metrics = list(metrics)
@@ -91,11 +96,11 @@ class AdaptiveAnomalies(StreamJob):
         hours = self._host_hours(stream)
         yield self._into(hours, "hours")
         closed = self.spark.readStream.schema(hours.schema).parquet(f"{self.path}/hours")
-        yield self._into(_judge(closed, self.metrics), "verdicts")
+        yield self._into(_score_hours(closed, self.metrics), "scores")
 
     def read(self) -> DataFrame:
         """Per host and hour: the root mean square of its z-scores and the most unusual metric."""
-        return self.spark.read.schema(_VERDICTS).parquet(f"{self.path}/verdicts").select(
+        return self.spark.read.schema(_SCORES).parquet(f"{self.path}/scores").select(
             "host",
             F.timestamp_millis(F.col("hour") * HOUR).alias("ts"),
             "score",
@@ -105,7 +110,9 @@ class AdaptiveAnomalies(StreamJob):
 
     def _host_hours(self, stream: DataFrame) -> DataFrame:
         timely = F.abs(F.unix_millis("received_at") - F.unix_millis("ts")) <= self.patience_ms
-        means = [F.avg(F.when(F.col("metric") == metric, F.col("value"))) for metric in self.metrics]
+        means = [
+            F.avg(F.when(F.col("metric") == metric, F.col("value"))) for metric in self.metrics
+        ]
         return (
             select_points(stream, self.metrics)
             .where(has_tags(["host"]) & is_finite() & timely)
@@ -118,24 +125,30 @@ class AdaptiveAnomalies(StreamJob):
         )
 
     def _into(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        folders = {"path": f"{self.path}/{name}", "checkpointLocation": f"{self.path}/{name}_checkpoint"}
+        folders = {
+            "path": f"{self.path}/{name}",
+            "checkpointLocation": f"{self.path}/{name}_checkpoint",
+        }
         return rows.writeStream.format("parquet").options(**folders)
 
 
-def _judge(host_hours: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _score_hours(host_hours: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    def score(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         model = HostModel.restore(state.getOption, len(metrics))
         hours = pd.concat(batches).sort_values("hour")
-        verdicts = []
+        scores = []
         for hour, means in zip(hours["hour"], hours["means"]):
             squares = model.observe(hour % 24, np.array(means, float)) ** 2
             if np.isnan(squares).all():
-                verdicts.append((*key, hour, None, None))
+                scores.append((*key, hour, None, None))
             else:
-                verdicts.append((*key, hour, np.sqrt(np.nanmean(squares)), metrics[np.nanargmax(squares)]))
+                top_metric = metrics[np.nanargmax(squares)]
+                scores.append((*key, hour, np.sqrt(np.nanmean(squares)), top_metric))
         state.update(model.flatten())
-        yield pd.DataFrame(verdicts, columns=["host", "hour", "score", "top_metric"])
+        yield pd.DataFrame(scores, columns=["host", "hour", "score", "top_metric"])
 
     return host_hours.groupBy("host").applyInPandasWithState(
-        judge, _VERDICTS, _STATE, "append", GroupStateTimeout.NoTimeout
+        score, _SCORES, _STATE, "append", GroupStateTimeout.NoTimeout
     )

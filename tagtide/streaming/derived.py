@@ -34,7 +34,9 @@ class LatestValues(TableStreamJob):
         return with_series_key(stream).groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.table.append(batch, label)
+        # No label: Spark saves its state only if a repeated batch is really computed again, and
+        # upserting the same rows twice does no harm.
+        self.table.append(batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,11 +70,18 @@ class LiveExpression(TableStreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, metrics: Sequence[str], expression: str, fill: FillPolicy = "nan"
+        self,
+        spark: SparkSession,
+        path: str,
+        metrics: Sequence[str],
+        expression: str,
+        fill: FillPolicy = "nan",
     ):
         super().__init__(spark, path)
         self.operands = dict(zip(operand_names(len(metrics)), metrics))
-        self.value = arithmetic(expression, {name: F.coalesce(name, fill_value(fill)) for name in self.operands})
+        self.value = arithmetic(
+            expression, {name: F.coalesce(name, fill_value(fill)) for name in self.operands}
+        )
         self.log = WriteLog(spark, f"{path}/operands")
         self.results = Table(
             spark,

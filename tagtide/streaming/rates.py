@@ -24,30 +24,28 @@ class LiveRates(TableStreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.judged = Table(
-            spark, f"{path}/judged", f"{_WRITE}, rate double, verdict string", partition_by=["verdict"]
-        )
+        self.screened = Table(spark, f"{path}/screened", f"{_WRITE}, rate double, in_order boolean")
         self.last_accepted = Table(spark, f"{path}/last_accepted", _WRITE, fold=latest_per(*SERIES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_series_key(stream.where(is_finite())).select(*SERIES, "ts", "value", "write_id")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        commit = self.judged.append(self._judge(batch), label)
-        # This goes last: a repeated batch must be judged against the state from before it.
-        accepted = self.judged.rows_of(commit).where(F.col("verdict") == "accepted")
+        commit = self.screened.append(self._screen(batch), label)
+        # This goes last: a repeated batch must be screened against the state from before it.
+        accepted = self.screened.rows_of(commit).where("in_order")
         newest = [F.max_by(name, "ts").alias(name) for name in ("ts", "value", "write_id")]
         self.last_accepted.append(accepted.groupBy(*SERIES).agg(*newest), label)
 
     def read(self) -> DataFrame:
-        rates = self.judged.read().where((F.col("verdict") == "accepted") & F.isnotnull("rate"))
+        rates = self.screened.read().where(F.col("in_order") & F.isnotnull("rate"))
         return rates.select(*SERIES, "ts", F.col("rate").alias("value"))
 
     def set_aside(self) -> DataFrame:
         """The writes that came out of order, each once."""
-        return self.judged.read().where(F.col("verdict") == "set_aside").drop("rate", "verdict").distinct()
+        return self.screened.read().where(~F.col("in_order")).drop("rate", "in_order").distinct()
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+    def _screen(self, batch: DataFrame) -> DataFrame:
         earlier = self.last_accepted.read().withColumn("is_new", F.lit(False))
         writes = (
             batch.withColumn("is_new", F.lit(True))
@@ -57,11 +55,11 @@ class LiveRates(TableStreamJob):
         )
         # Of two writes to one time the first stands, so the lower id must rank higher.
         claim = F.struct("ts", F.bitwise_not("write_id").alias("earliness"), "value")
-        linked = with_earlier_max(writes.withColumn("claim", claim), "claim", "write_id", "prev")
+        linked = with_earlier_max(writes, claim, "write_id", "prev")
         in_order = F.isnull("prev_ts") | (F.col("ts") > F.col("prev_ts"))
         return (
             linked.where("is_new")
             .withColumns({"prev_ts": F.col("prev.ts"), "prev_value": F.col("prev.value")})
             .withColumn("rate", F.when(in_order, change_per_second()))
-            .withColumn("verdict", F.when(in_order, "accepted").otherwise("set_aside"))
+            .withColumn("in_order", in_order)
         )

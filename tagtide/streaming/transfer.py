@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
-from tagtide.operators.settle import keep_latest, with_series_key
-from tagtide.remote.payloads import loose_batches
+from tagtide.operators.settle import POINT_KEY, keep_latest, with_series_key
+from tagtide.remote.payloads import loose_batches, payload_writes
 from tagtide.remote.sending import Retry, Sender, send
 from tagtide.sources.put_bodies import body_writes
 from tagtide.sources.quarantine import accepted, rejected
@@ -36,9 +36,11 @@ class PutIngest(TableStreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            self.quarantine.append(rejected(batch).dropDuplicates(["request_id", "position"]), label)
+            self.quarantine.append(
+                rejected(batch).dropDuplicates(["request_id", "position"]), label
+            )
             writes = accepted(batch).drop("source").withColumnRenamed("request_id", "write_id")
-            winners = keep_latest(writes, ["ts", "metric", "tags"], ["write_id", "position"])
+            winners = keep_latest(writes, POINT_KEY, ["write_id", "position"])
             self.store.upsert_feed(with_series_key(winners), label)
         finally:
             batch.unpersist()
@@ -66,8 +68,7 @@ class Forwarder(TableStreamJob):
 
     def read(self) -> DataFrame:
         """The writes in the accepted payloads."""
-        payloads = self.sent.read().where("accepted").select("payload")
-        return accepted(body_writes(payloads, "payload")).select("metric", "tags", "ts", "value")
+        return payload_writes(self.sent.read().where("accepted"))
 
     def refused(self) -> DataFrame:
         """The payloads that used up their attempts, ready to be passed to ``send`` again."""

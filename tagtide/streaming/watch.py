@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.times import Interval, duration_ms, seconds_between, utc_day
-from tagtide.operators.joins import Lookup
+from tagtide.operators.joins import Lookup, salt_of
+from tagtide.operators.ordered import earlier_rows
 from tagtide.operators.settle import SERIES, per_series, with_series_key
 from tagtide.store.table import Table, latest_per
 from tagtide.streaming.base import TableStreamJob
 
-_WRITE_SALTS = 64
-
 
 class SeenWrites:
     """Drops repeated writes across batches, however far apart the copies arrive.
@@ -45,7 +44,9 @@ class ThresholdEpisodes(TableStreamJob):
         super().__init__(spark, path)
         self.thresholds = dict(thresholds)
         self.gap_ms = duration_ms(gap)
-        self.breaches = SeenWrites(spark, f"{path}/breaches", "metric string, series_key string, value double")
+        self.breaches = SeenWrites(
+            spark, f"{path}/breaches", "metric string, series_key string, value double"
+        )
         self.episodes = Table(
             spark,
             f"{path}/episodes",
@@ -55,8 +56,14 @@ class ThresholdEpisodes(TableStreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        limits = [F.when(F.col("metric") == name, float(limit)) for name, limit in self.thresholds.items()]
-        breaches = stream.where(F.col("metric").isin(*self.thresholds) & is_finite() & (F.col("value") > F.coalesce(*limits)))
+        limits = [
+            F.when(F.col("metric") == name, float(limit)) for name, limit in self.thresholds.items()
+        ]
+        breaches = stream.where(
+            F.col("metric").isin(*self.thresholds)
+            & is_finite()
+            & (F.col("value") > F.coalesce(*limits))
+        )
         return with_series_key(breaches).select("write_id", *SERIES, "ts", "value")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
@@ -72,8 +79,9 @@ class ThresholdEpisodes(TableStreamJob):
                 F.max("value").alias("peak"),
             )
         )
-        known = self.episodes.read(matching=slots.select(*SERIES).distinct()).where(F.col("n_breaches") > 0)
-        self.episodes.append(self._changes(slots.unionByName(known, allowMissingColumns=True)), label)
+        known = self.episodes.read(matching=slots.select(*SERIES).distinct())
+        spans = slots.unionByName(known.where(F.col("n_breaches") > 0), allowMissingColumns=True)
+        self.episodes.append(self._changes(spans), label)
 
     def read(self) -> DataFrame:
         return self.episodes.read().where(F.col("n_breaches") > 0)
@@ -81,7 +89,7 @@ class ThresholdEpisodes(TableStreamJob):
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Merge new slots with known episodes; give the changed episodes and the absorbed ones."""
         in_order = Window.partitionBy(*SERIES).orderBy("first_ts", "slot")
-        reached = F.max(F.unix_millis("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        reached = F.max(F.unix_millis("last_ts")).over(earlier_rows(in_order))
         merged = (
             spans.withColumn("apart", F.unix_millis("first_ts") - reached > self.gap_ms)
             .withColumn("episode", F.count_if("apart").over(in_order))
@@ -98,7 +106,10 @@ class ThresholdEpisodes(TableStreamJob):
         return (
             merged.where(F.col("n_new") > 0)
             .withColumn("first_ts", F.explode(F.array_union(F.array("start"), "old_starts")))
-            .withColumn("n_breaches", F.when(F.col("first_ts") == F.col("start"), F.col("n_breaches")).otherwise(0))
+            .withColumn(
+                "n_breaches",
+                F.when(F.col("first_ts") == F.col("start"), F.col("n_breaches")).otherwise(0),
+            )
         )
 
 
@@ -106,7 +117,12 @@ class IngestLag(TableStreamJob):
     """Writes, late writes and the largest lag per metric, in sliding windows of ``received_at``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, window: str = "1h", slide: str = "30m", late_after: str = "10m"
+        self,
+        spark: SparkSession,
+        path: str,
+        window: str = "1h",
+        slide: str = "30m",
+        late_after: str = "10m",
     ):
         super().__init__(spark, path)
         self.lengths = [f"{duration_ms(length)} milliseconds" for length in (window, slide)]
@@ -115,7 +131,8 @@ class IngestLag(TableStreamJob):
         self.windows = Table(
             spark,
             f"{path}/windows",
-            "metric string, window_start timestamp, n_writes bigint, n_late bigint, max_lag_s double, day date",
+            "metric string, window_start timestamp, n_writes bigint, n_late bigint,"
+            " max_lag_s double, day date",
             partition_by=["day"],
             fold=_add_up_windows,
         )
@@ -132,7 +149,8 @@ class IngestLag(TableStreamJob):
             (lag > self.late_after_s).cast("int").alias("n_late"),
             lag.alias("max_lag_s"),
         )
-        self.windows.append(_add_up_windows(counted.withColumn("day", utc_day("window_start"))), label)
+        increments = _add_up_windows(counted.withColumn("day", utc_day("window_start")))
+        self.windows.append(increments, label)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("day")
@@ -147,7 +165,7 @@ def _add_up_windows(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_finite(writes: DataFrame) -> DataFrame:
-    return per_series(writes.where(is_finite()), ["write_id", "ts", "value"], F.count("*").alias("copies"))
+    return per_series(writes.where(is_finite()), ["write_id", "ts", "value"], F.count("*"))
 
 
 def save_baselines(history: DataFrame, path: str) -> None:
@@ -175,14 +193,14 @@ class BaselineScores(TableStreamJob):
         self.scores = Table(
             spark,
             f"{path}/scores",
-            "write_id bigint, metric string, series_key string, ts timestamp, value double, score double, day date",
+            "write_id bigint, metric string, series_key string, ts timestamp, value double,"
+            " score double, day date",
             partition_by=["day"],
             fold=latest_per("write_id", *SERIES, "day"),
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        salt = F.pmod(F.xxhash64("write_id"), F.lit(_WRITE_SALTS))
-        paired = self.baselines.attach(_distinct_finite(batch), salt, "left")
+        paired = self.baselines.attach(_distinct_finite(batch), salt_of("write_id"), "left")
         score = (F.col("value") - F.col("mean")) / F.col("deviation")
         self.scores.append(paired.withColumns({"score": score, "day": utc_day()}), label)
 

@@ -4,8 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tagtide.jobs.plain_sql import with_shared
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -47,3 +51,22 @@ def _sorted(table: pa.Table) -> pa.Table:
     scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
     doubles_last = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
+
+
+def usable_points(data_dir: str) -> pd.DataFrame:
+    """The latest finite write per series and time, in series and time order, without Spark."""
+    query = """
+        SELECT metric, series_key, tags['host'] AS host, ts, value FROM usable
+        ORDER BY metric, series_key, ts"""
+    return duck(data_dir).execute(with_shared(query, ["writes", "usable"])).df()
+
+
+def monthly_series(data_dir: str) -> pd.DataFrame:
+    """The monthly values of the period tables, in series and time order, without Spark."""
+    query = "SELECT * FROM monthly ORDER BY metric, name, ts"
+    return duck(data_dir).execute(with_shared(query, ["period_cells", "monthly"])).df()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A sorted result, with zone-less UTC times like DuckDB's."""
+    return _sorted(rows.toArrow()).to_pandas()
