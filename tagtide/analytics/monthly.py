@@ -38,13 +38,13 @@ def calendar_rollup(points: DataFrame, units: Sequence[str], aggregators: Aggreg
 def high_low_spread(points: DataFrame, name_tag: str = "name") -> DataFrame:
     """Pair the series named ``<place>Max`` and ``<place>Min``, in any case, and subtract them."""
     name = F.col("tags")[name_tag]
-    side = F.lower(F.right(name, F.lit(3)))
+    is_high, is_low = name.rlike(r"(?i)max\z"), name.rlike(r"(?i)min\z")
     sides = (
-        points.where(side.isin("max", "min"))
+        points.where(is_high | is_low)
         .groupBy(F.left(name, F.length(name) - 3).alias("place"), "ts")
         .agg(
-            F.max(F.when(side == "max", F.col("value"))).alias("high"),
-            F.max(F.when(side == "min", F.col("value"))).alias("low"),
+            F.max(F.when(is_high, F.col("value"))).alias("high"),
+            F.max(F.when(is_low, F.col("value"))).alias("low"),
         )
     )
     return sides.withColumn("spread", F.col("high") - F.col("low"))

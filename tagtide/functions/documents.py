@@ -7,8 +7,6 @@ type therefore spoils only itself, and ``"12"`` can be told from ``12``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import TAGS_TYPE, or_empty
-
 _DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -45,9 +43,9 @@ def field(document: Column, name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(document, f"$.{name}", data_type)
 
 
-def tags_field(document: Column) -> Column:
-    """The ``tags`` object of a document, empty if it has none."""
-    return or_empty(field(document, "tags", TAGS_TYPE))
+def shaped(document: Column, schema: str) -> Column:
+    """A JSON object as a struct of ``schema``, in which whatever does not fit is null."""
+    return F.try_variant_get(document, "$", f"struct<{schema}>")
 
 
 def as_text(value: Column) -> Column:

@@ -3,7 +3,7 @@
 A job is a function of ``(spark, data_dir)`` that fixes the parameters of some library functions
 and returns their result. The tables that it may read are listed in :mod:`tagtide.sources.tables`.
 Jobs that write also take ``out_dir``, which defaults to a new folder under the shared checkpoint
-folder.
+folder. Stores, receipts and streams found there are carried on; other output is never overwritten.
 
 The ``sql`` folder restates most jobs as plain DuckDB queries, to which the tests hold them.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import fill_value
 from tagtide.functions.tags import tag
 from tagtide.jobs.common import NOW, finite_points, tag_column
-from tagtide.operators.align import align, operand_names
+from tagtide.operators.align import align, carry_forward, operand_names
 from tagtide.operators.select import Selector
 from tagtide.operators.shape import as_matrix
 from tagtide.plans.expression_query import force_single_series, query_expressions, query_sum
@@ -84,6 +84,15 @@ def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def asof_align(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's latency beside its CPU and disk use as last known within half an hour."""
+    operands = [Selector(metric, {}) for metric in ("http.latency", "cpu.user", "disk.used")]
+    names = operand_names(len(operands))
+    aligned = align(finite_points(spark, data_dir), operands, on=["host"])
+    carried = carry_forward(aligned, names, "30m").select(tag_column("host"), "ts", *names)
+    return carried.toDF("host", "ts", "latency", "cpu", "disk")
+
+
 def saved_expressions_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

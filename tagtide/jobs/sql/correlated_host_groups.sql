@@ -1,6 +1,7 @@
 -- uses: writes, usable
 WITH RECURSIVE hourly AS (
-    SELECT tags['rack'] AS rack, tags['host'] AS host, date_trunc('hour', ts) AS hour, max(value) AS v
+    SELECT tags['rack'] AS rack, tags['host'] AS host, date_trunc('hour', ts) AS hour,
+        max(value) AS v
     FROM usable WHERE metric = 'cpu.user' AND rack IS NOT NULL AND host IS NOT NULL GROUP BY ALL
 ), links AS (
     SELECT rack, a.host AS via, b.host AS other

@@ -1,6 +1,7 @@
 -- uses: writes, usable, last_day
 WITH hourly AS (
-    SELECT metric, series_key, tags['role'] AS role, date_trunc('hour', ts) AS ts, max(value) AS peak
+    SELECT metric, series_key, tags['role'] AS role, date_trunc('hour', ts) AS ts,
+        max(value) AS peak
     FROM last_day
     WHERE metric IN ('cpu.user', 'cpu.system') AND role IN ('web', 'db', 'cache', 'batch')
     GROUP BY ALL

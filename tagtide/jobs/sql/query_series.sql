@@ -10,7 +10,8 @@ WITH rates AS (
     SELECT 1, metric, json_object('role', tags['role']), ts, max(rate)
     FROM rates WHERE rate IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT 2, metric, json_object(), ts, avg(value) FROM last_day WHERE metric = 'mem.used' GROUP BY ALL
+    SELECT 2, metric, json_object(), ts, avg(value)
+    FROM last_day WHERE metric = 'mem.used' GROUP BY ALL
 )
 SELECT query_index, metric, tags::VARCHAR AS series_key,
     list(ts ORDER BY ts) AS timestamps, list(value ORDER BY ts) AS vals

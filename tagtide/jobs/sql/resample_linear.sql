@@ -5,5 +5,6 @@ WITH ticks AS (
     FROM steps
 )
 SELECT metric, series_key, tick AS ts,
-    if(tick = ts, value, prev_value + (value - prev_value) * epoch(tick - prev_ts) / step_s) AS value
+    if(tick = ts, value, prev_value + (value - prev_value) * epoch(tick - prev_ts) / step_s)
+        AS value
 FROM ticks WHERE tick = ticks.ts OR tick > prev_ts AND step_s <= 7200

@@ -11,7 +11,8 @@ WITH bounds AS (
     FROM saved_queries WHERE tags IS NOT NULL AND aggr IN ('sum', 'min', 'max', 'avg', 'count')
 ), selected AS (
     SELECT query_id, aggr, ts,
-        to_json(map_from_entries([(k, tags[k]) FOR k IN list_sort(map_keys(wanted))])) AS grouped_by,
+        to_json(map_from_entries([(k, tags[k]) FOR k IN list_sort(map_keys(wanted))]))
+            AS grouped_by,
         if(rate, (value - lag(value) OVER series) / epoch(ts - lag(ts) OVER series), value) AS v
     FROM bounds JOIN usable USING (metric)
     WHERE epoch_ms(ts) BETWEEN ends[1] * 1000 AND ends[2] * 1000

@@ -16,7 +16,7 @@ from tagtide.remote.sending import Retry, Sender
 from tagtide.remote.standins import NO_PAUSE, FolderStore, ReluctantReceiver
 from tagtide.runtime import materialize, new_folder
 from tagtide.sources.put_calls import check_calls
-from tagtide.sources.quarantine import accepted, set_aside
+from tagtide.sources.quarantine import accepted, split_on_disk
 from tagtide.sources.tables import read_table
 
 WILLING = ReluctantReceiver(lambda batch: 0)
@@ -48,10 +48,13 @@ def put_deliver(
     sender: Sender = FAILS_BY_CALL,
     retry: Retry = NO_PAUSE,
 ) -> DataFrame:
-    """Send the valid write calls in batches with retries, and tell each call how it fared."""
+    """Send the valid write calls in batches with retries, and tell each call how it fared.
+
+    Invalid calls are quarantined, with their reason, in ``<out_dir>/calls/side=rejected``.
+    """
     out_dir = out_dir or new_folder(spark, "put-deliver")
     checked = check_calls(read_table(spark, data_dir, "put_calls"))
-    calls = set_aside(checked, f"{out_dir}/quarantine")
+    calls, _ = split_on_disk(checked, f"{out_dir}/calls")
     return deliver_calls(calls, sender, f"{out_dir}/receipts", retry)
 
 

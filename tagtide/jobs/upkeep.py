@@ -19,15 +19,20 @@ from tagtide.store.rollups import Rollups
 
 
 def store_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the write log by metric and day, and account for what each metric-day holds."""
-    store = PointStore(spark, f"{out_dir or new_folder(spark, 'store-write')}/store")
-    store.replace_days(all_points(spark, data_dir))
+    """Save the write log by metric and day, and account for what each metric-day holds.
+
+    A log whose files do not have the columns and types of points is refused.
+    """
+    out_dir = out_dir or new_folder(spark, "store-write")
+    store = PointStore(spark, f"{out_dir}/store")
+    store.replace_days(settle(read_table(spark, data_dir, "points", as_stored=True)))
     return daily_inventory(store.read())
 
 
 def store_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the write log, then read five days of CPU load of one data centre's web hosts."""
-    store = PointStore(spark, f"{out_dir or new_folder(spark, 'store-read')}/store")
+    out_dir = out_dir or new_folder(spark, "store-read")
+    store = PointStore(spark, f"{out_dir}/store")
     store.replace_days(all_points(spark, data_dir))
     found = store.read("cpu.user", {"dc": "alder", "role": "web"}, "2024-03-05", "2024-03-10")
     return found.select(*POINT_COLUMNS)
@@ -45,7 +50,8 @@ def store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def store_reload_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load what had arrived by one night, load the days from then on again, and show who won."""
-    store = PointStore(spark, f"{out_dir or new_folder(spark, 'store-reload-days')}/store")
+    out_dir = out_dir or new_folder(spark, "store-reload-days")
+    store = PointStore(spark, f"{out_dir}/store")
     writes = raw_writes(spark, data_dir)
     nightly = writes.where(F.col("received_at") < instant("2024-03-08 02:00"))
     recent = writes.where(F.col("ts") >= instant("2024-03-08 00:00"))
@@ -80,7 +86,8 @@ def store_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def rollup_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build hourly and daily rollups, then bring them up to date with the writes since."""
-    rollups = Rollups(spark, f"{out_dir or new_folder(spark, 'rollup-refresh')}/rollups")
+    out_dir = out_dir or new_folder(spark, "rollup-refresh")
+    rollups = Rollups(spark, f"{out_dir}/rollups")
     writes = raw_writes(spark, data_dir)
     came_first = F.col("received_at") < instant("2024-03-09 00:00")
     rollups.refresh(writes.where(came_first))

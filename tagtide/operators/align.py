@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import FillPolicy, fill_value
-from tagtide.functions.tags import alternatives, has_tags, tag
-from tagtide.functions.times import floor_time
+from tagtide.functions.tags import alternatives, has_tags, tag, tags_from_key
+from tagtide.functions.times import duration_ms, floor_time
 from tagtide.operators.aggregate import aggregate_series
+from tagtide.operators.ordered import BLOCK, earlier_rows, with_block_context
 from tagtide.operators.select import Selector, matches_any, select_points
-from tagtide.operators.settle import with_series_key
+from tagtide.operators.settle import SERIES, with_series_key
 
 
 def operand_names(count: int) -> list[str]:
@@ -62,6 +63,31 @@ def fill_operands(aligned: DataFrame, names: Sequence[str], policy: FillPolicy)
     return aligned.withColumns({name: F.coalesce(name, fill_value(policy)) for name in names})
 
 
+def carry_forward(aligned: DataFrame, names: Sequence[str], tolerance: str) -> DataFrame:
+    """Replace absent operands by their latest value, if that is ``tolerance`` old at most.
+
+    This is an as-of join of all operands at once, for metrics whose clocks differ.
+    """
+    readings = {
+        f"last_{name}": F.when(F.isnotnull(name), F.struct("ts", F.col(name).alias("value")))
+        for name in names
+    }
+    earlier_blocks = earlier_rows(Window.partitionBy(*SERIES).orderBy("block"))
+    blocks = with_block_context(
+        aligned.select(F.lit("aligned").alias("metric"), "series_key", "ts", *names),
+        summary={last: F.max(reading) for last, reading in readings.items()},
+        context={last: F.max(last).over(earlier_blocks) for last in readings},
+    )
+
+    in_block = Window.partitionBy(*BLOCK).orderBy("ts")
+    oldest_ms = F.unix_millis("ts") - duration_ms(tolerance)
+    values = []
+    for name, (last, reading) in zip(names, readings.items()):
+        latest = F.coalesce(F.max(reading).over(in_block), last)
+        values.append(F.when(F.unix_millis(latest["ts"]) >= oldest_ms, latest["value"]).alias(name))
+    return blocks.select(tags_from_key().alias("tags"), "series_key", "ts", *values)
+
+
 def hourly_host_means(points: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per ``host`` tag and UTC hour: ``means`` of the points of each metric, null without any."""
     means = [F.avg(F.when(F.col("metric") == metric, F.col("value"))) for metric in metrics]

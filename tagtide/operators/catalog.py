@@ -8,6 +8,7 @@ from tagtide.functions.times import SECOND, utc_day
 from tagtide.operators.ordered import with_previous
 from tagtide.operators.settle import SERIES, per_series
 
+# The default number of names that a lookup returns, and the kinds of name that it knows.
 SUGGESTION_LIMIT = 9999
 NAME_KINDS = ("metrics", "tag_keys", "tag_values")
 

@@ -81,7 +81,7 @@ def _tally(bracket: Column) -> Column:
     value, low, high = F.col("_value"), bracket["low"], bracket["high"]
     return F.struct(
         F.max(low).alias("low"),
-        F.max(high).alias("high"),
+        F.min(high).alias("high"),
         F.count_if(value < low).alias("below_low"),
         F.count_if(value <= low).alias("through_low"),
         F.count_if(value <= high).alias("through_high"),
@@ -95,11 +95,15 @@ def _value_at(tally: Column) -> Callable[[Column], Column]:
     def at(rank: Column) -> Column:
         missed = (rank < tally["below_low"]) | (rank >= tally["through_high"])
         offset = rank - tally["through_low"]
+        # A task that is run again may sketch another, equally valid bracket, so the rows of a
+        # group may have met several. The value then lies in all of them.
+        inside = F.get(tally["inside"], offset.cast("int"))
+        clamped = F.greatest(tally["low"], F.least(inside, tally["high"]))
         return (
             F.when(tally["low"].isNull(), F.get("_small", rank.cast("int")))
             .when(missed, F.raise_error("a percentile lies outside its bracket"))
             .when(offset < 0, tally["low"])
-            .when(offset < F.size(tally["inside"]), F.get(tally["inside"], offset.cast("int")))
+            .when(offset < F.size(tally["inside"]), clamped)
             .otherwise(tally["high"])
         )
 

@@ -13,6 +13,7 @@ from tagtide.operators.align import align, fill_operands, operand_names
 from tagtide.operators.downsample import Downsampler
 from tagtide.operators.select import Selector, matches_any
 
+# The start of the range and the fill policy of an expression query that does not set them.
 DEFAULT_START = "1d-ago"
 DEFAULT_FILL = "nan"
 

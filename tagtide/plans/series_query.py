@@ -15,6 +15,7 @@ from tagtide.operators.select import Selector, matches_any
 from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.operators.shape import parallel_arrays, style_times, whole_series
 
+# Where the range of a plain query starts unless it says otherwise.
 DEFAULT_START = "1h-ago"
 
 

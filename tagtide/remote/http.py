@@ -7,6 +7,11 @@ from dataclasses import dataclass
 
 from tagtide.remote.sending import Attempt
 
+# The store's endpoints for writes, plain queries and expression queries.
+PUT_PATH = "/api/put"
+QUERY_PATH = "/api/query"
+EXPRESSION_PATH = "/api/query/exp"
+
 
 @dataclass(frozen=True)
 class HttpStore:
@@ -17,15 +22,15 @@ class HttpStore:
 
     def put(self, attempt: Attempt) -> int:
         """Send one write request."""
-        return self._post("/api/put", attempt.payload)[0]
+        return self._post(PUT_PATH, attempt.payload)[0]
 
     def query(self, request: str) -> tuple[int, str]:
         """Ask one plain query."""
-        return self._post("/api/query", request)
+        return self._post(QUERY_PATH, request)
 
     def query_expression(self, request: str) -> tuple[int, str]:
         """Ask one expression query."""
-        return self._post("/api/query/exp", request)
+        return self._post(EXPRESSION_PATH, request)
 
     def _post(self, endpoint: str, body: str) -> tuple[int, str]:
         request = urllib.request.Request(

@@ -10,6 +10,7 @@ from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.operators.shape import chunk_series, describe_chunks, in_time_order
 from tagtide.sources.put_calls import epoch_at
 
+# The default number of points in a write request, and in an exported document.
 BATCH_POINTS = 20
 DOCUMENT_POINTS = 500
 

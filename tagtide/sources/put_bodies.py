@@ -9,11 +9,13 @@ from tagtide.functions.documents import (
     as_number,
     as_text,
     evaluated_once,
-    field,
-    tags_field,
+    shaped,
 )
+from tagtide.functions.tags import TAGS_TYPE, or_empty
 from tagtide.functions.times import from_epoch
 
+POINT_SCHEMA = f"timestamp variant, metric variant, value variant, tags {TAGS_TYPE}"
+
 
 def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
     """One checked write per array element, and one rejected row per unreadable body.
@@ -35,11 +37,11 @@ def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
     )
 
-    element = F.col("element")
-    point = evaluated_once(
-        metric=as_text(field(element, "metric")),
-        ts=from_epoch(as_integer(field(element, "timestamp"))),
-        value=as_number(field(element, "value")),
+    decoded = elements.select("*", evaluated_once(point=shaped(F.col("element"), POINT_SCHEMA)))
+    strictly_typed = evaluated_once(
+        metric=as_text(F.col("point.metric")),
+        ts=from_epoch(as_integer(F.col("point.timestamp"))),
+        value=as_number(F.col("point.value")),
     )
     reason = (
         F.when(F.col("unreadable"), "unreadable_body")
@@ -47,13 +49,13 @@ def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
         .when(F.isnull("ts"), "bad_timestamp")
         .when(F.isnull("value"), "bad_value")
     )
-    return elements.select("*", point).select(
+    return decoded.select("*", strictly_typed).select(
         *passed_on,
         "position",
         "metric",
-        tags_field(element).alias("tags"),
+        or_empty(F.col("point.tags")).alias("tags"),
         "ts",
         "value",
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("source", F.to_json(element))).alias("source"),
+        F.when(reason.isNotNull(), F.coalesce("source", F.to_json("element"))).alias("source"),
     )

@@ -13,12 +13,19 @@ from tagtide.functions.documents import (
     field,
     is_success,
     parse_whole,
-    tags_field,
+    shaped,
 )
-from tagtide.functions.tags import series_key
+from tagtide.functions.tags import TAGS_TYPE, or_empty
 from tagtide.functions.times import from_epoch, is_epoch
 from tagtide.operators.settle import settle, with_series_key
 
+# An element of a query response, and an element of the outputs of an expression response.
+SERIES_SCHEMA = f"metric variant, tags {TAGS_TYPE}, dps map<string,variant>"
+OUTPUT_SCHEMA = (
+    "id string, alias string, dps array<array<double>>,"
+    f" meta array<struct<index int, tags {TAGS_TYPE}>>"
+)
+
 
 def check_query_responses(responses: DataFrame) -> DataFrame:
     """Checked responses; ``elements`` holds the parsed body of a successful, complete array."""
@@ -44,20 +51,14 @@ def response_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",))
     Elements without a metric, such as a summary, are skipped, and so are entries whose key is no
     epoch or whose value is no number.
     """
-    element = F.col("element")
-    series = parsed.select(*keep, F.explode("elements").alias("element")).select(
-        *keep,
-        as_text(field(element, "metric")).alias("metric"),
-        tags_field(element).alias("tags"),
-        "element",
-    )
-    entries = with_series_key(series.where(F.isnotnull("metric"))).select(
-        *keep,
-        "metric",
-        "tags",
-        "series_key",
-        F.explode(field(element, "dps", "map<string,variant>")).alias("epoch", "number"),
+    elements = parsed.select(*keep, F.explode("elements").alias("element"))
+    series = (
+        elements.select(*keep, evaluated_once(series=shaped(F.col("element"), SERIES_SCHEMA)))
+        .withColumn("metric", as_text(F.col("series.metric")))
+        .withColumn("tags", or_empty(F.col("series.tags")))
+        .where(F.isnotnull("metric"))
     )
+    entries = with_series_key(series).select("*", F.explode("series.dps").alias("epoch", "number"))
     epoch = F.when(F.col("epoch").rlike(r"\A-?[0-9]{1,13}\z"), F.col("epoch").try_cast("bigint"))
     point = evaluated_once(ts=from_epoch(epoch), value=as_number(F.col("number")))
     decoded = entries.select(*keep, "metric", "tags", "series_key", point)
@@ -75,24 +76,15 @@ def output_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",)) ->
     A row of an output is a time and one value per series. The entry of ``meta`` whose ``index``
     is that column gives the series' tags.
     """
-    output = F.col("output")
-    described = F.transform(
-        field(output, "meta", "array<variant>"),
-        lambda meta: F.struct(
-            field(meta, "index", "int").alias("index"),
-            series_key(tags_field(meta)).alias("series_key"),
-        ),
-    )
-    outputs = parsed.select(*keep, F.posexplode("elements").alias("output_no", "output")).select(
-        *keep,
-        "output_no",
-        field(output, "id", "string").alias("id"),
-        evaluated_once(dps=field(output, "dps", "array<array<double>>"), described=described),
+    series = (
+        parsed.select(*keep, F.posexplode("elements").alias("output_no", "element"))
+        .select(*keep, "output_no", evaluated_once(output=shaped(F.col("element"), OUTPUT_SCHEMA)))
+        .select(*keep, "output_no", "output.id", "output.dps", F.inline("output.meta"))
     )
     entry = F.col("entry")
     epoch_ms = F.get(entry, 0).try_cast("bigint")
     return (
-        outputs.select("*", F.inline("described"))
+        with_series_key(series)
         .select("*", F.explode("dps").alias("entry"))
         .where(F.col("index").between(1, F.size(entry) - 1) & is_epoch(epoch_ms))
         .select(
@@ -114,11 +106,11 @@ def collapse_outputs(parsed: DataFrame) -> DataFrame:
     sum skips nulls and is NaN if any term is. Nothing leaves its row, so there is no shuffle.
     """
     outputs = F.transform(
-        "elements",
+        F.transform("elements", lambda element: shaped(element, OUTPUT_SCHEMA)),
         lambda output: F.struct(
-            field(output, "id", "string").alias("id"),
-            field(output, "alias", "string").alias("alias"),
-            _collapse_rows(field(output, "dps", "array<array<double>>")).alias("rows"),
+            output["id"].alias("id"),
+            output["alias"].alias("alias"),
+            _collapse_rows(output["dps"]).alias("rows"),
         ),
     )
     return parsed.select("response_id", outputs.alias("outputs"))

@@ -22,7 +22,10 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``. A user's own tables bring their schema with them."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Tables that have none, and those read ``as_stored`` in order to be checked, keep their own.
+    """
+    reader = spark.read if as_stored or name not in SCHEMAS else spark.read.schema(SCHEMAS[name])
     return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -40,7 +40,7 @@ class Layout:
         """A plain ASCII folder name, so that no file system confuses or garbles metrics."""
         if self.metric_buckets:
             return F.concat(F.lit("bucket-"), F.crc32(metric) % self.metric_buckets)
-        readable = F.substring(F.regexp_replace(F.lower(metric), "[^a-z0-9.]", "_"), 1, 64)
+        readable = F.substring(F.regexp_replace(metric, "[^A-Za-z0-9.]", "_"), 1, 64)
         return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(metric)))
 
     def day(self, ts: Column) -> Column:
@@ -126,7 +126,7 @@ class PointStore:
 
         Only folders that still hold such points are rewritten, in one commit. Means carry their
         ``n_points``, so points that arrive later are folded in with the right weight, and a
-        second run does nothing. Missing values do not survive.
+        second run does nothing. An interval with only missing values becomes a null.
         """
         is_old = F.col("ts") < floor_time(instant(before), interval)
         due = self.table.read().where(

@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,13 +155,19 @@ class Table:
 
         They are safe to remove while no job is writing or reading an earlier snapshot.
         """
-        parts = self._parts(_ANY_COMMIT)
+        parts, finished = self._parts(_ANY_COMMIT), self.commits()
         live = self._live(parts)
-        return [
-            f"{self._files.root}/{commit.folder}/{name}".rstrip("/")
-            for commit, name in parts
-            if commit not in live.get(name, ())
-        ]
+        # A stream that was stopped may still come back to its latest batch.
+        resumable = [commit for commit in finished if commit.label != _NO_LABEL][-1:]
+        kept = {*finished[-1:], *resumable, *chain.from_iterable(live.values())}
+
+        unused = set(self._files.glob("commit_no=*")) - {
+            f"commit_no={each.number}" for each in kept
+        }
+        for commit, name in parts:
+            if commit in kept and commit not in [*resumable, *live[name]]:
+                unused.add(f"{commit.folder}/{name}")
+        return [f"{self._files.root}/{folder}" for folder in sorted(unused)]
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None) -> Commit:
         if label is not None:

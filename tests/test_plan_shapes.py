@@ -31,6 +31,7 @@ def shuffles(plan: str) -> list[str]:
         ("collect_series", 5),
         ("series_thinning", 5),
         ("aggregate_interpolated", 5),
+        ("asof_align", 6),
         ("downsample_fill", 3),
         ("expression_query", 4),
         ("group_by_tags", 3),

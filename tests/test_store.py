@@ -72,9 +72,8 @@ def test_upserts_overwrite_and_may_be_repeated_or_compacted(spark, store):
     store.table.compact()
     assert curve(store.read()) == expected
     assert len(store.read().inputFiles()) == 2
-    assert (
-        [Path(folder).name for folder in store.table.obsolete_folders()] == ["day=2024-03-04"] * 3
-    )
+    obsolete = [Path(folder).name for folder in store.table.obsolete_folders()]
+    assert obsolete == ["day=2024-03-04", "commit_no=2", "commit_no=3"]
 
 
 def test_a_stopped_write_changes_nothing(spark, store):
@@ -104,6 +103,10 @@ def test_scattered_partitions_are_compacted_by_themselves(spark, tmp_path, monke
     assert [commit.mode for commit in table.commits()] == ["append"] * 3 + ["replace", "append"]
     assert tuples(table.read()) == [(0, 4), (1, 3)]
 
+    table.compact()
+    obsolete = [Path(folder).name for folder in table.obsolete_folders()]
+    assert obsolete == [f"commit_no={number}" for number in (1, 2, 3, 4)]
+
 
 def test_replacing_days_leaves_other_metrics_and_days(spark, store):
     store.replace_days(points(spark, series("a", {0: 1, 1: 1, DAY: 1}) + series("b", {0: 1})))
