@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.documents import evaluated_once
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.times import Moment, instant, month_index, month_start
 from tagtide.operators.settle import SERIES, per_series
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +11,10 @@ from tagtide.functions.times import utc_day
 from tagtide.operators.ordered import BLOCK, with_block_context
 from tagtide.operators.settle import SERIES
 
-_RUNS = (
-    "metric string, series_key string, day int, block bigint, width double,"
-    " first_ms bigint, last_ms bigint, n_points bigint, low double, high double,"
-    " opens boolean, closes boolean"
-)
+# Decimal values that differ by exactly the allowed width must not be parted by binary error.
+_SLACK = 1e-8
+# Stands in for the block number in the lane where the ends of a day's blocks meet.
+_BLOCK_ENDS = -(2**50)
 
 
 def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
@@ -32,7 +32,7 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
     blocks = with_block_context(
         points.select(*SERIES, "ts", "value"),
         summary={"start": F.min("ts"), "low": F.min("value"), "high": F.max("value")},
-        context={"day": day, "width": 2 * error_share * day_range},
+        context={"day": day, "width": 2 * error_share * day_range + _SLACK},
     )
     single_points = blocks.select(
         *SERIES,
@@ -49,8 +49,8 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
     )
     at_block_end = F.col("opens") | F.col("closes")
     block_runs = _grow(single_points, BLOCK)
-    ends_together = block_runs.withColumn("block", F.when(~at_block_end, F.col("block")))
-    runs = _grow(ends_together, [*BLOCK, "day"])
+    lane = F.when(at_block_end, _BLOCK_ENDS).otherwise(F.col("block"))
+    runs = _grow(block_runs.withColumn("block", lane), [*BLOCK, "day"])
     return runs.select(
         *SERIES,
         F.timestamp_millis("first_ms").alias("first_ts"),
@@ -61,32 +61,41 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
 
 
 def _grow(runs: DataFrame, lane: Sequence[str]) -> DataFrame:
+    """Join neighbouring runs within each lane, holding only one batch of a lane at a time."""
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        growing = []
+        for batch in batches:
+            joined = _join_neighbours(pd.concat([*growing, batch], ignore_index=True), list(lane))
+            yield joined.iloc[:-1]
+            growing = [joined.iloc[-1:]]
+        yield from growing
+
     ordered = runs.repartition(*lane).sortWithinPartitions(*lane, "first_ms")
-    return ordered.mapInArrow(_join_neighbours, _RUNS)
+    return ordered.mapInPandas(grow, runs.schema)
 
 
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_neighbours(runs: pd.DataFrame, lane: list[str]) -> pd.DataFrame:
     """Greedily join consecutive runs of a lane while their values span ``width`` at most.
 
     On the way in, ``opens`` allows a run to join the one before it. On the way out, ``opens`` and
     ``closes`` mark the first and the last run of each lane.
     """
-    lane = run = schema = None
-    for batch in batches:
-        finished, schema = [], batch.schema
-        columns = [column.to_pylist() for column in batch.columns]
-        for key, first, last, n, low, high, may_join in zip(zip(*columns[:5]), *columns[5:11]):
-            same_lane = key == lane
-            if same_lane and may_join:
-                start, _, count, lowest, highest, opens = run
-                lowest, highest = min(lowest, low), max(highest, high)
-                if highest - lowest <= key[-1]:
-                    run = start, last, count + n, lowest, highest, opens
-                    continue
-            if run:
-                finished.append((*lane, *run, not same_lane))
-            lane, run = key, (first, last, n, low, high, not same_lane)
-        if finished:
-            yield pa.record_batch(list(zip(*finished)), schema)
-    if run:
-        yield pa.record_batch([[part] for part in (*lane, *run, True)], schema)
+    new_lane = (runs[lane] != runs[lane].shift()).any(axis=1).to_numpy()
+    stands_apart = new_lane | ~runs["opens"]
+    starts, lowest, highest = [], 0.0, 0.0
+    for row, (apart, low, high, width) in enumerate(
+        zip(stands_apart, runs["low"], runs["high"], runs["width"])
+    ):
+        lowest, highest = min(lowest, low), max(highest, high)
+        if apart or highest - lowest > width:
+            starts.append(row)
+            lowest, highest = low, high
+    return runs.iloc[starts].assign(
+        last_ms=np.maximum.reduceat(runs["last_ms"].to_numpy(), starts),
+        n_points=np.add.reduceat(runs["n_points"].to_numpy(), starts),
+        low=np.minimum.reduceat(runs["low"].to_numpy(), starts),
+        high=np.maximum.reduceat(runs["high"].to_numpy(), starts),
+        opens=(new_lane & runs["opens"].to_numpy())[starts],
+        closes=np.append(new_lane[starts[1:]], True),
+    )

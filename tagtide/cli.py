@@ -14,7 +14,7 @@ from tagtide.operators import catalog
 from tagtide.operators.shape import TIME_STYLES
 from tagtide.plans import expression_query, series_query
 from tagtide.remote.delivery import deliver_points
-from tagtide.remote.fetching import fetch_points
+from tagtide.remote.fetching import fetch_points, over_range
 from tagtide.remote.http import HttpStore
 from tagtide.sources.csv_files import read_csv
 from tagtide.sources.frames import FrameMapping
@@ -103,10 +103,8 @@ def push(spark: SparkSession, args: Arguments) -> DataFrame:
 def pull(spark: SparkSession, args: Arguments) -> None:
     """Fetch metrics from a remote store into a point store."""
     metrics = spark.createDataFrame([(name,) for name in set(args.metrics)], "metric string")
-    time_range = TimeRange.of(args.start, args.end, args.now)
-    fetched = fetch_points(
-        metrics, time_range, HttpStore(args.url).query, dict(args.tag), args.slice
-    )
+    wanted = over_range(metrics, TimeRange.of(args.start, args.end, args.now))
+    fetched = fetch_points(wanted, HttpStore(args.url).query, dict(args.tag), args.slice)
     _target(spark, args).upsert(fetched)
 
 

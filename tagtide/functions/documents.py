@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 _DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def evaluated_once(**columns: Column) -> Column:
-    """Select costly named columns so that each is computed once per row.
-
-    Catalyst copies a plain projection into every filter above it, which would parse a document
-    again for each. It does not look through a generator, even one that yields a single row.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
-
-
 def is_success(status: Column) -> Column:
     """Whether an HTTP status is 200 to 299; no answer at all is a failure."""
     return status.isNotNull() & status.between(200, 299)

@@ -4,7 +4,8 @@ WITH aligned AS (
         sum(value) FILTER (metric = 'cpu.user') AS cpu,
         sum(value) FILTER (metric = 'disk.used') AS disk,
         sum(value) FILTER (metric = 'net.in') AS net
-    FROM usable WHERE metric IN ('cpu.user', 'disk.used', 'net.in') AND host IS NOT NULL GROUP BY ALL
+    FROM usable WHERE metric IN ('cpu.user', 'disk.used', 'net.in') AND host IS NOT NULL
+    GROUP BY ALL
 )
 SELECT policy, host, ts,
     coalesce(cpu, fill) AS m1, coalesce(disk, fill) AS m2, coalesce(net, fill) AS m3

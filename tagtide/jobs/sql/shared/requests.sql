@@ -6,6 +6,7 @@ SELECT request_id,
     coalesce(delivered, false) AS delivered
 FROM (SELECT DISTINCT request_id, body FROM put_bodies)
 LEFT JOIN (
-    SELECT request_id, max(attempt) AS last_attempt, bool_or(status BETWEEN 200 AND 299) AS delivered
+    SELECT request_id, max(attempt) AS last_attempt,
+        bool_or(status BETWEEN 200 AND 299) AS delivered
     FROM send_log GROUP BY ALL
 ) USING (request_id)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.functions.times import TimeRange
 from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, finite_points
 from tagtide.remote.delivery import deliver_calls, deliver_points
-from tagtide.remote.fetching import fetch_points
+from tagtide.remote.fetching import fetch_points, over_range
 from tagtide.remote.payloads import call_batches, series_documents
 from tagtide.remote.send_log import delivered_per_metric, resume_delivery
 from tagtide.remote.sending import Retry, Sender
@@ -94,5 +94,5 @@ def remote_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Publish the usable points as a stand-in store and fetch the week back from it in slices."""
     out_dir = out_dir or new_folder(spark, "remote-fetch")
     store = FolderStore.publish(finite_points(spark, data_dir), f"{out_dir}/remote")
-    fetched = fetch_points(store.metrics(spark), TimeRange.of(WEEK_START, NOW), store)
-    return fetched.select(*POINT_COLUMNS)
+    wanted = over_range(store.metrics(spark), TimeRange.of(WEEK_START, NOW))
+    return fetch_points(wanted, store).select(*POINT_COLUMNS)

@@ -9,9 +9,9 @@ from tagtide.functions.numbers import FillPolicy, fill_value
 from tagtide.functions.tags import alternatives, has_tags, tag, tags_from_key
 from tagtide.functions.times import duration_ms, floor_time
 from tagtide.operators.aggregate import aggregate_series
-from tagtide.operators.ordered import BLOCK, earlier_rows, with_block_context
+from tagtide.operators.ordered import earlier_rows, with_block_context
 from tagtide.operators.select import Selector, matches_any, select_points
-from tagtide.operators.settle import SERIES, with_series_key
+from tagtide.operators.settle import with_series_key
 
 
 def operand_names(count: int) -> list[str]:
@@ -72,14 +72,15 @@ def carry_forward(aligned: DataFrame, names: Sequence[str], tolerance: str) -> D
         f"last_{name}": F.when(F.isnotnull(name), F.struct("ts", F.col(name).alias("value")))
         for name in names
     }
-    earlier_blocks = earlier_rows(Window.partitionBy(*SERIES).orderBy("block"))
+    earlier_blocks = earlier_rows(Window.partitionBy("series_key").orderBy("block"))
     blocks = with_block_context(
-        aligned.select(F.lit("aligned").alias("metric"), "series_key", "ts", *names),
+        aligned.select("series_key", "ts", *names),
         summary={last: F.max(reading) for last, reading in readings.items()},
         context={last: F.max(last).over(earlier_blocks) for last in readings},
+        series=["series_key"],
     )
 
-    in_block = Window.partitionBy(*BLOCK).orderBy("ts")
+    in_block = Window.partitionBy("block", "series_key").orderBy("ts")
     oldest_ms = F.unix_millis("ts") - duration_ms(tolerance)
     values = []
     for name, (last, reading) in zip(names, readings.items()):

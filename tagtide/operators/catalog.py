@@ -96,17 +96,23 @@ def series_index(points: DataFrame) -> DataFrame:
     stays small for the densest series.
     """
     step_ms = F.unix_millis("ts") - F.unix_millis("prev_ts")
-    return (
+    step_counts = (
         with_previous(points)
-        .groupBy(*SERIES)
+        .groupBy(*SERIES, step_ms.alias("step_ms"))
         .agg(
-            F.count("*").alias("n_points"),
+            F.count("*").alias("n"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.max_by("value", "ts").alias("last_value"),
-            (F.median(step_ms) / SECOND).alias("step_s"),
         )
     )
+    return step_counts.groupBy(*SERIES).agg(
+        F.sum("n").alias("n_points"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max_by("last_value", "last_ts").alias("last_value"),
+        (F.percentile("step_ms", 0.5, F.col("n")) / SECOND).alias("step_s"),
+    )
 
 
 def tag_profile(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ What a block needs to know about the rest of its series is worked out on one sum
 block. The summaries are taken from the same shuffle, so the points move only once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 
 def with_previous(points: DataFrame) -> DataFrame:
     """Add ``prev_ts`` and ``prev_value`` of the series' previous point, however far back."""
-    blocks = _in_blocks(points, time_block())
+    blocks = _in_blocks(points, time_block(), SERIES)
     in_block = Window.partitionBy(*BLOCK).orderBy("ts")
     inner = blocks.select(
         *points.columns,
@@ -64,23 +64,25 @@ def with_block_context(
     summary: Mapping[str, Column],
     context: Mapping[str, Column],
     block: Column | None = None,
+    series: Sequence[str] = SERIES,
 ) -> DataFrame:
-    """Add ``block`` and the ``context`` columns, which tell each block about its series.
+    """Add ``block`` and the ``context`` columns, which tell each block about its ``series``.
 
     ``summary`` holds aggregates over one block. ``context`` holds window expressions over these
     summary rows. Pass only the columns that are needed afterwards.
     """
-    blocks = _in_blocks(rows, time_block() if block is None else block)
+    blocks = _in_blocks(rows, time_block() if block is None else block, series)
     # Two branches share a shuffle only if they read the same columns from it. This test is always
     # true, and keeps Catalyst from pruning the summary's branch into a shuffle of its own.
-    reads_all = F.max(F.hash(*[name for name in rows.columns if name not in SERIES])).isNotNull()
+    reads_all = F.max(F.hash(*[name for name in rows.columns if name not in series])).isNotNull()
     facts = (
-        blocks.groupBy(*BLOCK)
+        blocks.groupBy("block", *series)
         .agg(reads_all.alias("reads_all"), *[each.alias(name) for name, each in summary.items()])
         .where("reads_all")
-        .select(*BLOCK, *[each.alias(name) for name, each in context.items()])
+        .select("block", *series, *[each.alias(name) for name, each in context.items()])
     )
-    return blocks.join(facts.hint("merge"), list(BLOCK))
+    # The summaries grow with the data, so they must never be broadcast.
+    return blocks.join(facts.hint("merge"), ["block", *series])
 
 
 def with_position(points: DataFrame, daily: bool = False) -> DataFrame:
@@ -117,7 +119,7 @@ def with_earlier_max(
     return blocks.select(*rows.columns, F.greatest("earlier_peak", in_block).alias(name))
 
 
-def _in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+def _in_blocks(rows: DataFrame, block: Column, series: Sequence[str]) -> DataFrame:
     # A key that cannot be null spares the joins an inferred filter, which would set the branches
     # below the shuffle apart.
-    return rows.withColumn("block", F.coalesce(block, F.lit(0))).repartition(*BLOCK)
+    return rows.withColumn("block", F.coalesce(block, F.lit(0))).repartition("block", *series)

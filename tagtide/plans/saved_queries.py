@@ -1,7 +1,7 @@
 """Answering a whole table of saved sub-queries at once.
 
 The saved queries stay a DataFrame from start to end. They are checked with column expressions
-and joined to the points, so the plan is the same size for forty queries or a million.
+and joined to the points, so more queries need neither a larger plan nor more scans.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +50,16 @@ def answer_saved_queries(points: DataFrame, queries: DataFrame) -> DataFrame:
     return combine_labelled(plain.unionByName(rates), "query_id", SAVED_AGGREGATORS)
 
 
+def metric_spans(queries: DataFrame) -> DataFrame:
+    """Per metric, the ``start_ms`` and ``end_ms`` that cover all checked queries on it."""
+    return queries.groupBy("metric").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    )
+
+
 def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
     """Copy each point, or each step between two points, to the queries that select it."""
-    rows = _narrow(points, queries)
+    rows = narrow_to(points, queries)
     earliest = "ts"
     if as_rates:
         # A point's predecessor in any range is its overall predecessor, if that lies in the
@@ -85,11 +92,9 @@ def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
     )
 
 
-def _narrow(points: DataFrame, queries: DataFrame) -> DataFrame:
+def narrow_to(points: DataFrame, queries: DataFrame) -> DataFrame:
     """Cut the scan down to the time, and if they are few the metrics, that any query asks for."""
-    spans = queries.groupBy("metric").agg(
-        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
-    )
+    spans = metric_spans(queries)
     some = spans.take(_PUSHED_METRICS + 1)
     if len(some) > _PUSHED_METRICS:
         overall = spans.agg(F.min("start_ms"), F.max("end_ms")).first()

@@ -17,6 +17,8 @@ Fetcher = Callable[[str], tuple[int, str]]
 
 SLICE = ("start_ms", "end_ms")
 SLICE_POINTS = 20_000
+# The aggregator that asks a store for each series as it is.
+UNAGGREGATED = "none"
 
 _FLUSH_BYTES = 4 * 2**20
 
@@ -73,11 +75,9 @@ def cut_into_slices(ranges: DataFrame, length_ms: Column) -> DataFrame:
     )
 
 
-def query_request(aggregator: Column, tags: Column, rate: Column) -> Column:
+def query_request(aggregator: Column, tags: Column) -> Column:
     """The JSON of a plain query for a row's ``metric`` from ``start_ms`` to ``end_ms``."""
-    sub_query = F.struct(
-        "metric", aggregator.alias("aggregator"), tags.alias("tags"), rate.alias("rate")
-    )
+    sub_query = F.struct("metric", aggregator.alias("aggregator"), tags.alias("tags"))
     return F.to_json(
         F.struct(
             F.col("start_ms").alias("start"),
@@ -94,30 +94,32 @@ def within_slice(entries: DataFrame) -> DataFrame:
     return entries.where(owned).drop(*SLICE)
 
 
+def over_range(rows: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Give every row the same ``start_ms`` and ``end_ms``."""
+    bounds = (F.lit(bound).cast("bigint") for bound in (time_range.start_ms, time_range.end_ms))
+    return rows.withColumns(dict(zip(SLICE, bounds)))
+
+
 def fetch_points(
-    metrics: DataFrame,
-    time_range: TimeRange,
+    wanted: DataFrame,
     fetcher: Fetcher,
     tags: TagFilter | None = None,
     longest_slice: str = "1d",
     retry: Retry = Retry(),
 ) -> DataFrame:
-    """The remote store's unaggregated points in a range, for a table of distinct ``metric`` names.
+    """The remote store's unaggregated points for distinct rows of ``metric`` and range.
 
-    If the table has an ``n_points`` estimate, busy metrics get shorter slices, so that no answer
-    is much larger than :data:`SLICE_POINTS`. A slice that fails or cannot be read fails the job;
-    it is never mistaken for an empty one.
+    :func:`over_range` adds the range. If ``wanted`` has an ``n_points`` estimate, busy metrics get
+    shorter slices, so that no answer is much larger than :data:`SLICE_POINTS`. A slice that fails
+    or cannot be read fails the job; it is never mistaken for an empty one.
     """
     length = F.lit(duration_ms(longest_slice)).cast("bigint")
-    if "n_points" in metrics.columns:
-        span = float(time_range.end_ms - time_range.start_ms + 1)
-        length = F.least(length, F.ceil(F.try_divide(F.lit(span * SLICE_POINTS), "n_points")))
-    bounds = {"start_ms": F.lit(time_range.start_ms), "end_ms": F.lit(time_range.end_ms)}
-    filters = {key: F.lit("|".join(alternatives(wanted))) for key, wanted in (tags or {}).items()}
-    request = query_request(F.lit("none"), tag_map(filters), rate=F.lit(False))
-    requests = cut_into_slices(metrics.withColumns(bounds), length).select(
-        *SLICE, request.alias("request")
-    )
+    if "n_points" in wanted.columns:
+        ms_per_point = F.try_divide(F.col("end_ms") - F.col("start_ms") + 1, "n_points")
+        length = F.least(length, F.ceil(ms_per_point * SLICE_POINTS))
+    filters = {key: F.lit("|".join(alternatives(values))) for key, values in (tags or {}).items()}
+    request = query_request(F.lit(UNAGGREGATED), tag_map(filters))
+    requests = cut_into_slices(wanted, length).select(*SLICE, request.alias("request"))
 
     answers = check_query_responses(ask(requests, fetcher, retry))
     failure = F.format_string("slice failed (%s, status %s): %s", "reason", "status", "request")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.documents import evaluated_once
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.numbers import parse_number
 from tagtide.functions.tags import TAGS_TYPE, or_empty, tags_from_key
 from tagtide.operators.settle import SERIES, with_series_key

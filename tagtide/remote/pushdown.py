@@ -1,94 +1,124 @@
 """Letting a remote store compute saved queries and expressions, and gathering its answers.
 
-Requests are sliced in time wherever that cannot change the result, which spreads the load and
-bounds each answer. Answers are saved before they are decoded, so reading asks nothing again.
+Requests are split by time and by host wherever that cannot change the result, which spreads the
+load and keeps each answer small. Answers are saved before they are decoded, so reading the result
+asks nothing again. Requests that fail are kept in ``<out_dir>/unanswered``.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import parse_decimal
-from tagtide.functions.times import HOUR, TimeRange
+from tagtide.functions.times import DAY, HOUR, TimeRange
+from tagtide.operators.joins import salt_of
 from tagtide.plans.expression_query import DEFAULT_FILL
-from tagtide.remote.fetching import (
-    SLICE,
-    Fetcher,
-    ask,
-    cut_into_slices,
-    query_request,
-    within_slice,
-)
+from tagtide.plans.saved_queries import answer_saved_queries, metric_spans
+from tagtide.remote import fetching
+from tagtide.remote.fetching import SLICE, Fetcher
 from tagtide.remote.sending import Retry
-from tagtide.runtime import save
+from tagtide.runtime import materialize, save
 from tagtide.sources import responses
 from tagtide.sources.quarantine import set_aside
 
-SLICE_HOURS = 6
+QUERY_SLICE_MS = HOUR
+EXPRESSION_SLICE_MS = DAY
+HOSTS_PER_REQUEST = 200
 
 _RESULT = ("saved_id", "series_key", "ts", "value")
 
 
-def saved_query_requests(queries: DataFrame, slice_hours: int = SLICE_HOURS) -> DataFrame:
-    """The requests for saved queries that passed ``check_saved_queries``.
-
-    A rate looks back any distance, so a query with one is asked for its whole range at once.
-    """
-    sliced = cut_into_slices(queries.where(~F.col("rate")), F.lit(slice_hours * HOUR))
-    request = query_request(F.col("aggr"), F.col("tags"), F.col("rate"))
-    return sliced.unionByName(queries.where("rate")).select(
+def query_requests(queries: DataFrame) -> DataFrame:
+    """The requests for checked saved queries that take no rate."""
+    request = fetching.query_request(F.col("aggr"), F.col("tags"))
+    return fetching.cut_into_slices(queries, F.lit(QUERY_SLICE_MS)).select(
         F.col("query_id").cast("string").alias("saved_id"), *SLICE, request.alias("request")
     )
 
 
-def saved_expression_requests(
-    saved: DataFrame, time_range: TimeRange, slice_hours: int = SLICE_HOURS
+def gather_queries(
+    queries: DataFrame, fetcher: Fetcher, out_dir: str, retry: Retry = Retry()
 ) -> DataFrame:
-    """The requests for saved expressions over hourly means per host. The store checks the text."""
-    per_host = _object(type="wildcard", tagk="host", filter="*", groupBy=True)
-    fill = _fill_policy(F.coalesce("vpol", F.lit(DEFAULT_FILL)))
-    request = _object(
-        time=_object(
-            start=F.col("start_ms"),
-            end=F.col("end_ms"),
-            aggregator="avg",
-            downsampler=_object(interval="1h", aggregator="avg"),
-        ),
-        filters=F.array(_object(id="f1", tags=F.array(per_host))),
-        metrics=F.transform(
-            "metrics",
-            lambda metric, i: _object(
-                id=F.concat(F.lit("m"), i + 1), metric=metric, filter="f1", fillPolicy=fill
-            ),
-        ),
-        expressions=F.array(_object(id=F.col("expr_id"), expr=F.col("expr"))),
-        outputs=F.array(
-            _object(id=F.col("expr_id"), alias=F.concat(F.lit("Expression "), "expr_id"))
-        ),
+    """The answers to saved queries that passed ``check_saved_queries``.
+
+    A rate looks back any distance, so the store cannot compute it slice by slice. For queries with
+    a rate, the series are fetched as they are and Spark does the computing.
+    """
+    requests = query_requests(queries.where(~F.col("rate")))
+    parsed = _answers(requests, responses.check_query_responses, fetcher, out_dir, retry)
+    computed = fetching.within_slice(responses.response_entries(parsed, ["saved_id", *SLICE]))
+
+    rated = queries.where("rate")
+    series = fetching.fetch_points(metric_spans(rated), fetcher, None, f"{QUERY_SLICE_MS}ms", retry)
+    rates = answer_saved_queries(save(series, f"{out_dir}/series"), rated)
+    rates = rates.withColumn("saved_id", F.col("query_id").cast("string"))
+    return computed.select(*_RESULT).unionByName(rates.select(*_RESULT))
+
+
+def expression_requests(saved: DataFrame, hosts: DataFrame, time_range: TimeRange) -> DataFrame:
+    """The requests for saved expressions over the hourly means of each ``host`` of ``hosts``.
+
+    A request covers one day for a share of the hosts. The store checks the expression's text.
+    """
+    names = materialize(hosts.select("host").dropna().distinct(), "hosts")
+    n_shares = max(1, math.ceil(names.count() / HOSTS_PER_REQUEST))
+    shares = names.groupBy(salt_of("host", n_shares).alias("share")).agg(
+        F.sort_array(F.collect_list("host")).alias("hosts")
     )
-    bounds = {"start_ms": F.lit(time_range.start_ms), "end_ms": F.lit(time_range.end_ms)}
-    return cut_into_slices(saved.withColumns(bounds), F.lit(slice_hours * HOUR)).select(
-        F.col("expr_id").alias("saved_id"), *SLICE, F.to_json(request).alias("request")
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1)))
+    shared_out = saved.withColumn("share", every_share).join(shares, "share")
+    slices = fetching.cut_into_slices(
+        fetching.over_range(shared_out, time_range), F.lit(EXPRESSION_SLICE_MS)
+    )
+    return slices.select(
+        F.col("expr_id").alias("saved_id"), *SLICE, "hosts", _expression_request().alias("request")
     )
 
 
-def gather_query_answers(
+def gather_expressions(
     requests: DataFrame, fetcher: Fetcher, out_dir: str, retry: Retry = Retry()
 ) -> DataFrame:
-    """Ask plain queries and decode the answers. Failures go to ``<out_dir>/unanswered``."""
-    answers = save(ask(requests, fetcher, retry), f"{out_dir}/answers")
-    checked = responses.check_query_responses(answers)
-    parsed = set_aside(checked, f"{out_dir}/unanswered", without=["elements"])
-    return within_slice(responses.response_entries(parsed, ["saved_id", *SLICE])).select(*_RESULT)
+    """The answers to :func:`expression_requests`."""
+    asked = requests.drop("hosts")
+    parsed = _answers(asked, responses.check_expression_responses, fetcher, out_dir, retry)
+    entries = responses.output_entries(parsed, ["saved_id", *SLICE])
+    return fetching.within_slice(entries).select(*_RESULT)
+
+
+def _answers(
+    requests: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    fetcher: Fetcher,
+    out_dir: str,
+    retry: Retry,
+) -> DataFrame:
+    answers = save(fetching.ask(requests, fetcher, retry), f"{out_dir}/answers")
+    return set_aside(check(answers), f"{out_dir}/unanswered", without=["elements"])
 
 
-def gather_expression_answers(
-    requests: DataFrame, fetcher: Fetcher, out_dir: str, retry: Retry = Retry()
-) -> DataFrame:
-    """Ask expression queries and decode the answers. Failures go to ``<out_dir>/unanswered``."""
-    answers = save(ask(requests, fetcher, retry), f"{out_dir}/answers")
-    checked = responses.check_expression_responses(answers)
-    parsed = set_aside(checked, f"{out_dir}/unanswered", without=["elements"])
-    return within_slice(responses.output_entries(parsed, ["saved_id", *SLICE])).select(*_RESULT)
+def _expression_request() -> Column:
+    expr_id, fill = F.col("expr_id"), _fill_policy(F.coalesce("vpol", F.lit(DEFAULT_FILL)))
+
+    def operand(metric: Column, index: Column) -> Column:
+        name = F.concat(F.lit("m"), index + 1)
+        return _object(id=name, metric=metric, filter="f1", fillPolicy=fill)
+
+    hourly = _object(interval="1h", aggregator="avg")
+    per_host = _object(
+        type="literal_or", tagk="host", filter=F.array_join("hosts", "|"), groupBy=True
+    )
+    request = _object(
+        time=_object(
+            start=F.col("start_ms"), end=F.col("end_ms"), aggregator="avg", downsampler=hourly
+        ),
+        filters=F.array(_object(id="f1", tags=F.array(per_host))),
+        metrics=F.transform("metrics", operand),
+        expressions=F.array(_object(id=expr_id, expr=F.col("expr"))),
+        outputs=F.array(_object(id=expr_id, alias=F.concat(F.lit("Expression "), expr_id))),
+    )
+    return F.to_json(request)
 
 
 def _object(**fields: Column | str | bool) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.documents import array_elements, evaluated_once, field, is_success
+from tagtide.functions.columns import evaluated_once
+from tagtide.functions.documents import array_elements, field, is_success
 from tagtide.remote.sending import Retry, Sender, send
 from tagtide.runtime import save
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.functions.columns import column
 from tagtide.functions.numbers import parse_decimal
 from tagtide.functions.times import TIME_FORMAT, parse_time
 from tagtide.runtime import spread
-from tagtide.sources.frames import column
 
 # A doubled quote stands for one; short records are padded and surplus fields ignored.
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
@@ -21,12 +21,10 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
     """Every field as text, null where it is empty or lacking. ``names`` replace the header."""
-    schema = (
-        T.StructType([T.StructField(name, T.StringType()) for name in names]) if names else None
-    )
-    return spark.read.csv(path, schema=schema, **_DIALECT)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return spark.read.csv(path, schema=schema if names else None, **_DIALECT)
 
 
 def read_csv(

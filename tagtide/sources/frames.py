@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.functions.columns import column
 from tagtide.functions.numbers import parse_decimal
 from tagtide.functions.tags import tag_map
 from tagtide.functions.times import TIME_FORMAT, as_point_time
@@ -14,11 +15,6 @@ from tagtide.operators.settle import settle
 from tagtide.sources.quarantine import rejected, write_quarantine
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 @dataclass(frozen=True)
 class FrameMapping:
     """Which columns of a table hold the parts of a point.

@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.documents import (
-    array_elements,
-    as_integer,
-    as_number,
-    as_text,
-    evaluated_once,
-    shaped,
-)
+from tagtide.functions.columns import evaluated_once
+from tagtide.functions.documents import array_elements, as_integer, as_number, as_text, shaped
 from tagtide.functions.tags import TAGS_TYPE, or_empty
 from tagtide.functions.times import from_epoch
 

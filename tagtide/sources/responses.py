@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.documents import (
     array_elements,
     as_number,
     as_text,
-    evaluated_once,
     field,
     is_success,
     parse_whole,

@@ -96,8 +96,8 @@ class Table:
 
     def compact(self, min_commits: int = 2) -> None:
         """Rewrite the partitions that are spread over at least ``min_commits`` commits."""
-        live = self._live(self._parts(_ANY_COMMIT))
-        scattered = [name for name, commits in live.items() if len(commits) >= min_commits]
+        live = _live(self._finished_parts())
+        scattered = {name for name, commits in live.items() if len(commits) >= min_commits}
         if scattered:
             self.replace(self.read(scattered))
 
@@ -113,19 +113,21 @@ class Table:
         With ``matching``, only rows that equal one of its rows in its columns, which must be part
         of the key. They are picked out before the fold, so the others are never merged.
         """
-        parts = self._parts(_ANY_COMMIT, only)
+        parts = self._finished_parts(only)
         whole, scattered = set(), set()
-        for name, commits in self._live(parts).items():
+        for name, commits in _live(parts).items():
             if partitions is None or name in partitions:
                 side = scattered if self.fold and len(commits) > 1 else whole
                 side.update((commit, name) for commit in commits)
 
         def scan(chosen: set[_Part]) -> DataFrame:
             # Spark lists one commit folder much faster than its partition folders one by one.
-            cut = {commit for commit, name in parts if only or (commit, name) not in chosen}
-            rows = self._scan(
-                {f"{each.folder}/{name if each in cut else ''}" for each, name in chosen}
-            )
+            in_part = {commit for commit, _ in (chosen if only else set(parts) - chosen)}
+            folders = {
+                f"{commit.folder}/{name}" if commit in in_part else commit.folder
+                for commit, name in chosen
+            }
+            rows = self._scan(folders)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         rows = scan(whole).select(self._fields.names)
@@ -155,15 +157,14 @@ class Table:
 
         They are safe to remove while no job is writing or reading an earlier snapshot.
         """
-        parts, finished = self._parts(_ANY_COMMIT), self.commits()
-        live = self._live(parts)
+        finished, parts = self.commits(), self._finished_parts()
+        live = _live(parts)
         # A stream that was stopped may still come back to its latest batch.
         resumable = [commit for commit in finished if commit.label != _NO_LABEL][-1:]
         kept = {*finished[-1:], *resumable, *chain.from_iterable(live.values())}
 
-        unused = set(self._files.glob("commit_no=*")) - {
-            f"commit_no={each.number}" for each in kept
-        }
+        unused = set(self._files.glob("commit_no=*"))
+        unused -= {f"commit_no={commit.number}" for commit in kept}
         for commit, name in parts:
             if commit in kept and commit not in [*resumable, *live[name]]:
                 unused.add(f"{commit.folder}/{name}")
@@ -193,14 +194,10 @@ class Table:
         levels = [f"{name}={(only or {}).get(name, '*')}" for name in self.partition_by]
         return sorted(map(_parse, self._files.glob("/".join([commits, *levels]))))
 
-    def _live(self, parts: Sequence[_Part]) -> dict[str, list[Commit]]:
-        """For each partition, its latest finished replacement and the appends since."""
+    def _finished_parts(self, only: Mapping[str, str] | None = None) -> list[_Part]:
+        # The markers are listed first, so a commit that finishes meanwhile is not seen by halves.
         finished = set(self.commits())
-        live = defaultdict(list)
-        for commit, name in parts:
-            if commit in finished:
-                live[name] = [commit] if commit.mode == "replace" else [*live[name], commit]
-        return live
+        return [(each, name) for each, name in self._parts(_ANY_COMMIT, only) if each in finished]
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_COMMIT_COLUMNS}")
@@ -212,6 +209,14 @@ class Table:
         return rows.drop("commit_mode", "commit_label")
 
 
+def _live(parts: Sequence[_Part]) -> dict[str, list[Commit]]:
+    """For each partition, its latest replacement and the appends since."""
+    live = defaultdict(list)
+    for commit, name in parts:
+        live[name] = [commit] if commit.mode == "replace" else [*live[name], commit]
+    return live
+
+
 def _parse(path: str) -> _Part:
     number, mode, label, rest = _PATH.fullmatch(path).groups()
     return Commit(int(number), mode, label), rest

@@ -58,6 +58,12 @@ def test_runs_join_across_blocks_but_not_across_other_runs_or_days(spark):
     assert found == [(0, 1), (HOUR, 9), (HOUR + 600, 5), (HOUR + 1200, 1), (DAY, 1)]
 
 
+def test_a_run_may_outlast_many_batches_of_a_dense_block(spark):
+    values = {tick / 10: float(tick >= 25_000) for tick in range(26_000)} | {4 * HOUR: 1}
+    found = tuples(flat_runs(points(spark, series("m", values))), "level", "n_points")
+    assert found == [(0, 25_000), (1, 1001)]
+
+
 def test_trends_fitted_in_parts_reach_the_whole_fit(spark, dice):
     times = np.append(np.arange(399) * 60, 300 * DAY)
     shapes = {

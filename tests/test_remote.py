@@ -13,7 +13,7 @@ from tagtide.functions.times import TimeRange
 from tagtide.plans.saved_queries import check_saved_queries
 from tagtide.remote import pushdown, sending
 from tagtide.remote.delivery import Receipts, deliver_points
-from tagtide.remote.fetching import fetch_points
+from tagtide.remote.fetching import fetch_points, over_range
 from tagtide.remote.http import HttpStore
 from tagtide.remote.send_log import resume_delivery
 from tagtide.remote.standins import NO_PAUSE, FolderStore
@@ -101,64 +101,65 @@ def test_fetching_does_not_depend_on_the_slices(spark, tmp_path, length):
     )
     store = FolderStore.publish(points(spark, rows), str(tmp_path / "remote"))
     metrics = frame(spark, "metric string", [("größe",), ("absent",)])
-    assert (
-        curve(fetch_points(metrics, TimeRange.of(at(0), at(3 * DAY)), store, {"dc": "a|c"}, length))
-        == inside
-    )
+    wanted = over_range(metrics, TimeRange.of(at(0), at(3 * DAY)))
+    assert curve(fetch_points(wanted, store, {"dc": "a|c"}, length)) == inside
 
 
 @pytest.mark.parametrize("answer", [(503, "[]"), (200, '[{"metric": "m"'), (200, None)])
 def test_a_failed_slice_is_an_error(spark, answer):
-    metrics, hour = frame(spark, "metric string", [("m",)]), TimeRange.of(at(0), at(HOUR))
+    wanted = over_range(frame(spark, "metric string", [("m",)]), TimeRange.of(at(0), at(HOUR)))
     with pytest.raises(Exception, match="slice failed"):
-        fetch_points(metrics, hour, lambda request: answer, retry=NO_PAUSE).count()
+        fetch_points(wanted, lambda request: answer, retry=NO_PAUSE).count()
 
 
-def test_saved_queries_are_sliced_unless_they_take_rates(spark, tmp_path):
-    def echo_range(request):
-        asked = json.loads(request)
-        if asked["queries"][0]["metric"] == "unknown":
+def test_remote_aggregates_are_gathered_and_rates_reach_across_slices(spark, tmp_path):
+    def careless_store(request):
+        """Answers with all its points, whatever range is asked for."""
+        (asked,) = json.loads(request)["queries"]
+        if asked["metric"] == "unknown":
             return 400, "no such metric"
-        dps = {asked["start"] - 1: 0, asked["start"]: asked["end"] - asked["start"] + 1}
-        return 200, json.dumps([asked["queries"][0] | {"dps": dps}])
+        scale = 1 if asked["aggregator"] == "none" else 10
+        dps = {START_MS: 0, START_MS + 5 * HOUR * 1000: scale * 5 * HOUR}
+        return 200, json.dumps([{"metric": "m", "tags": {"dc": "a"}, "dps": dps}])
 
     saved = [
-        (i, "7h-ago", None, name, "sum", {"dc": "a"}, rate)
-        for i, (name, rate) in enumerate([("m", False), ("m", True), ("unknown", True)])
-    ]
-    requests = pushdown.saved_query_requests(
-        check_saved_queries(frame(spark, "saved_queries", saved), at(7 * HOUR))
-    )
-    answers = pushdown.gather_query_answers(requests, echo_range, str(tmp_path), NO_PAUSE)
-    spans = [
-        ("0", 0, 6 * HOUR * 1000),
-        ("0", 6 * HOUR, HOUR * 1000 + 1),
-        ("1", 0, 7 * HOUR * 1000 + 1),
+        (0, "7h-ago", None, "m", "sum", {"dc": "a"}, False),
+        (1, "7h-ago", None, "m", "sum", {"dc": "a"}, True),
+        (2, "now", None, "unknown", "sum", {}, False),
     ]
-    assert tuples(answers, "saved_id", "ts", "value") == spans
-    assert (
-        tuples(spark.read.parquet(str(tmp_path / "unanswered")), "saved_id", "status")
-        == [("2", 400)]
-    )
-
-
-def test_expression_requests_name_operands_and_fill_policies(spark):
+    queries = check_saved_queries(frame(spark, "saved_queries", saved), at(7 * HOUR))
+    answers = pushdown.gather_queries(queries, careless_store, str(tmp_path), NO_PAUSE)
+    expected = [("0", 0, 0), ("0", 5 * HOUR, 50 * HOUR), ("1", 5 * HOUR, 1)]
+    assert tuples(answers, "saved_id", "ts", "value") == expected
+    unanswered = spark.read.parquet(str(tmp_path / "unanswered"))
+    assert tuples(unanswered, "saved_id", "status") == [("2", 400)]
+
+
+def test_expression_requests_share_out_the_hosts_and_name_the_fill_policy(spark):
+    fills = {
+        None: {"policy": "nan"},
+        "0": {"policy": "zero"},
+        "2": {"policy": "scalar", "value": 2},
+    }
     saved = frame(
-        spark,
-        "saved_expressions",
-        [(f"e{i}", ["a", "b"], "m1 / m2", vpol) for i, vpol in enumerate([None, "0", "1.5"])],
+        spark, "saved_expressions", [(f"e{vpol}", ["a", "b"], "m1/m2", vpol) for vpol in fills]
     )
-    requests = tuples(
-        pushdown.saved_expression_requests(saved, TimeRange.of(at(0), at(HOUR))),
-        "saved_id",
-        "request",
-    )
-    asked = [json.loads(request) for _, request in requests]
-    policies = [{"policy": "nan"}, {"policy": "zero"}, {"policy": "scalar", "value": 1.5}]
-    assert [each["metrics"][1] for each in asked] == [
-        {"id": "m2", "metric": "b", "filter": "f1", "fillPolicy": policy} for policy in policies
-    ]
-    assert asked[0]["expressions"] == [{"id": "e0", "expr": "m1 / m2"}]
+    names = [f"h{number:03}" for number in range(450)]
+    hosts = frame(spark, "host string", zip(names * 2))
+    requests = pushdown.expression_requests(saved, hosts, TimeRange.of(at(0), at(HOUR))).collect()
+
+    for vpol, policy in fills.items():
+        asked = [json.loads(row.request) for row in requests if row.saved_id == f"e{vpol}"]
+        shares = [each["filters"][0]["tags"][0]["filter"] for each in asked]
+        assert len(shares) == 3
+        assert sorted("|".join(shares).split("|")) == names
+        assert asked[0]["metrics"][1] == {
+            "id": "m2",
+            "metric": "b",
+            "filter": "f1",
+            "fillPolicy": policy,
+        }
+        assert asked[0]["expressions"] == [{"id": f"e{vpol}", "expr": "m1/m2"}]
 
 
 def test_collapsed_responses_have_one_series_and_no_meta(spark, made_up_dir):
