@@ -61,7 +61,7 @@ def load_periods(spark: SparkSession, args: Arguments) -> None:
 
 def read(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read stored points by metric, tags and time."""
-    store = PointStore(spark, args.store)
+    store = PointStore.existing(spark, args.store)
     return store.read(args.metric, dict(args.tag), args.start, args.end, args.now)
 
 
@@ -92,7 +92,8 @@ def expression(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def suggest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Look up metric names, tag keys or tag values by prefix."""
-    return catalog.suggest(PointStore(spark, args.store).read(), args.kind, args.prefix, args.limit)
+    points = PointStore.existing(spark, args.store).read()
+    return catalog.suggest(points, args.kind, args.prefix, args.limit)
 
 
 def push(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,7 +111,7 @@ def pull(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a store's scattered upserts, and print the folders that it no longer needs."""
-    store = PointStore(spark, args.store)
+    store = PointStore.existing(spark, args.store)
     if args.thin_out_before:
         store.thin_out(args.thin_out_before)
     store.table.compact()
@@ -119,7 +120,9 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _usable(spark: SparkSession, args: Arguments) -> DataFrame:
-    points = PointStore(spark, args.store).read(start=args.start, end=args.end, now=args.now)
+    points = PointStore.existing(spark, args.store).read(
+        start=args.start, end=args.end, now=args.now
+    )
     return points.where(is_finite())
 
 
@@ -250,7 +253,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"tagtide {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName("tagtide").config("spark.sql.session.timeZone", "UTC")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         result = args.action(spark, args)
     except ValueError as error:

@@ -77,6 +77,13 @@ class PointStore:
             ),
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "PointStore":
+        """Open a store that has been written, so that a mistyped path does not read as empty."""
+        if Files(spark, path).read_text(_LAYOUT_FILE) is None:
+            raise ValueError(f"there is no point store at {path}")
+        return cls(spark, path)
+
     def upsert(self, points: DataFrame, label: str | None = None) -> None:
         """Insert new points and overwrite stored ones. Repeating it changes no value."""
         self.table.append(self._stamp(points, self._next_load_no()), label)

@@ -79,6 +79,8 @@ class AdaptiveAnomalies(StreamJob):
     ``patience`` of their time, in a stream that is ordered by arrival.
     """
 
+    keeps_state = True
+
     def __init__(
         self,
         spark: SparkSession,

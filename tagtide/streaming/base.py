@@ -12,10 +12,15 @@ from pyspark.sql.types import TimestampType
 
 from tagtide.runtime import Files, spread
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoints and its tables under ``path``."""
 
+    # Whether the job's queries use Spark's own state store.
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -30,12 +35,30 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
         """Run in the background, carrying on from where the job last stopped."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers(stream)]
+        return [self._launch(each.trigger(processingTime=every)) for each in self.writers(stream)]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the job last stopped, and stop again."""
         for writer in self.writers(stream):
-            writer.trigger(availableNow=True).start().awaitTermination()
+            self._launch(writer.trigger(availableNow=True)).awaitTermination()
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query, with one state partition per core at most.
+
+        State partitions are never coalesced and each writes files in every batch, so a setting
+        that is sized for large batch jobs would drown a stream. A query copies the session's
+        settings as it starts.
+        """
+        if not self.keeps_state:
+            return writer.start()
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(
+            _PARTITIONS, min(int(usual), self.spark.sparkContext.defaultParallelism)
+        )
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
 
 class TableStreamJob(StreamJob):

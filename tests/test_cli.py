@@ -68,6 +68,12 @@ def test_a_bad_request_is_a_usage_error(store, capsys):
     assert "unknown aggregator 'total'" in capsys.readouterr().err
 
 
+def test_a_mistyped_store_is_a_usage_error(store, capsys):
+    with pytest.raises(SystemExit):
+        main(["read", f"{store}s"])
+    assert "no point store" in capsys.readouterr().err
+
+
 def test_jobs_are_listed_and_run(result, made_up_dir, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

@@ -163,3 +163,12 @@ def test_a_job_can_run_in_the_background(spark, tmp_path):
     running.processAllAvailable()
     running.stop()
     assert curve(job.read()) == {5: 2}
+
+
+def test_state_is_sized_by_the_cores_and_the_session_is_left_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    replay(writes(session, series("m", {0: 1})), "write_id", LatestValues(session, str(tmp_path)))
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
