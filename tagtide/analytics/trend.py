@@ -57,8 +57,8 @@ def huber_trend(
 ) -> DataFrame:
     """Fit ``level + slope_per_day * days since origin`` to each series by least Huber loss.
 
-    The loss of a residual r is r * r / 2 up to 1 and abs(r) - 0.5 beyond. The returned ``loss``
-    is within ``tolerance`` of the least possible, relatively.
+    The loss of a residual r is r * r / 2 up to 1 and abs(r) - 0.5 beyond. The search aims at a
+    ``loss`` within ``tolerance`` of the least possible, relatively.
 
     A series is dealt at random into parts of about ``part_points``, and each part is fitted in a
     task. Most series are one part. For the others, the parts' least losses add up to a floor

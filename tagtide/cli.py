@@ -28,11 +28,14 @@ Arguments = argparse.Namespace
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made job over a folder of input tables."""
     job = all_jobs()[args.job]
-    if args.out_dir is None:
-        return job(spark, args.data_dir)
-    if "out_dir" not in inspect.signature(job).parameters:
-        raise ValueError(f"{args.job} writes no tables; use --output to save its result")
-    return job(spark, args.data_dir, out_dir=args.out_dir)
+    settings = dict(args.set) | ({"out_dir": args.out_dir} if args.out_dir else {})
+    parameters = inspect.signature(job).parameters
+    for name, text in settings.items():
+        if name not in parameters:
+            raise ValueError(f"{args.job} has no {name}; it takes {', '.join(parameters)}")
+        if parameters[name].annotation is int:
+            settings[name] = int(text)
+    return job(spark, args.data_dir, **settings)
 
 
 def show_csv(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -239,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=all_jobs(), metavar="job")
     runner.add_argument("data_dir")
     runner.add_argument("--out-dir", help="where the job keeps its tables")
+    runner.add_argument("--set", type=_assignment, action="append", default=[], help="e.g. now=now")
     _add_loading_commands(command)
     _add_query_commands(command)
     _add_remote_commands(command)

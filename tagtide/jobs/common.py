@@ -8,7 +8,7 @@ from tagtide.sources.period_tables import monthly_points
 from tagtide.sources.tables import read_table
 from tagtide.store.points import Layout
 
-# The jobs report on one fixed week, so that their results can be repeated. All times are UTC.
+# By default the jobs report on one fixed week, so that results can be repeated. Times are UTC.
 WEEK_START = "2024-03-04 00:00"
 NOW = "2024-03-10 12:00"
 

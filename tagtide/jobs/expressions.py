@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import fill_value
 from tagtide.functions.tags import tag
+from tagtide.functions.times import Moment
 from tagtide.jobs.common import NOW, finite_points, tag_column
 from tagtide.operators.align import align, carry_forward, operand_names
 from tagtide.operators.select import Selector
@@ -20,7 +21,7 @@ from tagtide.store.points import PointStore
 CPU_METRICS = ("cpu.user", "cpu.system")
 
 
-def expression_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_query(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """The error percentage and the good requests of each data centre, per ten minutes."""
     outputs = query_expressions(
         finite_points(spark, data_dir),
@@ -29,40 +30,40 @@ def expression_query(spark: SparkSession, data_dir: str) -> DataFrame:
             for metric in ("http.errors", "http.requests")
         ],
         {"error_percent": "100 * m1 / m2", "good": "m2 - m1"},
-        now=NOW,
+        now=now,
         fill=0,
         downsampler=("10m", "sum"),
     )
     return outputs.select("id", "alias", tag_column("dc"), "ts", "value")
 
 
-def expression_query_forced(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_query_forced(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """Hourly busy and idle CPU per role, silent hosts counting as idle, added over the roles."""
     outputs = query_expressions(
         finite_points(spark, data_dir),
         [Selector(metric, {"role": "web|db|cache|batch"}) for metric in CPU_METRICS],
         {"busy": "m1 + m2", "idle": "100 - m1 - m2"},
         aggregator="avg",
-        now=NOW,
+        now=now,
         downsampler=("1h", "max", 0),
     )
     return force_single_series(outputs).select("id", "ts", "value", "n_series")
 
 
-def sum_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_metrics(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """Total CPU of three data centres over the last day, NaN wherever half of it is unknown."""
     operands = [Selector(metric, {"dc": "alder|birch|fjärd"}) for metric in CPU_METRICS]
-    total = query_sum(finite_points(spark, data_dir), operands, now=NOW)
+    total = query_sum(finite_points(spark, data_dir), operands, now=now)
     return total.select("id", "alias", "ts", "value")
 
 
-def expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_matrix(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """Hourly busy CPU as chart rows, in which each data centre keeps its position."""
     outputs = query_expressions(
         finite_points(spark, data_dir),
         [Selector(metric, {}) for metric in CPU_METRICS],
         {"busy": "m1 + m2"},
-        now=NOW,
+        now=now,
         downsampler=("1h", "max"),
         on=["dc"],
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import instant
+from tagtide.functions.times import Moment, instant
 from tagtide.jobs.common import HOST_METRICS, finite_points
 from tagtide.ml import covariance, supervised
 from tagtide.ml.clusters import cluster_shapes
@@ -40,20 +40,28 @@ def profile_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return cluster_shapes(profiles, 4, f"{out_dir}/centres")
 
 
-def next_hour_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def next_hour_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_until: Moment = TRAIN_UNTIL,
+) -> DataFrame:
     """Each host's CPU load predicted an hour ahead, on days that the model has not seen."""
     out_dir = out_dir or new_folder(spark, "next-hour-forecast")
     points = finite_points(spark, data_dir)
-    return supervised.forecast_next_hour(points, "cpu.user", TRAIN_UNTIL, f"{out_dir}/model")
+    return supervised.forecast_next_hour(points, "cpu.user", train_until, f"{out_dir}/model")
 
 
 def incident_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_until: Moment = TRAIN_UNTIL,
 ) -> DataFrame:
     """The probability that a host-hour is troubled, learned from earlier incident tickets."""
     out_dir = out_dir or new_folder(spark, "incident-classifier")
     hours, incidents = _host_hours(spark, data_dir), read_table(spark, data_dir, "incidents")
-    return supervised.classify_incidents(hours, incidents, TRAIN_UNTIL, f"{out_dir}/model")
+    return supervised.classify_incidents(hours, incidents, train_until, f"{out_dir}/model")
 
 
 def feature_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,13 +72,20 @@ def feature_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return projected.drop("features")
 
 
-def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_outliers(
+    spark: SparkSession, data_dir: str, train_until: Moment = TRAIN_UNTIL
+) -> DataFrame:
     """Host-hours whose metrics do not fit together, such as high power draw with an idle CPU."""
     hours = _host_hours(spark, data_dir)
-    return covariance.outlier_scores(hours, len(HOST_METRICS), TRAIN_UNTIL).drop("features")
+    return covariance.outlier_scores(hours, len(HOST_METRICS), train_until).drop("features")
 
 
-def pump_power_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pump_power_impute(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_until: Moment = TRAIN_UNTIL,
+) -> DataFrame:
     """Missing power readings of pumps, estimated from their speed, flow and pressure."""
     out_dir = out_dir or new_folder(spark, "pump-power-impute")
     readings = read_table(spark, data_dir, "pump_readings").where(F.isnotnull("taken_at"))
@@ -78,7 +93,7 @@ def pump_power_impute(spark: SparkSession, data_dir: str, out_dir: str | None =
         readings.drop("site", "pump").dropDuplicates(["reading_id"]),
         target="power_kw",
         inputs=["rpm", "flow", "pressure"],
-        may_train=F.col("taken_at") < instant(TRAIN_UNTIL),
+        may_train=F.col("taken_at") < instant(train_until),
         model_path=f"{out_dir}/model",
     )
     return imputed.select("reading_id", "actual", "predicted", "value")

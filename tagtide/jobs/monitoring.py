@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics import correlation, monitoring, trend
 from tagtide.functions.tags import tag
+from tagtide.functions.times import Moment
 from tagtide.jobs.common import NOW, WEEK_START, finite_points
 from tagtide.operators.select import select_points
 
@@ -53,10 +54,10 @@ def correlated_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.toDF("rack", "host", "group_host", "group_size")
 
 
-def disk_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def disk_trend_forecast(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """In how many days each disk will be full if it goes on as it has."""
     disks = select_points(finite_points(spark, data_dir), "disk.used")
-    return trend.project_to_limit(disks, limit=100.0, now=NOW).select(
+    return trend.project_to_limit(disks, limit=100.0, now=now).select(
         "series_key",
         "n_points",
         "slope_per_day",
@@ -65,6 +66,6 @@ def disk_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_trend(spark: SparkSession, data_dir: str, start: Moment = WEEK_START) -> DataFrame:
     """A trend line for every series that spikes cannot drag away."""
-    return trend.huber_trend(finite_points(spark, data_dir), origin=WEEK_START)
+    return trend.huber_trend(finite_points(spark, data_dir), origin=start)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.functions.times import TimeRange
+from tagtide.functions.times import Moment, TimeRange
 from tagtide.jobs.common import (
     NOW,
     POINT_COLUMNS,
@@ -23,47 +23,51 @@ from tagtide.sources.quarantine import set_aside
 from tagtide.sources.tables import read_table
 
 
-def query_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_series(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """A day of CPU load per data centre, peak traffic per role and mean memory, ready to plot."""
     sub_queries = [
         SubQuery("cpu.user", {"dc": "alder|birch"}, "sum"),
         SubQuery("net.in", {"role": "web|db"}, "max", rate=True),
         SubQuery("mem.used", {}, "avg"),
     ]
-    return as_series(query(finite_points(spark, data_dir), sub_queries, "1d-ago", now=NOW))
+    return as_series(query(finite_points(spark, data_dir), sub_queries, "1d-ago", now=now))
 
 
-def multi_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_query(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """The week's tail load per role, spread of inlet heat and median traffic, as long rows."""
     sub_queries = [
         SubQuery("cpu.user", {"role": "web|db|cache|batch"}, "p95"),
         SubQuery("inlet.temp", {"dc": "alder|birch"}, "dev", group=False),
         SubQuery("net.out", {}, "median", rate=True),
     ]
-    answers = query(finite_points(spark, data_dir), sub_queries, "1w-ago", now=NOW)
+    answers = query(finite_points(spark, data_dir), sub_queries, "1w-ago", now=now)
     return answers.select("query_index", *POINT_COLUMNS)
 
 
-def query_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_merged(
+    spark: SparkSession, data_dir: str, start: Moment = WEEK_START, now: Moment = NOW
+) -> DataFrame:
     """One load curve for the week: each data centre's mean user CPU plus the peak system CPU."""
     sub_queries = [
         SubQuery("cpu.user", {"dc": "alder|birch|cedar"}, "avg"),
         SubQuery("cpu.system", {}, "max"),
     ]
-    return merged(query(finite_points(spark, data_dir), sub_queries, WEEK_START, now=NOW))
+    return merged(query(finite_points(spark, data_dir), sub_queries, start, now=now))
 
 
-def query_last_hour(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+def query_last_hour(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """The total of every metric over the hour up to ``now``, with times as epochs."""
     last_hour = TimeRange.of(DEFAULT_START, "now", now)
     totals = aggregate.aggregate_series(finite_points(spark, data_dir).where(last_hour.contains()))
     return style_times(totals.select("metric", "ts", "value"), "epoch")
 
 
-def saved_queries_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_queries_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: Moment = NOW
+) -> DataFrame:
     """Answer every saved dashboard query in one go, and report those that cannot run."""
     out_dir = out_dir or new_folder(spark, "saved-queries-run")
-    checked = check_saved_queries(read_table(spark, data_dir, "saved_queries"), NOW)
+    checked = check_saved_queries(read_table(spark, data_dir, "saved_queries"), now)
     runnable = set_aside(checked, f"{out_dir}/skipped")
     answers = answer_saved_queries(finite_points(spark, data_dir), runnable)
     return answers.select("query_id", "series_key", "ts", "value")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.analytics import smoothing
 from tagtide.analytics.thinning import flat_runs
 from tagtide.functions.numbers import fill_value
-from tagtide.functions.times import TimeRange
+from tagtide.functions.times import Moment, TimeRange
 from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, finite_points
 from tagtide.operators import downsample as buckets
 from tagtide.operators import rates
@@ -24,9 +24,11 @@ def downsample(spark: SparkSession, data_dir: str, interval: str = "6h") -> Data
     return reduced.select(*SERIES, "ts", *columns)
 
 
-def downsample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def downsample_fill(
+    spark: SparkSession, data_dir: str, start: Moment = WEEK_START, now: Moment = NOW
+) -> DataFrame:
     """Every series on the week's full hourly grid, with one value column per fill policy."""
-    week = TimeRange.of(WEEK_START, NOW)
+    week = TimeRange.of(start, "now", now)
     hourly = buckets.downsample(finite_points(spark, data_dir).where(week.contains()), "1h")
     policies = {"with_zero": 0, "with_scalar": -1.5, "with_nan": "nan", "with_null": "null"}
     values = [

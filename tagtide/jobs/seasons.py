@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.analytics import forecast, monthly
+from tagtide.functions.times import Moment
 from tagtide.jobs.common import monthly_series, tag_column
 from tagtide.operators.select import select_points
 
@@ -49,7 +50,9 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_name(year, "horizon", "ts", "forecast")
 
 
-def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts with 80% intervals for the year from September 2008, beside what happened."""
-    year = forecast.forecast_with_intervals(monthly_series(spark, data_dir), "2008-09-01")
+def seasonal_forecast_backtest(
+    spark: SparkSession, data_dir: str, first_month: Moment = "2008-09-01"
+) -> DataFrame:
+    """Forecasts with 80% intervals for the year from ``first_month``, beside what happened."""
+    year = forecast.forecast_with_intervals(monthly_series(spark, data_dir), first_month)
     return _by_name(year.where(F.isnotnull("actual")), "ts", "actual", "forecast", "low", "high")

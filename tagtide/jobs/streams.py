@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import epoch_ms, instant
+from tagtide.functions.times import Moment, epoch_ms, instant
 from tagtide.jobs.common import HOST_METRICS, NOW, POINT_COLUMNS, SHARED_FOLDERS, raw_writes
 from tagtide.operators.settle import SERIES, per_series
 from tagtide.remote.standins import NO_PAUSE, ReluctantReceiver
@@ -49,12 +49,12 @@ def stream_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_latest_value(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: Moment = NOW
 ) -> DataFrame:
     """Keep the current value of every series, and mark those that have been quiet for a day."""
     job = LatestValues(spark, out_dir or new_folder(spark, "stream-latest-value"))
     latest = replay(raw_writes(spark, data_dir), "received_at", job)
-    return mark_stale(latest, quiet_since=epoch_ms("1d-ago", epoch_ms(NOW)))
+    return mark_stale(latest, quiet_since=epoch_ms("1d-ago", epoch_ms(now)))
 
 
 def stream_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,13 +86,16 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_baseline_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_until: Moment = "2024-03-08",
 ) -> DataFrame:
-    """Fit a baseline per series on the first four days, and score each later write on arrival."""
+    """Fit a baseline per series on earlier writes, and score each later write on arrival."""
     out_dir = out_dir or new_folder(spark, "stream-baseline-scoring")
     writes = raw_writes(spark, data_dir)
-    is_history = F.col("received_at") < instant("2024-03-08 00:00")
-    save_baselines(writes.where(is_history), f"{out_dir}/baselines")
+    is_history = F.col("received_at") < instant(train_until)
+    save_baselines(writes.where(is_history), f"{out_dir}/baselines", label="first-fit")
     job = BaselineScores(spark, out_dir, f"{out_dir}/baselines")
     return replay(writes.where(~is_history), "received_at", job)
 

@@ -6,7 +6,7 @@ a known pattern; pass a method of :class:`tagtide.remote.http.HttpStore` to reac
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.functions.times import TimeRange
+from tagtide.functions.times import Moment, TimeRange
 from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, finite_points
 from tagtide.remote.delivery import deliver_calls, deliver_points
 from tagtide.remote.fetching import fetch_points, over_range
@@ -16,7 +16,7 @@ from tagtide.remote.sending import Retry, Sender
 from tagtide.remote.standins import NO_PAUSE, FolderStore, ReluctantReceiver
 from tagtide.runtime import materialize, new_folder
 from tagtide.sources.put_calls import check_calls
-from tagtide.sources.quarantine import accepted, split_on_disk
+from tagtide.sources.quarantine import accepted, set_aside
 from tagtide.sources.tables import read_table
 
 WILLING = ReluctantReceiver(lambda batch: 0)
@@ -48,13 +48,10 @@ def put_deliver(
     sender: Sender = FAILS_BY_CALL,
     retry: Retry = NO_PAUSE,
 ) -> DataFrame:
-    """Send the valid write calls in batches with retries, and tell each call how it fared.
-
-    Invalid calls are quarantined, with their reason, in ``<out_dir>/calls/side=rejected``.
-    """
+    """Send the valid write calls in batches with retries, and tell each call how it fared."""
     out_dir = out_dir or new_folder(spark, "put-deliver")
-    checked = check_calls(read_table(spark, data_dir, "put_calls"))
-    calls, _ = split_on_disk(checked, f"{out_dir}/calls")
+    checked = materialize(check_calls(read_table(spark, data_dir, "put_calls")), "checked-calls")
+    calls = set_aside(checked, f"{out_dir}/quarantine")
     return deliver_calls(calls, sender, f"{out_dir}/receipts", retry)
 
 
@@ -90,9 +87,15 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_per_metric(requests, log)
 
 
-def remote_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def remote_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: Moment = WEEK_START,
+    now: Moment = NOW,
+) -> DataFrame:
     """Publish the usable points as a stand-in store and fetch the week back from it in slices."""
     out_dir = out_dir or new_folder(spark, "remote-fetch")
     store = FolderStore.publish(finite_points(spark, data_dir), f"{out_dir}/remote")
-    wanted = over_range(store.metrics(spark), TimeRange.of(WEEK_START, NOW))
+    wanted = over_range(store.metrics(spark), TimeRange.of(start, "now", now))
     return fetch_points(wanted, store).select(*POINT_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
-from tagtide.functions.times import instant, utc_day
+from tagtide.functions.times import Moment, floor_time, instant, utc_day
 from tagtide.jobs.common import POINT_COLUMNS, SHARED_FOLDERS, all_points, finite_points, raw_writes
 from tagtide.operators.catalog import daily_inventory
 from tagtide.operators.settle import SERIES, settle
@@ -42,21 +42,27 @@ def store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the write calls into the saved log, and show what that did to every point."""
     out_dir = out_dir or new_folder(spark, "store-upsert")
     store = PointStore(spark, f"{out_dir}/store", SHARED_FOLDERS)
-    store.upsert(all_points(spark, data_dir))
+    store.upsert(all_points(spark, data_dir), label="first-load")
     before = store.read()
     load_calls(read_table(spark, data_dir, "put_calls"), store, f"{out_dir}/quarantine")
     return with_action(store.read(), before).select(*POINT_COLUMNS, "action")
 
 
-def store_reload_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load what had arrived by one night, load the days from then on again, and show who won."""
+def store_reload_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_at: Moment = "2024-03-08 02:00",
+    reload_from: Moment = "2024-03-08",
+) -> DataFrame:
+    """Load the log, load its recent days again, and show which load each metric-day is from."""
     out_dir = out_dir or new_folder(spark, "store-reload-days")
     store = PointStore(spark, f"{out_dir}/store")
     writes = raw_writes(spark, data_dir)
-    nightly = writes.where(F.col("received_at") < instant("2024-03-08 02:00"))
-    recent = writes.where(F.col("ts") >= instant("2024-03-08 00:00"))
-    store.replace_days(settle(nightly), label="nightly")
-    store.replace_days(settle(recent), label="reload")
+    nightly = writes.where(F.col("received_at") < instant(first_load_at))
+    recent = writes.where(F.col("ts") >= floor_time(instant(reload_from), "1d"))
+    store.replace_days(settle(nightly), label="first-load")
+    store.replace_days(settle(recent), load_no=2)
     return (
         store.read()
         .groupBy("metric", utc_day().alias("day"), "load_no")
@@ -67,12 +73,14 @@ def store_reload_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def store_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_retention(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: Moment = "2024-03-08"
+) -> DataFrame:
     """Save the usable points, then shrink the store by keeping only hourly means of old days."""
     out_dir = out_dir or new_folder(spark, "store-retention")
     store = PointStore(spark, f"{out_dir}/store", SHARED_FOLDERS)
     store.upsert(finite_points(spark, data_dir), label="first-load")
-    store.thin_out(before="2024-03-08 00:00")
+    store.thin_out(before)
     return store.read().select(*SERIES, "ts", "resolution", "n_points", "value")
 
 
@@ -84,12 +92,17 @@ def store_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return audit(finite_points(spark, data_dir), remote, f"{out_dir}/findings")
 
 
-def rollup_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rollup_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_at: Moment = "2024-03-09",
+) -> DataFrame:
     """Build hourly and daily rollups, then bring them up to date with the writes since."""
     out_dir = out_dir or new_folder(spark, "rollup-refresh")
     rollups = Rollups(spark, f"{out_dir}/rollups")
     writes = raw_writes(spark, data_dir)
-    came_first = F.col("received_at") < instant("2024-03-09 00:00")
+    came_first = F.col("received_at") < instant(first_load_at)
     rollups.refresh(writes.where(came_first))
     rollups.refresh(writes.where(~came_first))
     return rollups.read("1h").unionByName(rollups.read("1d"))

@@ -96,11 +96,16 @@ class PointStore:
         """
         self.table.append(self._stamp(writes, 0, F.col("write_id"), F.col("position")), label)
 
-    def replace_days(self, points: DataFrame, label: str | None = None) -> None:
-        """Replace whole every metric and UTC day for which ``points`` has a row."""
+    def replace_days(
+        self, points: DataFrame, label: str | None = None, load_no: int | None = None
+    ) -> None:
+        """Replace whole every metric and UTC day for which ``points`` has a row.
+
+        Loads are numbered as they come. To repeat one, give it its ``load_no`` again.
+        """
         if self.layout != Layout():
             raise ValueError("replacing days needs a store with one folder per metric and day")
-        self.table.replace(self._stamp(points, self._next_load_no()), label)
+        self.table.replace(self._stamp(points, load_no or self._next_load_no()), label)
 
     def read(
         self,
@@ -135,9 +140,10 @@ class PointStore:
         ``n_points``, so points that arrive later are folded in with the right weight, and a
         second run does nothing. An interval with only missing values becomes a null.
         """
-        is_old = F.col("ts") < floor_time(instant(before), interval)
+        cutoff = floor_time(instant(before), interval)
+        is_old = F.col("ts") < cutoff
         due = self.table.read().where(
-            (F.col("day") <= utc_day(instant(before))) & is_old & (F.col("resolution") != interval)
+            (F.col("day") <= utc_day(cutoff)) & is_old & (F.col("resolution") != interval)
         )
         folders = self.table.partitions_holding(due)
         if not folders:

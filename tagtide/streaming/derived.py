@@ -56,6 +56,9 @@ class HourlyAggregates(TableStreamJob):
         super().__init__(spark, path)
         self.rollups = Rollups(spark, f"{path}/rollups", daily=False)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("write_id", "metric", "tags", "ts", "value")
+
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.rollups.refresh(batch, label)
 

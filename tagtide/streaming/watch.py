@@ -168,8 +168,16 @@ def _distinct_finite(writes: DataFrame) -> DataFrame:
     return per_series(writes.where(is_finite()), ["write_id", "ts", "value"], F.count("*"))
 
 
-def save_baselines(history: DataFrame, path: str) -> None:
-    """Save each series' number, mean and population deviation of distinct finite writes."""
+def _baselines(spark: SparkSession, path: str) -> Table:
+    schema = "metric string, series_key string, n_writes bigint, mean double, deviation double"
+    return Table(spark, path, schema)
+
+
+def save_baselines(history: DataFrame, path: str, label: str | None = None) -> None:
+    """Save each series' number, mean and population deviation of distinct finite writes.
+
+    They replace any earlier baselines, unless a fit with the same ``label`` was saved before.
+    """
     baselines = per_series(
         _distinct_finite(history),
         [],
@@ -177,7 +185,7 @@ def save_baselines(history: DataFrame, path: str) -> None:
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("deviation"),
     )
-    baselines.drop("tags").write.parquet(path)
+    _baselines(history.sparkSession, path).replace(baselines, label)
 
 
 class BaselineScores(TableStreamJob):
@@ -189,7 +197,7 @@ class BaselineScores(TableStreamJob):
     def __init__(self, spark: SparkSession, path: str, baselines_path: str, min_writes: int = 12):
         super().__init__(spark, path)
         usable = (F.col("n_writes") >= min_writes) & (F.col("deviation") > 0)
-        self.baselines = Lookup(spark.read.parquet(baselines_path).where(usable), SERIES)
+        self.baselines = Lookup(_baselines(spark, baselines_path).read().where(usable), SERIES)
         self.scores = Table(
             spark,
             f"{path}/scores",

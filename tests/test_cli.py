@@ -1,10 +1,13 @@
 """The command line, from CSV files to answers."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tagtide.cli import main
 from tagtide.jobs.registry import all_jobs
-from tests.rows import DAY, HOUR, curve, tuples
+from tagtide.remote.standins import FolderStore, ReluctantReceiver
+from tests.rows import DAY, HOUR, curve, points, series, tuples
 
 
 @pytest.fixture
@@ -74,7 +77,16 @@ def test_a_mistyped_store_is_a_usage_error(store, capsys):
     assert "no point store" in capsys.readouterr().err
 
 
+def test_pull_and_push(spark, result, tmp_path, monkeypatch):
+    remote = FolderStore.publish(points(spark, series("m", {0: 1, HOUR: 2})), f"{tmp_path}/remote")
+    stand_in = SimpleNamespace(query=remote, put=ReluctantReceiver(lambda batch: 1))
+    monkeypatch.setattr("tagtide.cli.HttpStore", lambda url: stand_in)
+    main(["pull", "unused", f"{tmp_path}/store", "m", "--now", "2024-03-04 01:00"])
+    receipts = result("push", f"{tmp_path}/store", "unused", f"{tmp_path}/receipts")
+    assert tuples(receipts, "n_points", "attempts", "accepted") == [(2, 2, True)]
+
+
 def test_jobs_are_listed_and_run(result, made_up_dir, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
-    assert result("run", "suggest_metrics", made_up_dir).count() == 3
+    assert result("run", "suggest_metrics", made_up_dir, "--set", "limit=2").count() == 2

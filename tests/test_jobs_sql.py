@@ -12,3 +12,10 @@ def test_job_matches_its_sql(spark, data_dir, name):
     found = all_jobs()[name](spark, data_dir).toArrow()
     assert_same_rows(found, duck(data_dir).sql(plain_sql(name)).to_arrow_table())
     assert found.num_rows > 0
+
+
+@pytest.mark.parametrize("name", ["put_deliver", "store_reload_days", "stream_baseline_scoring"])
+def test_a_job_can_be_run_again_in_the_same_folder(spark, made_up_dir, tmp_path, name):
+    for _ in range(2):
+        found = all_jobs()[name](spark, made_up_dir, str(tmp_path))
+    assert_same_rows(found.toArrow(), duck(made_up_dir).sql(plain_sql(name)).to_arrow_table())

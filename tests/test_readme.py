@@ -1,8 +1,9 @@
-"""The Python examples of the README run as they are written."""
+"""The examples of the README run as they are written, and the list of jobs is complete."""
 
 import re
 from pathlib import Path
 
+from tagtide.jobs.registry import all_jobs
 from tagtide.sources.tables import SCHEMAS, read_table
 
 
@@ -17,3 +18,8 @@ def test_examples_give_rows(spark, made_up_dir, tmp_path):
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert all(names[result].count() > 0 for result in ("flows", "efficiency", "aggregates"))
+
+
+def test_every_job_is_described():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text().partition("## Loading")[2]
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(all_jobs())

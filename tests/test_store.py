@@ -111,7 +111,7 @@ def test_scattered_partitions_are_compacted_by_themselves(spark, tmp_path, monke
 def test_replacing_days_leaves_other_metrics_and_days(spark, store):
     store.replace_days(points(spark, series("a", {0: 1, 1: 1, DAY: 1}) + series("b", {0: 1})))
     for _ in range(2):
-        store.replace_days(points(spark, series("a", {2: 2})), label="reload")
+        store.replace_days(points(spark, series("a", {2: 2})), load_no=2)
     assert tuples(store.read(), "metric", "ts", "load_no") == [
         ("a", 2, 2),
         ("a", DAY, 1),
