@@ -163,10 +163,18 @@ def fit_huber_lines(
     width[width == 0] = 1
     u = (x - each(mid)) / each(width)
 
-    def evaluate(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def losses_and_pulls(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         residual = y - each(line[:, 0]) - each(line[:, 1]) * u
         pull = np.clip(residual, -1, 1)
-        return total(pull * (residual - pull / 2)), -np.column_stack([total(pull), total(pull * u)])
+        return pull * (residual - pull / 2), pull
+
+    def evaluate(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        losses, pull = losses_and_pulls(line)
+        return total(losses), -np.column_stack([total(pull), total(pull * u)])
+
+    def typical_loss(line: np.ndarray) -> np.ndarray:
+        """The loss if all points lay at its geometric mean, to which a spike adds little."""
+        return sizes * np.expm1(total(np.log1p(losses_and_pulls(line)[0])) / sizes)
 
     line = np.column_stack([total(y), total(y * u)]) / sizes[:, None]
     loss, gradient = evaluate(line)
@@ -176,9 +184,11 @@ def fit_huber_lines(
     axes = np.eye(2) * ((loss + np.sqrt(2 * loss)) / np.sqrt(sizes))[:, None, None]
     for _ in range(_MAX_CUTS):
         direction = np.einsum("nij,ni->nj", axes, gradient)
-        reach = np.linalg.norm(direction, axis=1)
+        reach = np.hypot(*direction.T)
         floor = np.maximum(floor, loss - reach)
-        if (best_loss <= floor * (1 + tolerance) + 1e-9).all():
+        # One huge spike makes any line look close in total loss, so the typical loss counts too.
+        gap = best_loss * (1 - 1e-14) - floor - 1e-9
+        if (gap <= tolerance * floor).all() and (gap <= tolerance * typical_loss(best)).all():
             break
         direction /= np.where(reach > 0, reach, 1)[:, None]
         step = np.einsum("nij,nj->ni", axes, direction)

@@ -64,6 +64,14 @@ def test_a_run_may_outlast_many_batches_of_a_dense_block(spark):
     assert found == [(0, 25_000), (1, 1001)]
 
 
+@pytest.mark.parametrize("spike", [1e3, 1e10])
+def test_a_spike_does_not_move_the_trend(spike):
+    days = np.arange(300) / 40
+    values = np.where(days == 1, spike, 5 + 2 * days)
+    level, slope, *_ = fit_huber_lines(days, values, np.array([300]), 1e-4)
+    assert_allclose([*level, *slope], [5, 2], atol=0.02)
+
+
 def test_trends_fitted_in_parts_reach_the_whole_fit(spark, dice):
     times = np.append(np.arange(399) * 60, 300 * DAY)
     shapes = {
