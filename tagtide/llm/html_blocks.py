@@ -39,6 +39,10 @@ _ARTICLE_NAMES = re.compile(
     r"(article|blog|entry|main|page|post|story)[-_]?(body|content|text)|article|entry|post|story"
 )
 
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read thousands of digits, and eight are beyond the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -65,7 +69,7 @@ class _Scope(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as far as it makes sense."""
     splitter = _Splitter()
-    splitter.feed(html.replace("<![", "<!"))
+    splitter.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!"))
     splitter.close()
     splitter.end_block()
     return splitter.blocks
@@ -126,10 +130,11 @@ class _Splitter(HTMLParser):
 
 
 def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "")
     is_page = tag in ("html", "body", "main") or role == "main"
-    name_words = (set(re.findall("[a-z]+", name)) for name in ([] if is_page else names))
+    names = [] if is_page else names
+    name_words = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
     words = set().union(*(words for words in name_words if words.isdisjoint(_DESCRIBING_WORDS)))
 
     is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
@@ -139,7 +144,7 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
     is_article = (
         tag in ("article", "main")
         or role in ("article", "main")
-        or (not is_page and any(map(_ARTICLE_NAMES.fullmatch, names)))
+        or any(_ARTICLE_NAMES.fullmatch(name.lower()) for name in names)
     )
     return _Scope(
         tag,
