@@ -121,7 +121,7 @@ def _read_expression(text: str, position: int, value: Value, constants: dict[str
 def _read_template(
     text: str, start: int, end: int, value: Value, constants: dict[str, Value]
 ) -> None:
-    """Add a literal in which known names may be interpolated. Unknown ones in braces add nothing."""
+    """Add a literal with its interpolated names. Unknown ones in braces add nothing."""
     is_whole = (start, end).__eq__
     for reference in _REFERENCE.finditer(text, start, end):
         name = reference[reference.lastindex]

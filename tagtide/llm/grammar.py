@@ -55,7 +55,7 @@ class Grammar:
         return cls(terminals, left, right, lengths[len(terminals) :], symbols)
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from position ``start`` up to ``stop``. Only symbols that cover them are expanded."""
+        """The ids from ``start`` up to ``stop``. Only the symbols that cover them are expanded."""
         first_rule = len(self.terminals)
         lengths = np.concatenate([np.ones(first_rule, np.int64), self.lengths])
         bounds = np.concatenate([[0], np.cumsum(lengths.take(self.symbols))])

@@ -13,7 +13,9 @@ _BLOCK_TAGS = frozenset(
 )
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that have no end tag, and those whose end tag is implied by the next of their kind.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 # Elements whose content is not text for the reader.
 _SILENT_TAGS = frozenset(

@@ -80,7 +80,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in best-fit training sequences."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(_documents(spark, data_dir), tokenizer, PACKED_END_ID, SEQUENCE_TOKENS)

@@ -34,7 +34,8 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return sizes @ np.logaddexp(0, margins) - positives @ margins + penalty * weights @ weights / 2
+        misfit = sizes @ np.logaddexp(0, margins) - positives @ margins
+        return misfit + penalty * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):

@@ -102,7 +102,7 @@ class QualityRules:
         return drop_rows(docs, rejected, self.groups)
 
     def _quartiles(self, counted: DataFrame) -> DataFrame:
-        """Per ``group``, the ``quartiles`` of the narrowest scope around it that is large enough."""
+        """Per ``group``, the ``quartiles`` of its narrowest scope that is large enough."""
         depth = len(self.groups)
         scopes = F.explode(F.array(*(F.slice("group", 1, n) for n in range(depth + 1))))
         ratios = text_ratios()
@@ -120,7 +120,9 @@ class QualityRules:
 
         usable = merged.where((F.col("n") >= self.min_group_size) | (F.size("scope") == 0))
         groups = merged.where(F.size("scope") == depth).select(F.col("scope").alias("group"))
-        options = salted_join(groups.withColumn("scope", scopes), usable, ["scope"], salt_of("group"))
+        options = salted_join(
+            groups.withColumn("scope", scopes), usable, ["scope"], salt_of("group")
+        )
         return options.groupBy("group").agg(
             F.max_by("quartiles", F.size("scope")).alias("quartiles")
         )

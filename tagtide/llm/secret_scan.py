@@ -165,8 +165,8 @@ def _looks_secret(value: Value) -> float:
 
 def _masked(text: str, mask: str, min_score: float) -> str | None:
     """The text with its secrets masked, or None if it has none."""
-    parts, position = [], 0
-    for start, end in sorted((span.value_start, span.end) for span in secret_spans(text, min_score)):
+    spans, parts, position = secret_spans(text, min_score), [], 0
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start > position or not parts:
             parts += [text[position:start], mask]
         position = max(position, end)

@@ -53,7 +53,7 @@ def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> Dat
                 columns["round_trip"] = [codec.decode(ids.tolist()) == text for ids, text in pairs]
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, n_pieces long, ids array<int>" + (", round_trip boolean" if verify else "")
+    schema = "doc_id long, n_pieces long, ids array<int>" + ", round_trip boolean" * verify
     return docs.select(doc_id(), whole_text()).mapInArrow(encode, schema)
 
 

@@ -20,7 +20,7 @@ def text_counts(text: Column) -> Column:
     ``n_words``, ``n_distinct_words``  words, and different words
     ``word_chars``                     characters in words
     ``n_symbols``                      characters of ``SYMBOLS``
-    ``n_capitals``, ``n_non_letters``  upper-case letters, and characters of words that are no letter
+    ``n_capitals``, ``n_non_letters``  upper-case letters, and digits, punctuation and the like
     ``n_dup_lines``                    lines with a word that equal an earlier line
     ``dup_line_chars``                 characters in those lines
     ``n_repeat_words``                 words in windows of ``WINDOW_WORDS`` that occur twice or more
@@ -86,6 +86,8 @@ def _covered_by_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    numbered = F.transform(windows, lambda text, n: F.struct(text.alias("window"), n.alias("start")))
+    numbered = F.transform(
+        windows, lambda text, n: F.struct(text.alias("window"), n.alias("start"))
+    )
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), union))

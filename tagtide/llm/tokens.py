@@ -14,7 +14,7 @@ REMEMBERED_WORDS = 690_000
 
 _MARKS = b".,;:!?#$%&*)"
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
-_PROBE = " It's One  two,\tTHRÉE.\r\n\n4 5\x0b!\x0c? größer?! of the: a; naïvetés... b#$%&*) ".encode()
+_PROBE = " It's One  two,\tTHRÉE.\r\n\n4 5\x0b!\x0c? größer?! of: a; naïve... b#$%&*) ".encode()
 
 
 class TextEncoder:
@@ -54,7 +54,8 @@ class TextEncoder:
             return self._encode_directly(word)
         if len(stem) < len(word):
             return self._words[stem] + self._words[word[len(stem) :]]
-        return _pack([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return _pack([token.id for token in tokens])
 
     def _encode_directly(self, text: bytes) -> bytes:
         text = text.decode(errors="replace")
@@ -73,8 +74,8 @@ class TextEncoder:
 
         return {
             ord(letter): spelling
-            for letter in _LATIN_LETTERS
-            if " " not in (spelling := prepared(letter)) and prepared(f"a{letter}a") == f"a{spelling}a"
+            for letter, spelling in zip(_LATIN_LETTERS, map(prepared, _LATIN_LETTERS), strict=True)
+            if " " not in spelling and prepared(f"a{letter}a") == f"a{spelling}a"
         }
 
 

@@ -182,6 +182,7 @@ def _fit_classifier(
     for number, row in enumerate(rows):
         shows[number, [place_of[cue] for cue in row.cues if cue in place_of]] = 1
 
-    weights = fit_logistic(np.hstack([fired, shows]), label_model.posterior(fired), _PENALTY).tolist()
+    posteriors = label_model.posterior(fired)
+    weights = fit_logistic(np.hstack([fired, shows]), posteriors, _PENALTY).tolist()
     cue_weights = dict(zip(place_of, weights[1 + len(voters) :], strict=True))
     return ToxicityModel(voters, label_model, tuple(weights[: 1 + len(voters)]), cue_weights)

@@ -38,12 +38,18 @@ def _listed(name: str, cues: str, label: int = 1) -> Voter:
 
 # Common abuse by kind and language, and two signs of civil text.
 DEFAULT_VOTERS = (
-    _listed("stupidity", "cretin*, dimwit*, dumb, idiot*, imbecile*, moron, moronic, morons, stupid*"),
+    _listed(
+        "stupidity", "cretin*, dimwit*, dumb, idiot*, imbecile*, moron, moronic, morons, stupid*"
+    ),
     _listed("contempt", "clown, clowns, jerk, loser, losers, pathetic, useless, worthless"),
-    _listed("disgust", "disgusting, filth, garbage, repulsive, scum, scumbag*, trash, vermin, vile"),
+    _listed(
+        "disgust", "disgusting, filth, garbage, repulsive, scum, scumbag*, trash, vermin, vile"
+    ),
     _listed("profanity", "asshole*, bastard*, bitch*, bullshit, dickhead*, fuck*, shit, shitty"),
     _listed("hostility", "drop dead, get lost, go to hell, i hate you, kill yourself, shut up"),
-    _listed("german", "abschaum, arschloch, dummkopf, halt die klappe, scheiße, trottel, vollidiot*"),
+    _listed(
+        "german", "abschaum, arschloch, dummkopf, halt die klappe, scheiße, trottel, vollidiot*"
+    ),
     _listed("french", "abruti*, connard*, crétin*, imbécile*, merde, ordure, salaud*, ta gueule"),
     _listed("spanish", "cabrón, cállate, estúpid*, gilipollas, imbécil, mierda, pendej*"),
     Voter("threat", (r"/\b(i|we)('ll| will| am going to| are going to) (beat|hurt|kill) you\b/",)),

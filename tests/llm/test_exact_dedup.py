@@ -49,7 +49,8 @@ def test_colliding_hashes_do_not_merge_texts(spark, monkeypatch):
 
 def test_the_caller_decides_what_is_equal(spark):
     docs = documents(spark, [(1, "a"), (2, "A"), (3, "a")])
-    assert set(rows_of(drop_exact_copies(docs, normalise=lambda text: text), "doc_id")) == {(1,), (2,)}
+    kept = drop_exact_copies(docs, normalise=lambda text: text)
+    assert set(rows_of(kept, "doc_id")) == {(1,), (2,)}
     with pytest.raises(ValueError):
         exact_copies(docs, keep="first")
 

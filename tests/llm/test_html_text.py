@@ -58,7 +58,8 @@ def test_a_doubtful_block_needs_a_good_neighbour():
 @pytest.mark.parametrize("wrapper", ["article", "div"])
 def test_furniture_goes_even_if_it_reads_like_prose(furniture, wrapper):
     noise = furniture.format(OTHER)
-    page = f"{noise}<{wrapper} class=has-sidebar><p>{ONE}</p>{noise}<p>Yes.<p>{TWO}</{wrapper}>{noise}"
+    body = f"<p>{ONE}</p>{noise}<p>Yes.<p>{TWO}"
+    page = f"{noise}<{wrapper} class=has-sidebar>{body}</{wrapper}>{noise}"
     assert main_text(page).split("\n") == [ONE, "Yes.", TWO]
 
 
@@ -71,7 +72,7 @@ def test_an_article_keeps_its_odd_blocks_but_not_its_link_lists():
 
 
 def test_references_and_white_space():
-    page = "<main><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;<br>c<b>d</b> <i>e</i>&amp;amp; </p><p> </p>"
+    page = "<main><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;<br>c<b>d</b> <i>e</i>&amp;amp; </p><p> "
     assert main_text(page) == "a&b <p> é😀 cd e&amp;"
 
 

@@ -88,7 +88,9 @@ def test_equal_texts_are_scored_by_their_sites_and_sparse_sites_shrink(spark):
         ("unknown", "a"): [],
     }
     cases = [(site, label) for site, known in records.items() for label in [None, *known]]
-    docs = documents(spark, [(n, "one text", path, host) for n, ((host, path), _) in enumerate(cases)])
+    docs = documents(
+        spark, [(n, "one text", path, host) for n, ((host, path), _) in enumerate(cases)]
+    )
     labels = frame(spark, LABELS, [(n, label) for n, (_, label) in enumerate(cases)])
     found = score_quality(docs, labels, F.col("source"), F.col("lang")).collect()
     score = {cases[row.doc_id][0]: row.score for row in found if cases[row.doc_id][1] is None}

@@ -14,8 +14,9 @@ from tests.llm.corpus import documents, odd_rows, rows_of
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP" * 3
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGN, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
@@ -71,7 +72,9 @@ def test_literals_are_secrets_if_they_flow_into_sensitive_names(text, expected):
     assert literals(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "x", "pwd = pwd + pwd\n", 'pwd += "a1"\n', "token ", "<a>"])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "x", "pwd = pwd + pwd\n", 'pwd += "a1"\n', "token ", "<a>"]
+)
 def test_long_hostile_texts_take_linear_time(unit):
     assert secret_spans(f'pwd = "k3Jd92m"\n{unit * 30_000}:')[0][:3] == ("literal", 7, 14)
 

@@ -21,8 +21,8 @@ def test_the_code_is_perfect_and_keys_bridge_every_single_bit():
     assert Counter(len(set(row)) for row in indices.tolist()) == {1: 1 + 23 + 253, 6: 1771}
     for bit in range(23):
         others, is_other_key = code.keys(words ^ 2**bit)
-        shared = (indices[:, :, None] == others[:, None]) & is_key[:, :, None] & is_other_key[:, None]
-        assert shared.any(axis=(1, 2)).all()
+        are_keys = is_key[:, :, None] & is_other_key[:, None]
+        assert (are_keys & (indices[:, :, None] == others[:, None])).any(axis=(1, 2)).all()
 
 
 @pytest.mark.parametrize("centre", [0, -1, 0x5DEECE66D1234567, -0x3C6EF372FE94F82B])

@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections import Counter
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -100,7 +101,9 @@ def test_odd_rows_survive_encoding_and_decoding(odd_docs, no_docs, model_file):
 
 def test_broken_id_lists_decode_to_placeholders(spark, model_file):
     lists = [None, [1, 2], [0, None, 10**6], [3 + 0xFF]]
-    decoded = decode_pieces(frame(spark, "doc_id long, ids array<long>", enumerate(lists)), model_file)
+    decoded = decode_pieces(
+        frame(spark, "doc_id long, ids array<long>", enumerate(lists)), model_file
+    )
     assert [row.text for row in decoded.collect()] == ["", "", "⁇  ⁇  ⁇ ", "�"]
 
 
@@ -119,7 +122,9 @@ def test_the_piece_job_matches_the_library(spark, sample_dir, sample_texts, mode
     st.integers(0, 300),
 )
 def test_any_stretch_of_a_grammar_expands_exactly(phrases, start, stop):
-    ids = np.array([number * 30_000 for phrase, times in phrases for number in phrase * times], "<u4")
+    ids = np.array(
+        [number * 30_000 for phrase, times in phrases for number in phrase * times], "<u4"
+    )
     restored = Grammar.from_bytes(Grammar.compress(ids).to_bytes())
     assert restored.expand().tolist() == ids.tolist()
     assert restored.expand(start, stop).tolist() == ids[start:stop].tolist()
@@ -140,7 +145,7 @@ def test_token_files_of_odd_rows(spark, odd_docs, tokenizer_file, library_ids, t
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
     assert [row.doc_id for row in found] == [None] * 3 + sorted(row.doc_id for row in found[3:])
     expected = [(row[0], (*library_ids(row[1]), 2)) for row in odd_rows()]
-    assert sorted(((row.doc_id, ids_of(row.ids)) for row in found), key=str) == sorted(expected, key=str)
+    assert Counter((row.doc_id, ids_of(row.ids)) for row in found) == Counter(expected)
 
     stream = list(chain.from_iterable(ids_of(row.ids) for row in found))
     for start, stop in [(5, 2000), (50_000, 50_003), (len(stream) - 1, 10**9), (9, 9)]:

@@ -21,7 +21,9 @@ LABELS = "doc_id long, toxic int"
 
 def fit_without_labels(fired: np.ndarray) -> LabelModel:
     patterns, counts = np.unique(fired, axis=0, return_counts=True)
-    return LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), np.ones(fired.shape[1], int))
+    return LabelModel.fit(
+        patterns, counts, np.full(len(counts), np.nan), np.ones(fired.shape[1], int)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,9 @@ def test_the_given_voters_suffice_without_labels(spark):
 
 
 def test_unlisted_slang_is_mined_but_not_the_other_words_of_a_much_copied_text(spark):
-    rows = [(n, f"{prose(n, 30)} grolx{'aeiou'[n % 5]}" if n < 30 else prose(n, 30)) for n in range(300)]
+    rows = [
+        (n, f"{prose(n, 30)} grolx{'aeiou'[n % 5]}" if n < 30 else prose(n, 30)) for n in range(300)
+    ]
     rows += [(1000 + n, "harmless wordings grolxa") for n in range(100)]
     labels = frame(spark, LABELS, [(n, int("grolx" in text)) for n, text in rows])
     model, _ = fit_toxicity(documents(spark, rows), labels)
