@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, saving each in a folder of ``out_dir``."""
+    """Apply the stages to ``<sf_dir>/documents.parquet``, saving each under ``out_dir``."""
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
