@@ -8,6 +8,7 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,6 +155,11 @@ def utc_day(ts: Column | str = "ts") -> Column:
     return F.date_from_unix_date(Interval(DAY).index(ts).cast("int"))
 
 
+def day_number(text: str) -> int:
+    """Days since 1970 of a date as it appears in a folder's name, whatever its year."""
+    return int(np.datetime64(text, "D").astype(int))
+
+
 def day_start(day: Column | str) -> Column:
     """Midnight UTC at the start of a date."""
     return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,15 @@ def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_once(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Like :func:`save` to ``<folder>/<name>``, but reuses what an earlier run finished."""
+    spark = rows.sparkSession
+    Files(spark, folder).write_once(name, lambda path: save(rows, path, partition_by))
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     return save(rows, new_folder(rows.sparkSession, purpose))
@@ -86,6 +96,17 @@ class Files:
             stream.close()
         self.publish(draft, name)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file unless it exists."""
+        self._system.createNewFile(self._path(name))
+
+    def write_once(self, name: str, write: Callable[[str], object]) -> None:
+        """Have ``write`` fill the folder ``name`` unless it exists. It appears only when whole."""
+        if not self._system.exists(self._path(name)):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            write(f"{self.root}/{draft}")
+            self.publish(draft, name)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final ``name``, which must still be free."""
         target = self._path(name)

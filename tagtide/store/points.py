@@ -1,6 +1,8 @@
 """The point store: points saved as Parquet, laid out by metric and day."""
 
 import json
+import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,18 +10,36 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.tags import TagFilter
-from tagtide.functions.times import Moment, TimeRange, floor_time, instant, utc_day
+from tagtide.functions.times import (
+    FARTHEST_MS,
+    Moment,
+    TimeRange,
+    day_number,
+    floor_time,
+    instant,
+    utc_day,
+)
 from tagtide.operators.select import select_points
-from tagtide.operators.settle import SERIES, check_point_schema, per_series
-from tagtide.runtime import Files
-from tagtide.store.table import Table, latest_per
+from tagtide.operators.settle import (
+    POINT_KEY,
+    SERIES,
+    check_point_schema,
+    keep_latest,
+    per_series,
+    with_series_key,
+)
+from tagtide.runtime import Files, materialize
+from tagtide.store.journal import Journal
+from tagtide.store.table import Selection, Table, latest_per
 
 RAW = "raw"
+# What decides between two versions of a point.
+PRECEDENCE = ("load_no", "write_id", "position")
 
+_POINT = "metric string, tags map<string,string>, series_key string, ts timestamp, value double"
 _SCHEMA = (
-    "metric string, tags map<string,string>, series_key string, ts timestamp, value double,"
-    " resolution string, n_points bigint, load_no int, write_id bigint, position int,"
-    " metric_folder string, day date"
+    f"{_POINT}, resolution string, n_points bigint, n_merged int, load_no int, write_id bigint,"
+    " position int, metric_folder string, day date"
 )
 _LAYOUT_FILE = "_layout.json"
 
@@ -68,14 +88,9 @@ class PointStore:
             _SCHEMA,
             partition_by=folders,
             sort_by=[*SERIES, "ts"],
-            fold=latest_per(
-                "ts",
-                *SERIES,
-                "resolution",
-                *folders,
-                precedence=["load_no", "write_id", "position"],
-            ),
+            fold=latest_per("ts", *SERIES, "resolution", *folders, precedence=PRECEDENCE),
         )
+        self.too_late = Journal(spark, f"{path}/too_late", f"{_POINT}, reason string")
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "PointStore":
@@ -84,17 +99,28 @@ class PointStore:
             raise ValueError(f"there is no point store at {path}")
         return cls(spark, path)
 
-    def upsert(self, points: DataFrame, label: str | None = None) -> None:
-        """Insert new points and overwrite stored ones. Repeating it changes no value."""
-        self.table.append(self._stamp(points, self._next_load_no()), label)
+    def upsert(
+        self, points: DataFrame, label: str | None = None, load_no: int | None = None
+    ) -> None:
+        """Insert new points and overwrite stored ones. Repeating it changes no value.
+
+        Loads are numbered as they come unless they bring a ``load_no``, and the higher one wins.
+        """
+        self._append(self._stamp(points, load_no or self._next_load_no()), label)
+
+    def upsert_writes(self, writes: DataFrame, label: str | None = None) -> None:
+        """Add a part of a raw write log. Parts may come in any order and any number of times."""
+        columns = writes.select(*POINT_KEY, "value", "write_id")
+        latest = keep_latest(columns, POINT_KEY, ["write_id"])
+        self.upsert_feed(with_series_key(latest).withColumn("position", F.lit(0)), label)
 
-    def upsert_feed(self, writes: DataFrame, label: str) -> None:
+    def upsert_feed(self, writes: DataFrame, label: str | None) -> None:
         """Add one batch of a live feed, with one write per series and time.
 
         Batches may come in any order: the highest ``write_id`` wins, then the last ``position``.
         The feed counts as load 0, so a bulk load always overrides it.
         """
-        self.table.append(self._stamp(writes, 0, F.col("write_id"), F.col("position")), label)
+        self._append(self._stamp(writes, 0, F.col("write_id"), F.col("position")), label)
 
     def replace_days(
         self, points: DataFrame, label: str | None = None, load_no: int | None = None
@@ -109,42 +135,46 @@ class PointStore:
 
     def read(
         self,
-        metric: str | None = None,
+        metric: str | Sequence[str] | None = None,
         tags: TagFilter | None = None,
         start: Moment | None = None,
         end: Moment | None = None,
         now: Moment = "now",
     ) -> DataFrame:
-        """The stored points that match, touching only the folders that can hold them.
+        """The stored points of one or more metrics, opening only the folders that can hold them.
 
         Both bounds are inclusive, and either may be left open. Besides the point columns there
-        are ``resolution``, ``n_points`` and the ``load_no`` that wrote the point.
+        are ``resolution``, ``n_points``, ``n_merged`` and the ``load_no`` that wrote the point.
         """
-        only = None
-        if metric is not None:
-            folder = self.layout.metric_folder(F.lit(metric)).alias("metric_folder")
-            only = self.table.spark.range(1, numPartitions=1).select(folder).first().asDict()
-        rows = self.table.read(only=only)
-        time_range = None
-        if start is not None or end is not None:
-            time_range = TimeRange.of(start, end, now)
-            days = self.layout.day(time_range.start), self.layout.day(time_range.end)
-            rows = rows.where(F.col("day").between(*days))
-        chosen = select_points(rows, metric, tags, time_range)
-        return chosen.drop("write_id", "position", "metric_folder", "day")
+        metrics = [metric] if isinstance(metric, str) else metric
+        time_range = None if start is None and end is None else TimeRange.of(start, end, now)
+        rows = self.table.read(only=self._selection(metrics, time_range))
+        return (
+            select_points(rows, metrics, tags, time_range)
+            .withColumn("n_merged", F.coalesce("n_merged", F.lit(1)))
+            .drop("write_id", "position", "metric_folder", "day")
+        )
+
+    def files_per_day(self) -> DataFrame:
+        """Per metric and UTC ``day``, the ``n_files`` that reading it has to open."""
+        days = self.table.versions().groupBy("metric", utc_day().alias("day"))
+        return days.agg(F.count_distinct("file").cast("int").alias("n_files"))
 
     def thin_out(self, before: Moment, interval: str = "1h") -> None:
         """Replace the points of whole intervals ending by ``before`` with the intervals' means.
 
-        Only folders that still hold such points are rewritten, in one commit. Means carry their
-        ``n_points``, so points that arrive later are folded in with the right weight, and a
-        second run does nothing. An interval with only missing values becomes a null.
+        Only folders that still hold such points are rewritten, in one commit, and a second run
+        does nothing. An interval with only missing values becomes a null.
+
+        A mean cannot tell a late point from one that it already counts. So from now on, upserts
+        for these times go to :attr:`too_late` instead. Whole days can still be replaced.
         """
         cutoff = floor_time(instant(before), interval)
+        (cutoff_ms,) = self._evaluate(F.unix_millis(cutoff))
+        self._files.touch(f"_horizons/{cutoff_ms}")
         is_old = F.col("ts") < cutoff
-        due = self.table.read().where(
-            (F.col("day") <= utc_day(cutoff)) & is_old & (F.col("resolution") != interval)
-        )
+        old_days = self._selection(None, TimeRange(-FARTHEST_MS, cutoff_ms - 1))
+        due = self.table.read(only=old_days).where(is_old & (F.col("resolution") != interval))
         folders = self.table.partitions_holding(due)
         if not folders:
             return
@@ -159,6 +189,32 @@ class PointStore:
         ).withColumn("resolution", F.lit(interval))
         self.table.replace(rows.where(~is_old).unionByName(means, allowMissingColumns=True))
 
+    def _append(self, rows: DataFrame, label: str | None) -> None:
+        horizons = [int(name.partition("/")[2]) for name in self._files.glob("_horizons/*")]
+        if horizons and not self.table.labelled(label):
+            is_old = F.unix_millis("ts") < max(horizons)
+            rows = materialize(rows, "upsert")
+            if not (late := rows.where(is_old)).isEmpty():
+                reason = F.lit("behind_retention_horizon")
+                self.too_late.append(late.withColumn("reason", reason), label or uuid.uuid4().hex)
+            rows = rows.where(~is_old)
+        self.table.append(rows, label)
+
+    def _selection(self, metrics: Sequence[str] | None, time_range: TimeRange | None) -> Selection:
+        """The folders that can hold the metrics and times; None stands for all."""
+        if metrics is None and time_range is None:
+            return {}
+        span = time_range or TimeRange.of(None, None)
+        first, last, *folders = self._evaluate(
+            *[F.unix_date(self.layout.day(bound)) for bound in (span.start, span.end)],
+            *[self.layout.metric_folder(F.lit(name)) for name in metrics or ()],
+        )
+        days = {"day": lambda day: first <= day_number(day) <= last}
+        return days if metrics is None else days | {"metric_folder": set(folders)}
+
+    def _evaluate(self, *constants: Column) -> tuple:
+        return self.table.spark.range(1, numPartitions=1).select(*constants).first()
+
     def _next_load_no(self) -> int:
         return max((commit.number for commit in self.table.commits()), default=0) + 1
 
@@ -176,6 +232,7 @@ class PointStore:
             {
                 "resolution": F.lit(RAW),
                 "n_points": F.lit(1),
+                "n_merged": F.lit(None).cast("int"),
                 "load_no": F.lit(load_no),
                 "write_id": F.lit(write_id),
                 "position": F.lit(position),

@@ -13,22 +13,28 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtide.operators.joins import Lookup, salt_of
 from tagtide.operators.settle import keep_latest
-from tagtide.runtime import Files
+from tagtide.runtime import Files, materialize
 
-# A partition is rewritten once this many commits have added to it.
+# A partition that has to be folded is rewritten once this many commits have added to it.
 COMPACT_AT = 16
+# Compaction aims at files of the second number of rows, and mends those under the first.
+MIN_FILE_ROWS, FILE_ROWS = 100_000, 2_000_000
 
 Fold = Callable[[DataFrame], DataFrame]
+# Per partition column, the values that are wanted or a test for them.
+Selection = Mapping[str, Collection[str] | Callable[[str], bool]]
 
 _COMMIT_COLUMNS = "commit_no int, commit_mode string, commit_label string"
 _ANY_COMMIT = "commit_no=*/commit_mode=*/commit_label=*"
 _PATH = re.compile(r"commit_no=(\d+)/commit_mode=(\w+)/commit_label=([\w.-]+)/?(.*)")
 _NO_LABEL = "-"
+_NAMES_IN_PATTERN = 500
 # Sorted points take a few bytes each, so row groups of the usual size would be too coarse to skip.
 _WRITE_OPTIONS = {
     "parquet.block.row.count.limit": 2**18,
@@ -83,51 +89,65 @@ class Table:
         self._fields = StructType.fromDDL(schema)
         self._files = Files(spark, path)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Add rows. If a commit with this ``label`` exists, it is returned and nothing is done."""
-        commit = self._commit(rows, "append", label)
-        if commit.number >= COMPACT_AT:
-            self.compact(COMPACT_AT)
+    def append(self, rows: DataFrame, label: str | None = None, compact: bool = True) -> Commit:
+        """Add rows. If a commit with this ``label`` exists, it is returned and nothing is done.
+
+        With ``compact``, partitions that have become costly to fold are rewritten afterwards.
+        """
+        commit = self._commit(self._balanced(rows), "append", label)
+        if compact and self.fold and commit.number >= COMPACT_AT:
+            live = _live(self._finished_parts(self.partitions_of(commit)))
+            if due := {name for name, commits in live.items() if len(commits) >= COMPACT_AT}:
+                self.replace(self.read(due))
         return commit
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Replace, all at once, every partition for which ``rows`` has a row."""
-        return self._commit(rows, "replace", label)
-
-    def compact(self, min_commits: int = 2) -> None:
-        """Rewrite the partitions that are spread over at least ``min_commits`` commits."""
-        live = _live(self._finished_parts())
-        scattered = {name for name, commits in live.items() if len(commits) >= min_commits}
-        if scattered:
-            self.replace(self.read(scattered))
+    def replace(
+        self, rows: DataFrame, label: str | None = None, emptying: Collection[str] = ()
+    ) -> Commit:
+        """Replace, all at once, the partitions ``emptying`` and any for which there is a row."""
+        return self._commit(self._balanced(rows), "replace", label, emptying)
+
+    def compact(self) -> None:
+        """Rewrite, in few files, the partitions that lie in several commits or in small files."""
+        by_commit = self.versions().groupBy(self._partition_name(), "commit_no").agg(
+            F.count("*").alias("n_rows"), F.count_distinct("file").alias("n_files")
+        )
+        # A partition has at least as many rows after folding as its largest commit.
+        sizes = by_commit.groupBy("partition").agg(
+            F.count("*").alias("n_commits"),
+            F.max("n_rows").alias("n_rows"),
+            F.sum("n_files").alias("n_files"),
+        )
+        is_splintered = F.col("n_files") > F.ceil(F.col("n_rows") / MIN_FILE_ROWS)
+        due = materialize(sizes.where((F.col("n_commits") > 1) | is_splintered), "due-partitions")
+        if names := {name for (name,) in due.select("partition").collect()}:
+            shares = due.select("partition", F.ceil(F.col("n_rows") / FILE_ROWS).alias("_files"))
+            identity = F.struct(*(self.sort_by or self._fields.names))
+            rows = self.read(names).select("*", self._partition_name())
+            sized = Lookup(shares, ["partition"]).attach(rows, salt_of(identity))
+            dealt = sized.repartition("partition", salt_of(identity, F.col("_files")))
+            self._commit(dealt, "replace", None)
 
     def read(
         self,
         partitions: Collection[str] | None = None,
         matching: DataFrame | None = None,
-        only: Mapping[str, str] | None = None,
+        only: Selection | None = None,
     ) -> DataFrame:
-        """The current rows, optionally of some ``partitions`` only.
+        """The current rows, optionally of some ``partitions`` or some values of their columns.
 
-        ``only`` fixes the values of partition columns, so that other folders are not even listed.
-        With ``matching``, only rows that equal one of its rows in its columns, which must be part
-        of the key. They are picked out before the fold, so the others are never merged.
+        Other folders are never opened. With ``matching``, only rows that equal one of its rows in
+        its columns, which must be part of the key. They are picked out before the fold, so the
+        others are never merged.
         """
-        parts = self._finished_parts(only)
-        whole, scattered = set(), set()
-        for name, commits in _live(parts).items():
-            if partitions is None or name in partitions:
-                side = scattered if self.fold and len(commits) > 1 else whole
-                side.update((commit, name) for commit in commits)
-
-        def scan(chosen: set[_Part]) -> DataFrame:
-            # Spark lists one commit folder much faster than its partition folders one by one.
-            in_part = {commit for commit, _ in (chosen if only else set(parts) - chosen)}
-            folders = {
-                f"{commit.folder}/{name}" if commit in in_part else commit.folder
-                for commit, name in chosen
-            }
-            rows = self._scan(folders)
+        parts = self._finished_parts(partitions, only)
+        live = _live(parts)
+        scattered = {name: each for name, each in live.items() if self.fold and len(each) > 1}
+        whole = {name: each for name, each in live.items() if name not in scattered}
+        all_parts = parts if partitions is None and not only else None
+
+        def scan(chosen: Mapping[str, list[Commit]]) -> DataFrame:
+            rows = self._scan(self._folders(chosen, all_parts))
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         rows = scan(whole).select(self._fields.names)
@@ -135,6 +155,11 @@ class Table:
             rows = rows.unionByName(self.fold(scan(scattered)).select(self._fields.names))
         return rows
 
+    def versions(self) -> DataFrame:
+        """Every row of the current files, overwritten or not, with the path of its ``file``."""
+        parts = self._finished_parts()
+        return self._scan(self._folders(_live(parts), parts), with_file=True)
+
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         return self._scan([commit.folder]).select(self._fields.names)
@@ -145,13 +170,21 @@ class Table:
 
     def partitions_holding(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall; this runs a job."""
-        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_by]
-        return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         return sorted(_parse(path)[0] for path in self._files.glob(f"{_ANY_COMMIT}/_SUCCESS"))
 
+    def labelled(self, label: str | None) -> Commit | None:
+        """The finished commit with this label, if there is one."""
+        if label is None:
+            return None
+        if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
+            raise ValueError(f"a label has letters, digits, dots and dashes only: {label!r}")
+        found = self._files.glob(f"commit_no=*/commit_mode=*/commit_label={label}/_SUCCESS")
+        return _parse(found[0])[0] if found else None
+
     def obsolete_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for housekeeping to remove.
 
@@ -170,45 +203,84 @@ class Table:
                 unused.add(f"{commit.folder}/{name}")
         return [f"{self._files.root}/{folder}" for folder in sorted(unused)]
 
-    def _commit(self, rows: DataFrame, mode: str, label: str | None) -> Commit:
-        if label is not None:
-            if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
-                raise ValueError(f"a label has letters, digits, dots and dashes only: {label!r}")
-            for commit in self.commits():
-                if commit.label == label:
-                    return commit
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, a rebalance splits a huge partition over many tasks.
+        rows = rows.select(self._fields.names)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _commit(
+        self, rows: DataFrame, mode: str, label: str | None, emptying: Collection[str] = ()
+    ) -> Commit:
+        if known := self.labelled(label):
+            return known
         taken = [int(name.partition("=")[2]) for name in self._files.glob("commit_no=*")]
         commit = Commit(max(taken, default=0) + 1, mode, label or _NO_LABEL)
+        for name in emptying:
+            self._files.touch(f"{commit.folder}/{name}/_REPLACED")
 
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
-        if self.partition_by:
-            # Unlike a repartition, a rebalance splits a huge partition over many tasks.
-            typed = typed.hint("rebalance", *self.partition_by)
         if self.sort_by:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = typed.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        writer.parquet(f"{self._files.root}/{commit.folder}")
+        writer.parquet(f"{self._files.root}/{commit.folder}", mode="append" if emptying else None)
         return commit
 
-    def _parts(self, commits: str, only: Mapping[str, str] | None = None) -> list[_Part]:
-        levels = [f"{name}={(only or {}).get(name, '*')}" for name in self.partition_by]
-        return sorted(map(_parse, self._files.glob("/".join([commits, *levels]))))
-
-    def _finished_parts(self, only: Mapping[str, str] | None = None) -> list[_Part]:
+    def _partition_name(self) -> Column:
+        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_by]
+        return F.concat_ws("/", *levels).alias("partition")
+
+    def _parts(self, commits: str, only: Selection | None = None) -> list[_Part]:
+        wanted = [(only or {}).get(name) for name in self.partition_by]
+        levels = [f"{name}={_pattern(values)}" for name, values in zip(self.partition_by, wanted)]
+        found = map(_parse, self._files.glob("/".join([commits, *levels])))
+        return sorted(part for part in found if all(map(_allows, wanted, _values(part[1]))))
+
+    def _finished_parts(
+        self, partitions: Collection[str] | None = None, only: Selection | None = None
+    ) -> list[_Part]:
+        if partitions is not None:
+            named = [_values(name) for name in partitions]
+            only = {key: {each[n] for each in named} for n, key in enumerate(self.partition_by)}
         # The markers are listed first, so a commit that finishes meanwhile is not seen by halves.
         finished = set(self.commits())
-        return [(each, name) for each, name in self._parts(_ANY_COMMIT, only) if each in finished]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+        return [
+            (commit, name)
+            for commit, name in self._parts(_ANY_COMMIT, only)
+            if commit in finished and (partitions is None or name in partitions)
+        ]
+
+    @staticmethod
+    def _folders(chosen: Mapping[str, list[Commit]], all_parts: Sequence[_Part] | None) -> set[str]:
+        # Spark lists one commit folder much faster than its partition folders one by one.
+        parts = {(commit, name) for name, commits in chosen.items() for commit in commits}
+        in_part = {commit for commit, _ in (parts if all_parts is None else set(all_parts) - parts)}
+        return {f"{each.folder}/{name}" if each in in_part else each.folder for each, name in parts}
+
+    def _scan(self, folders: Collection[str], with_file: bool = False) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_COMMIT_COLUMNS}")
         if folders:
             paths = [f"{self._files.root}/{folder}" for folder in sorted(folders)]
             rows = reader.option("basePath", self._files.root).parquet(*paths)
         else:
             rows = reader.parquet().limit(0)
+        if with_file:
+            rows = rows.withColumn("file", F.col("_metadata.file_path"))
         return rows.drop("commit_mode", "commit_label")
 
 
+def _pattern(wanted: Collection[str] | Callable | None) -> str:
+    is_short_list = isinstance(wanted, Collection) and len(wanted) <= _NAMES_IN_PATTERN
+    return f"{{{','.join(sorted(wanted))}}}" if is_short_list else "*"
+
+
+def _allows(wanted: Collection[str] | Callable | None, value: str) -> bool:
+    return wanted is None or (wanted(value) if callable(wanted) else value in wanted)
+
+
+def _values(partition: str) -> list[str]:
+    return [level.partition("=")[2] for level in partition.split("/")]
+
+
 def _live(parts: Sequence[_Part]) -> dict[str, list[Commit]]:
     """For each partition, its latest replacement and the appends since."""
     live = defaultdict(list)

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.functions.times import floor_time, utc_day
+from tagtide.functions.times import floor_time, hour_index, utc_day
 from tagtide.operators.settle import POINT_KEY, SERIES, keep_latest, with_series_key
-from tagtide.store.table import Commit, Table
+from tagtide.store.table import Commit, Table, latest_per
 
 _SCHEMA = (
     "metric string, series_key string, hour timestamp, ts timestamp, value double,"
-    " write_id bigint, day date"
+    " write_id bigint, day date, hour_no bigint"
 )
 
 
@@ -26,34 +26,33 @@ class Change:
     table: Table
     commit: Commit
 
-    @property
-    def days(self) -> set[str]:
-        """The day partitions that the batch touched."""
-        return self.table.partitions_of(self.commit)
-
     def affected_points(self, *keys: str) -> DataFrame:
         """The current points, missing values included, that share ``keys`` with a new write."""
         added = self.table.rows_of(self.commit)
-        if self.table.commits() == [self.commit]:
+        if self.commit.number == 1 and self.table.commits() == [self.commit]:
             return added
-        return self.table.read(self.days, matching=added.select(*keys).distinct())
+        hours = self.table.partitions_of(self.commit)
+        return self.table.read(hours, matching=added.select(*keys).distinct())
 
 
 class WriteLog:
-    """The winning write per series and time, by UTC day."""
+    """The winning write per series and time, by hour, so that a late write reopens only its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
             spark,
             path,
             _SCHEMA,
-            partition_by=["day"],
-            fold=lambda rows: keep_latest(rows, [*SERIES, "ts", "hour", "day"], ["write_id"]),
+            partition_by=["hour_no"],
+            sort_by=[*SERIES, "ts"],
+            fold=latest_per("ts", *SERIES, "hour", "day", "hour_no", precedence=["write_id"]),
         )
 
     def add(self, writes: DataFrame, label: str | None = None) -> Change:
         """Log a batch of raw writes. Repeats and the order of batches do not matter."""
         columns = writes.select("metric", "tags", "ts", "value", "write_id")
         winners = with_series_key(keep_latest(columns, POINT_KEY, ["write_id"]))
-        timed = winners.withColumns({"hour": floor_time("ts", "1h"), "day": utc_day()})
+        timed = winners.withColumns(
+            {"hour": floor_time("ts", "1h"), "day": utc_day(), "hour_no": hour_index()}
+        )
         return Change(self.table, self.table.append(timed, label))

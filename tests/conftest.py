@@ -9,6 +9,8 @@ from tests.made_up import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
@@ -30,9 +32,26 @@ def spark():
     return session
 
 
+@pytest.fixture
+def scattered(spark):
+    """Keeps small data in several partitions after a shuffle, as large data would be."""
+    spark.conf.set(COALESCING, "false")
+    yield
+    spark.conf.unset(COALESCING)
+
+
+@pytest.fixture(autouse=True)
+def scatter_made_up_tables(request):
+    """Jobs see the made-up tables in several partitions, and the sample as Spark likes."""
+    parameters = getattr(request.node, "callspec", None)
+    if parameters and parameters.params.get("data_dir") == "made_up":
+        request.getfixturevalue("scattered")
+
+
 @pytest.fixture(scope="session")
 def sample_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(folder, request.config.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.runtime import materialize, shared_folder
 from tagtide.store import table as table_module
 from tagtide.store.points import Layout, PointStore
+from tagtide.store.relabel import Relabelling, relabel
 from tagtide.store.rollups import Rollups
 from tagtide.store.table import Table, latest_per
 from tests.rows import DAY, HOUR, INF, NAN, at, curve, frame, points, series, tuples, writes
@@ -51,13 +52,17 @@ def test_nothing_matching_gives_a_typed_empty_result(spark, store):
     assert unwritten.dtypes == store.read("other").dtypes == store.read().dtypes
 
 
-def test_reading_opens_only_the_metric_and_days_asked_for(spark, store, tmp_path):
-    store.upsert(points(spark, series("cpu", {0: 1, DAY: 2}) + series("mem", {0: 3})))
+def test_reading_opens_only_the_metrics_and_days_asked_for(spark, store, tmp_path):
+    rows = series("cpu", {0: 1, DAY: 2}) + series("mem", {0: 3}) + series("net", {1: 4})
+    store.upsert(points(spark, rows))
     for file in tmp_path.rglob("*.parquet"):
-        if "=cpu-" not in str(file) or "day=2024-03-04" not in str(file):
+        if "=mem-" in str(file) or "day=2024-03-04" not in str(file):
             # Made-up damage, so that opening the file would fail the test.
             file.write_bytes(b"not parquet")
-    assert curve(store.read("cpu", start=at(0), end=at(DAY - 1))) == {0: 1}
+    for metrics, expected in [("cpu", {0: 1}), (["cpu", "net"], {0: 1, 1: 4}), ([], {})]:
+        found = store.read(metrics, start=at(0), end=at(DAY - 1))
+        assert curve(found) == expected
+        assert len(found.inputFiles()) == len(expected)
 
 
 def test_upserts_overwrite_and_may_be_repeated_or_compacted(spark, store):
@@ -119,7 +124,7 @@ def test_replacing_days_leaves_other_metrics_and_days(spark, store):
     ]
 
 
-def test_thinning_out_averages_once_and_weighs_late_points(spark, store):
+def test_thinning_out_averages_once_and_sets_later_writes_aside(spark, store):
     store.upsert(points(spark, series("m", {1: 1, 2: 2, 3: 6, 4: NAN, DAY + 1: 7, 2 * DAY: 8})))
     recent_files = [name for name in store.read().inputFiles() if "day=2024-03-04" not in name]
     for _ in range(2):
@@ -127,10 +132,60 @@ def test_thinning_out_averages_once_and_weighs_late_points(spark, store):
     assert len(store.table.commits()) == 2
     assert set(recent_files) < set(store.read().inputFiles())
 
-    store.upsert(points(spark, series("m", {0: 11})))
+    store.upsert(points(spark, series("m", {0: 11, 1: 1, DAY: 9})))
     store.thin_out(before=at(DAY))
     found = tuples(store.read(), "ts", "resolution", "n_points", "value")
-    assert found == [(0, "1h", 4, 5), (DAY + 1, "raw", 1, 7), (2 * DAY, "raw", 1, 8)]
+    assert found == [
+        (0, "1h", 3, 3), (DAY, "raw", 1, 9), (DAY + 1, "raw", 1, 7), (2 * DAY, "raw", 1, 8)
+    ]
+    set_aside = store.too_late.read().where("reason = 'behind_retention_horizon'")
+    assert curve(set_aside) == {0: 11, 1: 1}
+
+
+def test_compaction_leaves_one_version_in_few_files_and_then_rests(
+    spark, store, monkeypatch, scattered
+):
+    monkeypatch.setattr(table_module, "MIN_FILE_ROWS", 10)
+    monkeypatch.setattr(table_module, "FILE_ROWS", 20)
+    first = series("m", dict.fromkeys(range(60), 1)) + series("rare", {0: 1})
+    log = writes(spark, first + series("m", {0: None, 60: 2}))
+    for part in ("write_id > 60", "write_id <= 60"):
+        store.upsert_writes(log.where(part))
+    before = tuples(store.read(), "metric", "ts", "value")
+    assert len(before) == 62 and before[0] == ("m", 0, None)
+
+    for _ in range(2):
+        store.table.compact()
+    assert [commit.mode for commit in store.table.commits()] == ["append", "append", "replace"]
+    assert store.table.versions().count() == 62
+    assert tuples(store.files_per_day(), "n_files") in ([(1,), (2,)], [(1,), (3,)])
+    store.upsert_writes(log.where("write_id <= 60"))
+    assert tuples(store.read(), "metric", "ts", "value") == before
+
+
+def test_relabelling_is_all_or_nothing_and_touches_only_what_it_must(spark, store, monkeypatch):
+    rows = series("Old.a", {0: 1, DAY: 2}, Host="x") + series("new.a", {0: None, 1: 3}, host="x")
+    rows += series("gone", {0: 4}, dc="dune") + series("new.a", {2 * DAY: 5}, host="x")
+    store.upsert_writes(writes(spark, [*rows, *series("both", {0: 6}, Host="x", host="Y")]))
+    rules = Relabelling([{"dc": "dune"}], {"Old.": "new."}, {"Host": "host"}, {"host": {"Y": "y"}})
+    untouched = store.read(start=at(2 * DAY)).inputFiles()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Table, "_balanced", lambda table, rows: failing(rows))
+        relabel(store, rules)
+    assert store.read().count() == 7
+    for _ in range(2):
+        relabel(store, rules)
+    assert tuples(store.read(), "metric", "series_key", "ts", "value", "n_merged") == [
+        ("both", '{"host":"y"}', 0, 6, 1),
+        ("new.a", '{"host":"x"}', 0, None, 2),
+        ("new.a", '{"host":"x"}', 1, 3, 1),
+        ("new.a", '{"host":"x"}', DAY, 2, 1),
+        ("new.a", '{"host":"x"}', 2 * DAY, 5, 1),
+    ]
+    assert len(store.table.commits()) == 2
+    assert store.read("gone").count() == 0
+    assert store.read(start=at(2 * DAY)).inputFiles() == untouched
 
 
 def test_rollups_forget_overwritten_values_and_empty_buckets(spark, tmp_path):
