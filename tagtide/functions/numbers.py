@@ -17,6 +17,14 @@ def is_finite(value: Column | str = "value") -> Column:
     return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
+def population_deviation(value: Column | str) -> Column:
+    """The aggregate standard deviation, which is exactly 0 if all values are equal.
+
+    Spark's own leaves a rounding residue when it merges the moments of several partitions.
+    """
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+
+
 def is_number_text(text: Column) -> Column:
     """Whether trimmed text is a decimal number, NaN or an infinity, in any case."""
     pattern = rf"(?i)\A\s*[+-]?(?:{UNSIGNED_DECIMAL}|nan|inf|infinity)\s*\z"

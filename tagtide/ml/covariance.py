@@ -34,12 +34,15 @@ class Axes:
     def fit(cls, rows: DataFrame, size: int) -> "Axes":
         """Fit to the ``features`` arrays of ``rows``, which have ``size`` entries."""
         features = [F.col("features")[i] for i in range(size)]
-        n_rows, means, covariance = rows.agg(
+        n_rows, varies, means, covariance = rows.agg(
             F.count("*"),
+            F.array(*[(F.min(each) < F.max(each)).eqNullSafe(True) for each in features]),
             F.array(*map(F.avg, features)),
             F.array(*[F.array(*[F.covar_samp(a, b) for b in features]) for a in features]),
         ).first()
         means, covariance = (np.nan_to_num(np.array(part, float)) for part in (means, covariance))
+        # Merging the moments of several partitions leaves a residue even for a constant.
+        covariance *= np.outer(varies, varies)
         deviations = np.sqrt(covariance.diagonal())
         scales = _reciprocal(deviations)
         variances, vectors = np.linalg.eigh(covariance * np.outer(scales, scales))
