@@ -17,3 +17,12 @@ def evaluated_once(**columns: Column) -> Column:
     single row.
     """
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
+def count_up_to(ascending: Column, limit: Column, bits: int = 31) -> Column:
+    """How many entries of a sorted array of under 2 ** ``bits`` are at most ``limit``."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + (step - 1)) <= limit, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), advance)

@@ -49,10 +49,14 @@ def stream_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_latest_value(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: Moment = NOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: Moment = NOW,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the current value of every series, and mark those that have been quiet for a day."""
-    job = LatestValues(spark, out_dir or new_folder(spark, "stream-latest-value"))
+    job = LatestValues(spark, out_dir or new_folder(spark, "stream-latest-value"), state_partitions)
     latest = replay(raw_writes(spark, data_dir), "received_at", job)
     return mark_stale(latest, quiet_since=epoch_ms("1d-ago", epoch_ms(now)))
 

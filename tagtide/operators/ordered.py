@@ -13,12 +13,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import count_up_to
 from tagtide.functions.times import HOUR, Interval, utc_day
 from tagtide.operators.settle import SERIES
 
 BLOCK_MS = 3 * HOUR
 BLOCK = ("block", *SERIES)
 
+_QUANTILE_BITS = 12
+
 
 def time_block(ts: Column | str = "ts") -> Column:
     """The number of the time block that holds ``ts``. Blocks never cross midnight UTC."""
@@ -85,19 +88,24 @@ def with_block_context(
     return blocks.join(facts.hint("merge"), ["block", *series])
 
 
-def with_position(points: DataFrame, daily: bool = False) -> DataFrame:
+def with_position(
+    points: DataFrame, daily: bool = False, series: Sequence[str] = SERIES
+) -> DataFrame:
     """Number each series' points in time order from 0, anew each UTC day if ``daily``.
 
-    Gives ``metric``, ``series_key``, ``ts``, ``value`` and ``position``.
+    Gives the ``series`` columns, ``ts``, ``value``, ``position`` and ``n_positions``.
     """
-    across = Window.partitionBy(*SERIES, *[utc_day("start")] * daily).orderBy("block")
+    whole = Window.partitionBy(*series, *[utc_day("start")] * daily)
+    before = F.sum("size").over(earlier_rows(whole.orderBy("block")))
     blocks = with_block_context(
-        points.select(*SERIES, "ts", "value"),
+        points.select(*series, "ts", "value"),
         summary={"size": F.count("*"), "start": F.min("ts")},
-        context={"before": F.coalesce(F.sum("size").over(earlier_rows(across)), F.lit(0))},
+        context={"before": F.coalesce(before, F.lit(0)), "n_positions": F.sum("size").over(whole)},
+        series=series,
     )
-    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("ts"))
-    return blocks.select(*SERIES, "ts", "value", (F.col("before") + place - 1).alias("position"))
+    place = F.row_number().over(Window.partitionBy("block", *series).orderBy("ts"))
+    position = (F.col("before") + place - 1).alias("position")
+    return blocks.select(*series, "ts", "value", position, "n_positions")
 
 
 def with_earlier_max(
@@ -105,15 +113,20 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add ``name``: the largest ``column`` among the series' rows with a lower ``order``.
 
-    ``order`` is an integer that is unique within a series; ``block_size`` consecutive values of
-    it make one block.
+    ``order`` is an integer that is unique within a series. A first job finds its quantiles, which
+    cut the rows into blocks of about ``block_size`` however the values are spaced.
     """
+    n_shares = 2**_QUANTILE_BITS
+    shares = F.expr(f"array({', '.join(f'{n / n_shares}D' for n in range(1, n_shares))})")
+    n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, shares)).first()
+    stride = max(1, block_size * n_shares // max(n_rows, 1))
+    cuts = F.lit((quantiles or [])[stride - 1 :: stride]).cast("array<bigint>")
     across = Window.partitionBy(*SERIES).orderBy("block")
     blocks = with_block_context(
         rows,
         summary={"peak": F.max(column)},
         context={"earlier_peak": F.max("peak").over(earlier_rows(across))},
-        block=F.call_function("div", F.col(order), F.lit(block_size)),
+        block=count_up_to(cuts, F.col(order), _QUANTILE_BITS),
     )
     in_block = F.max(column).over(earlier_rows(Window.partitionBy(*BLOCK).orderBy(order)))
     return blocks.select(*rows.columns, F.greatest("earlier_peak", in_block).alias(name))

@@ -33,7 +33,9 @@ def style_times(rows: DataFrame, times: str) -> DataFrame:
     return rows.drop("ts") if times == "none" else rows
 
 
-def chunk_series(points: DataFrame, size: int, daily: bool = False) -> DataFrame:
+def chunk_series(
+    points: DataFrame, size: int, daily: bool = False, series: Sequence[str] = SERIES
+) -> DataFrame:
     """Cut each series, in time order, into rows of ``size`` points; the last may be shorter.
 
     ``points`` holds the (ts, value) pairs of a chunk, and ``chunk_no`` counts from 0. With
@@ -43,8 +45,8 @@ def chunk_series(points: DataFrame, size: int, daily: bool = False) -> DataFrame
         raise ValueError("a chunk holds at least one point")
     day = [utc_day().alias("day")] if daily else []
     chunks = (
-        with_position(points, daily)
-        .groupBy(F.floor(F.col("position") / size).alias("chunk_no"), *SERIES, *day)
+        with_position(points, daily, series)
+        .groupBy(F.floor(F.col("position") / size).alias("chunk_no"), *series, *day)
         .agg(in_time_order().alias("points"))
     )
     return describe_chunks(chunks)

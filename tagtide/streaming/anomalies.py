@@ -1,20 +1,25 @@
 """Flagging unusual host-hours with a model per host that keeps learning."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tagtide.functions.numbers import is_finite
-from tagtide.functions.tags import has_tags, tag
-from tagtide.functions.times import HOUR, duration_ms, hour_index
+from tagtide.functions.tags import has_tags, tags_from_key
+from tagtide.functions.times import HOUR
 from tagtide.operators.select import select_points
-from tagtide.streaming.base import StreamJob
+from tagtide.operators.settle import SERIES
+from tagtide.store.table import Commit, Table, latest_per
+from tagtide.store.write_log import WriteLog
+from tagtide.streaming.base import TableStreamJob
 
 WARM_UP_HOURS = 24
 
@@ -25,8 +30,15 @@ _VARIANCE_GAIN = 0.03
 # Surprises beyond this many deviations teach no more, so trouble does not become the new normal.
 _SURPRISE_CAP = 2.0
 
-_STATE = "level array<double>, variance array<double>, rhythm array<double>, seen array<double>"
-_SCORES = "host string, hour bigint, score double, top_metric string"
+_SERIES_HOURS = (
+    "host string, metric string, series_key string, hour_no bigint, n bigint, total double,"
+    " day_no bigint"
+)
+# A host's day: the scores of its hours, and its model before and after them.
+_HOST_DAYS = (
+    "host string, scores array<struct<hour_no bigint, score double, top_metric string>>,"
+    " before array<double>, after array<double>, day_no bigint"
+)
 
 
 @dataclass
@@ -39,15 +51,14 @@ class HostModel:
     seen: np.ndarray
 
     @classmethod
-    def restore(cls, saved: Sequence[Sequence[float]] | None, n_metrics: int) -> "HostModel":
+    def restore(cls, saved: Sequence[float] | None, n_metrics: int) -> "HostModel":
         """The model for what :meth:`flatten` gave, or a new one."""
-        blank = [np.zeros(n_metrics * rows) for rows in (1, 1, 24, 24)]
-        level, variance, rhythm, seen = (np.array(part, float) for part in saved or blank)
-        return cls(level, variance, rhythm.reshape(24, -1), seen.reshape(24, -1))
+        rows = np.reshape(saved, (-1, n_metrics)) if saved else np.zeros((2 + 2 * 24, n_metrics))
+        return cls(rows[0], rows[1], *np.split(rows[2:], 2))
 
-    def flatten(self) -> tuple[list[float], ...]:
-        """The model as plain lists, for streaming state."""
-        return tuple(part.ravel().tolist() for part in vars(self).values())
+    def flatten(self) -> np.ndarray:
+        """A copy of the model as one array."""
+        return np.vstack(list(vars(self).values())).ravel()
 
     def observe(self, clock_hour: int, means: np.ndarray) -> np.ndarray:
         """Give each metric's z-score, NaN if absent or not yet known well, then learn the hour."""
@@ -69,88 +80,114 @@ class HostModel:
         return scores
 
 
-class AdaptiveAnomalies(StreamJob):
-    """Scores each host's hour, once it is over, against what the host has done until then.
+class AdaptiveAnomalies(TableStreamJob):
+    """Scores each hour of a host against what the host has done until then.
 
-    The first query reduces the writes to one row per host and hour, so a busy host is no larger
-    than any other when the second query feeds these rows, in order, to the host's model.
-
-    A score is about the present and is final. It rests on the writes that arrived within
-    ``patience`` of their time, in a stream that is ordered by arrival.
+    Every hour with a usable point has a row, the current one included, and no write is too late.
+    Each host's model is saved day by day. When a write changes an hour, the model goes back to the
+    start of that day and learns forward again, so the scores are those of a single pass over the
+    settled points whatever the order of arrival. A batch costs what it touches: its own hours,
+    and for its hosts the days since their earliest write in it.
     """
 
-    keeps_state = True
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        metrics: Sequence[str],
-        threshold: float = 2.5,
-        patience: str = "15m",
+        self, spark: SparkSession, path: str, metrics: Sequence[str], threshold: float = 2.5
     ):
         super().__init__(spark, path)
         self.metrics = list(metrics)
         self.threshold = threshold
-        self.patience_ms = duration_ms(patience)
+        self.log = WriteLog(spark, f"{path}/log")
+        self.hours = Table(
+            spark,
+            f"{path}/hours",
+            _SERIES_HOURS,
+            partition_by=["day_no"],
+            fold=latest_per("host", *SERIES, "hour_no", "day_no"),
+        )
+        self.days = Table(
+            spark, f"{path}/days", _HOST_DAYS, ["day_no"], fold=latest_per("host", "day_no")
+        )
+        self.models = Table(
+            spark, f"{path}/models", "host string, model array<double>", fold=latest_per("host")
+        )
 
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        hours = self._host_hours(stream)
-        yield self._into(hours, "hours")
-        closed = self.spark.readStream.schema(hours.schema).parquet(f"{self.path}/hours")
-        yield self._into(_score_hours(closed, self.metrics), "scores")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return select_points(stream, self.metrics).where(has_tags(["host"]))
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        usable = F.when(is_finite(), F.col("value"))
+        hours = (
+            self.log.add(batch, label)
+            .affected_points(*SERIES, "hour_no")
+            .groupBy(*SERIES, "hour_no")
+            .agg(F.count(usable).alias("n"), F.sum(usable).alias("total"))
+            .withColumn("host", tags_from_key()["host"])
+            .withColumn("day_no", F.floor(F.col("hour_no") / 24))
+        )
+        days = self.days.append(self._rescored_days(self.hours.append(hours, label)), label)
+        # This goes last: a repeated batch must start from the models that it found.
+        newest = F.max_by("after", "day_no").alias("model")
+        self.models.append(self.days.rows_of(days).groupBy("host").agg(newest), label)
 
     def read(self) -> DataFrame:
-        """Per host and hour: the root mean square of its z-scores and the most unusual metric."""
-        return self.spark.read.schema(_SCORES).parquet(f"{self.path}/scores").select(
+        """Per host and hour: the root mean square of its z-scores and the most unusual metric.
+
+        Both are null while the host's model is still warming up.
+        """
+        hours = self.days.read().select("host", F.inline("scores"))
+        return hours.select(
             "host",
-            F.timestamp_millis(F.col("hour") * HOUR).alias("ts"),
+            F.timestamp_millis(F.col("hour_no") * HOUR).alias("ts"),
             "score",
             "top_metric",
             F.coalesce(F.col("score") >= self.threshold, F.lit(False)).alias("is_anomaly"),
         )
 
-    def _host_hours(self, stream: DataFrame) -> DataFrame:
-        timely = F.abs(F.unix_millis("received_at") - F.unix_millis("ts")) <= self.patience_ms
-        means = [
-            F.avg(F.when(F.col("metric") == metric, F.col("value"))) for metric in self.metrics
-        ]
-        return (
-            select_points(stream, self.metrics)
-            .where(has_tags(["host"]) & is_finite() & timely)
-            .select("write_id", tag("host").alias("host"), "metric", "ts", "value")
-            .withWatermark("ts", f"{2 * self.patience_ms + 1} milliseconds")
-            .dropDuplicates(["write_id", "ts"])
-            .groupBy("host", F.window("ts", "1 hour"))
-            .agg(F.array(*means).alias("means"))
-            .select("host", hour_index("window.start").alias("hour"), "means")
+    def _rescored_days(self, changed: Commit) -> DataFrame:
+        touched = [int(name.partition("=")[2]) for name in self.hours.partitions_of(changed)]
+        restarts = self.hours.rows_of(changed).groupBy("host").agg(F.min("day_no").alias("restart"))
+
+        def since_restart(table: Table) -> DataFrame:
+            recent = {"day_no": lambda day: bool(touched) and int(day) >= min(touched)}
+            return table.read(only=recent, matching=restarts.select("host"))
+
+        def mean(metric: str) -> Column:
+            total, n = (F.when(F.col("metric") == metric, F.col(name)) for name in ("total", "n"))
+            return F.try_divide(F.sum(total), F.sum(n))
+
+        hours = since_restart(self.hours).groupBy("host", "day_no", "hour_no")
+        inputs = hours.agg(F.array(*map(mean, self.metrics)).alias("means"))
+        for models in (
+            since_restart(self.days).select("host", "day_no", F.col("before").alias("model")),
+            self.models.read(matching=restarts.select("host")),
+        ):
+            inputs = inputs.unionByName(models, allowMissingColumns=True)
+        due = inputs.join(restarts, "host").where("day_no IS NULL OR day_no >= restart")
+        metrics, schema = self.metrics, to_arrow_schema(StructType.fromDDL(_HOST_DAYS))
+        return due.groupBy("host").applyInArrow(
+            lambda rows: _replay_host(rows, metrics, schema), _HOST_DAYS
         )
 
-    def _into(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        folders = {
-            "path": f"{self.path}/{name}",
-            "checkpointLocation": f"{self.path}/{name}_checkpoint",
-        }
-        return rows.writeStream.format("parquet").options(**folders)
-
-
-def _score_hours(host_hours: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    def score(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        model = HostModel.restore(state.getOption, len(metrics))
-        hours = pd.concat(batches).sort_values("hour")
-        scores = []
-        for hour, means in zip(hours["hour"], hours["means"]):
-            squares = model.observe(hour % 24, np.array(means, float)) ** 2
-            if np.isnan(squares).all():
-                scores.append((*key, hour, None, None))
-            else:
-                top_metric = metrics[np.nanargmax(squares)]
-                scores.append((*key, hour, np.sqrt(np.nanmean(squares)), top_metric))
-        state.update(model.flatten())
-        yield pd.DataFrame(scores, columns=["host", "hour", "score", "top_metric"])
-
-    return host_hours.groupBy("host").applyInPandasWithState(
-        score, _SCORES, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+
+def _replay_host(rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
+    """Score one host's hours in order.
+
+    The model to start from is that before the earliest saved day among the rows. Without one, all
+    saved days are earlier, and it is the host's current model, whose row has no day.
+    """
+    rows = rows.sort_by([("day_no", "ascending"), ("hour_no", "ascending")])
+    saved = rows["model"].drop_null()
+    model = HostModel.restore(saved[0].as_py() if len(saved) else None, len(metrics))
+    hours, days = rows.select(["host", "day_no", "hour_no", "means"]).drop_null().to_pylist(), []
+    for (host, day_no), own in groupby(hours, itemgetter("host", "day_no")):
+        day = {"host": host, "day_no": day_no, "before": model.flatten(), "scores": []}
+        for hour in own:
+            if np.isnan(means := np.array(hour["means"], float)).all():
+                continue
+            squares = model.observe(hour["hour_no"] % 24, means) ** 2
+            verdict = None, None
+            if not np.isnan(squares).all():
+                verdict = np.sqrt(np.nanmean(squares)), metrics[np.nanargmax(squares)]
+            day["scores"].append((hour["hour_no"], *verdict))
+        days.append(day | {"after": model.flatten()})
+    return pa.Table.from_pylist(days, schema)

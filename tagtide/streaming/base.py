@@ -1,7 +1,6 @@
 """What all streaming jobs share: exactly-once batches, and replaying a table as a stream."""
 
 import json
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
@@ -16,14 +15,17 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its checkpoints and its tables under ``path``."""
+    """A streaming job that keeps its checkpoints and its tables under ``path``.
 
-    # Whether the job's queries use Spark's own state store.
-    keeps_state = False
+    ``state_partitions`` matters to jobs that use Spark's own state store. The checkpoint fixes it
+    at the first start, and it defaults to the session's shuffle partitions. Each partition writes
+    files in every batch, so size it for the number of series rather than for large batch jobs.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
         self.spark = spark
         self.path = path
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
@@ -43,18 +45,11 @@ class StreamJob(ABC):
             self._launch(writer.trigger(availableNow=True)).awaitTermination()
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query, with one state partition per core at most.
-
-        State partitions are never coalesced and each writes files in every batch, so a setting
-        that is sized for large batch jobs would drown a stream. A query copies the session's
-        settings as it starts.
-        """
-        if not self.keeps_state:
+        """Start a query, which copies the session's settings as it does."""
+        if self.state_partitions is None:
             return writer.start()
         usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(
-            _PARTITIONS, min(int(usual), self.spark.sparkContext.defaultParallelism)
-        )
+        self.spark.conf.set(_PARTITIONS, self.state_partitions)
         try:
             return writer.start()
         finally:
@@ -98,10 +93,8 @@ def replay(rows: DataFrame, order_by: str, job: StreamJob, waves: int = 3) -> Da
     files = Files(job.spark, job.path)
     resuming = bool(files.glob("waves"))
     if not resuming:
-        draft = f"waves.{uuid.uuid4().hex}"
         numbered = spread(rows).withColumn("wave", _wave_number(rows, order_by, waves))
-        numbered.write.partitionBy("wave").parquet(f"{job.path}/{draft}")
-        files.publish(draft, "waves")
+        files.write_once("waves", numbered.write.partitionBy("wave").parquet)
 
     stream = job.spark.readStream.schema(rows.schema).parquet(f"{job.path}/inbox/*")
     waiting = sorted(int(name.partition("=")[2]) for name in files.glob("waves/wave=*"))

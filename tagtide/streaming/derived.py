@@ -20,10 +20,8 @@ from tagtide.streaming.base import TableStreamJob
 class LatestValues(TableStreamJob):
     """The newest write of every series. Streaming state is one small row per series."""
 
-    keeps_state = True
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        super().__init__(spark, path, state_partitions)
         self.table = Table(
             spark,
             f"{path}/latest",

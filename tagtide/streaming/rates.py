@@ -7,6 +7,7 @@ from tagtide.functions.numbers import is_finite
 from tagtide.operators.ordered import with_earlier_max
 from tagtide.operators.rates import change_per_second
 from tagtide.operators.settle import SERIES, with_series_key
+from tagtide.store.journal import Journal
 from tagtide.store.table import Table, latest_per
 from tagtide.streaming.base import TableStreamJob
 
@@ -24,16 +25,17 @@ class LiveRates(TableStreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.screened = Table(spark, f"{path}/screened", f"{_WRITE}, rate double, in_order boolean")
+        self.screened = Journal(
+            spark, f"{path}/screened", f"{_WRITE}, rate double, in_order boolean"
+        )
         self.last_accepted = Table(spark, f"{path}/last_accepted", _WRITE, fold=latest_per(*SERIES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_series_key(stream.where(is_finite())).select(*SERIES, "ts", "value", "write_id")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        commit = self.screened.append(self._screen(batch), label)
+        accepted = self.screened.append(self._screen(batch), label).where("in_order")
         # This goes last: a repeated batch must be screened against the state from before it.
-        accepted = self.screened.rows_of(commit).where("in_order")
         newest = [F.max_by(name, "ts").alias(name) for name in ("ts", "value", "write_id")]
         self.last_accepted.append(accepted.groupBy(*SERIES).agg(*newest), label)
 

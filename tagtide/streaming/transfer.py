@@ -9,8 +9,8 @@ from tagtide.remote.payloads import loose_batches, payload_writes
 from tagtide.remote.sending import Retry, Sender, send
 from tagtide.sources.put_bodies import body_writes
 from tagtide.sources.quarantine import accepted, rejected
+from tagtide.store.journal import Journal
 from tagtide.store.points import PointStore
-from tagtide.store.table import Table, latest_per
 from tagtide.streaming.base import TableStreamJob
 
 
@@ -23,11 +23,10 @@ class PutIngest(TableStreamJob):
     def __init__(self, spark: SparkSession, path: str, store: PointStore):
         super().__init__(spark, path)
         self.store = store
-        self.quarantine = Table(
+        self.quarantine = Journal(
             spark,
             f"{path}/quarantine",
             "request_id bigint, position int, reason string, source string",
-            fold=latest_per("request_id", "position"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,9 +35,7 @@ class PutIngest(TableStreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            self.quarantine.append(
-                rejected(batch).dropDuplicates(["request_id", "position"]), label
-            )
+            self.quarantine.append(rejected(batch), label)
             writes = accepted(batch).drop("source").withColumnRenamed("request_id", "write_id")
             winners = keep_latest(writes, POINT_KEY, ["write_id", "position"])
             self.store.upsert_feed(with_series_key(winners), label)
@@ -48,6 +45,10 @@ class PutIngest(TableStreamJob):
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def rejects(self) -> DataFrame:
+        """The unreadable bodies and bad elements, each once and with its reason."""
+        return self.quarantine.read().dropDuplicates(["request_id", "position"])
+
 
 class Forwarder(TableStreamJob):
     """Sends every finite write to a remote store, at least once, and records what was sent."""
@@ -56,7 +57,7 @@ class Forwarder(TableStreamJob):
         super().__init__(spark, path)
         self.sender = sender
         self.retry = retry
-        self.sent = Table(
+        self.sent = Journal(
             spark, f"{path}/sent", "payload string, attempts int, status int, accepted boolean"
         )
 

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.numbers import is_finite
-from tagtide.functions.times import Interval, duration_ms, seconds_between, utc_day
+from tagtide.functions.numbers import is_finite, population_deviation
+from tagtide.functions.times import DAY, Interval, day_number, duration_ms, seconds_between, utc_day
 from tagtide.operators.joins import Lookup, salt_of
 from tagtide.operators.ordered import earlier_rows
 from tagtide.operators.settle import SERIES, per_series, with_series_key
+from tagtide.store.journal import Journal
 from tagtide.store.table import Table, latest_per
 from tagtide.streaming.base import TableStreamJob
 
@@ -18,19 +19,23 @@ class SeenWrites:
     """Drops repeated writes across batches, however far apart the copies arrive.
 
     Deduplication in streaming state must either forget ids or grow without end. This keeps them
-    in Parquet instead, sorted by id, and a batch reads only the range of ids that it spans.
+    in Parquet instead. Copies share their time, so a batch reads only the days that it touches,
+    and of those only the range of ids that it spans.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        schema = f"write_id bigint, ts timestamp, {columns}, day date"
-        self.table = Table(spark, path, schema, partition_by=["day"], sort_by=["write_id"])
+        schema = f"write_id bigint, ts timestamp, {columns}, day_no bigint"
+        self.journal = Journal(spark, path, schema, partition_by="day_no", sort_by=["write_id"])
 
     def first_seen(self, batch: DataFrame, label: str) -> DataFrame:
         """The writes of this batch that no earlier batch had, each once."""
-        lowest, highest = batch.agg(F.min("write_id"), F.max("write_id")).first()
-        seen = self.table.read().where(F.col("write_id").between(lowest, highest))
-        new = batch.distinct().join(seen.select("write_id"), "write_id", "left_anti")
-        return self.table.rows_of(self.table.append(new.withColumn("day", utc_day()), label))
+        dated = batch.withColumn("day_no", Interval(DAY).index("ts"))
+        days, *ids = dated.agg(
+            F.collect_set("day_no"), F.min("write_id"), F.max("write_id")
+        ).first()
+        seen = self.journal.read_partitions(days, without=label)
+        known = seen.select("write_id").where(F.col("write_id").between(*ids))
+        return self.journal.append(dated.distinct().join(known, "write_id", "left_anti"), label)
 
 
 class ThresholdEpisodes(TableStreamJob):
@@ -38,6 +43,7 @@ class ThresholdEpisodes(TableStreamJob):
 
     Breaches of a series form one episode while neighbours are ``gap`` apart at most. A late breach
     may extend or unite episodes; one that is absorbed is overwritten with a count of zero.
+    Episodes are filed under the day on which they end, so those long over are never read.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Mapping[str, float], gap: str):
@@ -51,8 +57,9 @@ class ThresholdEpisodes(TableStreamJob):
             spark,
             f"{path}/episodes",
             "metric string, series_key string, first_ts timestamp, last_ts timestamp,"
-            " n_breaches bigint, peak double",
-            fold=latest_per(*SERIES, "first_ts"),
+            " n_breaches bigint, peak double, day date",
+            partition_by=["day"],
+            fold=latest_per(*SERIES, "first_ts", "day"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,24 +74,25 @@ class ThresholdEpisodes(TableStreamJob):
         return with_series_key(breaches).select("write_id", *SERIES, "ts", "value")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
+        breaches = self.breaches.first_seen(batch, label)
+        earliest_ms = breaches.agg(F.unix_millis(F.min("ts"))).first()[0]
+        if earliest_ms is None:
+            return
         # Breaches in one slot as long as the gap always belong together, so a flood of them is a
         # few rows per day by the time that a series is put in order.
-        slots = (
-            self.breaches.first_seen(batch, label)
-            .groupBy(*SERIES, Interval(self.gap_ms + 1).index("ts").alias("slot"))
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count("*").alias("n_breaches"),
-                F.max("value").alias("peak"),
-            )
+        slots = breaches.groupBy(*SERIES, Interval(self.gap_ms + 1).index("ts").alias("slot")).agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_breaches"),
+            F.max("value").alias("peak"),
         )
-        known = self.episodes.read(matching=slots.select(*SERIES).distinct())
+        in_reach = {"day": lambda day: day_number(day) >= (earliest_ms - self.gap_ms) // DAY}
+        known = self.episodes.read(only=in_reach, matching=slots.select(*SERIES).distinct())
         spans = slots.unionByName(known.where(F.col("n_breaches") > 0), allowMissingColumns=True)
         self.episodes.append(self._changes(spans), label)
 
     def read(self) -> DataFrame:
-        return self.episodes.read().where(F.col("n_breaches") > 0)
+        return self.episodes.read().where(F.col("n_breaches") > 0).drop("day")
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Merge new slots with known episodes; give the changed episodes and the absorbed ones."""
@@ -100,16 +108,15 @@ class ThresholdEpisodes(TableStreamJob):
                 F.sum("n_breaches").alias("n_breaches"),
                 F.max("peak").alias("peak"),
                 F.count("slot").alias("n_new"),
-                F.collect_list(F.when(F.isnull("slot"), F.col("first_ts"))).alias("old_starts"),
+                F.collect_list(F.when(F.isnull("slot"), F.struct("first_ts", "day"))).alias("old"),
             )
         )
+        key = F.struct(F.col("start").alias("first_ts"), utc_day("last_ts").alias("day"))
+        is_current = F.struct("first_ts", "day") == key
         return (
             merged.where(F.col("n_new") > 0)
-            .withColumn("first_ts", F.explode(F.array_union(F.array("start"), "old_starts")))
-            .withColumn(
-                "n_breaches",
-                F.when(F.col("first_ts") == F.col("start"), F.col("n_breaches")).otherwise(0),
-            )
+            .select("*", F.inline(F.array_union(F.array(key), "old")))
+            .withColumn("n_breaches", F.when(is_current, F.col("n_breaches")).otherwise(0))
         )
 
 
@@ -183,7 +190,7 @@ def save_baselines(history: DataFrame, path: str, label: str | None = None) -> N
         [],
         F.count("*").alias("n_writes"),
         F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("deviation"),
+        population_deviation("value").alias("deviation"),
     )
     _baselines(history.sparkSession, path).replace(baselines, label)
 

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tagtide.jobs.common import HOST_METRICS
 from tagtide.jobs.plain_sql import with_shared
+from tagtide.streaming.anomalies import HostModel
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -61,6 +63,17 @@ def usable_points(data_dir: str) -> pd.DataFrame:
     return duck(data_dir).execute(with_shared(query, ["writes", "usable"])).df()
 
 
+def plain_anomaly_scores(data_dir: str) -> pd.Series:
+    """The score of every host and hour, from one pass over its settled points without Spark."""
+    points = usable_points(data_dir)
+    means = points.groupby(["host", points.ts.dt.floor("h"), "metric"]).value.mean().unstack()
+    means, models = means[list(HOST_METRICS)].dropna(how="all"), {}
+    for (host, ts), row in means.iterrows():
+        model = models.setdefault(host, HostModel.restore(None, len(HOST_METRICS)))
+        means.loc[(host, ts)] = model.observe(ts.hour, row.to_numpy())
+    return (means**2).mean(axis=1) ** 0.5
+
+
 def monthly_series(data_dir: str) -> pd.DataFrame:
     """The monthly values of the period tables, in series and time order, without Spark."""
     query = "SELECT * FROM monthly ORDER BY metric, name, ts"

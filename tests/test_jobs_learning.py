@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from tagtide.jobs import learning, streams
 from tagtide.jobs.common import HOST_METRICS
 from tagtide.ml.covariance import Axes
-from tests.compare import as_pandas, duck, usable_points
+from tests.compare import as_pandas, duck, plain_anomaly_scores, usable_points
 
 CUTOFF = pd.Timestamp(learning.TRAIN_UNTIL)
 
@@ -142,7 +142,9 @@ def test_imputed_power_is_close_to_the_measured(spark, data_dir):
 
 def test_adaptive_anomalies_find_incidents_without_labels(spark, data_dir):
     found = as_pandas(streams.stream_adaptive_anomalies(spark, data_dir))
-    assert not found.duplicated(["host", "ts"]).any()
+    expected = plain_anomaly_scores(data_dir)
+    assert list(zip(found.host, found.ts)) == list(expected.index)
+    assert_allclose(found.score, expected, rtol=1e-6)
     scored = found.dropna().reset_index()
     troubled = in_incident(data_dir, scored)
     assert area_under_roc(scored.score, troubled) >= 0.8

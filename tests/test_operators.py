@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import TimeRange
+from tagtide.operators import ordered
 from tagtide.operators.aggregate import aggregate, aggregate_series
 from tagtide.operators.catalog import suggest
 from tagtide.operators.components import component_roots
@@ -61,6 +62,21 @@ def test_running_maximum_reaches_across_blocks(spark):
     assert [before for _, before in found] == [max(values[:i], default=None) for i in range(200)]
 
 
+def test_blocks_of_a_running_maximum_do_not_depend_on_the_spacing_of_ids(spark, monkeypatch):
+    ids = [*range(100), *range(10**9, 101 * 10**9, 10**9)]
+    rows = frame(
+        spark, "metric string, series_key string, id bigint", [("m", "{}", n) for n in ids]
+    )
+    in_blocks, made = ordered._in_blocks, []
+    monkeypatch.setattr(
+        ordered, "_in_blocks", lambda *given: made.append(in_blocks(*given)) or made[0]
+    )
+    found = with_earlier_max(rows, F.col("id"), "id", "before", block_size=20)
+    assert tuples(found, "id", "before") == list(zip(ids, [None, *ids]))
+    sizes = tuples(made[0].groupBy("block").count(), "count")
+    assert len(sizes) <= 11 and max(sizes) <= (21,)
+
+
 def test_missing_values_are_skipped_unless_nothing_else_is_left(spark):
     rows = points(
         spark,

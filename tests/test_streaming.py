@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tagtide.jobs.common import HOST_METRICS
 from tagtide.jobs.plain_sql import plain_sql
 from tagtide.remote.standins import NO_PAUSE, ReluctantReceiver
 from tagtide.sources.tables import read_table
+from tagtide.store.journal import Journal
 from tagtide.store.points import PointStore
 from tagtide.store.table import Table
 from tagtide.streaming.anomalies import AdaptiveAnomalies
@@ -16,9 +18,15 @@ from tagtide.streaming.base import replay
 from tagtide.streaming.derived import HourlyAggregates, LatestValues, LiveExpression
 from tagtide.streaming.rates import LiveRates
 from tagtide.streaming.transfer import Forwarder, PutIngest
-from tagtide.streaming.watch import BaselineScores, IngestLag, ThresholdEpisodes, save_baselines
-from tests.compare import assert_same_rows, duck
-from tests.rows import DAY, NAN, at, curve, series, tuples, writes
+from tagtide.streaming.watch import (
+    BaselineScores,
+    IngestLag,
+    SeenWrites,
+    ThresholdEpisodes,
+    save_baselines,
+)
+from tests.compare import as_pandas, assert_same_rows, duck, plain_anomaly_scores
+from tests.rows import DAY, HOUR, NAN, at, curve, series, tuples, writes
 
 THRESHOLDS = {"cpu.user": 80, "http.latency": 200}
 
@@ -30,15 +38,19 @@ def shuffled(rows):
 
 def replay_with_a_crash(rows, order_by, make_job, monkeypatch, after_commits: int):
     """Stop the job right after one of its commits, then let a fresh instance carry on."""
-    append, commits = Table.append, []
+    commits = []
+
+    def then_stop(append):
+        def append_then_stop(table, *arguments):
+            commits.append(append(table, *arguments))
+            if len(commits) == after_commits:
+                raise RuntimeError("stopped")
+            return commits[-1]
 
-    def append_then_stop(table, *arguments):
-        commits.append(append(table, *arguments))
-        if len(commits) == after_commits:
-            raise RuntimeError("stopped")
-        return commits[-1]
+        return append_then_stop
 
-    monkeypatch.setattr(Table, "append", append_then_stop)
+    for kind in (Table, Journal):
+        monkeypatch.setattr(kind, "append", then_stop(kind.append))
     with pytest.raises(StreamingQueryException, match="stopped"):
         replay(rows, order_by, make_job())
     return replay(rows, order_by, make_job())
@@ -88,7 +100,7 @@ def test_ingest_quarantines_each_fault_once(spark, made_up_dir, tmp_path, monkey
     requests = read_table(spark, made_up_dir, "put_bodies")
     found = replay_with_a_crash(shuffled(requests.union(requests)), "arrival", job, monkeypatch, 3)
     assert_matches_sql(found, made_up_dir, "stream_put_ingest")
-    assert job().quarantine.read().count() == 8 + 7
+    assert job().rejects().count() == 8 + 7
 
 
 @pytest.mark.parametrize("after_commits", [3, 4])
@@ -142,15 +154,64 @@ def test_forwarding_keeps_what_was_never_accepted(spark, tmp_path):
     assert job.refused().count() == 1
 
 
-def test_anomaly_models_learn_the_same_in_any_batches(spark, made_up_dir, tmp_path):
-    log = read_table(spark, made_up_dir, "points")
-    one, two = (
-        replay(
-            log, "received_at", AdaptiveAnomalies(spark, f"{tmp_path}/{waves}", HOST_METRICS), waves
-        )
-        for waves in (1, 2)
+def test_anomaly_scores_are_those_of_one_pass_over_the_settled_points(
+    spark, made_up_dir, tmp_path, monkeypatch
+):
+    def job():
+        return AdaptiveAnomalies(spark, str(tmp_path), HOST_METRICS)
+
+    log = shuffled(read_table(spark, made_up_dir, "points"))
+    found = as_pandas(replay_with_a_crash(log, "arrival", job, monkeypatch, 7))
+    expected = plain_anomaly_scores(made_up_dir)
+    assert list(zip(found.host, found.ts)) == list(expected.index)
+    assert_allclose(found.score, expected, rtol=1e-6)
+
+
+def test_an_hour_that_is_taken_back_loses_its_score(spark, tmp_path):
+    log = writes(
+        spark, series("m", {0: 1, 9 * DAY: 2}, host="a") + series("m", {0: None}, host="a")
     )
-    assert_same_rows(one.toArrow(), two.toArrow())
+    job = AdaptiveAnomalies(spark, str(tmp_path), ["m"])
+    for number in range(3):
+        job.absorb(log.where(f"write_id = {number}"), f"batch-{number}")
+    assert tuples(job.read(), "host", "ts") == [("a", 9 * DAY)]
+
+
+def test_forty_batches_rewrite_no_history_and_read_only_their_own_day(spark, tmp_path, monkeypatch):
+    seen, opened = SeenWrites(spark, str(tmp_path), "metric string"), []
+    scan = Journal._scan
+    monkeypatch.setattr(Journal, "_scan", lambda *given: opened.append(given[1]) or scan(*given))
+    log = writes(spark, series("m", {n * DAY / 2: 1 for n in range(40)})).drop("tags")
+    for number in range(40):
+        new = seen.first_seen(log.where(f"write_id IN ({number}, {number // 2 * 2})"), f"b{number}")
+    assert tuples(new, "write_id") == [(39,)]
+    assert max(map(len, opened)) == 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == seen.journal.read().count() == 40
+
+
+def test_a_late_write_reopens_only_its_own_hour_and_no_old_episode(spark, tmp_path):
+    log = writes(spark, series("m", {0: 5, 3 * DAY: 5, 3 * DAY + HOUR: 5, 3 * DAY + 1: 7}))
+    hourly = HourlyAggregates(spark, f"{tmp_path}/hourly")
+    episodes = ThresholdEpisodes(spark, f"{tmp_path}/alerts", {"m": 1}, gap="1m")
+    for job in (hourly, episodes):
+        job.absorb(job.prepare(log.where("write_id < 3")), "first")
+
+    late_hour = f"hour_no={int(at(3 * DAY).timestamp()) // HOUR}"
+    others = [
+        file for file in tmp_path.glob("hourly/*/log/**/*.parquet") if late_hour not in str(file)
+    ]
+    others += tmp_path.glob("alerts/episodes/**/day=2024-03-04/*.parquet")
+    contents = {file: file.read_bytes() for file in others}
+    assert len(contents) == 3
+    for file in contents:
+        # Made-up damage, so that opening the file would fail the test.
+        file.write_bytes(b"not parquet")
+    for job in (hourly, episodes):
+        job.absorb(job.prepare(log.where("write_id = 3")), "late")
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert tuples(hourly.read(), "n", "max_value") == [(1, 5), (1, 5), (2, 7)]
+    assert tuples(episodes.read(), "n_breaches", "peak") == [(1, 5), (1, 5), (2, 7)]
 
 
 def test_a_job_can_run_in_the_background(spark, tmp_path):
@@ -165,10 +226,20 @@ def test_a_job_can_run_in_the_background(spark, tmp_path):
     assert curve(job.read()) == {5: 2}
 
 
-def test_state_is_sized_by_the_cores_and_the_session_is_left_as_it_was(spark, tmp_path):
+def test_state_is_sized_as_asked_and_the_session_is_left_as_it_was(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "500")
-    replay(writes(session, series("m", {0: 1})), "write_id", LatestValues(session, str(tmp_path)))
+    job = LatestValues(session, str(tmp_path), state_partitions=7)
+    replay(writes(session, series("m", {0: 1})), "write_id", job)
     partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(partitions) == 7
     assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_constant_histories_give_no_scores(spark, tmp_path, scattered):
+    constants = [round(10 + 0.37 * n, 2) for n in range(50)]
+    history = [row for c in constants for row in series(str(c), dict.fromkeys(range(47), c))]
+    save_baselines(writes(spark, history), f"{tmp_path}/baselines")
+    job = BaselineScores(spark, str(tmp_path), f"{tmp_path}/baselines")
+    job.absorb(writes(spark, [(str(c), {}, DAY, 0) for c in constants]), "only")
+    assert tuples(job.read(), "score") == [(None,)] * 50
