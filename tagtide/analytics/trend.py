@@ -1,28 +1,29 @@
 """Straight lines through series: least squares for projections, Huber loss against spikes."""
 
-import logging
+import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, Moment, epoch_ms, instant
-from tagtide.operators.joins import salt_of, salted_join
-from tagtide.operators.ordered import with_block_context
+from tagtide.operators.joins import Lookup, salt_of
+from tagtide.operators.ordered import with_position
 from tagtide.operators.settle import SERIES, per_series
-from tagtide.runtime import materialize
+from tagtide.runtime import materialize, new_folder, save
 
-PART_POINTS = 32_768
+FIRST_CELLS = 2**15
 
-_MAX_PASSES = 200
-_MAX_CUTS = 2000
+# After the first pass, cells lie within one of this many spans of a series' time.
+_SPANS = 32
+# A gap this small between a loss and its floor counts as closed.
+_ABSOLUTE_SLACK = 1e-7
 # The smallest ellipse around half of another has its axes scaled by these, relative to the cut.
 _ALONG, _ACROSS = 2 / 3, (4 / 3) ** 0.5
 _FIT = "level double, slope double, loss double, floor double"
 
-log = logging.getLogger(__name__)
-
 
 def _days_since(origin: Moment) -> Column:
     return (F.unix_millis("ts") - epoch_ms(origin)) / DAY
@@ -53,113 +54,139 @@ def huber_trend(
     origin: Moment,
     min_points: int = 10,
     tolerance: float = 5e-4,
-    part_points: int = PART_POINTS,
+    first_cells: int = FIRST_CELLS,
 ) -> DataFrame:
     """Fit ``level + slope_per_day * days since origin`` to each series by least Huber loss.
 
-    The loss of a residual r is r * r / 2 up to 1 and abs(r) - 0.5 beyond. The search aims at a
-    ``loss`` within ``tolerance`` of the least possible, relatively.
+    The loss of a residual r is r * r / 2 up to 1 and abs(r) - 0.5 beyond. The returned ``loss`` is
+    proven to be within ``tolerance`` of the least possible, relatively.
 
-    A series is dealt at random into parts of about ``part_points``, and each part is fitted in a
-    task. Most series are one part. For the others, the parts' least losses add up to a floor
-    under the series' own, and the mean of their lines usually comes close enough to it at once.
-    If not, reweighted least squares over all parts improves the line until it stops gaining.
+    Spark reduces a series to the centroids of a bounded number of cells, and a task fits those.
+    The loss is convex, so centroids never lose more than their points do, and the fit proves a
+    floor. A series is finished once its line comes close enough to the floor on the real points.
+    The first cells are runs of points. Each further pass also splits them by their residuals from
+    the last line, which makes the floor tight near that line, so no line fails twice.
     """
-    parts = materialize(_fit_parts(points, origin, min_points, tolerance / 5, part_points), "parts")
-    result = [*SERIES, "n_points", "level", F.col("slope").alias("slope_per_day"), "loss"]
-    finished = parts.where(F.col("n_parts") == 1).select(*result)
-
-    split = parts.where(F.col("n_parts") > 1)
-    lines = split.groupBy(*SERIES, "n_points").agg(
-        F.avg("level").alias("level"),
-        F.avg("slope").alias("slope"),
-        F.sum("floor").alias("floor"),
-        F.lit(float("inf")).alias("last_loss"),
+    folder = new_folder(points.sparkSession, "trend")
+    pairs = {"x": _days_since(origin), "y": F.col("value")}
+    runs = (
+        with_position(points)
+        .where(F.col("n_positions") >= min_points)
+        .withColumns(pairs)
+        .withColumn("cell", F.floor(F.col("position") / F.ceil(F.col("n_positions") / first_cells)))
     )
-    for _ in range(_MAX_PASSES):
-        tried = materialize(_reweigh(split.select(*SERIES, "part", "xy"), lines), "lines")
-        loss = F.col("loss")
-        near_floor = loss <= F.col("floor") * (1 + tolerance)
-        done = near_floor | (loss >= F.col("last_loss") * (1 - tolerance / 1000))
-        finished = finished.unionByName(tried.where(done).select(*result))
-        unfinished = tried.where(~done)
-        if unfinished.isEmpty():
-            return finished
-        lines = unfinished.select(*SERIES, "n_points", "next.*", "floor", loss.alias("last_loss"))
-    log.warning("some trend lines were still improving after %d passes", _MAX_PASSES)
-    return finished.unionByName(unfinished.select(*result))
-
-
-def _fit_parts(
-    points: DataFrame, origin: Moment, min_points: int, tolerance: float, part_points: int
-) -> DataFrame:
-    @F.arrow_udf(_FIT)
-    def fit(parts: pa.Array) -> pa.Array:
-        x, y = (parts.flatten().field(name).to_numpy() for name in ("x", "y"))
-        fitted = fit_huber_lines(x, y, parts.value_lengths().to_numpy(), tolerance)
-        return pa.StructArray.from_arrays(fitted, ["level", "slope", "loss", "floor"])
-
-    sized = with_block_context(
-        points.select(*SERIES, "ts", "value"),
-        summary={"size": F.count("*")},
-        context={"n_points": F.sum("size").over(Window.partitionBy(*SERIES))},
+    fitted = _fit_centroids(runs, tolerance, {"first_x": (F.min, "x"), "last_x": (F.max, "x")})
+    # Where every cell is a single point, the loss of the centroids is that of the points.
+    lines = fitted.select(
+        *SERIES,
+        "n_points",
+        "first_x",
+        "last_x",
+        F.array(F.struct("fit.level", "fit.slope")).alias("tried"),
+        "fit.loss",
+        "fit.floor",
+        F.lit(0).cast("bigint").alias("cells_before"),
+        (F.col("n_cells") == F.col("n_points")).alias("proven"),
     )
-    pair = F.struct(_days_since(origin).alias("x"), F.col("value").alias("y"))
-    return (
-        sized.where(F.col("n_points") >= min_points)
-        .withColumn("n_parts", F.ceil(F.col("n_points") / part_points))
-        .groupBy(*SERIES, "n_points", "n_parts", salt_of("ts", F.col("n_parts")).alias("part"))
-        .agg(F.collect_list(pair).alias("xy"))
-        .withColumn("fit", fit("xy"))
-        .select(*SERIES, "n_points", "n_parts", "part", "xy", "fit.*")
+
+    remaining = points.withColumns(pairs).select(*SERIES, *pairs)
+    for number in count():
+        unproven = save(lines, f"{folder}/pass={number}").where(~F.col("proven"))
+        if unproven.isEmpty():
+            break
+        paired = Lookup(unproven, SERIES).attach(remaining, salt_of("x"))
+        paired = materialize(paired, "unproven-points")
+        remaining = paired.select(*SERIES, *pairs)
+        lines = _test_and_improve(paired, unproven, tolerance)
+
+    passes = points.sparkSession.read.schema(lines.schema).parquet(folder).where("proven")
+    line = F.element_at("tried", -1)
+    level, slope = line["level"].alias("level"), line["slope"].alias("slope_per_day")
+    return passes.select(*SERIES, "n_points", level, slope, "loss")
+
+
+def _test_and_improve(paired: DataFrame, lines: DataFrame, tolerance: float) -> DataFrame:
+    """Measure each series' last line, and unless that proves it, append a better one."""
+    x, last = F.col("x"), F.element_at("tried", -1)
+
+    def residual(line: Column) -> Column:
+        return F.col("y") - line["level"] - line["slope"] * x
+
+    def band(line: Column) -> Column:
+        """Within a band, a centroid hides at most a quarter of the tolerance."""
+        finest = F.sqrt(_ABSOLUTE_SLACK / F.col("n_points"))
+        steps = F.log1p(F.abs(residual(line)) / finest) / math.sqrt(tolerance)
+        return F.signum(residual(line)) * F.ceil(steps)
+
+    span = F.width_bucket(x, "first_x", "last_x", _SPANS)
+    size = F.abs(residual(last))
+    banded = paired.select(
+        *SERIES,
+        "x",
+        residual(last).alias("y"),
+        F.xxhash64(span, F.transform("tried", band)).alias("cell"),
+        F.when(size <= 1, size * size / 2).otherwise(size - 0.5).alias("loss"),
     )
+    fitted = _fit_centroids(banded, tolerance, {"loss": (F.sum, "loss")})
 
+    floor = F.greatest("floor", "fit.floor")
+    gap = F.col("loss") - floor * (1 + tolerance)
+    # A line that splits no cell was fitted to a floor that is tight at it, which proves it too.
+    is_settled = F.col("n_cells") == F.col("cells_before")
+    proven = (gap <= _ABSOLUTE_SLACK) | is_settled
+    better = F.struct(*[(last[n] + F.col("fit")[n]).alias(n) for n in ("level", "slope")])
+    tried = F.when(proven, F.col("tried")).otherwise(F.array_append("tried", better))
+    joined = lines.drop("loss", "n_points").join(fitted, list(SERIES))
+    outcome = {"tried": tried, "floor": floor, "cells_before": F.col("n_cells"), "proven": proven}
+    return joined.withColumns(outcome).select(lines.columns)
 
-def _reweigh(parts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line's ``loss`` over all parts, and the ``next`` line by reweighted least squares."""
-    x = F.col("x")
-    residual = F.col("y") - F.col("level") - F.col("slope") * x
-    size = F.abs(residual)
-    weight = 1 / F.greatest(size, F.lit(1.0))
-
-    def mean(column: Column) -> Column:
-        return F.sum(weight * column) / F.sum(weight)
-
-    tilt = F.try_divide(mean(x * residual) - mean(x) * mean(residual), mean(x * x) - mean(x) ** 2)
-    tilt = F.coalesce(tilt, F.lit(0.0))
-    return (
-        salted_join(parts, lines, SERIES, F.col("part"))
-        .select(*lines.columns, F.inline("xy"))
-        .groupBy(*lines.columns)
-        .agg(
-            F.sum(F.when(size <= 1, size * size / 2).otherwise(size - 0.5)).alias("loss"),
-            F.struct(
-                (F.col("level") + mean(residual) - tilt * mean(x)).alias("level"),
-                (F.col("slope") + tilt).alias("slope"),
-            ).alias("next"),
-        )
+
+def _fit_centroids(rows: DataFrame, tolerance: float, totals: dict[str, tuple]) -> DataFrame:
+    """Per series, the ``fit`` to its cells' centroids, and ``totals`` of (aggregate, column)."""
+
+    @F.arrow_udf(_FIT)
+    def fit(series: pa.Array) -> pa.Array:
+        x, y, weights = (column.to_numpy() for column in series.flatten().flatten())
+        fitted = fit_huber_lines(x, y, series.value_lengths().to_numpy(), tolerance / 5, weights)
+        return pa.StructArray.from_arrays(fitted, ["level", "slope", "loss", "floor"])
+
+    cells = rows.groupBy(*SERIES, "cell").agg(
+        F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n")).alias("at"),
+        *[total(column).alias(name) for name, (total, column) in totals.items()],
+    )
+    return cells.groupBy(*SERIES).agg(
+        fit(F.collect_list("at")).alias("fit"),
+        F.count("*").alias("n_cells"),
+        F.sum("at.n").alias("n_points"),
+        *[total(name).alias(name) for name, (total, _) in totals.items()],
     )
 
 
 def fit_huber_lines(
-    x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float
+    x: np.ndarray,
+    y: np.ndarray,
+    sizes: np.ndarray,
+    tolerance: float,
+    weights: np.ndarray | float = 1.0,
 ) -> list[np.ndarray]:
     """Level, slope, loss and a floor under the least loss, for each run of ``sizes`` points.
 
     This is the ellipsoid method, for all runs at once. It keeps an ellipse that holds the best
     line and halves it along the gradient. Unlike reweighting it cannot stall on values far larger
-    than 1, and each step proves a floor, so it is known when the line is good enough.
+    than 1, and each step proves a floor, so it is known when the line is good enough. A point
+    counts ``weights`` times.
     """
     starts = np.cumsum(sizes) - sizes
 
     def total(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts)
+        return np.add.reduceat(values * weights, starts)
 
     def each(values: np.ndarray) -> np.ndarray:
         return np.repeat(values, sizes)
 
-    mid = total(x) / sizes
-    width = np.sqrt(total((x - each(mid)) ** 2) / sizes)
+    n = total(np.ones(len(x)))
+    mid = total(x) / n
+    width = np.sqrt(total((x - each(mid)) ** 2) / n)
     width[width == 0] = 1
     u = (x - each(mid)) / each(width)
 
@@ -174,21 +201,21 @@ def fit_huber_lines(
 
     def typical_loss(line: np.ndarray) -> np.ndarray:
         """The loss if all points lay at its geometric mean, to which a spike adds little."""
-        return sizes * np.expm1(total(np.log1p(losses_and_pulls(line)[0])) / sizes)
+        return n * np.expm1(total(np.log1p(losses_and_pulls(line)[0])) / n)
 
-    line = np.column_stack([total(y), total(y * u)]) / sizes[:, None]
+    line = np.column_stack([total(y), total(y * u)]) / n[:, None]
     loss, gradient = evaluate(line)
     best, best_loss, floor = line.copy(), loss, np.zeros(len(sizes))
     # Residuals with a loss of L are at most L + sqrt(2L) long, and the least-squares line differs
     # from any other line by less than that line's residuals.
-    axes = np.eye(2) * ((loss + np.sqrt(2 * loss)) / np.sqrt(sizes))[:, None, None]
-    for _ in range(_MAX_CUTS):
+    axes = np.eye(2) * ((loss + np.sqrt(2 * loss)) / np.sqrt(n))[:, None, None]
+    while True:
         direction = np.einsum("nij,ni->nj", axes, gradient)
         reach = np.hypot(*direction.T)
-        floor = np.maximum(floor, loss - reach)
+        floor = np.fmax(floor, loss - reach)
         # One huge spike makes any line look close in total loss, so the typical loss counts too.
-        gap = best_loss * (1 - 1e-14) - floor - 1e-9
-        if (gap <= tolerance * floor).all() and (gap <= tolerance * typical_loss(best)).all():
+        gap = np.where(np.isfinite(reach), best_loss * (1 - 1e-14) - floor - 1e-9, 0)
+        if not (gap > tolerance * floor).any() and not (gap > tolerance * typical_loss(best)).any():
             break
         direction /= np.where(reach > 0, reach, 1)[:, None]
         step = np.einsum("nij,nj->ni", axes, direction)
