@@ -4,10 +4,13 @@ Hosts are carved into *cells* of bounded size: a crowded cell picks some of its
 and each member moves to the cells of its nearest pivots. Within a cell the search is exact.
 Neighbours that one carving separates are found by another, and carvings are added until a set of
 probe hosts, whose true neighbours are known from one linear scan, shows the wanted recall.
+
+Each pass also searches pairs of random hands of hosts, a different pairing every time. All hosts
+would have met in the end, so the search always stops, and never below its recall.
 """
 
-import logging
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -23,44 +26,42 @@ CELL_SIZE = 1024
 
 _PIVOTS = 32
 _PROBES = 500
-_MAX_CARVINGS = 40
+_HAND_SIZE = 50
+_LEAST_PARTS = 4
 _CELL_SALTS = 1024
 # On the first levels a host follows its two nearest pivots, which keeps most border pairs together.
 _OVERLAPPING_LEVELS = 2
 
-log = logging.getLogger(__name__)
-
 
 def nearest_hosts(
     profiles: DataFrame, k: int = 5, recall: float = 0.96, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each ``host``, ``k`` others with their true ``distance`` and their ``place`` by it.
 
-    About the share ``recall`` of them, or more, are among the host's ``k`` nearest. With no more
-    than ``cell_size`` hosts the result is exact.
+    Measured on the probe hosts, at least the share ``recall`` of them are among the host's ``k``
+    nearest. If there are no more than ``k`` other hosts, each host gets them all.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must be from 0 to 1")
     profiles = materialize(profiles.select("host", "profile"), "profiles")
     n_hosts = profiles.count()
-    if n_hosts <= cell_size:
-        return _closest(_search(profiles.withColumn("cell", F.lit(0)), k), k)
-
-    # Random cells give every host k neighbours to begin with, however remote it is.
-    random_cell = salt_of("host", max(1, n_hosts // (20 * k + 100)))
-    found = _search(profiles.withColumn("cell", random_cell), k)
+    n_hands = max(_LEAST_PARTS, n_hosts // _HAND_SIZE)
     radii = _true_radii(profiles, k)
-    for seed in range(_MAX_CARVINGS):
-        fresh = _search(_carve(profiles, cell_size, seed), k)
-        best = materialize(_closest(found.unionByName(fresh), k), "neighbours")
-        reached = _recall(best, radii)
-        if reached >= recall:
+    found = []
+    for number in count(1):
+        hand = salt_of("host", n_hands)
+        pairings = F.array_distinct(F.array(hand, (hand + number) % n_hands))
+        cells = profiles.withColumn("cell", F.explode(pairings))
+        found.append(_search(cells.unionByName(_carve(profiles, cell_size, number)), k))
+        best = materialize(_closest(reduce(DataFrame.unionByName, found), k), "neighbours")
+        is_full = best.count() == n_hosts * min(k, n_hosts - 1)
+        if number >= n_hands // 2 or is_full and _recall(best, radii) >= recall:
             return best
-        found = best.drop("place")
-    log.warning("recall is %.3f after %d carvings; larger cells raise it", reached, _MAX_CARVINGS)
-    return best
+        found = [best.drop("place")]
 
 
 def _carve(profiles: DataFrame, cell_size: int, seed: int) -> DataFrame:
-    """Add ``cell``, splitting crowded cells level by level. A host may be in several."""
+    """Add ``cell``, splitting the hosts and then any crowded cells. A host may be in several."""
     members = profiles.withColumn("cell", F.lit(0).cast("bigint"))
     for level in count():
         draw = F.xxhash64("host", "cell", F.lit(seed))
@@ -69,11 +70,13 @@ def _carve(profiles: DataFrame, cell_size: int, seed: int) -> DataFrame:
             F.min_by("profile", draw).alias("pivot"), F.count("*").alias("n")
         )
         in_lot_order = F.sort_array(F.collect_list(F.struct("lot", "pivot")))["pivot"]
-        needed = F.least(F.ceil(2 * overlap * F.sum("n") / cell_size), F.lit(_PIVOTS)).cast("int")
+        needed = F.least(F.ceil(2 * overlap * F.sum("n") / cell_size), F.lit(_PIVOTS))
+        needed = F.greatest(needed, F.lit(_LEAST_PARTS)).cast("int")
         cells = drawn.groupBy("cell").agg(
             F.slice(in_lot_order, 1, needed).alias("pivots"), F.sum("n").alias("n")
         )
-        crowded = materialize(cells.where(F.col("n") > cell_size).drop("n"), "pivots")
+        is_crowded = F.col("n") > (cell_size if level else 0)
+        crowded = materialize(cells.where(is_crowded).drop("n"), "pivots")
         if crowded.isEmpty():
             return members
 
@@ -154,4 +157,4 @@ def _true_radii(profiles: DataFrame, k: int) -> dict[str, float]:
 
 def _recall(neighbours: DataFrame, radii: dict[str, float]) -> float:
     probed = neighbours.where(F.col("host").isin(list(radii))).collect()
-    return float(np.mean([row.distance <= radii[row.host] + 1e-9 for row in probed]))
+    return float(np.mean([row.distance <= radii[row.host] + 1e-9 for row in probed] or [1]))
