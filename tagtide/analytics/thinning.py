@@ -1,20 +1,21 @@
 """Compressing series into flat runs with a guaranteed error."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import utc_day
 from tagtide.operators.ordered import BLOCK, with_block_context
 from tagtide.operators.settle import SERIES
+from tagtide.operators.shape import in_time_order
+from tagtide.runtime import new_folder, save
+
+CHUNK_POINTS = 1024
 
 # Decimal values that differ by exactly the allowed width must not be parted by binary error.
 _SLACK = 1e-8
-# Stands in for the block number in the lane where the ends of a day's blocks meet.
-_BLOCK_ENDS = -(2**50)
+_RUNS = "array<struct<first: int, last: int, low: double, high: double>>"
 
 
 def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
@@ -23,79 +24,104 @@ def flat_runs(points: DataFrame, error_share: float = 0.05) -> DataFrame:
     Near means within ``error_share`` of the day's value range. No two neighbouring runs could be
     joined, so there are fewer than twice as many as in the best possible cut.
 
-    Growing runs is sequential, so it happens per time block. Only the runs at the ends of the
-    blocks then meet, in one more lane per day, where those that fit are joined across blocks.
+    Growing runs is sequential, so it happens in short chunks, thousands of them in step. Only the
+    runs at the ends of the chunks are shuffled again, to be joined across chunks where they fit.
     """
-    day = F.unix_date(utc_day("start"))
-    whole_day = Window.partitionBy(*SERIES, day)
+    folder = new_folder(points.sparkSession, "runs")
+    runs = save(_chunk_runs(points, error_share), folder, partition_by="at_chunk_end")
+    joined = _join_ends(runs.where("at_chunk_end"))
+    return joined.unionByName(runs.where("NOT at_chunk_end").select(joined.columns)).select(
+        *SERIES,
+        "first_ts",
+        "last_ts",
+        "n_points",
+        (F.col("low") / 2 + F.col("high") / 2).alias("level"),
+    )
+
+
+def _chunk_runs(points: DataFrame, error_share: float) -> DataFrame:
+    whole_day = Window.partitionBy(*SERIES, utc_day("start"))
     day_range = F.max("high").over(whole_day) - F.min("low").over(whole_day)
     blocks = with_block_context(
         points.select(*SERIES, "ts", "value"),
         summary={"start": F.min("ts"), "low": F.min("value"), "high": F.max("value")},
-        context={"day": day, "width": 2 * error_share * day_range + _SLACK},
+        context={"width": 2 * error_share * day_range + _SLACK},
     )
-    single_points = blocks.select(
-        *SERIES,
-        "day",
-        "block",
-        "width",
-        F.unix_millis("ts").alias("first_ms"),
-        F.unix_millis("ts").alias("last_ms"),
-        F.lit(1).cast("bigint").alias("n_points"),
-        F.col("value").alias("low"),
-        F.col("value").alias("high"),
-        F.lit(True).alias("opens"),
-        F.lit(True).alias("closes"),
+    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("ts"))
+    chunks = (
+        blocks.withColumn("chunk", F.ceil(place / CHUNK_POINTS))
+        .groupBy(*BLOCK, "chunk")
+        .agg(in_time_order().alias("points"), F.max("width").alias("width"))
     )
-    at_block_end = F.col("opens") | F.col("closes")
-    block_runs = _grow(single_points, BLOCK)
-    lane = F.when(at_block_end, _BLOCK_ENDS).otherwise(F.col("block"))
-    runs = _grow(block_runs.withColumn("block", lane), [*BLOCK, "day"])
-    return runs.select(
+
+    @F.arrow_udf(_RUNS)
+    def grow(values: pa.Array, widths: pa.Array) -> pa.Array:
+        return _grow(values, values, None, widths)
+
+    first, last = F.col("first"), F.col("last")
+    return chunks.select("*", F.inline_outer(grow("points.value", "width"))).select(
         *SERIES,
-        F.timestamp_millis("first_ms").alias("first_ts"),
-        F.timestamp_millis("last_ms").alias("last_ts"),
-        "n_points",
-        (F.col("low") / 2 + F.col("high") / 2).alias("level"),
+        "width",
+        F.get("points", first)["ts"].alias("first_ts"),
+        F.get("points", last)["ts"].alias("last_ts"),
+        (last - first + 1).cast("bigint").alias("n_points"),
+        "low",
+        "high",
+        (first == 0).alias("opens_chunk"),
+        ((first == 0) | (last == F.size("points") - 1)).alias("at_chunk_end"),
     )
 
 
-def _grow(runs: DataFrame, lane: Sequence[str]) -> DataFrame:
-    """Join neighbouring runs within each lane, holding only one batch of a lane at a time."""
+def _join_ends(ends: DataFrame) -> DataFrame:
+    """Only a run that opens its chunk directly follows the end before it, and so may join that."""
+    end = F.struct("first_ts", "last_ts", "n_points", "low", "high", "opens_chunk")
+    days = ends.groupBy(*SERIES, utc_day("first_ts")).agg(
+        F.sort_array(F.collect_list(end)).alias("ends"), F.max("width").alias("width")
+    )
+
+    @F.arrow_udf(_RUNS)
+    def grow(lows: pa.Array, highs: pa.Array, may_join: pa.Array, widths: pa.Array) -> pa.Array:
+        return _grow(lows, highs, may_join, widths)
 
-    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        growing = []
-        for batch in batches:
-            joined = _join_neighbours(pd.concat([*growing, batch], ignore_index=True), list(lane))
-            yield joined.iloc[:-1]
-            growing = [joined.iloc[-1:]]
-        yield from growing
+    def add_points(total: Column, place: Column) -> Column:
+        return total + F.get("ends", place)["n_points"]
 
-    ordered = runs.repartition(*lane).sortWithinPartitions(*lane, "first_ms")
-    return ordered.mapInPandas(grow, runs.schema)
+    grown = F.inline_outer(grow("ends.low", "ends.high", "ends.opens_chunk", "width"))
+    no_points = F.lit(0).cast("bigint")
+    return days.select(*SERIES, "ends", grown).select(
+        *SERIES,
+        F.get("ends", "first")["first_ts"].alias("first_ts"),
+        F.get("ends", "last")["last_ts"].alias("last_ts"),
+        F.aggregate(F.sequence("first", "last"), no_points, add_points).alias("n_points"),
+        "low",
+        "high",
+    )
 
 
-def _join_neighbours(runs: pd.DataFrame, lane: list[str]) -> pd.DataFrame:
-    """Greedily join consecutive runs of a lane while their values span ``width`` at most.
+def _grow(lows: pa.Array, highs: pa.Array, may_join: pa.Array | None, widths: pa.Array) -> pa.Array:
+    """Greedily join the consecutive entries of each list while they span its width at most.
 
-    On the way in, ``opens`` allows a run to join the one before it. On the way out, ``opens`` and
-    ``closes`` mark the first and the last run of each lane.
+    Step n handles the n-th entry of all lists at once.
     """
-    new_lane = (runs[lane] != runs[lane].shift()).any(axis=1).to_numpy()
-    stands_apart = new_lane | ~runs["opens"]
-    starts, lowest, highest = [], 0.0, 0.0
-    for row, (apart, low, high, width) in enumerate(
-        zip(stands_apart, runs["low"], runs["high"], runs["width"])
-    ):
-        lowest, highest = min(lowest, low), max(highest, high)
-        if apart or highest - lowest > width:
-            starts.append(row)
-            lowest, highest = low, high
-    return runs.iloc[starts].assign(
-        last_ms=np.maximum.reduceat(runs["last_ms"].to_numpy(), starts),
-        n_points=np.add.reduceat(runs["n_points"].to_numpy(), starts),
-        low=np.minimum.reduceat(runs["low"].to_numpy(), starts),
-        high=np.maximum.reduceat(runs["high"].to_numpy(), starts),
-        opens=(new_lane & runs["opens"].to_numpy())[starts],
-        closes=np.append(new_lane[starts[1:]], True),
-    )
+    low, high, width = lows.flatten().to_numpy(), highs.flatten().to_numpy(), widths.to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(lows.value_lengths().to_numpy())])
+    opens = np.zeros(len(low), bool) if may_join is None else ~np.asarray(may_join.flatten())
+    at, stop = bounds[:-1], bounds[1:]
+    opens[at] = True
+    lowest, highest = low[at], high[at]
+    while len(at):
+        lowest, highest = np.minimum(lowest, low[at]), np.maximum(highest, high[at])
+        opens[at] = anew = opens[at] | (highest - lowest > width)
+        lowest, highest = np.where(anew, low[at], lowest), np.where(anew, high[at], highest)
+        goes_on = at + 1 < stop
+        at, stop, width, lowest, highest = (
+            each[goes_on] for each in (at + 1, stop, width, lowest, highest)
+        )
+
+    starts = np.flatnonzero(opens)
+    offsets = np.searchsorted(starts, bounds).astype(np.int32)
+    places = np.stack([starts, np.append(starts[1:], len(low)) - 1])
+    places = (places - np.repeat(bounds[:-1], np.diff(offsets))).astype(np.int32)
+    columns = [*places, np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)]
+    runs = pa.StructArray.from_arrays(columns, ["first", "last", "low", "high"])
+    return pa.ListArray.from_arrays(offsets, runs)
