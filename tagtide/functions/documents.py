@@ -2,12 +2,19 @@
 
 Documents are parsed to variants, which keep the JSON type of every field. A field of the wrong
 type therefore spoils only itself, and ``"12"`` can be told from ``12``.
+
+A variant cannot hold a repeated key. An array with one is therefore split into the texts of its
+elements, and only the element concerned is read another way: there the last of repeated fields
+counts, and a map keeps all its entries.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_NON_NUMBERS = "NaN|-?Infinity"
+# A code point that Unicode reserves for internal use.
+_MARK = "\ufdd0"
 
 
 def is_success(status: Column) -> Column:
@@ -24,19 +31,42 @@ def parse_whole(body: Column, data_type: str) -> Column:
     return F.try_element_at(entries, F.lit(-2))
 
 
-def array_elements(body: Column) -> Column:
-    """The elements of a complete JSON array as variants, null for any other body."""
-    return parse_whole(body, "array<variant>")
+def array_elements(
+    body: Column, schema: str = "metric string", inside: str | None = None
+) -> Column:
+    """The elements of a complete JSON array, null for any other body.
+
+    Each has its ``fields``, a struct of ``schema`` in which whatever does not fit is null, and its
+    ``source``. With ``inside``, the body is an object that has the array as that field.
+    """
+    if inside:
+        variants = F.try_variant_get(parse_whole(body, "variant"), f"$.{inside}", "array<variant>")
+        texts = parse_whole(_mark_strings(body), f"struct<{inside} array<string>>")[inside]
+    else:
+        variants = parse_whole(body, "array<variant>")
+        texts = parse_whole(_mark_strings(body), "array<string>")
+
+    def from_variant(element: Column) -> Column:
+        fields = F.try_variant_get(element, "$", f"struct<{schema}>")
+        return F.struct(fields.alias("fields"), element.alias("source"))
+
+    def from_text(text: Column) -> Column:
+        element, fields = parse_whole(text, "variant"), F.from_json(text, schema, _DIALECT)
+        lenient = F.struct(fields.alias("fields"), text.cast("variant").alias("source"))
+        return F.when(element.isNull(), lenient).otherwise(from_variant(element))
+
+    return F.coalesce(
+        F.transform(variants, from_variant), F.transform(F.transform(texts, _unmark), from_text)
+    )
 
 
-def field(document: Column, name: str, data_type: str = "variant") -> Column:
-    """One field of a JSON object, null if it is absent or does not convert."""
-    return F.try_variant_get(document, f"$.{name}", data_type)
+def _mark_strings(body: Column) -> Column:
+    """Spark puts quotes around a bare NaN when it copies JSON, so real such strings get a mark."""
+    return F.regexp_replace(body, f'"({_NON_NUMBERS})"', f'"$1{_MARK}"')
 
 
-def shaped(document: Column, schema: str) -> Column:
-    """A JSON object as a struct of ``schema``, in which whatever does not fit is null."""
-    return F.try_variant_get(document, "$", f"struct<{schema}>")
+def _unmark(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"({_NON_NUMBERS})"', "$1"), F.lit(_MARK))
 
 
 def as_text(value: Column) -> Column:

@@ -32,6 +32,18 @@ def or_empty(tags: Column) -> Column:
     return F.coalesce(tags, tag_map({}))
 
 
+def decoded_tags(tags: Column) -> Column:
+    """Tags as read from JSON: null is an empty map, and of a repeated key the last value counts."""
+    keys = F.map_keys(tags)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    without_repeats = F.map_from_entries(F.filter(F.map_entries(tags), is_last))
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, without_repeats).otherwise(or_empty(tags))
+
+
 def tag_map(values: Mapping[str, Column]) -> Column:
     """A tag map from one column per tag name."""
     pairs = [part for key in sorted(values) for part in (F.lit(key), values[key].cast("string"))]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.jobs.common import POINT_COLUMNS, SHARED_FOLDERS, tag_column
 from tagtide.operators.settle import with_series_key
 from tagtide.runtime import new_folder
-from tagtide.sources.csv_files import conform, read_csv, unpack_files
+from tagtide.sources.csv_files import read_csv, unpack_files
 from tagtide.sources.frames import FrameMapping
 from tagtide.sources.put_calls import call_writes, check_calls
 from tagtide.sources.quarantine import accepted, split_on_disk
@@ -35,7 +35,7 @@ def csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Unpack the meter uploads into a folder and read it as one typed table, a row per record."""
     out_dir = out_dir or new_folder(spark, "csv-load")
     folder = unpack_files(read_table(spark, data_dir, "meter_files"), f"{out_dir}/uploads")
-    return conform(read_csv(spark, folder, keep_text=["site", "meter", "comment"]), METER_SCHEMA)
+    return read_csv(spark, folder, declared=METER_SCHEMA)
 
 
 def csv_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,5 +7,7 @@ WITH lines AS (
     FROM lines WHERE trim(line) <> ''
 )
 SELECT try_strptime(cells[1], '%Y-%m-%d %H:%M:%S') AS taken_at, cells[2] AS site, cells[3] AS meter,
-    try_cast(cells[4] AS DOUBLE) AS kwh, try_cast(cells[5] AS INT) AS volts, cells[6] AS comment
+    try_cast(cells[4] AS DOUBLE) AS kwh,
+    if(regexp_full_match(cells[5], '\s*[+-]?[0-9]+\s*'), try_cast(cells[5] AS INT), NULL) AS volts,
+    cells[6] AS comment
 FROM records

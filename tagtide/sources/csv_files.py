@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.functions.columns import column
@@ -31,23 +30,22 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
-    keep_text: Sequence[str] = (),
+    declared: T.StructType | str | None = None,
     time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """Read CSV files with a header. A field that does not fit its column's type is null.
 
     Without a ``schema``, names come from the header and types are inferred, at the cost of one
-    more pass over the files. ``keep_text`` exempts columns, such as codes with leading zeros,
-    that may merely look like numbers. Times are UTC.
+    more pass over the files. One stray field widens a whole inferred column, and codes with leading
+    zeros look like numbers, so the columns that a consumer relies on can be ``declared``. Every
+    field is read from its own text, whatever other files hold. Times are UTC.
     """
     if schema is None:
         inferred = spark.read.options(timeZone="UTC").csv(
             path, inferSchema=True, timestampFormat=time_format, **_DIALECT
         )
-        types = {
-            field.name: T.StringType() if field.name in keep_text else field.dataType
-            for field in inferred.schema
-        }
+        fields = [*inferred.schema, *_as_struct(declared or T.StructType())]
+        types = {field.name: field.dataType for field in fields}
     else:
         types = {field.name: field.dataType for field in _as_struct(schema)}
     return read_csv_text(spark, path, list(types)).select(
@@ -55,27 +53,6 @@ def read_csv(
     )
 
 
-def conform(
-    records: DataFrame, schema: T.StructType | str, time_format: str = TIME_FORMAT
-) -> DataFrame:
-    """Bring inferred columns to the types a consumer relies on.
-
-    One stray field widens a whole inferred column; here it becomes a single null instead. Files
-    without even a header give an empty table.
-    """
-    if not records.columns:
-        return records.sparkSession.createDataFrame([], schema)
-    columns = []
-    for field in _as_struct(schema):
-        cell, found = column(field.name), records.schema[field.name].dataType
-        if isinstance(found, T.NumericType) and isinstance(field.dataType, T.NumericType):
-            cell = F.when(cell.try_cast(field.dataType) == cell, cell.try_cast(field.dataType))
-        elif found != field.dataType:
-            cell = _parse(cell.cast("string"), field.dataType, time_format)
-        columns.append(cell.alias(field.name))
-    return records.select(*columns)
-
-
 def _parse(text: Column, data_type: T.DataType, time_format: str) -> Column:
     if isinstance(data_type, T.TimestampType):
         return parse_time(text, time_format)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once
-from tagtide.functions.documents import array_elements, as_integer, as_number, as_text, shaped
-from tagtide.functions.tags import TAGS_TYPE, or_empty
+from tagtide.functions.documents import array_elements, as_integer, as_number, as_text
+from tagtide.functions.tags import TAGS_TYPE, decoded_tags
 from tagtide.functions.times import from_epoch
 
 POINT_SCHEMA = f"timestamp variant, metric variant, value variant, tags {TAGS_TYPE}"
@@ -18,7 +18,9 @@ def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
     ``source`` keeps the text of whatever was rejected. Other request columns are passed on.
     """
     passed_on = [name for name in requests.columns if name != body]
-    parsed = requests.select("*", evaluated_once(elements=array_elements(F.col(body))))
+    parsed = requests.select(
+        "*", evaluated_once(elements=array_elements(F.col(body), POINT_SCHEMA))
+    )
     unreadable = F.isnull("elements")
     elements = (
         parsed.where(unreadable | (F.size("elements") > 0))
@@ -31,7 +33,7 @@ def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
     )
 
-    decoded = elements.select("*", evaluated_once(point=shaped(F.col("element"), POINT_SCHEMA)))
+    decoded = elements.withColumn("point", F.col("element.fields"))
     strictly_typed = evaluated_once(
         metric=as_text(F.col("point.metric")),
         ts=from_epoch(as_integer(F.col("point.timestamp"))),
@@ -43,13 +45,14 @@ def body_writes(requests: DataFrame, body: str = "body") -> DataFrame:
         .when(F.isnull("ts"), "bad_timestamp")
         .when(F.isnull("value"), "bad_value")
     )
+    source = F.coalesce("source", F.col("element.source").cast("string"))
     return decoded.select("*", strictly_typed).select(
         *passed_on,
         "position",
         "metric",
-        or_empty(F.col("point.tags")).alias("tags"),
+        decoded_tags(F.col("point.tags")).alias("tags"),
         "ts",
         "value",
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("source", F.to_json("element"))).alias("source"),
+        F.when(reason.isNotNull(), source).alias("source"),
     )

@@ -6,16 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once
-from tagtide.functions.documents import (
-    array_elements,
-    as_number,
-    as_text,
-    field,
-    is_success,
-    parse_whole,
-    shaped,
-)
-from tagtide.functions.tags import TAGS_TYPE, or_empty
+from tagtide.functions.documents import array_elements, as_number, as_text, is_success
+from tagtide.functions.tags import TAGS_TYPE, decoded_tags, series_key
 from tagtide.functions.times import from_epoch, is_epoch
 from tagtide.operators.settle import settle, with_series_key
 
@@ -29,18 +21,17 @@ OUTPUT_SCHEMA = (
 
 def check_query_responses(responses: DataFrame) -> DataFrame:
     """Checked responses; ``elements`` holds the parsed body of a successful, complete array."""
-    return _check(responses, array_elements(F.col("body")))
+    return _check(responses, array_elements(F.col("body"), SERIES_SCHEMA))
 
 
 def check_expression_responses(responses: DataFrame) -> DataFrame:
     """Checked responses; ``elements`` holds the ``outputs`` of a successful, complete object."""
-    document = parse_whole(F.col("body"), "variant")
-    return _check(responses, field(document, "outputs", "array<variant>"))
+    return _check(responses, array_elements(F.col("body"), OUTPUT_SCHEMA, inside="outputs"))
 
 
 def _check(responses: DataFrame, elements: Column) -> DataFrame:
     succeeded = is_success(F.col("status"))
-    parsed = responses.select("*", evaluated_once(elements=F.when(succeeded, elements)))
+    parsed = responses.select("*", evaluated_once(elements=F.when(succeeded, elements["fields"])))
     reason = F.when(~succeeded, "failed_status").when(F.isnull("elements"), "unreadable_body")
     return parsed.withColumn("reason", reason)
 
@@ -51,11 +42,12 @@ def response_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",))
     Elements without a metric, such as a summary, are skipped, and so are entries whose key is no
     epoch or whose value is no number.
     """
-    elements = parsed.select(*keep, F.explode("elements").alias("element"))
+    names = evaluated_once(
+        metric=as_text(F.col("series.metric")), tags=decoded_tags(F.col("series.tags"))
+    )
     series = (
-        elements.select(*keep, evaluated_once(series=shaped(F.col("element"), SERIES_SCHEMA)))
-        .withColumn("metric", as_text(F.col("series.metric")))
-        .withColumn("tags", or_empty(F.col("series.tags")))
+        parsed.select(*keep, F.explode("elements").alias("series"))
+        .select("*", names)
         .where(F.isnotnull("metric"))
     )
     entries = with_series_key(series).select("*", F.explode("series.dps").alias("epoch", "number"))
@@ -74,27 +66,30 @@ def output_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",)) ->
     """One row per cell of the outputs of parsed expression responses, nulls included.
 
     A row of an output is a time and one value per series. The entry of ``meta`` whose ``index``
-    is that column gives the series' tags.
+    is that column gives the series' tags; a column without one has no tags.
     """
-    series = (
-        parsed.select(*keep, F.posexplode("elements").alias("output_no", "element"))
-        .select(*keep, "output_no", evaluated_once(output=shaped(F.col("element"), OUTPUT_SCHEMA)))
-        .select(*keep, "output_no", "output.id", "output.dps", F.inline("output.meta"))
-    )
-    entry = F.col("entry")
-    epoch_ms = F.get(entry, 0).try_cast("bigint")
+
+    def key_of(column: Column) -> Column:
+        place = F.array_position("output.meta.index", column).cast("int") - 1
+        return series_key(decoded_tags(F.get("output.meta", place)["tags"]))
+
+    widest = F.array_max(F.transform("output.dps", lambda entry: F.size(entry)))
+    epoch_ms = F.get("entry", 0).try_cast("bigint")
     return (
-        with_series_key(series)
-        .select("*", F.explode("dps").alias("entry"))
-        .where(F.col("index").between(1, F.size(entry) - 1) & is_epoch(epoch_ms))
+        parsed.select(*keep, F.posexplode("elements").alias("output_no", "output"))
+        .select("*", evaluated_once(keys=F.transform(F.sequence(F.lit(0), widest), key_of)))
+        .select(*keep, "output_no", "output.id", "keys", F.explode("output.dps").alias("entry"))
+        .where(is_epoch(epoch_ms))
+        .select("*", F.posexplode("entry").alias("series_no", "value"))
+        .where(F.col("series_no") > 0)
         .select(
             *keep,
             "output_no",
             "id",
-            F.col("index").alias("series_no"),
-            "series_key",
+            "series_no",
+            F.get("keys", "series_no").alias("series_key"),
             F.timestamp_millis(epoch_ms).alias("ts"),
-            F.get(entry, "index").alias("value"),
+            "value",
         )
     )
 
@@ -106,7 +101,7 @@ def collapse_outputs(parsed: DataFrame) -> DataFrame:
     sum skips nulls and is NaN if any term is. Nothing leaves its row, so there is no shuffle.
     """
     outputs = F.transform(
-        F.transform("elements", lambda element: shaped(element, OUTPUT_SCHEMA)),
+        "elements",
         lambda output: F.struct(
             output["id"].alias("id"),
             output["alias"].alias("alias"),
