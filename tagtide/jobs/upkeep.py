@@ -1,22 +1,38 @@
 """Jobs that write, merge, reload, thin out and audit the point store and its rollups."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
-from tagtide.functions.times import Moment, floor_time, instant, utc_day
+from tagtide.functions.times import DAY, FARTHEST_MS, Moment, epoch_ms, floor_time, instant, utc_day
 from tagtide.jobs.common import POINT_COLUMNS, SHARED_FOLDERS, all_points, finite_points, raw_writes
+from tagtide.operators.aggregate import without_tags
 from tagtide.operators.catalog import daily_inventory
+from tagtide.operators.downsample import downsample
+from tagtide.operators.joins import Lookup, salt_of
 from tagtide.operators.settle import SERIES, settle
-from tagtide.runtime import new_folder, spread
+from tagtide.runtime import materialize, new_folder, spread
+from tagtide.sources.put_calls import as_calls
 from tagtide.sources.quarantine import accepted
 from tagtide.sources.responses import check_query_responses, latest_answers, response_entries
 from tagtide.sources.tables import read_table
 from tagtide.store.compare import audit, with_action
 from tagtide.store.loads import load_calls
 from tagtide.store.points import PointStore
+from tagtide.store.relabel import Relabelling, relabel
 from tagtide.store.rollups import Rollups
 
+# Drops a closed data centre and mends the spellings of some collectors.
+CLEAN_NAMES = Relabelling(
+    delete=[{"dc": "dune"}],
+    metric_prefixes={"App.": "app."},
+    tag_keys={"Host": "host"},
+    tag_values={"dc": {"Alder": "alder"}, "iface": {"eth1": "eth0"}},
+)
+
 
 def store_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the write log by metric and day, and account for what each metric-day holds.
@@ -84,6 +100,53 @@ def store_retention(
     return store.read().select(*SERIES, "ts", "resolution", "n_points", "value")
 
 
+def store_compact(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_at: Moment = "2024-03-05",
+    n_loads: int = 8,
+) -> DataFrame:
+    """Upsert the log night by night, then merge the scattered files without changing a point."""
+    out_dir = out_dir or new_folder(spark, "store-compact")
+    store = PointStore(spark, f"{out_dir}/store")
+    nights = [epoch_ms(first_load_at) + night * DAY for night in range(n_loads - 1)]
+    for since_ms, until_ms in pairwise([-FARTHEST_MS, *nights, FARTHEST_MS]):
+        since, until = (F.timestamp_millis(F.lit(ms)) for ms in (since_ms, until_ms))
+        arrived = (F.col("received_at") >= since) & (F.col("received_at") < until)
+        store.upsert_writes(raw_writes(spark, data_dir).where(arrived), f"until{until_ms}")
+    store.table.compact()
+    files = Lookup(materialize(store.files_per_day(), "files"), ["metric", "day"])
+    points = files.attach(store.read().withColumn("day", utc_day()), salt_of("ts"))
+    return points.select(*POINT_COLUMNS, "n_files")
+
+
+def store_relabel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Relabelling = CLEAN_NAMES
+) -> DataFrame:
+    """Save the write log, then delete, rename and merge series throughout its history."""
+    out_dir = out_dir or new_folder(spark, "store-relabel")
+    store = PointStore(spark, f"{out_dir}/store")
+    store.upsert_writes(raw_writes(spark, data_dir), label="first-load")
+    relabel(store, rules)
+    return store.read().select(*POINT_COLUMNS, "n_merged")
+
+
+def preaggregate_write_back(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drop_tags: Sequence[str] = ("host", "job"),
+) -> DataFrame:
+    """Store the summed hourly peaks of every metric, without some tags, as ``<metric>.total``."""
+    out_dir = out_dir or new_folder(spark, "preaggregate-write-back")
+    totals = without_tags(downsample(finite_points(spark, data_dir), "1h", "max"), drop_tags)
+    calls = as_calls(totals.withColumn("metric", F.concat("metric", F.lit(".total"))))
+    store = PointStore(spark, f"{out_dir}/store", SHARED_FOLDERS)
+    load_calls(calls, store, f"{out_dir}/quarantine")
+    return store.read().select(*POINT_COLUMNS)
+
+
 def store_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count, per metric and day, the points that a remote store lost, added or changed."""
     out_dir = out_dir or new_folder(spark, "store-reconcile")

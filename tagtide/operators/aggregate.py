@@ -116,3 +116,10 @@ def grouped_and_merged_means(points: DataFrame, by: Sequence[str]) -> DataFrame:
 def add_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add all series per ``keys`` and time. Nulls are skipped, while a NaN makes the total NaN."""
     return series.groupBy(*keys, "ts").agg(F.sum("value").alias("value"))
+
+
+def without_tags(points: DataFrame, dropped: Sequence[str], aggregator: str = "sum") -> DataFrame:
+    """Remove the ``dropped`` tags, and combine at equal times the series that then are the same."""
+    tags = F.map_filter("tags", lambda key, _: ~key.isin(list(dropped)))
+    stripped, keys = points.withColumn("tags", tags), ["metric", "tags", "ts"]
+    return with_series_key(aggregate(stripped, keys, aggregator, "series_key"))

@@ -1,5 +1,7 @@
 """The JSON that a remote store takes in write requests and gives in query responses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def call_batches(valid_calls: DataFrame, size: int = BATCH_POINTS) -> DataFrame:
     def batch(first: Column) -> Column:
         positions = F.sequence(first, F.least(first + size, length) - 1)
         points = F.transform(
-            positions, lambda at: _point(epoch_at(at), parse_number(F.get("vals", at)))
+            positions, lambda at: _point(epoch_at(valid_calls, at), parse_number(F.get("vals", at)))
         )
         return F.struct(F.size(positions).alias("n_points"), F.to_json(points).alias("payload"))
 
@@ -70,12 +72,18 @@ def payload_writes(batches: DataFrame) -> DataFrame:
     return writes.select("metric", "tags", F.timestamp_millis("timestamp").alias("ts"), "value")
 
 
-def series_documents(points: DataFrame, size: int = DOCUMENT_POINTS) -> DataFrame:
-    """Each series and UTC day as ``{metric, tags, dps}`` documents of ``size`` points at most."""
+def series_documents(
+    points: DataFrame, size: int = DOCUMENT_POINTS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each series and UTC day as ``{metric, tags, dps}`` documents of ``size`` points at most.
+
+    ``by`` names further columns that tell series apart.
+    """
     dps = F.map_from_arrays(
         F.transform("points.ts", lambda ts: F.unix_millis(ts).cast("string")), "points.value"
     )
-    return chunk_series(points, size, daily=True).select(
+    return chunk_series(points, size, daily=True, series=[*by, *SERIES]).select(
+        *by,
         *SERIES,
         "day",
         F.col("chunk_no").cast("int").alias("doc_no"),

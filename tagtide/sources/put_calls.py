@@ -1,42 +1,53 @@
-"""Write calls: one series per row, with parallel lists of epochs and values as text."""
+"""Write calls: one series per row, with parallel lists of times and values.
+
+The times are epochs or datetimes, and the values are numbers or text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tagtide.functions.numbers import is_number_text, parse_number
-from tagtide.functions.tags import or_empty
-from tagtide.functions.times import from_epoch, is_epoch
+from tagtide.functions.tags import or_empty, tags_from_key
+from tagtide.functions.times import as_point_time
 from tagtide.operators.settle import settle
+from tagtide.operators.shape import chunk_series, parallel_arrays
+from tagtide.runtime import materialize
+
+CALL_POINTS = 1000
 
 
 def check_calls(calls: DataFrame) -> DataFrame:
-    """One checked row per call. A single fault makes the whole call invalid."""
-    n_times = F.size("timestamps")
+    """One checked row per call, with values as text. One fault makes the whole call invalid."""
+    n_times, time_type = F.size("timestamps"), calls.schema["timestamps"].dataType.elementType
+    are_times = F.forall("timestamps", lambda time: as_point_time(time, time_type).isNotNull())
     reason = (
         F.when(F.isnull("metric"), "no_metric")
         .when(F.isnull("vals"), "no_values")
         .when(F.isnull("timestamps"), "no_timestamps")
         .when((n_times > 0) & (n_times != F.size("vals")), "length_mismatch")
-        .when(~F.forall("timestamps", is_epoch), "bad_timestamp")
+        .when(~are_times, "bad_timestamp")
         .when(~F.forall("vals", is_number_text), "bad_value")
     )
-    return calls.dropDuplicates(["call_id"]).withColumn("reason", reason)
+    as_text = calls.withColumn("vals", F.col("vals").cast("array<string>"))
+    return as_text.dropDuplicates(["call_id"]).withColumn("reason", reason)
 
 
-def epoch_at(position: Column) -> Column:
-    """A call's epoch at a list position; without epochs, the call's time in milliseconds."""
-    return F.coalesce(F.get("timestamps", position), F.unix_millis("called_at"))
+def epoch_at(calls: DataFrame, position: Column) -> Column:
+    """A call's epoch at a list position. Datetimes, and the call's own time, are milliseconds."""
+    has_epochs = isinstance(calls.schema["timestamps"].dataType.elementType, IntegralType)
+    given = [F.get("timestamps", position)] if has_epochs else []
+    return F.coalesce(*given, F.unix_millis(_time_at(calls, position)))
 
 
 def call_writes(valid_calls: DataFrame) -> DataFrame:
     """One write per value of each call, with its ``call_id`` and list ``position``."""
-    listed = from_epoch(F.get("timestamps", "position"))
     return valid_calls.select("*", F.posexplode("vals").alias("position", "text")).select(
         "call_id",
         "position",
         "metric",
         or_empty(F.col("tags")).alias("tags"),
-        F.coalesce(listed, "called_at").alias("ts"),
+        _time_at(valid_calls, F.col("position")).alias("ts"),
         parse_number(F.col("text")).alias("value"),
     )
 
@@ -44,3 +55,21 @@ def call_writes(valid_calls: DataFrame) -> DataFrame:
 def call_points(valid_calls: DataFrame) -> DataFrame:
     """The points that the calls leave: the latest call wins, then the last list position."""
     return settle(call_writes(valid_calls), ["call_id", "position"])
+
+
+def as_calls(points: DataFrame, size: int = CALL_POINTS) -> DataFrame:
+    """Write calls of up to ``size`` datetimes and values that would store ``points``."""
+    calls = parallel_arrays(chunk_series(points, size)).select(
+        F.monotonically_increasing_id().alias("call_id"),
+        F.current_timestamp().alias("called_at"),
+        "metric",
+        tags_from_key().alias("tags"),
+        "timestamps",
+        "vals",
+    )
+    return materialize(calls, "calls")
+
+
+def _time_at(calls: DataFrame, position: Column) -> Column:
+    time_type = calls.schema["timestamps"].dataType.elementType
+    return F.coalesce(as_point_time(F.get("timestamps", position), time_type), "called_at")

@@ -7,11 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tagtide.jobs import expressions, ingest, querying
-from tagtide.sources.csv_files import conform, read_csv
+from tagtide.remote.payloads import call_batches
+from tagtide.remote.send_log import delivered_per_metric, triage
+from tagtide.sources import responses
+from tagtide.sources.csv_files import read_csv
 from tagtide.sources.frames import FrameMapping, frame_to_points
 from tagtide.sources.put_bodies import body_writes
+from tagtide.sources.put_calls import call_points, check_calls
+from tagtide.sources.quarantine import accepted
 from tagtide.sources.tables import read_table
-from tests.rows import START, curve, frame, tuples
+from tests.rows import START, at, curve, frame, tuples
+
+EPOCH = int(START.timestamp())
 
 
 @pytest.fixture
@@ -24,10 +31,19 @@ def boats(tmp_path):
 
 
 def test_csv_types_are_inferred_whatever_the_quoting(spark, boats):
-    records = read_csv(spark, boats, keep_text=["hull.code"])
+    records = read_csv(spark, boats, declared="`hull.code` string")
     assert [kind for _, kind in records.dtypes] == ["int", "string", "double", "string"]
     assert tuples(records, "*") == [(1998, "007", 7.5, 'two "masts", red'), (2004, "011", 9, None)]
-    assert tuples(conform(records, "built double, length int")) == [(1998, None), (2004, 9)]
+    declared = read_csv(spark, boats, declared="built double, length int")
+    assert tuples(declared, "built", "length") == [(1998, None), (2004, 9)]
+
+
+@pytest.mark.parametrize("elsewhere", ["231", "231.5", "n/a"])
+def test_a_field_does_not_depend_on_other_files(spark, tmp_path, elsewhere):
+    (tmp_path / "a.csv").write_text("id,volts,kwh\n1,230.0,3.5f\n2,230,3.5\n")
+    (tmp_path / "b.csv").write_text(f"id,volts,kwh\n3,{elsewhere},{elsewhere}\n")
+    records = read_csv(spark, str(tmp_path), declared="volts int, kwh double")
+    assert tuples(records)[:2] == [(1, None, None), (2, 230, 3.5)]
 
 
 def test_a_given_schema_replaces_inference(spark, boats):
@@ -109,3 +125,70 @@ def test_rejected_elements_keep_their_text(spark, made_up_dir):
     ]
     assert found[5] == (3, 5, "bad_metric", "5")
     assert found[-2:] == [(3, 8, None, None), (7, None, "unreadable_body", "busy")]
+
+
+def test_a_repeated_key_spoils_no_write_request(spark):
+    # The body is made up for the test.
+    body = f"""[
+        {{"timestamp": {EPOCH}, "metric": "m", "value": NaN}},
+        {{"timestamp": {EPOCH + 1}, "metric": "old", "metric": "m", "value": NaN,
+          "tags": {{"k": "a", "j": "NaN", "k": "b"}}}},
+        {{"timestamp": {EPOCH + 2}, "metric": "m", "value": "NaN"}}, 5, null]"""
+    requests = frame(spark, "put_bodies", [(1, START, body), (2, START, body[:-1])])
+    checked = body_writes(requests)
+    assert tuples(accepted(checked), "ts", "metric", "value", "tags") == [
+        (0, "m", "NaN", []),
+        (1, "m", "NaN", [("j", "NaN"), ("k", "b")]),
+    ]
+    reasons = [reason for *_, reason in tuples(checked, "request_id", "position", "reason")]
+    assert reasons == [None, None, "bad_value", "bad_metric", "bad_metric", "unreadable_body"]
+
+    log = frame(spark, "send_log", [])
+    assert tuples(delivered_per_metric(requests, log), "metric", "points") == [("m", 3)]
+    outcomes = tuples(triage(requests, log, 5), "n_points", "outcome")
+    assert outcomes == [(5, "resent"), (None, "unreadable")]
+
+
+def test_of_a_repeated_time_in_a_response_the_largest_value_counts(spark):
+    dps = f'"{EPOCH}": 1, "{EPOCH}": 7, "{EPOCH}": 2, "{EPOCH + 1}": NaN, "{EPOCH + 1}": "9"'
+    body = f'[{{"metric": "a", "dps": {{{dps}}}}}, {{"metric": "b", "dps": {{"{EPOCH}": 3}}}}]'
+    parsed = responses.check_query_responses(
+        frame(spark, "query_responses", [(1, START, 200, body)])
+    )
+    found = responses.latest_answers(responses.response_entries(parsed))
+    assert tuples(found, "metric", "ts", "value") == [("a", 0, 7), ("a", 1, "NaN"), ("b", 0, 3)]
+
+
+@pytest.mark.parametrize(
+    ("rest", "second_key"),
+    [
+        ("", "{}"),
+        (', "meta": []', "{}"),
+        (', "meta": [{"index": 2, "tags": {"k": "v"}}]', '{"k":"v"}'),
+        (', "id": "e", "meta": [{"index": 2, "tags": {"k": "u", "k": "v"}}]', '{"k":"v"}'),
+    ],
+)
+def test_every_cell_of_an_expression_response_is_read(spark, rest, second_key):
+    body = f'{{"outputs": [{{"id": "e", "dps": [[{EPOCH}000, 1, 2.5], [{EPOCH}500, NaN]]{rest}}}]}}'
+    answers = frame(spark, "expr_responses", [(1, START, 200, body), (2, START, 200, body[:-1])])
+    parsed = responses.check_expression_responses(answers)
+    assert tuples(responses.output_entries(parsed), "ts", "series_no", "series_key", "value") == [
+        (0, 1, "{}", 1),
+        (0, 2, second_key, 2.5),
+        (0.5, 1, "{}", "NaN"),
+    ]
+    collapsed = responses.collapsed_rows(responses.collapse_outputs(parsed))
+    assert curve(collapsed) == {0: 3.5, 0.5: "NaN"}
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_write_calls_take_datetimes_and_numbers(spark, kind):
+    schema = "call_id long, called_at timestamp, metric string, tags map<string,string>,"
+    times = [at(0.0019), at(5 - EPOCH)]
+    calls = [(1, START, "m", None, times, [1.5, 1e300]), (2, START, "m", None, [None], [1.0])]
+    checked = check_calls(
+        frame(spark, f"{schema} timestamps array<{kind}>, vals array<double>", calls)
+    )
+    assert tuples(checked, "call_id", "reason") == [(1, None), (2, "bad_timestamp")]
+    assert curve(call_points(accepted(checked))) == {0.001: 1.5, 5 - EPOCH: 1e300}
+    assert f'"timestamp":{EPOCH}001' in call_batches(accepted(checked)).first().payload
