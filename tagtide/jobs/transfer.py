@@ -1,18 +1,35 @@
 """Jobs that exchange points with a remote store.
 
-Each takes the sender or fetcher to use. By default they rehearse against a stand-in that fails in
-a known pattern; pass a method of :class:`tagtide.remote.http.HttpStore` to reach a real store.
+Each takes the sender or the store to use. By default they rehearse against a stand-in; pass a
+:class:`tagtide.remote.http.HttpStore`, or its ``put`` method, to reach a real store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tagtide.functions.times import Moment, TimeRange
-from tagtide.jobs.common import NOW, POINT_COLUMNS, WEEK_START, finite_points
+from pyspark.sql import functions as F
+
+from tagtide.functions.times import Moment, TimeRange, instant
+from tagtide.jobs.common import (
+    NOW,
+    POINT_COLUMNS,
+    SHARED_FOLDERS,
+    WEEK_START,
+    finite_points,
+    raw_writes,
+)
+from tagtide.operators.settle import usable_points
 from tagtide.remote.delivery import deliver_calls, deliver_points
-from tagtide.remote.fetching import fetch_points, over_range
+from tagtide.remote.fetching import (
+    RemoteStore,
+    TagSplit,
+    fetch_points,
+    list_metrics,
+    over_range,
+    with_sizes,
+)
+from tagtide.remote.mirror import Mirror
 from tagtide.remote.payloads import call_batches, series_documents
 from tagtide.remote.send_log import delivered_per_metric, resume_delivery
-from tagtide.remote.sending import Retry, Sender
+from tagtide.remote.sending import INSTALMENTS, Retry, Sender
 from tagtide.remote.standins import NO_PAUSE, FolderStore, ReluctantReceiver
 from tagtide.runtime import materialize, new_folder
 from tagtide.sources.put_calls import check_calls
@@ -23,6 +40,8 @@ WILLING = ReluctantReceiver(lambda batch: 0)
 FAILS_BY_BATCH = ReluctantReceiver(lambda batch: batch["batch_no"] % 7)
 FAILS_BY_CALL = ReluctantReceiver(lambda batch: (batch["call_points"] + batch["batch_no"]) % 7)
 
+BY_ROLE = TagSplit("role", ["web", "db"])
+
 
 def put_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the valid write calls into request bodies, and write these as text, one per line."""
@@ -47,12 +66,13 @@ def put_deliver(
     out_dir: str | None = None,
     sender: Sender = FAILS_BY_CALL,
     retry: Retry = NO_PAUSE,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Send the valid write calls in batches with retries, and tell each call how it fared."""
     out_dir = out_dir or new_folder(spark, "put-deliver")
     checked = materialize(check_calls(read_table(spark, data_dir, "put_calls")), "checked-calls")
     calls = set_aside(checked, f"{out_dir}/quarantine")
-    return deliver_calls(calls, sender, f"{out_dir}/receipts", retry)
+    return deliver_calls(calls, sender, f"{out_dir}/receipts", retry, instalments=instalments)
 
 
 def points_deliver(
@@ -61,10 +81,12 @@ def points_deliver(
     out_dir: str | None = None,
     sender: Sender = FAILS_BY_BATCH,
     retry: Retry = NO_PAUSE,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Copy all usable points to a remote store. Run again with the same ``out_dir`` to resume."""
     out_dir = out_dir or new_folder(spark, "points-deliver")
-    receipts = deliver_points(finite_points(spark, data_dir), sender, f"{out_dir}/receipts", retry)
+    points = finite_points(spark, data_dir)
+    receipts = deliver_points(points, sender, f"{out_dir}/receipts", retry, instalments=instalments)
     return receipts.drop("digest", "accepted", "payload")
 
 
@@ -74,11 +96,12 @@ def delivery_resume(
     out_dir: str | None = None,
     sender: Sender = WILLING,
     retry: Retry = NO_PAUSE,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Pick up a stopped delivery from its log, sending only the requests that are still owed."""
     out_dir = out_dir or new_folder(spark, "delivery-resume")
     requests, log = (read_table(spark, data_dir, name) for name in ("put_bodies", "send_log"))
-    return resume_delivery(requests, log, sender, out_dir, retry)
+    return resume_delivery(requests, log, sender, out_dir, retry, instalments)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +116,35 @@ def remote_fetch(
     out_dir: str | None = None,
     start: Moment = WEEK_START,
     now: Moment = NOW,
+    remote: RemoteStore | None = None,
+    split: TagSplit | None = BY_ROLE,
 ) -> DataFrame:
-    """Publish the usable points as a stand-in store and fetch the week back from it in slices."""
+    """Fetch the week of every metric that a remote store lists, in parallel slices."""
     out_dir = out_dir or new_folder(spark, "remote-fetch")
-    store = FolderStore.publish(finite_points(spark, data_dir), f"{out_dir}/remote")
-    wanted = over_range(store.metrics(spark), TimeRange.of(start, "now", now))
-    return fetch_points(wanted, store).select(*POINT_COLUMNS)
+    remote = remote or FolderStore.publish(finite_points(spark, data_dir), f"{out_dir}/remote")
+    wanted = over_range(list_metrics(spark, remote.suggest), TimeRange.of(start, "now", now))
+    sized = with_sizes(wanted, remote.query, split)
+    return fetch_points(sized, remote.query, split=split).select(*POINT_COLUMNS)
+
+
+def remote_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: Moment = WEEK_START,
+    first_run_at: Moment = "2024-03-08",
+    now: Moment = NOW,
+    remote: RemoteStore | None = None,
+    split: TagSplit | None = BY_ROLE,
+) -> DataFrame:
+    """Copy the history of a remote store's metrics, found by name lookup, and catch up later.
+
+    The stand-in store holds, at each run, the writes that had arrived by then.
+    """
+    out_dir = out_dir or new_folder(spark, "remote-mirror")
+    mirror = Mirror(spark, f"{out_dir}/store", start, layout=SHARED_FOLDERS)
+    for run_at in (first_run_at, now):
+        arrived = raw_writes(spark, data_dir).where(F.col("received_at") < instant(run_at))
+        store = remote or FolderStore.publish(usable_points(arrived), new_folder(spark, "remote"))
+        mirror.catch_up(store, run_at, split)
+    return mirror.read().select(*POINT_COLUMNS, "run_no")

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import salt_of
 from tagtide.operators.settle import SERIES
 from tagtide.remote.payloads import BATCH_POINTS, call_batches, series_batches
-from tagtide.remote.sending import Retry, Sender, send
-from tagtide.runtime import materialize
+from tagtide.remote.sending import INSTALMENTS, Retry, Sender, in_instalments, send
 from tagtide.store.table import Table, latest_per
 
 _OUTCOME = "digest bigint, attempts int, status int, accepted boolean, payload string"
@@ -47,7 +45,11 @@ class Receipts:
         return self.table.read()
 
     def deliver(
-        self, batches: DataFrame, sender: Sender, retry: Retry = Retry(), instalments: int = 1
+        self,
+        batches: DataFrame,
+        sender: Sender,
+        retry: Retry = Retry(),
+        instalments: int = INSTALMENTS,
     ) -> None:
         """Send the batches that have no saved success yet, and save their receipts.
 
@@ -57,8 +59,9 @@ class Receipts:
         done = self.read().where("accepted").select(*identity)
         owed = batches.withColumn("digest", F.xxhash64("payload")).join(done, identity, "left_anti")
         unless_accepted = F.when(~F.col("accepted"), F.col("payload"))
-        for due in _in_instalments(owed, instalments):
-            self.table.append(send(due, sender, retry).withColumn("payload", unless_accepted))
+        for due in in_instalments(owed, "digest", instalments):
+            receipts = send(due, sender, retry).withColumn("payload", unless_accepted)
+            self.table.append(receipts, compact=False)
 
     def retry_failed(self, sender: Sender, retry: Retry = Retry()) -> None:
         """Give the batches that used up their attempts another run, from their kept payloads."""
@@ -66,20 +69,13 @@ class Receipts:
         self.deliver(failed, sender, retry)
 
 
-def _in_instalments(batches: DataFrame, count: int) -> list[DataFrame]:
-    if count == 1:
-        return [batches]
-    saved = materialize(batches, "owed-batches")
-    return [saved.where(salt_of("digest", count) == number) for number in range(count)]
-
-
 def deliver_points(
     points: DataFrame,
     sender: Sender,
     receipts_path: str,
     retry: Retry = Retry(),
     size: int = BATCH_POINTS,
-    instalments: int = 1,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Copy points to a remote store, series by series; return one receipt per batch."""
     receipts = Receipts.of_series(points.sparkSession, receipts_path)
@@ -93,10 +89,11 @@ def deliver_calls(
     receipts_path: str,
     retry: Retry = Retry(),
     size: int = BATCH_POINTS,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Send write calls to a remote store; return what became of each call's points."""
     receipts = Receipts.of_calls(valid_calls.sparkSession, receipts_path)
-    receipts.deliver(call_batches(valid_calls, size), sender, retry)
+    receipts.deliver(call_batches(valid_calls, size), sender, retry, instalments)
 
     totals = {
         "points": F.sum("n_points"),

@@ -1,15 +1,21 @@
-"""Reading a remote store from the executors, in parallel slices of metric and time."""
+"""Reading a remote store from the executors, in parallel slices of metric, time and tag."""
 
-from collections.abc import Callable, Iterator
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.functions.tags import TagFilter, alternatives, tag_map
+from tagtide.functions.tags import TagFilter, alternatives, tag, tag_map
 from tagtide.functions.times import TimeRange, duration_ms
+from tagtide.operators.catalog import SUGGESTION_LIMIT
 from tagtide.remote.sending import Retry, succeeded
+from tagtide.runtime import materialize
 from tagtide.sources.responses import check_query_responses, response_entries
 
 # Takes a JSON request and gives the HTTP status and body. OSError means that there was no answer.
@@ -20,14 +26,52 @@ SLICE_POINTS = 20_000
 # The aggregator that asks a store for each series as it is.
 UNAGGREGATED = "none"
 
+# The most requests that a lost task has to make again.
+TASK_REQUESTS = 200
+
 _FLUSH_BYTES = 4 * 2**20
+# A size is estimated from one part in so many of the range.
+_PROBE_PARTS = 500
+
+
+class RemoteStore(Protocol):
+    """The two fetchers that reading a whole store takes."""
+
+    def suggest(self, request: str) -> tuple[int, str]:
+        """Answer ``{"type": "metrics", "q": prefix, "max": limit}`` with an array of names."""
+
+    def query(self, request: str) -> tuple[int, str]:
+        """Answer a plain query."""
+
+
+@dataclass(frozen=True)
+class TagSplit:
+    """How to divide the series of a busy metric among requests, by the values of one tag.
+
+    Each of the ``groups`` is a filter such as ``"a|b"``. Two further requests take the series with
+    any other value and those without the tag, so the groups need not be complete.
+    """
+
+    key: str
+    groups: Sequence[str | Sequence[str]]
+
+    def filters(self) -> list[str]:
+        """The store's filter for each share."""
+        listed = ["|".join(alternatives(group)) for group in self.groups]
+        return [*listed, f"not_literal_or({'|'.join(listed)})", "not_key()"]
+
+    def share(self) -> Column:
+        """The number of the share to which a series belongs."""
+        tests = [tag(self.key).isin(alternatives(group)) for group in self.groups]
+        tests += [tag(self.key).isNotNull(), F.lit(True)]
+        return F.coalesce(*[F.when(test, number) for number, test in enumerate(tests)])
 
 
 def ask(requests: DataFrame, fetcher: Fetcher, retry: Retry = Retry()) -> DataFrame:
     """Put each row's ``request`` to the remote store; add its last ``status`` and ``body``.
 
-    Requests are tiny and their answers large, so they are dealt out evenly to all cores rather
-    than by size, and answers are handed back a few megabytes at a time.
+    Requests are tiny and their answers large, so they are dealt out by number rather than by size,
+    and answers are handed back a few megabytes at a time.
     """
 
     def ask_all(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +89,49 @@ def ask(requests: DataFrame, fetcher: Fetcher, retry: Retry = Retry()) -> DataFr
 
     schema = StructType([*requests.schema, *StructType.fromDDL("status int, body string")])
     cores = requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(cores).mapInArrow(ask_all, schema)
+    requests = materialize(requests, "requests")
+    n_tasks = max(cores, math.ceil(requests.count() / TASK_REQUESTS))
+    return requests.repartition(n_tasks).mapInArrow(ask_all, schema)
+
+
+def list_metrics(
+    spark: SparkSession,
+    lookup: Fetcher,
+    prefixes: Sequence[str] = ("",),
+    limit: int = SUGGESTION_LIMIT,
+    retry: Retry = Retry(),
+) -> DataFrame:
+    """Every ``metric`` of a remote store that starts with one of the ``prefixes``.
+
+    A task looks each prefix up. An answer of ``limit`` names may have been cut short, so it is
+    asked for again with a higher limit. A lookup that fails or cannot be read fails the job.
+    """
+    if limit < 1:
+        raise ValueError("the limit must be positive")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                names = _all_names(prefixes[number], limit, lookup, retry)
+                yield pa.record_batch({"metric": pa.array(names, pa.string())})
+
+    tasks = spark.range(len(prefixes), numPartitions=max(len(prefixes), 1))
+    return materialize(tasks.mapInArrow(look_up, "metric string").distinct(), "metrics")
+
+
+def _all_names(prefix: str, limit: int, lookup: Fetcher, retry: Retry) -> list[str]:
+    while True:
+        request = json.dumps({"type": "metrics", "q": prefix, "max": limit})
+        status, body = _ask_one(request, lookup, retry)
+        try:
+            names = json.loads(body or "") if succeeded(status) else None
+        except ValueError:
+            names = None
+        if not isinstance(names, list) or not all(isinstance(name, str) for name in names):
+            raise OSError(f"lookup failed (status {status}): {request}")
+        if len(names) < limit:
+            return names
+        limit *= 8
 
 
 def _ask_one(request: str, fetcher: Fetcher, retry: Retry) -> tuple[int | None, str | None]:
@@ -106,22 +192,49 @@ def fetch_points(
     tags: TagFilter | None = None,
     longest_slice: str = "1d",
     retry: Retry = Retry(),
+    split: TagSplit | None = None,
 ) -> DataFrame:
     """The remote store's unaggregated points for distinct rows of ``metric`` and range.
 
     :func:`over_range` adds the range. If ``wanted`` has an ``n_points`` estimate, busy metrics get
-    shorter slices, so that no answer is much larger than :data:`SLICE_POINTS`. A slice that fails
-    or cannot be read fails the job; it is never mistaken for an empty one.
+    shorter slices, so that no answer is much larger than :data:`SLICE_POINTS`, and only they are
+    ``split`` by tag. A slice that fails or cannot be read fails the job; it is never mistaken for
+    an empty one.
     """
-    length = F.lit(duration_ms(longest_slice)).cast("bigint")
+    filters = {key: F.lit("|".join(alternatives(values))) for key, values in (tags or {}).items()}
+    if split and split.key in filters:
+        raise ValueError(f"cannot both filter and split by {split.key}")
+    length, is_busy = F.lit(duration_ms(longest_slice)).cast("bigint"), F.lit(True)
     if "n_points" in wanted.columns:
         ms_per_point = F.try_divide(F.col("end_ms") - F.col("start_ms") + 1, "n_points")
+        is_busy = ms_per_point * SLICE_POINTS < length
         length = F.least(length, F.ceil(ms_per_point * SLICE_POINTS))
-    filters = {key: F.lit("|".join(alternatives(values))) for key, values in (tags or {}).items()}
-    request = query_request(F.lit(UNAGGREGATED), tag_map(filters))
-    requests = cut_into_slices(wanted, length).select(*SLICE, request.alias("request"))
 
-    answers = check_query_responses(ask(requests, fetcher, retry))
+    slices, asked = cut_into_slices(wanted, length), tag_map(filters)
+    shares = F.lit(split.filters() if split else []).cast("array<string>")
+    slices = slices.select("*", F.posexplode_outer(F.when(is_busy, shares)).alias("share", "text"))
+    if split:
+        narrowed = tag_map(filters | {split.key: F.col("text")})
+        asked = F.when(F.isnotnull("share"), narrowed).otherwise(asked)
+    request = query_request(F.lit(UNAGGREGATED), asked).alias("request")
+
+    answers = check_query_responses(ask(slices.select(*SLICE, "share", request), fetcher, retry))
     failure = F.format_string("slice failed (%s, status %s): %s", "reason", "status", "request")
     elements = F.when(F.isnull("reason"), F.col("elements")).otherwise(F.raise_error(failure))
-    return within_slice(response_entries(answers.withColumn("elements", elements), SLICE))
+    entries = response_entries(answers.withColumn("elements", elements), [*SLICE, "share"])
+    if split:
+        entries = entries.where(F.isnull("share") | (F.col("share") == split.share()))
+    return within_slice(entries).drop("share")
+
+
+def with_sizes(
+    wanted: DataFrame, fetcher: Fetcher, split: TagSplit | None = None, retry: Retry = Retry()
+) -> DataFrame:
+    """Add an estimate of ``n_points`` to one range per metric, by fetching a sliver of each."""
+    length = F.col("end_ms") - F.col("start_ms")
+    middle = F.col("start_ms") + F.floor(length / 2)
+    slivers = wanted.withColumns(
+        {"start_ms": middle, "end_ms": middle + F.floor(length / _PROBE_PARTS)}
+    )
+    found = fetch_points(slivers, fetcher, retry=retry, split=split).groupBy("metric")
+    return wanted.join(found.agg((F.count("*") * _PROBE_PARTS).alias("n_points")), "metric", "left")

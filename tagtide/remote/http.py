@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from tagtide.remote.sending import Attempt
 
-# The store's endpoints for writes, plain queries and expression queries.
+# The store's endpoints for writes, plain queries, expression queries and name lookups.
 PUT_PATH = "/api/put"
 QUERY_PATH = "/api/query"
 EXPRESSION_PATH = "/api/query/exp"
+SUGGEST_PATH = "/api/suggest"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,10 @@ class HttpStore:
         """Ask one expression query."""
         return self._post(EXPRESSION_PATH, request)
 
+    def suggest(self, request: str) -> tuple[int, str]:
+        """Ask one name lookup."""
+        return self._post(SUGGEST_PATH, request)
+
     def _post(self, endpoint: str, body: str) -> tuple[int, str]:
         request = urllib.request.Request(
             self.url.rstrip("/") + endpoint, body.encode(), {"Content-Type": "application/json"}

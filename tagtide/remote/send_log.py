@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once
-from tagtide.functions.documents import array_elements, field, is_success
-from tagtide.remote.sending import Retry, Sender, send
-from tagtide.runtime import save
+from tagtide.functions.documents import array_elements, is_success
+from tagtide.remote.sending import INSTALMENTS, Retry, Sender, in_instalments, send
+from tagtide.runtime import save_once
+from tagtide.store.table import Table
 
-_LOG_COLUMNS = ["request_id", "attempt", "status", "took_ms"]
+_LOG = "request_id bigint, attempt int, status int, took_ms int"
 
 
 def _per_request(log: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def delivered_per_metric(requests: DataFrame, log: DataFrame) -> DataFrame:
         "delivered", F.explode(array_elements(F.col("body"))).alias("element")
     )
     totals = (
-        offered.groupBy(field(F.col("element"), "metric", "string").alias("metric"))
+        offered.groupBy(F.col("element.fields.metric").alias("metric"))
         .agg(F.count("*").alias("points"), F.count_if("delivered").alias("success"))
         .where(F.isnotnull("metric"))
     )
@@ -59,23 +60,39 @@ def triage(requests: DataFrame, log: DataFrame, max_attempts: int) -> DataFrame:
 
 
 def resume_delivery(
-    requests: DataFrame, log: DataFrame, sender: Sender, out_dir: str, retry: Retry = Retry()
+    requests: DataFrame,
+    log: DataFrame,
+    sender: Sender,
+    out_dir: str,
+    retry: Retry = Retry(),
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Send, unchanged, the requests that a stopped delivery still owes; report on all of them.
 
     ``<out_dir>/send_log`` gets the old and the new attempts and is the log for the next restart.
     ``<out_dir>/requests`` has one folder per outcome, which sets the unreadable and the exhausted
     requests aside with their bodies.
+
+    Attempts are saved after each of the ``instalments``. If this run is stopped too, run it again
+    with the same input and ``out_dir``; it repeats one instalment at most.
     """
     is_settled = F.col("outcome").isin("delivered", "empty")
     open_body = F.when(~is_settled, F.col("body"))
     sorted_out = triage(requests, log, retry.attempts).withColumn("body", open_body)
-    saved = save(sorted_out, f"{out_dir}/requests", partition_by="outcome")
+    saved = save_once(sorted_out, out_dir, "requests", partition_by="outcome")
 
-    owed = saved.where(F.col("outcome") == "resent").withColumnRenamed("body", "payload")
-    new_attempts = send(owed, sender, retry).select("request_id", F.inline("tries"))
-    old_attempts = log.select(*_LOG_COLUMNS).distinct()
-    new_log = save(old_attempts.unionByName(new_attempts), f"{out_dir}/send_log")
+    new_attempts = Table(requests.sparkSession, f"{out_dir}/new_attempts", _LOG)
+    owed = (
+        saved.where(F.col("outcome") == "resent")
+        .join(new_attempts.read(), "request_id", "left_anti")
+        .withColumnRenamed("body", "payload")
+    )
+    for due in in_instalments(owed, "request_id", instalments):
+        new_attempts.append(send(due, sender, retry).select("request_id", F.inline("tries")))
+    attempts = new_attempts.read()
+    new_log = save_once(
+        attempts.union(log.select(attempts.columns).distinct()), out_dir, "send_log"
+    )
 
     return saved.join(_per_request(new_log), "request_id", "left").select(
         "request_id",

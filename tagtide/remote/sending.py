@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tagtide.functions.documents import is_success
+from tagtide.operators.joins import salt_of
+from tagtide.runtime import Files, new_folder, save
+
+# The number of parts in which a delivery saves its progress, unless it is told otherwise.
+INSTALMENTS = 4
 
 _TRIES_DDL = "array<struct<attempt int, status int, took_ms int>>"
 _TRIES_ARROW = pa.list_(pa.struct(dict.fromkeys(["attempt", "status", "took_ms"], pa.int32())))
@@ -73,6 +78,16 @@ def send(batches: DataFrame, sender: Sender, retry: Retry = Retry()) -> DataFram
     )
 
 
+def in_instalments(batches: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    """Deal ``batches`` by their ``key`` into ``count`` saved parts, and give those with rows."""
+    if count < 1:
+        raise ValueError("a delivery has at least one instalment")
+    folder = new_folder(batches.sparkSession, "instalments")
+    saved = save(batches.withColumn("instalment", salt_of(key, count)), folder, "instalment")
+    for name in sorted(Files(batches.sparkSession, folder).glob("instalment=*")):
+        yield saved.where(F.col("instalment") == int(name.partition("=")[2])).drop("instalment")
+
+
 def _send_one(row: dict, sender: Sender, retry: Retry) -> list[tuple[int, int | None, int]]:
     tries = []
     for number in retry.numbers(row.get("attempts_before", 0)):

@@ -7,10 +7,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY
+from tagtide.operators.catalog import SUGGESTION_LIMIT
 from tagtide.remote.sending import Attempt, Retry
 
 ACCEPTED = 204
@@ -35,7 +36,7 @@ class ReluctantReceiver:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """A fetcher that answers requests for unaggregated series from a shared Parquet folder."""
+    """A store in a shared Parquet folder that answers name lookups and requests for raw series."""
 
     path: str
 
@@ -55,27 +56,35 @@ class FolderStore:
             "shard", "day", "metric", "ms"
         )
         ordered.write.option("parquet.block.size", 2**20).partitionBy("shard", "day").parquet(path)
+        saved = points.sparkSession.read.schema(_MIRROR_SCHEMA).parquet(path)
+        saved.select("metric").distinct().write.parquet(f"{path}/names")
         return cls(path)
 
-    def metrics(self, spark: SparkSession) -> DataFrame:
-        """The store's metrics, with their ``n_points``."""
-        rows = spark.read.schema(_MIRROR_SCHEMA).parquet(self.path)
-        return rows.groupBy("metric").agg(F.count("*").alias("n_points"))
+    def suggest(self, request: str) -> tuple[int, str]:
+        """The first metric names with a prefix."""
+        asked = json.loads(request)
+        names = pq.read_table(f"{self._root}/names")["metric"].to_pylist()
+        found = sorted(name for name in names if name.startswith(asked.get("q", "")))
+        return 200, json.dumps(found[: asked.get("max", SUGGESTION_LIMIT)])
 
-    def __call__(self, request: str) -> tuple[int, str]:
+    def query(self, request: str) -> tuple[int, str]:
+        """The series of a metric that match the tags, within an inclusive range."""
         asked = json.loads(request)
         answer = []
         for sub_query in asked["queries"]:
             metric, wanted = sub_query["metric"], sub_query["tags"]
             for key, dps in self._series(metric, asked["start"], asked["end"]).items():
                 tags = json.loads(key)
-                if all(tags.get(name) in values.split("|") for name, values in wanted.items()):
+                if all(_passes(tags.get(name), test) for name, test in wanted.items()):
                     answer.append({"metric": metric, "tags": tags, "dps": dps})
         return 200, json.dumps(answer)
 
+    @property
+    def _root(self) -> str:
+        return self.path.replace("s3a://", "s3://")
+
     def _series(self, metric: str, start_ms: int, end_ms: int) -> dict[str, dict[int, float]]:
-        root = self.path.replace("s3a://", "s3://")
-        shard = f"{root}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
+        shard = f"{self._root}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
         filters = [("metric", "=", metric), ("ms", ">=", start_ms), ("ms", "<=", end_ms)]
         series = defaultdict(dict)
         for day in range(start_ms // DAY, end_ms // DAY + 1):
@@ -92,3 +101,11 @@ class FolderStore:
             for key, ms, value in zip(*rows.to_pydict().values()):
                 series[key][ms] = value
         return series
+
+
+def _passes(value: str | None, test: str) -> bool:
+    if test == "not_key()":
+        return value is None
+    if test.startswith("not_literal_or("):
+        return value not in test.removeprefix("not_literal_or(")[:-1].split("|")
+    return value in test.split("|")

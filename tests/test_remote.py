@@ -1,20 +1,26 @@
 """Sending and fetching, with senders and fetchers that need no server."""
 
+import hashlib
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from tagtide.functions.times import TimeRange
+from tagtide.jobs import transfer
+from tagtide.jobs.plain_sql import plain_sql
 from tagtide.plans.saved_queries import check_saved_queries
-from tagtide.remote import pushdown, sending
+from tagtide.remote import fetching, pushdown, sending
 from tagtide.remote.delivery import Receipts, deliver_points
-from tagtide.remote.fetching import fetch_points, over_range
+from tagtide.remote.fetching import TagSplit, fetch_points, list_metrics, over_range
 from tagtide.remote.http import HttpStore
+from tagtide.remote.mirror import Mirror
 from tagtide.remote.send_log import resume_delivery
 from tagtide.remote.standins import NO_PAUSE, FolderStore
 from tagtide.sources.responses import (
@@ -23,6 +29,8 @@ from tagtide.sources.responses import (
     collapsed_documents,
 )
 from tagtide.sources.tables import read_table
+from tagtide.store.table import Table
+from tests.compare import assert_same_rows, duck
 from tests.rows import DAY, HOUR, at, curve, frame, points, series, tuples
 
 START_MS = int(at(0).timestamp()) * 1000
@@ -86,6 +94,39 @@ def test_a_second_restart_sends_nothing(spark, made_up_dir, tmp_path, wire):
     assert "tired" in exhausted.first().body
 
 
+@pytest.mark.parametrize(
+    ("name", "receiver"),
+    [
+        ("points_deliver", transfer.FAILS_BY_BATCH),
+        ("put_deliver", transfer.FAILS_BY_CALL),
+        ("delivery_resume", transfer.WILLING),
+    ],
+)
+def test_a_stopped_delivery_repeats_one_instalment_at_most(
+    spark, sample_dir, tmp_path, wire, monkeypatch, name, receiver
+):
+    def sender(attempt):
+        if (status := receiver(attempt)) == 204:
+            with open(wire / str(os.getpid()), "a") as accepted:
+                print(hashlib.sha256(repr(attempt.batch).encode()).hexdigest(), file=accepted)
+        return status
+
+    def send_but_stop_before_saving(table, rows, **options):
+        if len(table.commits()) == 2:
+            rows.collect()
+            raise RuntimeError("stopped")
+        return append(table, rows, **options)
+
+    append, job = Table.append, getattr(transfer, name)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "append", send_but_stop_before_saving)
+        job(spark, sample_dir, f"{tmp_path}/job", sender)
+    found = job(spark, sample_dir, f"{tmp_path}/job", sender).toArrow()
+    assert_same_rows(found, duck(sample_dir).sql(plain_sql(name)).to_arrow_table())
+    times_sent = Counter(line for file in wire.iterdir() for line in file.read_text().split())
+    assert 0 < times_sent.total() - len(times_sent) < 0.4 * len(times_sent)
+
+
 def test_pauses_double_and_earlier_attempts_count(monkeypatch):
     pauses = []
     monkeypatch.setattr(sending.time, "sleep", pauses.append)
@@ -102,7 +143,7 @@ def test_fetching_does_not_depend_on_the_slices(spark, tmp_path, length):
     store = FolderStore.publish(points(spark, rows), str(tmp_path / "remote"))
     metrics = frame(spark, "metric string", [("größe",), ("absent",)])
     wanted = over_range(metrics, TimeRange.of(at(0), at(3 * DAY)))
-    assert curve(fetch_points(wanted, store, {"dc": "a|c"}, length)) == inside
+    assert curve(fetch_points(wanted, store.query, {"dc": "a|c"}, length)) == inside
 
 
 @pytest.mark.parametrize("answer", [(503, "[]"), (200, '[{"metric": "m"'), (200, None)])
@@ -112,6 +153,62 @@ def test_a_failed_slice_is_an_error(spark, answer):
         fetch_points(wanted, lambda request: answer, retry=NO_PAUSE).count()
 
 
+def test_a_busy_metric_is_split_by_tag_without_losing_or_doubling_a_series(spark, tmp_path, wire):
+    tag_sets = [{"dc": "a"}, {"dc": "b"}, {"dc": "c"}, {"dc": "unlisted"}, {}]
+    rows = [(metric, tags, n, n) for metric in ("busy", "quiet") for n, tags in enumerate(tag_sets)]
+    store = FolderStore.publish(points(spark, rows), str(tmp_path / "remote"))
+
+    def fetcher(request):
+        (wire / uuid.uuid4().hex).write_text(json.loads(request)["queries"][0]["metric"])
+        return store.query(request)
+
+    sizes = frame(spark, "metric string, n_points long", [("busy", 10_000), ("quiet", None)])
+    wanted = over_range(sizes, TimeRange.of(at(0), at(HOUR - 0.001)))
+    found = fetch_points(wanted, fetcher, split=TagSplit("dc", ["a|b", "b|c"]))
+    assert tuples(found, "metric", "value") == [(row[0], row[3]) for row in rows]
+    assert Counter(file.read_text() for file in wire.iterdir()) == {"busy": 4, "quiet": 1}
+
+
+def test_tasks_are_sized_by_the_number_of_requests(spark):
+    requests = spark.range(20 * fetching.TASK_REQUESTS).selectExpr("string(id) AS request")
+    assert fetching.ask(requests, lambda request: (200, "")).rdd.getNumPartitions() == 20
+
+
+def test_all_metrics_are_listed_whatever_the_limit(spark, tmp_path):
+    names = sorted(["", "größe", *(f"m{n}" for n in range(14))])
+    store = FolderStore.publish(points(spark, [(n, {}, 0, 1) for n in names]), f"{tmp_path}/remote")
+    assert tuples(list_metrics(spark, store.suggest, ["", "m"], limit=2)) == list(zip(names))
+
+
+@pytest.mark.parametrize("answer", [(503, "[]"), (200, '["m"'), (200, '{"error": 1}')])
+def test_a_failed_lookup_is_an_error(spark, answer):
+    with pytest.raises(Exception, match="lookup failed"):
+        list_metrics(spark, lambda request: answer, retry=NO_PAUSE)
+
+
+def test_a_mirror_asks_only_for_what_is_new_and_survives_a_stop(spark, tmp_path):
+    first = series("a", {0: 1, 5 * HOUR: 1})
+    second = series("a", {0: 2, 5 * HOUR: 2, 7 * HOUR: 2}) + series("b", {1: 2})
+    early, late = (
+        FolderStore.publish(
+            points(spark, rows), f"{tmp_path}/{len(rows)}"
+        ) for rows in (first, second)
+    )
+    mirror = Mirror(spark, f"{tmp_path}/mirror", at(0))
+    mirror.catch_up(early, at(6 * HOUR))
+    broken = SimpleNamespace(suggest=late.suggest, query=lambda request: (500, ""))
+    with pytest.raises(Exception, match="slice failed"):
+        mirror.catch_up(broken, at(8 * HOUR), retry=NO_PAUSE)
+    for remote in (late, broken):
+        mirror.catch_up(remote, at(8 * HOUR))
+    assert tuples(mirror.read(), "metric", "ts", "value", "run_no") == [
+        ("a", 0, 1, 1),
+        ("a", 5 * HOUR, 2, 2),
+        ("a", 7 * HOUR, 2, 2),
+        ("b", 1, 2, 2),
+    ]
+
+
 def test_remote_aggregates_are_gathered_and_rates_reach_across_slices(spark, tmp_path):
     def careless_store(request):
         """Answers with all its points, whatever range is asked for."""
