@@ -1,9 +1,9 @@
 """Exact percentiles for groups of any size.
 
 Spark's own exact percentile gathers a whole group in one task. Here only small groups are
-gathered. For a crowded group, a first pass finds with a bounded sketch a narrow *bracket* of
-values that must contain each wanted rank. The second pass only counts the values on either side
-and gathers those strictly inside, under a thousandth of the group, which pins the rank exactly.
+gathered. A count finds the crowded ones, and only for those a bounded sketch finds a narrow
+*bracket* of values that must contain each wanted rank. The last pass counts the values on either
+side and gathers those strictly inside, under a thousandth of the group, which pins the rank.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -43,7 +43,7 @@ def with_percentiles(
     fingerprint = {name: F.xxhash64(F.lit(name), *parts, *map(F.isnull, keys)) for name in _GROUP}
     marked = rows.withColumns({**fingerprint, "_value": value})
     salted = marked.withColumn("_salt", salt_of(identity, _SALTS))
-    bracketed = salted.join(_brackets(marked, list(shares.values())), [*_GROUP, "_salt"], "left")
+    bracketed = salted.join(_brackets(salted, list(shares.values())), [*_GROUP, "_salt"], "left")
 
     small_values = F.collect_list(F.when(F.isnull("_brackets"), F.col("_value")))
     tallied = bracketed.groupBy(*_GROUP, *keys).agg(
@@ -59,22 +59,22 @@ def with_percentiles(
     return tallied.select(*keys, *others, *percentiles)
 
 
-def _brackets(marked: DataFrame, shares: Sequence[float]) -> DataFrame:
+def _brackets(salted: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For crowded groups only: one bracket per share, copied to every salt."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("bigint"))).alias("_salt")
+    sizes = salted.groupBy(*_GROUP).agg(F.count("_value").alias("n"))
+    crowded = sizes.where(F.col("n") > CROWDED_GROUP).select(*_GROUP, every_salt)
     edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-_MARGIN, _MARGIN)]
-    sketched = marked.groupBy(*_GROUP).agg(
-        F.count("_value").alias("n"),
-        F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("edges"),
+    sketched = (
+        salted.join(crowded, [*_GROUP, "_salt"], "left_semi")
+        .groupBy(*_GROUP)
+        .agg(F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("edges"))
     )
     brackets = [
         F.struct(F.col("edges")[i].alias("low"), F.col("edges")[i + 1].alias("high"))
         for i in range(0, len(edges), 2)
     ]
-    return sketched.where(F.col("n") > CROWDED_GROUP).select(
-        *_GROUP,
-        F.array(*brackets).alias("_brackets"),
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("bigint"))).alias("_salt"),
-    )
+    return sketched.select(*_GROUP, F.array(*brackets).alias("_brackets"), every_salt)
 
 
 def _tally(bracket: Column) -> Column:
