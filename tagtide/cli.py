@@ -6,24 +6,32 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.times import TIME_FORMAT, TimeRange, epoch_ms
 from tagtide.jobs.registry import all_jobs
 from tagtide.operators import catalog
-from tagtide.operators.shape import TIME_STYLES
+from tagtide.operators.shape import TIME_STYLES, style_times
 from tagtide.plans import expression_query, series_query
+from tagtide.plans.exports import write_json
 from tagtide.remote.delivery import deliver_points
-from tagtide.remote.fetching import fetch_points, over_range
+from tagtide.remote.fetching import TagSplit, fetch_points, list_metrics, over_range
 from tagtide.remote.http import HttpStore
+from tagtide.remote.mirror import Mirror
+from tagtide.remote.sending import INSTALMENTS
 from tagtide.sources.csv_files import read_csv
 from tagtide.sources.frames import FrameMapping
 from tagtide.sources.period_tables import read_period_files
 from tagtide.store import loads
+from tagtide.store import relabel as migration
 from tagtide.store.points import Layout, PointStore
 
 Arguments = argparse.Namespace
 
+_JSON_HELP = "write the result to this new folder as documents of metric, tags and dps"
+_SPLIT_HELP = "divide each request by a tag, e.g. dc=a|b,c"
+
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made job over a folder of input tables."""
@@ -33,8 +41,10 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     for name, text in settings.items():
         if name not in parameters:
             raise ValueError(f"{args.job} has no {name}; it takes {', '.join(parameters)}")
-        if parameters[name].annotation is int:
+        if parameters[name].annotation in (int, int | None):
             settings[name] = int(text)
+        elif parameters[name].annotation == Sequence[str]:
+            settings[name] = text.split(",")
     return job(spark, args.data_dir, **settings)
 
 
@@ -68,19 +78,24 @@ def read(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read(args.metric, dict(args.tag), args.start, args.end, args.now)
 
 
-def query(spark: SparkSession, args: Arguments) -> DataFrame:
+def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Answer sub-queries like '{"metric": "cpu", "tags": {"dc": "a|b"}, "aggregator": "sum"}'."""
-    answers = series_query.query(
-        _usable(spark, args), args.sub_query, args.start, args.end, args.now
-    )
-    return (series_query.merged if args.merge else series_query.as_series)(answers, args.times)
+    sub_queries = [series_query.SubQuery.of(each) for each in args.sub_query]
+    points = _usable(spark, args, [each.metric for each in sub_queries])
+    answers = series_query.query(points, sub_queries, args.start, args.end, args.now)
+    if args.json:
+        return write_json(answers, args.json)
+    if args.merge:
+        return series_query.merged(answers, args.times)
+    return (series_query.as_series if args.arrays else style_times)(answers, args.times)
 
 
-def expression(spark: SparkSession, args: Arguments) -> DataFrame:
+def expression(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Evaluate arithmetic such as 'share=100 * m1 / m2' over operands given as JSON."""
+    operands = [expression_query.as_selector(each) for each in args.operand]
     outputs = expression_query.query_expressions(
-        _usable(spark, args),
-        args.operand,
+        _usable(spark, args, [each.metric for each in operands]),
+        operands,
         dict(args.expression),
         aggregator=args.aggregator,
         start=args.start,
@@ -90,7 +105,12 @@ def expression(spark: SparkSession, args: Arguments) -> DataFrame:
         downsampler=args.downsample,
         on=args.on,
     )
-    return expression_query.force_single_series(outputs) if args.single_series else outputs
+    if args.single_series:
+        totals = expression_query.force_single_series(outputs)
+        outputs = totals.withColumn("series_key", F.lit("{}"))
+    if args.json:
+        return write_json(outputs.withColumn("metric", F.col("id")), args.json, by="id")
+    return outputs
 
 
 def suggest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -101,17 +121,36 @@ def suggest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def push(spark: SparkSession, args: Arguments) -> DataFrame:
     """Send stored points to a remote store; run it again with the same receipts to resume."""
-    return deliver_points(_usable(spark, args), HttpStore(args.url).put, args.receipts)
+    points, sender = _usable(spark, args), HttpStore(args.url).put
+    return deliver_points(points, sender, args.receipts, instalments=args.instalments)
 
 
 def pull(spark: SparkSession, args: Arguments) -> None:
-    """Fetch metrics from a remote store into a point store."""
-    metrics = spark.createDataFrame([(name,) for name in set(args.metrics)], "metric string")
+    """Fetch some metrics, or all that it lists, from a remote store into a point store."""
+    remote = HttpStore(args.url)
+    named = spark.createDataFrame([(name,) for name in set(args.metrics)], "metric string")
+    metrics = named if args.metrics else list_metrics(spark, remote.suggest)
     wanted = over_range(metrics, TimeRange.of(args.start, args.end, args.now))
-    fetched = fetch_points(wanted, HttpStore(args.url).query, dict(args.tag), args.slice)
+    fetched = fetch_points(wanted, remote.query, dict(args.tag), args.slice, split=args.split)
     _target(spark, args).upsert(fetched)
 
 
+def mirror(spark: SparkSession, args: Arguments) -> None:
+    """Bring a point store up to date with all metrics of a remote store; run it regularly."""
+    start = epoch_ms(args.start, args.now)
+    copy = Mirror(spark, args.store, start, args.overlap, _target(spark, args).layout)
+    copy.catch_up(HttpStore(args.url), epoch_ms(args.end, args.now), args.split)
+
+
+def relabel(spark: SparkSession, args: Arguments) -> None:
+    """Migrate a store by rules like '{"delete": [{"dc": "a"}], "tag_keys": {"Host": "host"}}'."""
+    try:
+        rules = migration.Relabelling(**args.rules)
+    except TypeError as error:
+        raise ValueError(f"not a set of rules: {args.rules!r}") from error
+    migration.relabel(PointStore.existing(spark, args.store), rules, args.label)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a store's scattered upserts, and print the folders that it no longer needs."""
     store = PointStore.existing(spark, args.store)
@@ -122,11 +161,11 @@ def compact(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
-def _usable(spark: SparkSession, args: Arguments) -> DataFrame:
-    points = PointStore.existing(spark, args.store).read(
-        start=args.start, end=args.end, now=args.now
-    )
-    return points.where(is_finite())
+def _usable(
+    spark: SparkSession, args: Arguments, metrics: Sequence[str] | None = None
+) -> DataFrame:
+    store = PointStore.existing(spark, args.store)
+    return store.read(metrics, None, args.start, args.end, args.now).where(is_finite())
 
 
 def _target(spark: SparkSession, args: Arguments) -> PointStore:
@@ -141,6 +180,11 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _tag_split(text: str) -> TagSplit:
+    key, groups = _assignment(text)
+    return TagSplit(key, groups.split(","))
+
+
 def _add_range(parser: argparse.ArgumentParser, start: str | None) -> None:
     bound = "an ISO time, an epoch, 'now' or e.g. '6h-ago'"
     parser.add_argument("--start", default=start, help=bound)
@@ -179,6 +223,10 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         "--thin-out-before", help="keep only hourly means before this time"
     )
 
+    parser = command(relabel, "store")
+    parser.add_argument("rules", type=json.loads)
+    parser.add_argument("--label", help="a name under which the migration runs only once")
+
 
 def _add_query_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     parser = command(read, "store")
@@ -188,7 +236,10 @@ def _add_query_commands(command: Callable[..., argparse.ArgumentParser]) -> None
 
     parser = command(query, "store")
     parser.add_argument("sub_query", type=json.loads, nargs="+")
-    parser.add_argument("--merge", action="store_true", help="add all result series into one")
+    form = parser.add_mutually_exclusive_group()
+    form.add_argument("--merge", action="store_true", help="add all result series into one")
+    form.add_argument("--arrays", action="store_true", help="give one row per result series")
+    form.add_argument("--json", help=_JSON_HELP)
     parser.add_argument("--times", choices=TIME_STYLES, default="datetime")
     _add_range(parser, series_query.DEFAULT_START)
 
@@ -202,6 +253,7 @@ def _add_query_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     parser.add_argument("--downsample", nargs="+", help="INTERVAL AGGREGATOR [FILL]")
     parser.add_argument("--on", nargs="+", help="the tags on which operands match")
     parser.add_argument("--single-series", action="store_true", help="add up each output's series")
+    parser.add_argument("--json", help=_JSON_HELP)
     _add_range(parser, expression_query.DEFAULT_START)
 
     parser = command(suggest, "store")
@@ -211,11 +263,22 @@ def _add_query_commands(command: Callable[..., argparse.ArgumentParser]) -> None
 
 
 def _add_remote_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    _add_range(command(push, "store", "url", "receipts"), None)
+    parser = command(push, "store", "url", "receipts")
+    parser.add_argument(
+        "--instalments", type=int, default=INSTALMENTS, help="how often to save the progress"
+    )
+    _add_range(parser, None)
+
+    parser = command(mirror, "url")
+    _add_target(parser)
+    parser.add_argument("--overlap", default="1h", help="how far to go back behind the last run")
+    parser.add_argument("--split", type=_tag_split, help=_SPLIT_HELP)
+    _add_range(parser, "1w-ago")
 
     parser = command(pull, "url")
     _add_target(parser)
-    parser.add_argument("metrics", nargs="+")
+    parser.add_argument("metrics", nargs="*")
+    parser.add_argument("--split", type=_tag_split, help=_SPLIT_HELP)
     _add_tag_filter(parser)
     parser.add_argument("--slice", default="1h", help="the time covered by one request")
     _add_range(parser, series_query.DEFAULT_START)

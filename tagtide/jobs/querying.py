@@ -9,6 +9,7 @@ from tagtide.jobs.common import (
     WEEK_START,
     all_points,
     finite_points,
+    raw_writes,
     tag_column,
 )
 from tagtide.operators import aggregate
@@ -16,6 +17,7 @@ from tagtide.operators.downsample import downsample
 from tagtide.operators.interpolate import sum_interpolated
 from tagtide.operators.select import select_points
 from tagtide.operators.shape import style_times
+from tagtide.plans.exports import read_json, write_json
 from tagtide.plans.saved_queries import answer_saved_queries, check_saved_queries
 from tagtide.plans.series_query import DEFAULT_START, SubQuery, as_series, merged, query
 from tagtide.runtime import new_folder
@@ -55,6 +57,25 @@ def query_merged(
     return merged(query(finite_points(spark, data_dir), sub_queries, start, now=now))
 
 
+def query_aligned_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: Moment = WEEK_START,
+    now: Moment = NOW,
+) -> DataFrame:
+    """Export load, traffic and memory curves as JSON, interpolating hosts whose clocks differ."""
+    out_dir = out_dir or new_folder(spark, "query-aligned-export")
+    sub_queries = [
+        SubQuery("cpu.user", {}, "avg", by=["dc"], align="linear"),
+        SubQuery("net.in", {}, "sum", rate=True, by=["role"], align="linear"),
+        SubQuery("mem.used", {}, "max", by=["rack"], align="linear"),
+    ]
+    answers = query(finite_points(spark, data_dir), sub_queries, start, now=now)
+    write_json(answers, f"{out_dir}/documents")
+    return read_json(spark, f"{out_dir}/documents").select("query_index", *POINT_COLUMNS)
+
+
 def query_last_hour(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """The total of every metric over the hour up to ``now``, with times as epochs."""
     last_hour = TimeRange.of(DEFAULT_START, "now", now)
@@ -69,7 +90,8 @@ def saved_queries_run(
     out_dir = out_dir or new_folder(spark, "saved-queries-run")
     checked = check_saved_queries(read_table(spark, data_dir, "saved_queries"), now)
     runnable = set_aside(checked, f"{out_dir}/skipped")
-    answers = answer_saved_queries(finite_points(spark, data_dir), runnable)
+    points, log = finite_points(spark, data_dir), raw_writes(spark, data_dir)
+    answers = answer_saved_queries(points, runnable, series=log)
     return answers.select("query_id", "series_key", "ts", "value")
 
 

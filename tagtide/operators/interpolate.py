@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import count_up_to
 from tagtide.functions.tags import has_tags, tag, tag_map
-from tagtide.functions.times import duration_ms
+from tagtide.functions.times import HOUR, duration_ms
+from tagtide.operators.aggregate import aggregate
+from tagtide.operators.joins import salt_of, salted_join
 from tagtide.operators.ordered import BLOCK_MS, with_previous
 from tagtide.operators.settle import with_series_key
+from tagtide.runtime import materialize
 
 # A closed segment must leave nothing behind, but (a + b) - b is not a in floating point. Each
 # coefficient is therefore split into multiples of these powers of two, which add exactly, and a
@@ -24,6 +28,7 @@ _GRIDS = (2.0**20, 2.0**-10)
 _SLOPE = [f"slope{i}" for i in range(len(_GRIDS) + 1)]
 _INTERCEPT = [f"intercept{i}" for i in range(len(_GRIDS) + 1)]
 _LINE = ["n_open", *_SLOPE, *_INTERCEPT]
+_FROM_SUMS = {"sum": "value", "avg": "value / n_series", "count": "double(n_series)"}
 
 
 def resample(points: DataFrame, every: str, longest_gap: str) -> DataFrame:
@@ -59,10 +64,8 @@ def sum_interpolated(
     The running sum restarts every ``block_ms``, which bounds the rows of a task. A segment opens
     once in each block that it crosses, so choose longer blocks for series with very long steps.
     """
-    group = F.struct("metric", *[tag(key).alias(f"tag{i}") for i, key in enumerate(by)])
-    linked = with_previous(points.where(has_tags(by)).withColumn("group", group))
     merged = (
-        _events(linked, block_ms)
+        _events(_linked_in_groups(points, by), block_ms)
         .groupBy("group", "block", "offset")
         .agg(*[F.sum(name).alias(name) for name in ["n_own", "own", *_LINE]])
     )
@@ -75,8 +78,7 @@ def sum_interpolated(
     swept = merged.withColumns({name: F.sum(name).over(so_far) for name in _LINE})
     line = sum(map(F.col, _INTERCEPT)) + sum(map(F.col, _SLOPE)) * F.col("offset")
     summed = swept.where(F.col("n_own") > 0).select(
-        "group.metric",
-        tag_map({key: F.col(f"group.tag{i}") for i, key in enumerate(by)}).alias("tags"),
+        *_group_names(by),
         F.timestamp_millis(F.col("block") * block_ms + F.col("offset")).alias("ts"),
         (F.col("n_own") + F.col("n_open")).alias("n_series"),
         (F.col("own") + F.when(F.col("n_open") > 0, line).otherwise(0.0)).alias("value"),
@@ -84,6 +86,67 @@ def sum_interpolated(
     return with_series_key(summed)
 
 
+def aggregate_aligned(
+    points: DataFrame, aggregator: str, by: Sequence[str] = (), block_ms: int = HOUR
+) -> DataFrame:
+    """Like :func:`sum_interpolated` under any aggregator, as points.
+
+    Sums, means and counts come from the running sum. The others need every series at every time
+    of its group. A series finds those times by binary search in the group's list for a block of
+    ``block_ms``, so the work is proportional to the contributions and splits by series.
+    """
+    if aggregator in _FROM_SUMS:
+        totals = sum_interpolated(points, by)
+        return totals.withColumn("value", F.expr(_FROM_SUMS[aggregator])).drop("n_series")
+
+    end = F.unix_millis("ts")
+    begin = F.coalesce(F.unix_millis("prev_ts"), end - 1)
+    blocks = F.sequence(F.floor((begin + 1) / block_ms), F.floor(end / block_ms))
+    segment = F.struct(begin.alias("begin"), end.alias("end"), "prev_value", "value")
+    segments = materialize(
+        _linked_in_groups(points, by)
+        .withColumn("block", F.explode(blocks))
+        .groupBy("group", "block", "series_key")
+        .agg(F.collect_list(segment).alias("segments")),
+        "segments",
+    )
+    times = (
+        segments.select("group", "block", F.explode("segments.end").alias("ms"))
+        .where(F.floor(F.col("ms") / block_ms) == F.col("block"))
+        .groupBy("group", "block")
+        .agg(F.sort_array(F.collect_set("ms")).alias("times"))
+    )
+
+    def read_off(line: Column) -> Column:
+        def at(ms: Column) -> Column:
+            share = (ms - line["begin"]) / (line["end"] - line["begin"])
+            between = line["prev_value"] + (line["value"] - line["prev_value"]) * share
+            value = F.when(ms == line["end"], line["value"]).otherwise(between)
+            return F.struct(F.timestamp_millis(ms).alias("ts"), value.alias("value"))
+
+        before, through = (
+            count_up_to(F.col("times"), line[edge], block_ms.bit_length())
+            for edge in ("begin", "end")
+        )
+        return F.transform(F.slice("times", before + 1, through - before), at)
+
+    shares = salted_join(segments, times, ["group", "block"], salt_of("series_key")).select(
+        "group", "series_key", F.inline(F.flatten(F.transform("segments", read_off)))
+    )
+    combined = aggregate(shares, ["group", "ts"], aggregator, "series_key")
+    return with_series_key(combined.select(*_group_names(by), "ts", "value"))
+
+
+def _linked_in_groups(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    group = F.struct("metric", *[tag(key).alias(f"tag{i}") for i, key in enumerate(by)])
+    return with_previous(points.where(has_tags(by)).withColumn("group", group))
+
+
+def _group_names(by: Sequence[str]) -> list[Column]:
+    tags = tag_map({key: F.col(f"group.tag{i}") for i, key in enumerate(by)})
+    return [F.col("group.metric"), tags.alias("tags")]
+
+
 def _events(linked: DataFrame, block_ms: int) -> DataFrame:
     """Each point's own value, and the opening and closing of the segment that leads up to it.
 

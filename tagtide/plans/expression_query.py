@@ -42,7 +42,7 @@ def query_expressions(
 
     Returns ``id``, ``alias``, ``tags``, ``series_key``, ``ts`` and ``value``, nulls included.
     """
-    selectors = [_selector(operand) for operand in operands]
+    selectors = [as_selector(operand) for operand in operands]
     if not selectors or not expressions:
         raise ValueError("at least one operand and one expression are required")
     names = operand_names(len(selectors))
@@ -80,7 +80,8 @@ def _output(name: str, expression: str | Column, operands: Sequence[str]) -> Col
     )
 
 
-def _selector(operand: Operand) -> Selector:
+def as_selector(operand: Operand) -> Selector:
+    """Accept a selector, or a mapping of its fields as read from JSON."""
     try:
         return operand if isinstance(operand, Selector) else Selector(**operand)
     except TypeError as error:

@@ -1,9 +1,14 @@
 """Answering a whole table of saved sub-queries at once.
 
 The saved queries stay a DataFrame from start to end. They are checked with column expressions
-and joined to the points, so more queries need neither a larger plan nor more scans.
+and matched against the distinct series, so a point meets only the queries that select its series.
+More queries need neither a larger plan nor more scans.
 """
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +17,16 @@ from tagtide.operators.joins import Lookup, salt_of
 from tagtide.operators.ordered import steps
 from tagtide.operators.rates import change_per_second
 from tagtide.operators.select import select_points
-from tagtide.operators.settle import SERIES
+from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.plans.series_query import DEFAULT_START, combine_labelled
+from tagtide.runtime import materialize
 
 # The aggregators and the units of relative bounds that dashboards may save.
 SAVED_AGGREGATORS = ("sum", "min", "max", "avg", "count")
 SAVED_UNITS = "smhdw"
 
 _PUSHED_METRICS = 1000
+_PUSHED_RANGES = 50
 _SALTS = 4096
 
 
@@ -43,10 +50,18 @@ def check_saved_queries(saved: DataFrame, now: Moment = "now") -> DataFrame:
     return resolved.withColumn("reason", reason)
 
 
-def answer_saved_queries(points: DataFrame, queries: DataFrame) -> DataFrame:
-    """Answer the checked queries that have no ``reason``, as points with their ``query_id``."""
-    plain = _attach(points, queries.where(~F.col("rate")), as_rates=False)
-    rates = _attach(points, queries.where(F.col("rate")), as_rates=True)
+def answer_saved_queries(
+    points: DataFrame, queries: DataFrame, series: DataFrame | None = None
+) -> DataFrame:
+    """Answer the checked queries that have no ``reason``, as points with their ``query_id``.
+
+    ``series`` has the ``metric`` and ``tags`` of at least all series of the points. Give it if it
+    is cheaper to read than the points, as an index or an unsettled log is.
+    """
+    series = narrow_to(points, queries) if series is None else series
+    pairs = materialize(_match_series(series, queries), "queried-series")
+    plain = _attach(points, pairs.where(~F.col("rate")), as_rates=False)
+    rates = _attach(points, pairs.where(F.col("rate")), as_rates=True)
     return combine_labelled(plain.unionByName(rates), "query_id", SAVED_AGGREGATORS)
 
 
@@ -57,15 +72,8 @@ def metric_spans(queries: DataFrame) -> DataFrame:
     )
 
 
-def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
-    """Copy each point, or each step between two points, to the queries that select it."""
-    rows = narrow_to(points, queries)
-    earliest = "ts"
-    if as_rates:
-        # A point's predecessor in any range is its overall predecessor, if that lies in the
-        # range too. So the steps are found once, not once per query.
-        rows, earliest = steps(rows).withColumn("value", change_per_second()), "prev_ts"
-
+def _match_series(series: DataFrame, queries: DataFrame) -> DataFrame:
+    """One row per query and series that it selects, with the ``grouping`` tags of that series."""
     wanted = F.transform(
         F.map_entries("tags"),
         lambda entry: F.struct(
@@ -77,31 +85,51 @@ def _attach(points: DataFrame, queries: DataFrame, as_rates: bool) -> DataFrame:
         "metric",
         "start_ms",
         "end_ms",
+        "rate",
         F.col("aggr").alias("aggregator"),
         wanted.alias("wanted"),
     )
-    paired = Lookup(asked, ["metric"]).attach(rows, salt_of(F.struct("series_key", "ts"), _SALTS))
+    distinct = with_series_key(series.groupBy("metric", "tags").count().drop("count"))
+    paired = Lookup(asked, ["metric"]).attach(distinct, salt_of("series_key", _SALTS))
     tags = F.col("tags")
     matches = F.forall("wanted", lambda each: F.array_contains(each["any"], tags[each["key"]]))
     grouping = F.map_filter(tags, lambda key, _: F.array_contains("wanted.key", key))
+    return paired.where(matches).withColumn("grouping", grouping).drop("tags", "wanted")
+
+
+def _attach(points: DataFrame, pairs: DataFrame, as_rates: bool) -> DataFrame:
+    """Copy each point, or each step between two points, to the queries that select it."""
+    rows = narrow_to(points, pairs).select(*SERIES, "ts", "value")
+    earliest = "ts"
+    if as_rates:
+        # A point's predecessor in any range is its overall predecessor, if that lies in the
+        # range too. So the steps are found once, not once per query.
+        rows, earliest = steps(rows).withColumn("value", change_per_second()), "prev_ts"
     return (
-        paired.where(F.unix_millis(earliest) >= F.col("start_ms"))
+        Lookup(pairs, SERIES)
+        .attach(rows, salt_of("ts", _SALTS))
+        .where(F.unix_millis(earliest) >= F.col("start_ms"))
         .where(F.unix_millis("ts") <= F.col("end_ms"))
-        .where(matches)
-        .select("query_id", "aggregator", *SERIES, grouping.alias("tags"), "ts", "value")
+        .select("query_id", "aggregator", *SERIES, F.col("grouping").alias("tags"), "ts", "value")
     )
 
 
 def narrow_to(points: DataFrame, queries: DataFrame) -> DataFrame:
-    """Cut the scan down to the time, and if they are few the metrics, that any query asks for."""
+    """Cut the scan down to the metrics that the queries ask for, each over its own time.
+
+    A filter on very many metrics or ranges would cost more than it saves, and is widened.
+    """
     spans = metric_spans(queries)
     some = spans.take(_PUSHED_METRICS + 1)
-    if len(some) > _PUSHED_METRICS:
-        overall = spans.agg(F.min("start_ms"), F.max("end_ms")).first()
-        return select_points(points, time_range=TimeRange(*overall))
-    start_ms = min((span.start_ms for span in some), default=0)
-    end_ms = max((span.end_ms for span in some), default=0)
-    return select_points(points, [span.metric for span in some], None, TimeRange(start_ms, end_ms))
+    by_range = defaultdict(list)
+    for metric, start_ms, end_ms in some:
+        by_range[TimeRange(start_ms, end_ms)].append(metric)
+    if len(some) <= _PUSHED_METRICS and len(by_range) <= _PUSHED_RANGES:
+        tests = (F.col("metric").isin(names) & each.contains() for each, names in by_range.items())
+        return points.where(reduce(or_, tests, F.lit(False)))
+    metrics = [span.metric for span in some] if len(some) <= _PUSHED_METRICS else None
+    overall = TimeRange(*spans.agg(F.min("start_ms"), F.max("end_ms")).first())
+    return select_points(points, metrics, None, overall)
 
 
 def _bound_ms(text: Column, now_ms: int) -> Column:

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import only_tags
+from tagtide.functions.numbers import is_finite
+from tagtide.functions.tags import has_tags, only_tags
 from tagtide.functions.times import Moment, TimeRange
 from tagtide.operators.aggregate import add_series, aggregate, check_aggregator
+from tagtide.operators.interpolate import aggregate_aligned
 from tagtide.operators.rates import rate
 from tagtide.operators.select import Selector, matches_any
 from tagtide.operators.settle import SERIES, with_series_key
@@ -17,25 +19,46 @@ from tagtide.operators.shape import parallel_arrays, style_times, whole_series
 
 # Where the range of a plain query starts unless it says otherwise.
 DEFAULT_START = "1h-ago"
+ALIGNMENTS = ("exact", "linear")
+
+_RESULT = ("metric", "tags", "series_key", "ts", "value")
 
 
 @dataclass(frozen=True)
 class SubQuery(Selector):
     """Series to select, and how to combine them.
 
-    The filtered tags are also the grouping tags, unless ``group`` is false. With ``rate``, each
-    series becomes its change per second before the series are combined.
+    The filtered tags are also the grouping tags, unless ``group`` is false. ``by`` adds grouping
+    tags that may have any value; series without them are left out. With ``rate``, each series
+    becomes its change per second before the series are combined.
+
+    By default only points at exactly the same time are combined. With ``align="linear"``, each
+    series is interpolated at the times of its group, but not beyond its first or last point.
     """
 
     aggregator: str
     rate: bool = False
     group: bool = True
+    by: Sequence[str] = ()
+    align: str = "exact"
 
     def __post_init__(self):
         super().__post_init__()
         check_aggregator(self.aggregator)
         if not isinstance(self.rate, bool) or not isinstance(self.group, bool):
             raise ValueError("rate and group must each be true or false")
+        if not isinstance(self.by, list | tuple) or not all(isinstance(k, str) for k in self.by):
+            raise ValueError(f"by is a list of tag keys, not {self.by!r}")
+        if self.align not in ALIGNMENTS:
+            raise ValueError(f"align must be one of {', '.join(ALIGNMENTS)}, not {self.align!r}")
+
+    @property
+    def grouping(self) -> list[str]:
+        """The keys of the grouping tags."""
+        return sorted({*self.by, *(self.tags if self.group else ())})
+
+    def matches(self) -> Column:
+        return super().matches() & has_tags(self.by)
 
     @classmethod
     def of(cls, query: "SubQuery | Mapping") -> "SubQuery":
@@ -58,21 +81,22 @@ def query(
     """Answer all sub-queries over one range, as points with the sub-query's ``query_index``.
 
     However many sub-queries there are, the points are read once for those with a rate and once
-    for those without.
+    for those without. Only a linearly aligned sub-query reads its own series separately.
     """
     numbered = dict(enumerate(map(SubQuery.of, sub_queries)))
     if not numbered:
         raise ValueError("at least one sub-query is required")
     in_range = points.where(TimeRange.of(start, end, now).contains())
 
-    branches = []
-    for wants_rate in (False, True):
-        chosen = {index: each for index, each in numbered.items() if each.rate == wants_rate}
-        if chosen:
-            selected = in_range.where(matches_any(list(chosen.values())))
-            branches.append(_label(rate(selected) if wants_rate else selected, chosen))
-    aggregators = sorted({each.aggregator for each in numbered.values()})
-    return combine_labelled(reduce(DataFrame.unionByName, branches), "query_index", aggregators)
+    exact = {index: each for index, each in numbered.items() if each.align == "exact"}
+    answers = [_at_equal_times(in_range, exact)] if exact else []
+    for index, each in numbered.items():
+        if index not in exact:
+            selected = in_range.where(each.matches() & is_finite())
+            series = rate(selected) if each.rate else selected
+            aligned = aggregate_aligned(series, each.aggregator, each.grouping)
+            answers.append(aligned.select(F.lit(index).alias("query_index"), *_RESULT))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def as_series(answers: DataFrame, times: str = "datetime") -> DataFrame:
@@ -91,9 +115,18 @@ def combine_labelled(labelled: DataFrame, query_id: str, aggregators: Sequence[s
     combined = aggregate(labelled, keys, {name: name for name in aggregators}, "series_key")
     chosen = [F.when(F.col("aggregator") == name, F.col(name)) for name in aggregators]
     value = F.coalesce(*chosen).cast("double")
-    return with_series_key(combined).select(
-        query_id, "metric", "tags", "series_key", "ts", value.alias("value")
-    )
+    return with_series_key(combined).withColumn("value", value).select(query_id, *_RESULT)
+
+
+def _at_equal_times(points: DataFrame, sub_queries: Mapping[int, SubQuery]) -> DataFrame:
+    branches = []
+    for wants_rate in (False, True):
+        chosen = {index: each for index, each in sub_queries.items() if each.rate == wants_rate}
+        if chosen:
+            selected = points.where(matches_any(list(chosen.values())))
+            branches.append(_label(rate(selected) if wants_rate else selected, chosen))
+    aggregators = sorted({each.aggregator for each in sub_queries.values()})
+    return combine_labelled(reduce(DataFrame.unionByName, branches), "query_index", aggregators)
 
 
 def _label(points: DataFrame, sub_queries: Mapping[int, SubQuery]) -> DataFrame:
@@ -102,7 +135,7 @@ def _label(points: DataFrame, sub_queries: Mapping[int, SubQuery]) -> DataFrame:
         F.struct(
             F.when(each.matches(), index).alias("query_index"),
             F.lit(each.aggregator).alias("aggregator"),
-            only_tags(each.tags if each.group else ()).alias("tags"),
+            only_tags(each.grouping).alias("tags"),
         )
         for index, each in sub_queries.items()
     ]

@@ -1,12 +1,14 @@
 """The command line, from CSV files to answers."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
-from tagtide.cli import main
+from tagtide.cli import build_parser, main
 from tagtide.jobs.registry import all_jobs
 from tagtide.remote.standins import FolderStore, ReluctantReceiver
+from tagtide.store.points import PointStore
 from tests.rows import DAY, HOUR, curve, points, series, tuples
 
 
@@ -51,6 +53,37 @@ def test_query(result, store):
     )
 
 
+def test_query_gives_long_rows_from_the_folders_of_its_metrics_only(spark, store):
+    sub_query = '{"metric": "power.made", "tags": {}, "aggregator": "sum"}'
+    args = build_parser().parse_args(["query", store, sub_query, "--start", "2024-03-01"])
+    answers = args.action(spark, args)
+    assert curve(answers) == {0: 3}
+    assert ["power.made" in name for name in answers.inputFiles()] == [True]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["query", '{"metric": "power.made", "tags": {}, "aggregator": "sum", "align": "linear"}'],
+        ["expression", "power.made=m1", '--operand={"metric": "power.made", "tags": {}}'],
+    ],
+)
+def test_results_can_be_written_as_json(spark, store, tmp_path, arguments):
+    main(
+        [arguments[0], store, *arguments[1:], "--start", "2024-03-04", "--json", f"{tmp_path}/out"]
+    )
+    (line,) = spark.read.text(f"{tmp_path}/out").collect()
+    assert json.loads(line.value) == {
+        "metric": "power.made", "tags": {}, "dps": {"1709510400000": 3}
+    }
+
+
+def test_relabel(spark, result, tmp_path):
+    PointStore(spark, f"{tmp_path}/store").upsert(points(spark, series("old.m", {0: 1})))
+    main(["relabel", f"{tmp_path}/store", '{"metric_prefixes": {"old.": ""}}'])
+    assert tuples(result("read", f"{tmp_path}/store"), "metric") == [("m",)]
+
+
 def test_expression(result, store):
     operands = [
         f'--operand={{"metric": "power.{name}", "tags": {{}}}}' for name in ("used", "made")
@@ -77,11 +110,13 @@ def test_a_mistyped_store_is_a_usage_error(store, capsys):
     assert "no point store" in capsys.readouterr().err
 
 
-def test_pull_and_push(spark, result, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("command", "metrics"), [("pull", ["m"]), ("mirror", [])])
+def test_fetch_and_push(spark, result, tmp_path, monkeypatch, command, metrics):
     remote = FolderStore.publish(points(spark, series("m", {0: 1, HOUR: 2})), f"{tmp_path}/remote")
-    stand_in = SimpleNamespace(query=remote, put=ReluctantReceiver(lambda batch: 1))
+    receiver = ReluctantReceiver(lambda batch: 1)
+    stand_in = SimpleNamespace(query=remote.query, suggest=remote.suggest, put=receiver)
     monkeypatch.setattr("tagtide.cli.HttpStore", lambda url: stand_in)
-    main(["pull", "unused", f"{tmp_path}/store", "m", "--now", "2024-03-04 01:00"])
+    main([command, "unused", f"{tmp_path}/store", *metrics, "--now", "2024-03-04 01:00"])
     receipts = result("push", f"{tmp_path}/store", "unused", f"{tmp_path}/receipts")
     assert tuples(receipts, "n_points", "attempts", "accepted") == [(2, 2, True)]
 

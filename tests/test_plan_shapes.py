@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from tagtide.analytics import thinning
+from tagtide.jobs.common import finite_points
 from tagtide.jobs.registry import all_jobs
 
 
 @pytest.fixture
 def final_plan(spark, made_up_dir, capsys):
-    def run(job: str) -> str:
-        result = all_jobs()[job](spark, made_up_dir)
+    def run(job: str | DataFrame) -> str:
+        result = all_jobs()[job](spark, made_up_dir) if isinstance(job, str) else job
         result.collect()
         result.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -29,7 +32,6 @@ def shuffles(plan: str) -> list[str]:
         ("series_gaps", 3),
         ("moving_average", 2),
         ("collect_series", 5),
-        ("series_thinning", 5),
         ("aggregate_interpolated", 5),
         ("asof_align", 6),
         ("downsample_fill", 3),
@@ -56,3 +58,28 @@ def test_filters_reach_the_scan(spark, made_up_dir, capsys):
 def test_rankings_are_cut_before_the_shuffle(final_plan):
     assert re.search("WindowGroupLimit.*Partial", final_plan("top_hosts"))
     assert "TakeOrderedAndProject" in final_plan("suggest_tag_values")
+
+
+def test_thinning_reads_once_ships_only_values_and_shuffles_only_chunk_ends_again(
+    spark, made_up_dir, final_plan
+):
+    first = final_plan(thinning._chunk_runs(finite_points(spark, made_up_dir), 0.05))
+    second = final_plan("series_thinning")
+    assert first.count("FileScan") == 1 and len(shuffles(first + second)) <= 5
+    assert len(re.findall(r"ArrowEvalPython \[grow\([^,]*, width", first)) == 1
+    assert len(shuffles(second)) == second.count("ArrowEvalPython") == 1
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", first + second)
+
+
+def test_only_crowded_groups_are_sketched_for_a_median(final_plan):
+    assert "percentile_approx" not in final_plan("downsample")
+
+
+def test_saved_queries_meet_points_by_series_and_push_a_range_per_metric(
+    spark, made_up_dir, capsys
+):
+    all_jobs()["saved_queries_run"](spark, made_up_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    keys = re.findall(r"Left keys .*", plan)
+    assert keys and all("series_key" in each for each in keys)
+    assert re.search(r"PushedFilters: .*Or\(And\(.*metric.*\(ts,.*And\(.*metric.*\(ts,", plan)

@@ -213,3 +213,24 @@ def test_derived_metrics_keep_null_and_nan_apart(ten):
         None,
         None,
     ]
+
+
+def test_any_aggregator_can_ask_for_linear_alignment(ten):
+    expected = {
+        "sum": {0: 11, 30: 28, 60: 49, 180: 3},
+        "avg": {0: 5.5, 30: 14, 60: 24.5, 180: 3},
+        "count": {0: 2, 30: 2, 60: 2, 180: 1},
+        "max": {0: 10, 30: 25, 60: 40, 180: 3},
+        "p75": {0: 7.75, 30: 19.5, 60: 32.25, 180: 3},
+    }
+    aligned = [SubQuery("cpu", {}, name, by=["dc"], align="linear") for name in expected]
+    answers = query(ten, [*aligned, SubQuery("cpu", {}, "max", by=["dc"])], **RANGE)
+    found = tuples(answers.where(tag("dc") == "x"), "query_index", "ts", "value")
+    for index, values in enumerate([*expected.values(), {0: 10, 30: 3, 60: 40, 180: 3}]):
+        assert {ts: value for own, ts, value in found if own == index} == pytest.approx(values)
+
+
+@pytest.mark.parametrize("setting", [{"align": "cubic"}, {"by": "dc"}])
+def test_bad_alignments_and_groupings_are_refused(setting):
+    with pytest.raises(ValueError):
+        SubQuery("cpu", {}, "sum", **setting)
