@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.analytics import correlation, monitoring, trend
+from tagtide.analytics import correlation, incidents, monitoring, shapes, trend
 from tagtide.functions.tags import tag
 from tagtide.functions.times import Moment
 from tagtide.jobs.common import NOW, WEEK_START, finite_points
 from tagtide.operators.select import select_points
+from tagtide.sources.tables import read_table
 
 
 def daily_peak_by_dc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +70,14 @@ def disk_trend_forecast(spark: SparkSession, data_dir: str, now: Moment = NOW) -
 def robust_trend(spark: SparkSession, data_dir: str, start: Moment = WEEK_START) -> DataFrame:
     """A trend line for every series that spikes cannot drag away."""
     return trend.huber_trend(finite_points(spark, data_dir), origin=start)
+
+
+def incident_impact(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
+    """For every incident ticket, how far each series of its host moved from the day before."""
+    tickets = read_table(spark, data_dir, "incidents")
+    return incidents.incident_shifts(finite_points(spark, data_dir), tickets, now)
+
+
+def unusual_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every half day of every series, its closest lookalike elsewhere in that series."""
+    return shapes.closest_lookalikes(finite_points(spark, data_dir), stretch_hours=12)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics import correlation, sketches, smoothing
 from tagtide.analytics.forecast import forecast_with_intervals, forecast_year
+from tagtide.analytics.shapes import closest_lookalikes
 from tagtide.analytics.thinning import flat_runs
 from tagtide.analytics.trend import fit_huber_lines, huber_trend
 from tagtide.ml.clusters import cluster_shapes
-from tagtide.ml.covariance import outlier_scores, principal_components
+from tagtide.ml.covariance import Axes, outlier_scores, principal_components
 from tagtide.ml.neighbours import nearest_hosts
 from tagtide.ml.supervised import load_history
 from tests.compare import as_pandas
@@ -72,7 +73,7 @@ def test_a_spike_does_not_move_the_trend(spike):
     assert_allclose([*level, *slope], [5, 2], atol=0.02)
 
 
-def test_trends_fitted_in_parts_reach_the_whole_fit(spark, dice):
+def test_trends_fitted_on_centroids_reach_the_whole_fit(spark, dice):
     times = np.append(np.arange(399) * 60, 300 * DAY)
     shapes = {
         "flat": np.full(400, 7.0),
@@ -84,7 +85,7 @@ def test_trends_fitted_in_parts_reach_the_whole_fit(spark, dice):
         for name, values in shapes.items()
         for row in series(name, dict(zip(times.tolist(), values)))
     ]
-    found = as_pandas(huber_trend(points(spark, rows), START, part_points=150))
+    found = as_pandas(huber_trend(points(spark, rows), START, first_cells=30))
     floors = fit_huber_lines(
         np.tile(times / DAY, 3), np.concatenate(list(shapes.values())), np.full(3, 400), 1e-7
     )[3]
@@ -92,6 +93,36 @@ def test_trends_fitted_in_parts_reach_the_whole_fit(spark, dice):
     assert (found.loss <= floors * 1.001 + 1e-6).all()
 
 
+def test_a_long_series_of_two_far_levels_is_proven_in_a_few_passes(spark, dice):
+    seconds, values = np.arange(70_000) * 8, dice.choice([0, 1e6], 70_000)
+    rows = points(spark, series("m", dict(zip(seconds.tolist(), values))))
+    result = huber_trend(rows, START)
+    (found,) = result.collect()
+    sizes = np.abs(values - found.level - found.slope_per_day * seconds / DAY)
+    assert found.loss == pytest.approx(np.where(sizes <= 1, sizes**2 / 2, sizes - 0.5).sum())
+    assert found.loss <= 1.001 * fit_huber_lines(seconds / DAY, values, np.array([70_000]), 1e-6)[3]
+    assert not any("pass=4" in name for name in result.inputFiles())
+
+
+@pytest.mark.parametrize("page_hours", [17, 2048])
+def test_lookalikes_match_brute_force_across_pages(spark, dice, page_hours):
+    values = dict(enumerate(dice.random(90))) | dict.fromkeys(range(60, 75), 0.1)
+    del values[30]
+    shapes = {}
+    for start in values:
+        stretch = np.array([values.get(start + step, np.nan) for step in range(12)])
+        if np.ptp(stretch) > 0:
+            shapes[start] = (stretch - stretch.mean()) / stretch.std()
+    expected = [
+        min((np.linalg.norm(shape - shapes[b]), b * HOUR, a * HOUR) for b in shapes if abs(a - b) >= 12)
+        for a, shape in shapes.items()
+    ]
+    rows = series("m", {hour * HOUR + 5: 1e6 + 50 * value for hour, value in values.items()})
+    rows += series("short", {hour * HOUR: hour % 3 for hour in range(23)})
+    found = closest_lookalikes(points(spark, rows), page_hours=page_hours)
+    assert_allclose(tuples(found, "ts", "match_ts", "distance"), np.fliplr(expected), atol=1e-7)
+
+
 def curves_of(spark, table: pd.DataFrame):
     return frame(
         spark,
@@ -220,3 +251,13 @@ def test_degenerate_features(spark, tmp_path):
     assert principal_components(rows.limit(1), 3, 2, str(tmp_path / "one")).count() == 0
     components = as_pandas(principal_components(rows, 3, 2, str(tmp_path / "many")))
     assert_allclose(components[["pc1", "pc2"]].var(), [2, 0], atol=1e-12)
+
+
+def test_constant_features_stay_constant_over_several_partitions(spark, dice, tmp_path, scattered):
+    constants = [round(10 + 0.71 * n, 2) for n in range(24)]
+    for first in range(0, 24, 6):
+        features = [(at(i), [dice.random(), *constants[first : first + 6]]) for i in range(203)]
+        rows = frame(spark, "ts timestamp, features array<double>", features).repartition(7, "ts")
+        assert not Axes.fit(rows, 7).deviations[1:].any()
+    assert set(tuples(outlier_scores(rows, 7, at(150)), "score")) == {(None,)}
+    assert set(tuples(principal_components(rows, 7, 2, str(tmp_path / "axes")), "pc2")) == {(0,)}
