@@ -1,6 +1,7 @@
 """Statistics and models on hard cases, and with sizes that force their distributed paths."""
 
 import itertools
+import math
 
 import numpy as np
 import pandas as pd
@@ -114,7 +115,7 @@ def test_lookalikes_match_brute_force_across_pages(spark, dice, page_hours):
         if np.ptp(stretch) > 0:
             shapes[start] = (stretch - stretch.mean()) / stretch.std()
     expected = [
-        min((np.linalg.norm(shape - shapes[b]), b * HOUR, a * HOUR) for b in shapes if abs(a - b) >= 12)
+        min((math.dist(shape, shapes[b]), b * HOUR, a * HOUR) for b in shapes if abs(a - b) >= 12)
         for a, shape in shapes.items()
     ]
     rows = series("m", {hour * HOUR + 5: 1e6 + 50 * value for hour, value in values.items()})

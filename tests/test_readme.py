@@ -17,7 +17,7 @@ def test_examples_give_rows(spark, made_up_dir, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
-    assert all(names[result].count() > 0 for result in ("flows", "efficiency", "aggregates"))
+    assert all(names[name].count() > 0 for name in ("flows", "peaks", "efficiency", "aggregates"))
 
 
 def test_every_job_is_described():
