@@ -76,7 +76,8 @@ def test_references_and_white_space():
     assert main_text(page) == "a&b <p> é😀 cd e&amp;"
 
 
-FRAGMENTS = [*"<>/&#;=\"' x", "<![", "<!--", "<p", "</", "<a href", "<main>", "<script>", "&#9999999999;", ONE]
+FRAGMENTS = [*"<>/&#;=\"' x", "<![", "<!--", "<p", "</", "<a href", "<main>", "<script>"]
+FRAGMENTS += ["&#9999999999;", ONE]
 
 
 @settings(max_examples=500, deadline=None, database=None)

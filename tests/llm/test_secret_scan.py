@@ -49,7 +49,7 @@ def test_pattern_spans_match_brute_force(text):
     ("text", "expected"),
     [
         ('a = "q7!Lm#zz"\nb = a\ndbPass = b', ["q7!Lm#zz"]),
-        ('head = "Zx81"; tail = "Qp07"\nconst authToken = head + "-" + tail;', ["Zx81", "Qp07", "-"]),
+        ('a = "Zx81"; b = "Qp07"\nconst authToken = a + "-" + b;', ["Zx81", "Qp07", "-"]),
         ('pwd = "Zx8"\npwd += "Qp07"', ["Zx8", "Qp07"]),
         ('PART=k3Jd92m\nexport DB_PWD="${PART}!x"', ["k3Jd92m", "!x"]),
         ('key_part = "k3Jd92m"\nh = {"Authorization": f"{key_part}"}', ["k3Jd92m"]),
@@ -63,7 +63,8 @@ def test_pattern_spans_match_brute_force(text):
         ("see postgres://app:k3Jd92m@db.example/x", ["k3Jd92m"]),
         ('a = "q7!Lm#zz"\na = load()\npwd = a', []),
         ('title = "q7!Lm#zz"; password_file = "/etc/p4ss!"; compass = "n0rth-e4st"', []),
-        ('pwd = getpass("Pr0mpt!!"); pwd = config["k3Jd92m"]; pwd = "${UNSET_1}"; pwd=$UNSET_22', []),
+        ('pwd = getpass("Pr0mpt!!"); pwd = config["k3Jd92m"]', []),
+        ('pwd = "${UNSET_1}"; pwd=$UNSET_22', []),
         ('pwd = "changeme1"; pwd = "Enter a password"; if pwd == "": pass', []),
         ("The secret: nobody knows. Credentials: unbelievable! Pass: 2024-03-04", []),
     ],
