@@ -8,6 +8,7 @@ Parquet rather than in streaming state means that nothing ever has to expire.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.functions.times import floor_time, hour_index, utc_day
 from tagtide.operators.settle import POINT_KEY, SERIES, keep_latest, with_series_key
@@ -15,7 +16,7 @@ from tagtide.store.table import Commit, Table, latest_per
 
 _SCHEMA = (
     "metric string, series_key string, hour timestamp, ts timestamp, value double,"
-    " write_id bigint, day date, hour_no bigint"
+    " write_id bigint, day date, hour_no bigint, span_no bigint"
 )
 
 
@@ -31,21 +32,30 @@ class Change:
         added = self.table.rows_of(self.commit)
         if self.commit.number == 1 and self.table.commits() == [self.commit]:
             return added
-        hours = self.table.partitions_of(self.commit)
-        return self.table.read(hours, matching=added.select(*keys).distinct())
+        (hours,) = added.agg(F.collect_set("hour_no")).first()
+        spans = self.table.partitions_of(self.commit)
+        points = self.table.read(spans, matching=added.select(*keys).distinct())
+        return points.where(F.col("hour_no").isin(hours))
 
 
 class WriteLog:
-    """The winning write per series and time, by hour, so that a late write reopens only its own."""
+    """The winning write per series and time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A folder holds ``span_hours``, in files sorted by hour and series. A late write reopens only its
+    own folder, and the scan skips the other hours in it. Keep the span once the log exists.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, span_hours: int = 6):
+        self.span_hours = span_hours
         self.table = Table(
             spark,
             path,
             _SCHEMA,
-            partition_by=["hour_no"],
-            sort_by=[*SERIES, "ts"],
-            fold=latest_per("ts", *SERIES, "hour", "day", "hour_no", precedence=["write_id"]),
+            partition_by=["span_no"],
+            sort_by=["hour_no", *SERIES, "ts"],
+            fold=latest_per(
+                "ts", *SERIES, "hour", "day", "hour_no", "span_no", precedence=["write_id"]
+            ),
         )
 
     def add(self, writes: DataFrame, label: str | None = None) -> Change:
@@ -54,5 +64,5 @@ class WriteLog:
         winners = with_series_key(keep_latest(columns, POINT_KEY, ["write_id"]))
         timed = winners.withColumns(
             {"hour": floor_time("ts", "1h"), "day": utc_day(), "hour_no": hour_index()}
-        )
+        ).withColumn("span_no", F.floor(F.col("hour_no") / self.span_hours))
         return Change(self.table, self.table.append(timed, label))

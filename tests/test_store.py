@@ -12,6 +12,7 @@ from tagtide.store.points import Layout, PointStore
 from tagtide.store.relabel import Relabelling, relabel
 from tagtide.store.rollups import Rollups
 from tagtide.store.table import Table, latest_per
+from tagtide.store.write_log import WriteLog
 from tests.rows import DAY, HOUR, INF, NAN, at, curve, frame, points, series, tuples, writes
 
 
@@ -200,6 +201,15 @@ def test_rollups_forget_overwritten_values_and_empty_buckets(spark, tmp_path):
     assert tuples(rollups.read("1d"), *columns) == [(0, 3, 6, 3)]
 
 
+def test_the_write_log_hands_the_touched_hours_to_the_scan(spark, tmp_path, capsys):
+    rows, log = writes(spark, series("m", {0: 1, HOUR: 2, 1: 3})), WriteLog(spark, str(tmp_path))
+    log.add(rows.where("write_id < 2"))
+    affected = log.add(rows.where("write_id = 2")).affected_points("series_key", "hour")
+    affected.explain("formatted")
+    assert "EqualTo(hour_no," in capsys.readouterr().out
+    assert curve(affected) == {0: 1, 1: 3}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(
         shared_folder(spark) in name for name in materialize(spark.range(1), "test").inputFiles()

@@ -189,16 +189,16 @@ def test_forty_batches_rewrite_no_history_and_read_only_their_own_day(spark, tmp
     assert len(list(tmp_path.rglob("*.parquet"))) == seen.journal.read().count() == 40
 
 
-def test_a_late_write_reopens_only_its_own_hour_and_no_old_episode(spark, tmp_path):
-    log = writes(spark, series("m", {0: 5, 3 * DAY: 5, 3 * DAY + HOUR: 5, 3 * DAY + 1: 7}))
+def test_a_late_write_reopens_only_its_own_hours_and_no_old_episode(spark, tmp_path):
+    log = writes(spark, series("m", {0: 5, 3 * DAY: 5, 3 * DAY + 6 * HOUR: 5, 3 * DAY + 1: 7}))
     hourly = HourlyAggregates(spark, f"{tmp_path}/hourly")
     episodes = ThresholdEpisodes(spark, f"{tmp_path}/alerts", {"m": 1}, gap="1m")
     for job in (hourly, episodes):
         job.absorb(job.prepare(log.where("write_id < 3")), "first")
 
-    late_hour = f"hour_no={int(at(3 * DAY).timestamp()) // HOUR}"
+    late_span = f"span_no={int(at(3 * DAY).timestamp()) // (6 * HOUR)}"
     others = [
-        file for file in tmp_path.glob("hourly/*/log/**/*.parquet") if late_hour not in str(file)
+        file for file in tmp_path.glob("hourly/*/log/**/*.parquet") if late_span not in str(file)
     ]
     others += tmp_path.glob("alerts/episodes/**/day=2024-03-04/*.parquet")
     contents = {file: file.read_bytes() for file in others}
