@@ -22,6 +22,16 @@ def is_success(status: Column) -> Column:
     return status.isNotNull() & status.between(200, 299)
 
 
+def json_object(**fields: Column | str | bool) -> Column:
+    """A struct of columns and constants, which ``to_json`` writes as an object."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def canonical_json(text: Column | str) -> Column:
+    """One spelling for JSON that differs in key order, spacing, escapes or number format."""
+    return F.regexp_replace(F.to_json(F.try_parse_json(text)), r'(?<!\\)(":-?[0-9]+)\.0\b', "$1")
+
+
 def parse_whole(body: Column, data_type: str) -> Column:
     """Parse a body that is exactly one JSON value of ``data_type``, bare NaN allowed, else null."""
     # from_json ignores whatever follows the first value. So the body is wrapped, and counts only

@@ -18,6 +18,7 @@ from tagtide.jobs.common import (
 )
 from tagtide.operators.settle import usable_points
 from tagtide.remote.delivery import deliver_calls, deliver_points
+from tagtide.remote.exchanges import gather_replies, whole_requests
 from tagtide.remote.fetching import (
     RemoteStore,
     TagSplit,
@@ -148,3 +149,13 @@ def remote_mirror(
         store = remote or FolderStore.publish(usable_points(arrived), new_folder(spark, "remote"))
         mirror.catch_up(store, run_at, split)
     return mirror.read().select(*POINT_COLUMNS, "run_no")
+
+
+def remote_replies_gather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What each of many remote stores last answered to every saved query and expression."""
+    out_dir = out_dir or new_folder(spark, "remote-replies-gather")
+    saved = (read_table(spark, data_dir, name) for name in ("saved_queries", "saved_expressions"))
+    requests = whole_requests(*saved, tags={"role": "web|db|cache|batch"})
+    return gather_replies(read_table(spark, data_dir, "remote_replies"), requests, out_dir)

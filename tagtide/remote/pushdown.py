@@ -6,11 +6,12 @@ asks nothing again. Requests that fail are kept in ``<out_dir>/unanswered``.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.documents import json_object
 from tagtide.functions.numbers import parse_decimal
 from tagtide.functions.times import DAY, HOUR, TimeRange
 from tagtide.operators.joins import salt_of
@@ -72,9 +73,34 @@ def expression_requests(saved: DataFrame, hosts: DataFrame, time_range: TimeRang
     slices = fetching.cut_into_slices(
         fetching.over_range(shared_out, time_range), F.lit(EXPRESSION_SLICE_MS)
     )
-    return slices.select(
-        F.col("expr_id").alias("saved_id"), *SLICE, "hosts", _expression_request().alias("request")
+    hourly = json_object(interval="1h", aggregator="avg")
+    time = json_object(
+        start=F.col("start_ms"), end=F.col("end_ms"), aggregator="avg", downsampler=hourly
     )
+    request = expression_request(time, {"host": F.array_join("hosts", "|")}).alias("request")
+    return slices.select(F.col("expr_id").alias("saved_id"), *SLICE, "hosts", request)
+
+
+def expression_request(time: Column, tags: Mapping[str, Column | str]) -> Column:
+    """The JSON that asks for a row's saved expression, grouped by the filtered ``tags``."""
+    expr_id, fill = F.col("expr_id"), _fill_policy(F.coalesce("vpol", F.lit(DEFAULT_FILL)))
+
+    def operand(metric: Column, index: Column) -> Column:
+        name = F.concat(F.lit("m"), index + 1)
+        return json_object(id=name, metric=metric, filter="f1", fillPolicy=fill)
+
+    filters = [
+        json_object(type="literal_or", tagk=key, filter=values, groupBy=True)
+        for key, values in tags.items()
+    ]
+    request = json_object(
+        time=time,
+        filters=F.array(json_object(id="f1", tags=F.array(*filters))),
+        metrics=F.transform("metrics", operand),
+        expressions=F.array(json_object(id=expr_id, expr=F.col("expr"))),
+        outputs=F.array(json_object(id=expr_id, alias=F.concat(F.lit("Expression "), expr_id))),
+    )
+    return F.to_json(request)
 
 
 def gather_expressions(
@@ -98,34 +124,7 @@ def _answers(
     return set_aside(check(answers), f"{out_dir}/unanswered", without=["elements"])
 
 
-def _expression_request() -> Column:
-    expr_id, fill = F.col("expr_id"), _fill_policy(F.coalesce("vpol", F.lit(DEFAULT_FILL)))
-
-    def operand(metric: Column, index: Column) -> Column:
-        name = F.concat(F.lit("m"), index + 1)
-        return _object(id=name, metric=metric, filter="f1", fillPolicy=fill)
-
-    hourly = _object(interval="1h", aggregator="avg")
-    per_host = _object(
-        type="literal_or", tagk="host", filter=F.array_join("hosts", "|"), groupBy=True
-    )
-    request = _object(
-        time=_object(
-            start=F.col("start_ms"), end=F.col("end_ms"), aggregator="avg", downsampler=hourly
-        ),
-        filters=F.array(_object(id="f1", tags=F.array(per_host))),
-        metrics=F.transform("metrics", operand),
-        expressions=F.array(_object(id=expr_id, expr=F.col("expr"))),
-        outputs=F.array(_object(id=expr_id, alias=F.concat(F.lit("Expression "), expr_id))),
-    )
-    return F.to_json(request)
-
-
-def _object(**fields: Column | str | bool) -> Column:
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
-
-
 def _fill_policy(policy: Column) -> Column:
     number = parse_decimal(policy)
     name = F.when(number == 0, "zero").when(number.isNotNull(), "scalar").otherwise(policy)
-    return _object(policy=name, value=F.when(number != 0, number))
+    return json_object(policy=name, value=F.when(number != 0, number))

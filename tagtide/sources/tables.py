@@ -13,6 +13,7 @@ SCHEMAS = {
     "send_log": "request_id bigint, attempt int, status int, took_ms int",
     "query_responses": _RESPONSES,
     "expr_responses": _RESPONSES,
+    "remote_replies": "reply_id bigint, store string, status int, request string, body string",
     "period_files": "file_id bigint, dataset string, content string",
     "meter_files": "file_id bigint, content string",
     "incidents": "incident_id bigint, host string, started_at timestamp, ended_at timestamp",

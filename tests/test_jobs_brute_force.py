@@ -1,5 +1,6 @@
 """Jobs that SQL cannot state, held to a brute-force version, a round trip or their guarantee."""
 
+import contextlib
 import json
 import math
 import re
@@ -215,3 +216,45 @@ def test_backtest_beats_last_year_with_honest_intervals(spark, data_dir, monthly
     assert ((found.low <= found.forecast) & (found.forecast <= found.high)).all()
     assert 0.72 <= found.actual.between(found.low, found.high).mean() <= 0.88
     assert error <= 0.9 * abs(last_year - found.actual).mean()
+
+
+def test_gathered_replies_are_the_latest_usable_ones(spark, sample_dir):
+    def rows(table: str) -> list[dict]:
+        return pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist(maps_as_pydicts="strict")
+
+    asked = {}
+    for row in rows("saved_queries"):
+        query = {"aggregator": row["aggr"], "metric": row["metric"], "tags": row["tags"]}
+        asked["query", str(row["query_id"])] = {
+            "start": "1h-ago" if row["range_start"] is None else row["range_start"],
+            "end": "now" if row["range_end"] is None else row["range_end"],
+            "queries": [query | {"rate": bool(row["rate"]), "show_summary": False}],
+        }
+    fills = {None: {"policy": "nan"}, "0": {"policy": "zero"}}
+    fills["1.5"] = {"policy": "scalar", "value": 1.5}
+    roles = {"type": "literal_or", "tagk": "role", "filter": "web|db|cache|batch", "groupBy": True}
+    for name, metrics, text, vpol in map(dict.values, rows("saved_expressions")):
+        operand = {"filter": "f1", "fillPolicy": fills.get(vpol, {"policy": vpol})}
+        asked["expression", name] = {
+            "time": {"start": "1d-ago", "end": "now", "aggregator": "sum"},
+            "metrics": [operand | {"id": f"m{n}", "metric": m} for n, m in enumerate(metrics, 1)],
+            "filters": [{"id": "f1", "tags": [roles]}],
+            "expressions": [{"id": name, "expr": text}],
+            "outputs": [{"id": name, "alias": f"Expression {name}"}],
+        }
+
+    latest = {}
+    for reply in sorted(rows("remote_replies"), key=lambda row: row["reply_id"]):
+        with contextlib.suppress(ValueError, TypeError, KeyError, AttributeError):
+            request, body = json.loads(reply["request"]), json.loads(reply["body"])
+            if "queries" in request:
+                values = [v for each in body for v in each.get("dps", {}).values() if v is not None]
+            else:
+                values = [v for each in body["outputs"] for row in each["dps"] for v in row[1:]]
+            if 200 <= reply["status"] <= 299:
+                latest |= {(reply["store"], *key): values for key in asked if asked[key] == request}
+
+    found = transfer.remote_replies_gather(spark, sample_dir).drop("series_key", "ts").collect()
+    expected = [(*key, v if v is None else v + 0.0) for key in latest for v in latest[key]]
+    assert sorted(str(tuple(row)) for row in found) == sorted(map(str, expected))
+    assert {row.kind for row in found} == {"query", "expression"}
