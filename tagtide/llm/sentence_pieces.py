@@ -27,7 +27,17 @@ from tagtide.llm.tasks import Memo, PerWorker, slices
 SPACE = "▁"
 UNKNOWN = " ⁇ "
 
-REMEMBERED = 690_000
+# Full memos take about 350 MB.
+REMEMBERED_WORDS = 1_390_000
+REMEMBERED_PAIRS = 690_000
+
+# Ways to cut a text into words, the finest first, each with what no piece may then contain.
+_UNCUT = "(?s).+"
+_WORD_CUTS = (
+    (r"▁*+(?:[^▁\n.,]++(?:(?<=\w)|[^▁\n]*+)|[^▁\n]++)|▁+|\n", r"[^▁\0]▁|\n|\w[.,]"),
+    (r"▁*+[^▁\n]++|▁+|\n", r"[^▁\0]▁|\n"),
+    (_UNCUT, "(?!)"),
+)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -101,14 +111,15 @@ class PieceCodec:
 
         # One id past the vocabulary stands for the start of a word.
         self._pieces = [*map(model.id_to_piece, range(len(model))), ""]
-        self._may_follow = None if _is_unigram(model) else Memo(self._survives_merging, REMEMBERED)
+        pairs = Memo(self._survives_merging, REMEMBERED_PAIRS)
+        self._may_follow = None if _is_unigram(model) else pairs
         self._adds_space = model.normalize("a").startswith(SPACE)
         known = re.escape("".join(piece for piece in self._scores if len(piece) == 1))
         self._split_at_unknown = re.compile(f"([^{known}]+)").split
-        spans_words = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._scores)
-        words = "(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}\n]+|{SPACE}+|\n"
+        vocabulary = "\0".join(self._scores)
+        words = next(cut for cut, spanning in _WORD_CUTS if not re.search(spanning, vocabulary))
         self._find_words = re.compile(words).findall
-        self._words = Memo(self._encode_word, REMEMBERED if not spans_words else 1)
+        self._words = Memo(self._encode_word, 1 if words == _UNCUT else REMEMBERED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``. Where no piece spans words, each word's best path is memoised."""
