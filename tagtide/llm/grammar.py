@@ -94,31 +94,41 @@ def _replace_pairs(
     symbols: np.ndarray, next_symbol: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the two halves of each new rule."""
+    ranks = _frequency_ranks(symbols)
+    places, size = _winning_places(ranks), int(ranks.max()) + 1
+    ranks = ranks.take(places).astype(np.intp)
+    firsts, seconds = symbols.take(places), symbols[1:].take(places)
+
+    # Pairs that share a hash share a rank. It now goes to one of them, whose uses are counted.
+    left, right = np.empty(size, np.uint32), np.empty(size, np.uint32)
+    left[ranks], right[ranks] = firsts, seconds
+    ranks *= (left.take(ranks) == firsts) & (right.take(ranks) == seconds)
+    rules = np.flatnonzero(np.bincount(ranks)[1:] >= MIN_USES) + 1
+
+    names = np.zeros(size, np.uint32)
+    names[rules] = np.arange(next_symbol, next_symbol + len(rules))
+    names = names.take(ranks)
+    stays = np.ones(len(symbols), bool)
+    stays[1:][places] = names == 0
+    symbols[places] = np.maximum(firsts, names)
+    return symbols.take(np.flatnonzero(stays)), left.take(rules), right.take(rules)
+
+
+def _frequency_ranks(symbols: np.ndarray) -> np.ndarray:
+    """For the pair at each place, 0 if it is rare, and else a rank that rises with its count."""
     bits = min(len(symbols).bit_length() + 1, _MAX_TABLE_BITS)
     slots = (symbols[:-1] * _SCATTER[0] ^ symbols[1:]) * _SCATTER[1] >> np.uint32(32 - bits)
     slots = slots.astype(np.intp)
-    places = _winning_places(slots)
-    slots, firsts, seconds = slots.take(places), symbols.take(places), symbols.take(places + 1)
-
-    # Pairs were counted by slot. Each slot now goes to one pair, whose uses are counted exactly.
-    left, right = np.empty(2**bits, np.uint32), np.empty(2**bits, np.uint32)
-    left[slots], right[slots] = firsts, seconds
-    owns = (left.take(slots) == firsts) & (right.take(slots) == seconds)
-    pays = np.bincount(slots[owns], minlength=2**bits) >= MIN_USES
-    chosen = np.flatnonzero(owns & pays.take(slots))
-    places, rules = places.take(chosen), np.flatnonzero(pays)
-
-    names = np.empty(2**bits, np.uint32)
-    names[rules] = np.arange(next_symbol, next_symbol + len(rules))
-    symbols[places] = names.take(slots.take(chosen))
-    return np.delete(symbols, places + 1), left.take(rules), right.take(rules)
+    counts = np.bincount(slots)
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    ranks = np.zeros(len(counts), np.min_scalar_type(len(frequent)))
+    ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
+    return ranks.take(slots)
 
 
-def _winning_places(slots: np.ndarray) -> np.ndarray:
+def _winning_places(ranks: np.ndarray) -> np.ndarray:
     """The starts of frequent pairs that outrank both pairs they overlap. No two are adjacent."""
-    counts = np.bincount(slots)
-    ranks = counts.take(slots) << _MAX_TABLE_BITS | slots
-    wins = ranks >= MIN_USES << _MAX_TABLE_BITS
+    wins = ranks > 0
     wins[1:] &= ranks[1:] >= ranks[:-1]
     wins[:-1] &= ranks[:-1] >= ranks[1:]
 

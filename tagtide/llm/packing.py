@@ -59,10 +59,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            encoder, rows = shared.get(), []
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            for identifier, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                ids = encoder.encode(text, end_id)
+            encoded, rows = shared.get().encode(batch["text"], end_id), []
+            for identifier, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
                     rows.append((identifier, piece, start, len(part) // width, part))

@@ -48,10 +48,8 @@ def write_token_files(
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset, names, lengths, stream = None, 0, [], [], bytearray()
         for batch in slices(batches):
-            encoder, part = shared.get(), batch["part"][0].as_py()
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            for name, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                ids = encoder.encode(text, end_id)
+            encoded, part = shared.get().encode(batch["text"], end_id), batch["part"][0].as_py()
+            for name, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 if names and len(stream) + len(ids) > shard_tokens * ID_TYPE.itemsize:
                     yield _shard(part, offset, names, lengths, stream)
                     offset, names, lengths, stream = offset + sum(lengths), [], [], bytearray()

@@ -2,15 +2,25 @@
 
 import re
 import struct
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tagtide.llm.tasks import Memo, PerWorker
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 690_000
+
+# The table of known words has 2 ** 21 rows of 64 bytes: a padded word, its ids and their number.
+_TABLE_BITS = 21
+_WORD_BYTES, _WORD_IDS = 24, 9
+_ROW = np.dtype([("word", "u8", _WORD_BYTES // 8), ("ids", ID_TYPE, _WORD_IDS), ("count", "u4")])
+# Odd multipliers that scatter words over the table.
+_SCATTER = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 _MARKS = b".,;:!?#$%&*)"
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
@@ -32,30 +42,32 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._spellings = self._letter_spellings()
         self._is_plain = re.compile(f"[ {''.join(map(chr, self._spellings))}]+").fullmatch
+        self._marks = Memo(self._encode_directly, 10_000)
 
         for encode_word in (self._encode_word, self._encode_directly):
-            self._words = Memo(encode_word, REMEMBERED_WORDS)
-            self.is_word_wise = self._encode_words(_PROBE) == self._encode_directly(_PROBE)
+            by_word = b"".join(map(encode_word, _PROBE.split()))
+            self.is_word_wise = by_word == self._encode_directly(_PROBE)
             if self.is_word_wise:
+                self._words = _WordTable(encode_word)
                 break
 
-    def encode(self, text: bytes, end_id: int) -> bytes:
-        """The ids of ``text``, followed by ``end_id``."""
-        ids = self._encode_words(text) if self.is_word_wise else self._encode_directly(text)
-        return ids + _pack([end_id])
-
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """The ids of each text, followed by ``end_id``."""
+        end = _pack([end_id])
+        if not self.is_word_wise:
+            return [self._encode_directly(text.as_buffer().to_pybytes()) + end for text in texts]
+        words = pc.ascii_split_whitespace(texts)
+        _, offsets, content = self._words.ids_of(words.flatten()).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
+        return [content[start:stop].to_pybytes() + end for start, stop in pairwise(bounds)]
 
     def _encode_word(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        letters = stem.decode(errors="replace")
+        letters = stem.decode("utf-8", "replace")
         if not self._is_plain(letters):
             return self._encode_directly(word)
-        if len(stem) < len(word):
-            return self._words[stem] + self._words[word[len(stem) :]]
         tokens = self._model.tokenize(letters.translate(self._spellings))
-        return _pack([token.id for token in tokens])
+        return _pack([token.id for token in tokens]) + self._marks[word[len(stem) :]]
 
     def _encode_directly(self, text: bytes) -> bytes:
         text = text.decode(errors="replace")
@@ -79,6 +91,48 @@ class TextEncoder:
         }
 
 
+class _WordTable:
+    """Remembers the ids of short words in a table of fixed size; newer words evict older ones."""
+
+    def __init__(self, encode_word: Callable[[bytes], bytes]):
+        self._encode_word = encode_word
+        self._rows = np.zeros(2**_TABLE_BITS, _ROW)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of every word, as one array of large binaries."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        padded = pc.ascii_rpad(coded.dictionary, _WORD_BYTES).cast(pa.binary())
+        cut = pc.binary_slice(padded, 0, _WORD_BYTES).buffers()[2]
+        keys = np.frombuffer(cut, _ROW["word"], len(distinct))
+        slots = (keys @ _SCATTER >> np.uint64(64 - _TABLE_BITS)).astype(np.intp)
+        is_short = pc.binary_length(distinct).to_numpy() < _WORD_BYTES
+
+        rows = self._rows.take(slots)
+        new = np.flatnonzero(~is_short | (rows["word"] != keys).any(axis=1))
+        fresh = list(map(self._encode_word, distinct.take(new).to_numpy(zero_copy_only=False)))
+        self._remember(slots[new], keys[new], fresh, is_short[new])
+
+        offsets = np.concatenate([[0], np.cumsum(rows["count"], dtype=np.int64)]) * ID_TYPE.itemsize
+        content = rows["ids"][np.arange(_WORD_IDS, dtype=np.uint32) < rows["count"][:, None]]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+        known = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+        places = np.arange(len(rows))
+        places[new] = len(rows) + np.arange(len(new))
+        both = pa.concat_arrays([known, pa.array(fresh, pa.large_binary())])
+        return both.take(places.take(coded.indices.to_numpy()))
+
+    def _remember(
+        self, slots: np.ndarray, keys: np.ndarray, ids: list[bytes], is_short: np.ndarray
+    ) -> None:
+        rows = np.empty(len(ids), _ROW)
+        rows["word"] = keys
+        rows["ids"] = np.array(ids, f"S{_ROW['ids'].itemsize}").view(_ROW["ids"])
+        rows["count"] = np.fromiter(map(len, ids), np.int64) // ID_TYPE.itemsize
+        fits = is_short & (rows["count"] <= _WORD_IDS)
+        self._rows[slots[fits]] = rows[fits]
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker:
     """A :class:`TextEncoder` for every worker, from a tokenizer's JSON file."""
     return PerWorker(spark, tokenizer_file, TextEncoder)

@@ -15,12 +15,12 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tagtide.llm import grammar, jobs, tasks
+from tagtide.llm import grammar, jobs, tasks, tokens
 from tagtide.llm.grammar import Grammar
 from tagtide.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from tagtide.llm.token_files import read_token_files, read_token_range, write_token_files
 from tagtide.llm.tokens import TextEncoder
-from tests.llm.corpus import ids_of, odd_rows, rows_of
+from tests.llm.corpus import ids_of, odd_rows, prose, rows_of
 from tests.rows import frame
 
 TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0́̇'.,!#)aAsİΣßǅµªé1中😀", "  ", "'re", "the", "<|endoftext|>"]
@@ -49,12 +49,21 @@ def model_file(tokenizer_dir):
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
 @thoroughly
-@given(TEXTS)
-def test_shortcuts_do_not_change_the_ids(tokenizer_dir, name, text):
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+@example(["x" * 23, "x" * 24, "x" * 25, "\0" * 24, "12345678901", "", " "])
+def test_shortcuts_do_not_change_the_ids(tokenizer_dir, name, texts):
     ours, library = encoders(f"{tokenizer_dir}/{name}")
     assert ours.is_word_wise == (name == jobs.WORD_TOKENIZER)
-    expected = library.encode(text, add_special_tokens=False).ids
-    assert ids_of(ours.encode(text.encode(), 7)) == (*expected, 7)
+    expected = [(*library.encode(text, add_special_tokens=False).ids, 7) for text in texts]
+    for _ in range(2):
+        assert list(map(ids_of, ours.encode(pa.array(["skipped", *texts])[1:], 7))) == expected
+
+
+def test_words_that_evict_each_other_keep_their_ids(tokenizer_file, library_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_TABLE_BITS", 3)
+    encoder = TextEncoder(Path(tokenizer_file).read_bytes())
+    for text in map(prose, [1, 2, 1]):
+        assert ids_of(*encoder.encode(pa.array([text]), 7)) == (*library_ids(text), 7)
 
 
 def test_a_memo_stays_bounded_and_keeps_its_earliest_keys():
