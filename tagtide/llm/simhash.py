@@ -7,7 +7,7 @@ most one. Fuzzy Golay keys bridge one bit per segment, so the two share one of t
 - a fuzzy key of each of the three segments (36 bits), or
 - one segment as it is and a fuzzy key of another (33 or 34 bits).
 
-A fingerprint has about 50 keys, and two unrelated ones meet with a chance of about 2^-25. The
+A fingerprint has about 55 keys, and two unrelated ones meet with a chance of about 2^-25. The
 self-join on the key is a merge over sorted keys, which verifies the bit distance and lets only
 spanning links leave the task. No link is lost, and a group of near copies never becomes pairs.
 """
