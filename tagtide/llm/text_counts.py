@@ -27,14 +27,14 @@ def text_counts(text: Column) -> Column:
     """
 
     def count(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, rest = parts["words"], parts["lines"], parts["rest"]
         counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": _characters(words),
-            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(rf"[^\p{{L}}{WHITE_SPACE}\p{{M}}]")),
+            "n_symbols": F.regexp_count(rest, F.lit(f"[{SYMBOLS}]")),
+            "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(rest, F.lit(rf"[^\p{{L}}{WHITE_SPACE}\p{{M}}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "dup_line_chars": _characters(lines) - _characters(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
@@ -43,7 +43,9 @@ def text_counts(text: Column) -> Column:
 
     words = F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), count)
+    # Classifying characters is slow, so the commonest ones are taken out in one quick pass.
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.struct(words.alias("words"), lines.alias("lines"), rest.alias("rest")), count)
 
 
 def text_ratios() -> dict[str, Column]:
@@ -65,9 +67,20 @@ def _characters(texts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
+    """Windows with different hashes differ, which settles most texts without comparing words."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+
+    def distinct_windows(hashes: Column) -> Column:
+        combined = F.transform(starts, lambda n: F.xxhash64(F.slice(hashes, n, WINDOW_WORDS)))
+        return F.size(F.array_distinct(combined))
+
+    n_distinct = let(F.transform(words, lambda word: F.xxhash64(word)), distinct_windows)
     windows = F.transform(starts, lambda n: F.array_join(F.slice(words, n, WINDOW_WORDS), " "))
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, _covered_by_repeats)).otherwise(0)
+    return (
+        F.when(F.size(words) <= WINDOW_WORDS, 0)
+        .when(n_distinct > F.size(words) - WINDOW_WORDS, 0)
+        .otherwise(let(windows, _covered_by_repeats))
+    )
 
 
 def _covered_by_repeats(windows: Column) -> Column:
@@ -89,5 +102,4 @@ def _covered_by_repeats(windows: Column) -> Column:
     numbered = F.transform(
         windows, lambda text, n: F.struct(text.alias("window"), n.alias("start"))
     )
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), union))
+    return let(let(F.sort_array(numbered), repeated_starts), union)
