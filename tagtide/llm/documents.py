@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import column
+from tagtide.functions.columns import column, evaluated_once
 
 
 def doc_id() -> Column:
@@ -40,18 +40,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def drop_rows(docs: DataFrame, verdicts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The documents whose :func:`row_key` is not in ``verdicts``."""
-    keyed = docs.select(F.struct("*").alias("row"), row_key(also))
+    keyed = _keyed(docs, also)
     return keyed.join(verdicts.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One document for each :func:`row_key` in ``verdicts``."""
-    keyed = docs.select(F.struct("*").alias("row"), row_key())
     others = [F.col("row")[name] for name in docs.columns if name != "text"]
     repeats = Window.partitionBy("row_key").orderBy(F.struct(*others).cast("string"))
     return (
-        keyed.join(verdicts.select("row_key"), "row_key", "left_semi")
+        _keyed(docs)
+        .join(verdicts.select("row_key"), "row_key", "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .select("row.*")
     )
+
+
+def _keyed(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Each ``row`` with its key, which is stored so that sorting never hashes a text again."""
+    return docs.select(
+        evaluated_once(row=F.struct(*map(column, docs.columns)), row_key=row_key(also))
+    )
