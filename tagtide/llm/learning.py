@@ -19,8 +19,12 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen evenly and alike under any partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
+    """At most ``limit`` rows, chosen evenly and alike under any partitioning.
+
+    The rows are thinned first, or else every task would hand in ``limit`` candidates.
+    """
+    draw, stride = F.xxhash64(*rows.columns), max(1, rows.count() // (2 * limit))
+    return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw).limit(limit)
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
