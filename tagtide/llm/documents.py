@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import column, evaluated_once
 
+# Keys have this type before and after saving, so that a join on them needs no cast.
+ROW_KEY_TYPE = "struct<doc_id: long, checksum: long>"
+
 
 def doc_id() -> Column:
     """The identifier as a long."""
@@ -25,7 +28,7 @@ def row_key(also: Sequence[str] = ()) -> Column:
     further columns that a verdict depends on.
     """
     checksum = F.xxhash64(whole_text(), F.to_json(group_path(also)))
-    return F.struct(doc_id(), checksum.alias("checksum")).alias("row_key")
+    return F.struct(doc_id(), checksum.alias("checksum")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def group_path(columns: Sequence[str]) -> Column:

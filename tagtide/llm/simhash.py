@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.documents import keep_rows, row_key, whole_text
+from tagtide.llm.documents import ROW_KEY_TYPE, keep_rows, row_key, whole_text
 from tagtide.llm.golay import INDEX_BITS, GolayHash
 from tagtide.llm.linking import linked_roots, star_links
 from tagtide.llm.tasks import slices, whole_runs
@@ -95,7 +95,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             values = pa.array([_simhash(text, shingle_words) for text in texts], pa.int64())
             yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": values})
 
-    schema = "row_key struct<doc_id: long, checksum: long>, fingerprint long"
+    schema = f"row_key {ROW_KEY_TYPE}, fingerprint long"
     return docs.select(row_key(), whole_text()).mapInArrow(hash_texts, schema)
 
 

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tagtide import runtime
 from tagtide.llm import jobs
+from tagtide.llm.documents import keep_rows, row_key
 from tests.llm.corpus import documents, ids_of, plain_simhash, prose, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -56,6 +57,14 @@ def test_filters_return_odd_rows_unchanged(spark, odd_docs, name, staying):
     assert sorted((row[0] for row in found.elements()), key=str) == sorted(staying, key=str)
 
 
+def test_applying_verdicts_shuffles_each_side_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = runtime.materialize(documents(session, [(1, "a")]), "test")
+    keep_rows(docs, runtime.materialize(docs.select(row_key()), "test")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_passes_every_stage(spark, no_docs, tmp_path, tokenizer_dir):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
