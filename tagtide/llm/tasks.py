@@ -19,6 +19,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)], strict=False):
             yield batch.slice(start, stop - start)
+    # The worker outlives the task, and would otherwise hold on to Arrow's freed memory.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
