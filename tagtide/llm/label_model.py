@@ -38,12 +38,20 @@ class LabelModel:
         """Fit to patterns of 0 and 1, a row each, that occur ``counts`` times.
 
         ``known`` is a row's label or NaN, and ``votes_for`` the label that each voter stands for.
+        Labels also speak for the unlabelled documents with the same votes. Otherwise one text with
+        many copies could pull the model toward a wrong label and then confirm it.
         """
-        majority = np.where(fired @ (2 * votes_for - 1) > 0, 0.9, 0.01)
-        beliefs = np.where(np.isnan(known), majority, known)
+        _, pattern = np.unique(fired, axis=0, return_inverse=True)
+        n_known = np.bincount(pattern, counts * ~np.isnan(known))[pattern]
+        n_flagged = np.bincount(pattern, counts * (known == 1))[pattern]
+
+        def anchored(chances: np.ndarray) -> np.ndarray:
+            return np.where(np.isnan(known), (n_flagged + chances) / (n_known + 1), known)
+
+        beliefs = anchored(np.where(fired @ (2 * votes_for - 1) > 0, 0.9, 0.01))
         for _ in range(_ITERATIONS):
             model = cls._maximise(fired, np.stack([1 - beliefs, beliefs]) * counts, votes_for)
-            before, beliefs = beliefs, np.where(np.isnan(known), model.posterior(fired), known)
+            before, beliefs = beliefs, anchored(model.posterior(fired))
             if np.abs(beliefs - before).max(initial=0) < _TOLERANCE:
                 break
         return model

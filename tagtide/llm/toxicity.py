@@ -1,7 +1,7 @@
 """A toxicity classifier trained by weak supervision, after Ratner et al. (2016).
 
-1. Word lists and patterns vote on every document. If some labels are known, further lists are
-   mined from them, which covers languages and slang that the built-in ones lack.
+1. Word lists and patterns vote on every document. If some labels are known, they weed out cues
+   that are innocent in this corpus, and yield further lists for its languages and slang.
 2. A generative label model learns from all the votes how accurate the voters are and how they
    depend on each other, and turns each pattern of votes into a posterior label.
 3. A logistic regression over the votes and the single cues is trained on those posteriors.
@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from tagtide.llm.documents import doc_id, whole_text
 from tagtide.llm.label_model import LabelModel
 from tagtide.llm.learning import bounded_sample, fit_logistic, known_labels, linear, sigmoid
+from tagtide.llm.lexicons import candidate_cues, mined_voters, vetted_voters
 from tagtide.llm.voters import DEFAULT_VOTERS, Voter, find_cues
 from tagtide.runtime import materialize
 
-# The label model holds a row per pattern of votes, of which there are 2 ** voters at most.
+# The label model holds a row per pattern of votes: with the four mined voters, 2 ** 20 at most.
 MAX_VOTERS = 16
-STEM_LETTERS = (4, 8)
-MIN_SUPPORT = 3
-MIN_PRECISION = 0.7
 
 _PENALTY = 0.1
 
@@ -82,12 +80,13 @@ def fit_toxicity(
     examples = F.broadcast(materialize(bounded_sample(labels, max_training_rows), "examples"))
 
     taught = docs.select(doc_id(), whole_text()).join(examples, "doc_id")
-    candidates = _candidate_cues(taught, max_cues)
+    candidates = candidate_cues(taught, max_cues)
     given = [cue for voter in voters for cue in voter.cues]
     found = materialize(find_cues(docs, [*given, *candidates]), "cues")
 
     shown = bounded_sample(found.join(examples, "doc_id"), max_training_rows).collect()
-    voters = (*voters, *_mined_voters(shown, candidates, voters))
+    voters = vetted_voters(shown, voters)
+    voters = (*voters, *mined_voters(shown, candidates, voters))
     label_model = _fit_label_model(found.join(labels, "doc_id", "left"), voters)
     model = _fit_classifier(bounded_sample(found, max_training_rows), voters, label_model, max_cues)
     return model, model.score_cues(found)
@@ -97,68 +96,6 @@ def _votes(voters: Sequence[Voter]) -> list[Column]:
     return [voter.fires().cast("int") for voter in voters]
 
 
-def _candidate_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The words and word stems that the labelled texts use almost only in toxic ones."""
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word")
-    by_word = (
-        examples.select(words, "label")
-        .where(F.length("word").between(1, 40))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    )
-    shortest, longest = STEM_LETTERS
-    stems = [
-        F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit("*")))
-        for size in range(shortest, longest + 1)
-    ]
-    by_cue = (
-        by_word.select(F.explode(F.array("word", *stems)).alias("cue"), "toxic", "n")
-        .dropna(subset="cue")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    )
-    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-    telling = by_cue.where((toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * F.col("n")))
-    return [row.cue for row in telling.orderBy(-toxic / (clean + 3), "cue").limit(limit).collect()]
-
-
-def _mined_voters(examples: list, candidates: list[str], given: Sequence[Voter]) -> list[Voter]:
-    """Word lists that explain the toxic examples which the given voters miss."""
-    known = {cue for voter in given if voter.label for cue in voter.cues}
-    missed = [set(row.cues) for row in examples if row.label and known.isdisjoint(row.cues)]
-    in_clean = Counter(cue for row in examples if not row.label for cue in row.cues)
-    stems = _cover(missed, in_clean, {cue for cue in candidates if cue.endswith("*")})
-    words = _cover(missed, in_clean, {cue for cue in candidates if not cue.endswith("*")})
-
-    beginnings = tuple(stem.removesuffix("*") for stem in stems)
-    kin = (cue for cue in candidates if cue.startswith(beginnings) and not cue.endswith("*"))
-    words = tuple(sorted({*words, *kin}))
-    return [
-        Voter("mined_stems", stems),
-        Voter("mined_words", words),
-        Voter("any_listed_word", tuple(sorted({*known, *words}))),
-    ]
-
-
-def _cover(missed: list[set[str]], in_clean: Counter, candidates: set[str]) -> tuple[str, ...]:
-    """Choose cues greedily. A document supports only the first cue that explains it.
-
-    That keeps out the innocent words of a toxic text which has many copies.
-    """
-    chosen = []
-    while True:
-        support = Counter(cue for cues in missed for cue in cues & candidates)
-        ranked = [
-            (n / (in_clean[cue] + 3), -len(cue), cue)
-            for cue, n in support.items()
-            if n >= max(MIN_SUPPORT, MIN_PRECISION * (n + in_clean[cue]))
-        ]
-        if not ranked:
-            return tuple(chosen)
-        chosen.append(max(ranked)[-1])
-        missed = [cues for cues in missed if chosen[-1] not in cues]
-
-
 def _fit_label_model(found: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     votes = F.array(*_votes(voters)).alias("votes")
     patterns = found.groupBy(votes, "label").count().collect()

@@ -1,5 +1,6 @@
 """Cheap, noisy signs of toxic or civil text: word lists and patterns that each cast a vote."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,24 +13,30 @@ from pyspark.sql import functions as F
 from tagtide.llm.documents import doc_id, whole_text
 from tagtide.llm.tasks import slices
 
+_FOUND = "doc_id long, cues array<string>, hits array<long>, n_chars long"
+
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes for ``label`` if a text shows at least ``least`` different cues, and else abstains.
+    """Votes for ``label`` if a text shows its cues ``least`` times or more, and else abstains.
 
     A cue is a lower-case word or phrase, the start of a word followed by ``*``, or an RE2 pattern
-    between slashes.
+    between slashes, which counts once. With a ``spacing``, the text also needs a hit per that many
+    characters, so that stray uses of an ambiguous word do not add up in a long text.
     """
 
     name: str
     cues: tuple[str, ...]
     label: int = 1
     least: int = 1
+    spacing: int | None = None
 
     def fires(self) -> Column:
-        """Whether it votes, given the ``cues`` column of :func:`find_cues`."""
-        own = F.lit(list(self.cues)).cast("array<string>")
-        return F.size(F.array_intersect("cues", own)) >= self.least
+        """Whether it votes, given the columns of :func:`find_cues`."""
+        own = F.zip_with("cues", "hits", lambda cue, n: n * cue.isin(*self.cues).cast("int"))
+        hits = F.aggregate(own, F.lit(0).cast("long"), lambda total, n: total + n)
+        is_dense = hits * self.spacing >= F.col("n_chars") if self.spacing else F.lit(True)
+        return (hits >= self.least) & is_dense
 
 
 def _listed(name: str, cues: str, label: int = 1) -> Voter:
@@ -61,7 +68,7 @@ DEFAULT_VOTERS = (
 
 
 def find_cues(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Per input row, its ``doc_id`` and which ``cues`` its lower-cased text shows.
+    """Per row: ``doc_id``, the ``cues`` in its lower-cased text, their ``hits``, and ``n_chars``.
 
     One automaton finds all words, so a longer list costs hardly more time.
     """
@@ -80,18 +87,23 @@ def find_cues(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
             found = [_words_in(text, automaton) for text in texts.to_pylist()]
             for pattern in patterns:
                 for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern[1:-1])):
-                    found[row.as_py()].append(pattern)
+                    found[row.as_py()][pattern] = 1
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "cues": pa.array(found, pa.list_(pa.string()))}
+                {
+                    "doc_id": batch["doc_id"],
+                    "cues": pa.array([list(hits) for hits in found], pa.list_(pa.string())),
+                    "hits": pa.array([list(hits.values()) for hits in found], pa.list_(pa.int64())),
+                    "n_chars": pc.utf8_length(texts).cast(pa.int64()),
+                }
             )
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(search, "doc_id long, cues array<string>")
+    return docs.select(doc_id(), whole_text()).mapInArrow(search, _FOUND)
 
 
-def _words_in(text: str, automaton: ahocorasick.Automaton) -> list[str]:
-    found = set()
+def _words_in(text: str, automaton: ahocorasick.Automaton) -> Counter:
+    found = Counter()
     for last, (size, cues) in automaton.iter(text) if len(automaton) else ():
         if last < size or not text[last - size].isalpha():
             ends_word = not text[last + 1 : last + 2].isalpha()
             found.update(cue for cue in cues if ends_word or cue.endswith("*"))
-    return sorted(found)
+    return found

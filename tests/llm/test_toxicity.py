@@ -12,7 +12,7 @@ import pytest
 from tagtide.llm import jobs
 from tagtide.llm.label_model import LabelModel
 from tagtide.llm.toxicity import fit_toxicity
-from tagtide.llm.voters import find_cues
+from tagtide.llm.voters import Voter, find_cues
 from tests.llm.corpus import documents, odd_rows, prose, rows_of
 from tests.rows import frame
 
@@ -50,6 +50,32 @@ def test_copies_of_a_noisy_voter_count_once(simulated):
     assert np.abs(model.posterior(with_copies) - alone).max() < 0.05
 
 
+def test_a_few_labels_outweigh_many_unlabelled_copies():
+    fired = np.array([[0, 0, 0], [0, 0, 0], [1, 1, 0], [1, 1, 0], [0, 0, 1], [0, 0, 1]])
+    counts, known = np.array([9000, 300, 900, 30, 5000, 5]), [np.nan, 0, np.nan, 1, np.nan, 0]
+    model = LabelModel.fit(fired, counts, np.array(known), np.ones(3, int))
+    assert list(model.posterior(fired[::2]) > 0.5) == [False, True, False]
+
+
+def test_a_voter_can_ask_for_repeated_and_dense_hits(spark):
+    texts = ["grolx", "grolx, grolxa", f"grolx grolx {'calm ' * 40}", "calm"]
+    found = find_cues(documents(spark, enumerate(texts)), ["grolx*", "calm"])
+    voters = [Voter("any", ("grolx*",)), Voter("dense", ("grolx*",), least=2, spacing=50)]
+    votes = found.select(*(voter.fires() for voter in [*voters, Voter("none", ())])).collect()
+    assert list(map(tuple, votes)) == [(1, 0, 0), (1, 1, 0), (1, 0, 0), (0, 0, 0)]
+
+
+def test_stray_and_innocent_uses_are_left_alone_but_a_buried_insult_is_not(spark):
+    endings = ["grolxa grolxe grolxa", "disgusting trash", "vile", "grolxa", *[""] * 6]
+    sizes = [30, 30, 30, 900, *[30] * 6]
+    rows = [(n, f"{prose(n, sizes[n % 10])} {endings[n % 10]}") for n in range(400)]
+    labels = frame(spark, LABELS, [(n, int(n % 10 < 2)) for n in range(200)])
+    model, scores = fit_toxicity(documents(spark, rows), labels)
+    assert rows_of(scores, "doc_id", "predicted") == {(n, int(n % 10 < 2)): 1 for n in range(400)}
+    buried = documents(spark, [(1, f"{prose(999, 20_000)} disgusting trash")])
+    assert model.score(buried).first().predicted == 1
+
+
 def test_cues_respect_word_boundaries(spark):
     texts = ["«SCUM»!", "scumming and prescum", "you IDIOTS", "shut up, ab12", "éidiot"]
     found = find_cues(documents(spark, enumerate(texts)), ["scum", "idiot*", "shut up", r"/b\d+/"])
