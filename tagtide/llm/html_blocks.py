@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that start a new block of text.
@@ -11,7 +12,7 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 # Elements that have no end tag, and those whose end tag is implied by the next of their kind.
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -47,13 +48,18 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, with its white space collapsed."""
+    """A run of text between block-level tags, with its white space collapsed.
+
+    ``heading`` is its level as a heading, and ``furniture`` numbers the nearest element around it
+    that is marked as a menu, an advert or the like. Both are 0 if there is none.
+    """
 
     text: str
     link_share: float
-    is_heading: bool
+    heading: int
     in_article: bool
-    in_furniture: bool
+    in_header: bool
+    furniture: int
 
 
 class _Scope(NamedTuple):
@@ -62,10 +68,10 @@ class _Scope(NamedTuple):
     tag: str = ""
     is_silent: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: int = 0
     in_header: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -83,6 +89,7 @@ class _Splitter(HTMLParser):
         self.blocks: list[Block] = []
         self._scopes = [_Scope()]
         self._open = Counter()
+        self._numbers = count(1)
         self._parts: list[str] = []
         self._linked = 0
         self._origin: _Scope | None = None
@@ -95,7 +102,7 @@ class _Splitter(HTMLParser):
         if tag in _SELF_ENDING_TAGS and self._scopes[-1].tag == tag:
             self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
-            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
+            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs), next(self._numbers)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -110,9 +117,9 @@ class _Splitter(HTMLParser):
         if scope.is_silent:
             return
         if not data.isspace():
-            if self._origin and scope.in_furniture > self._origin.in_furniture:
+            if self._origin and scope.furniture > self._origin.furniture:
                 return
-            if self._origin and scope.in_furniture < self._origin.in_furniture:
+            if self._origin and scope.furniture < self._origin.furniture:
                 self.end_block()
             self._origin = self._origin or scope
             self._linked += len("".join(data.split())) if scope.in_link else 0
@@ -122,16 +129,15 @@ class _Splitter(HTMLParser):
         words, scope = "".join(self._parts).split(), self._origin
         if words:
             text = " ".join(words)
-            is_title = scope.in_article and scope.in_heading
-            in_furniture = scope.in_furniture or (scope.in_header and not is_title)
+            in_header = scope.in_header and not (scope.in_article and scope.heading)
             link_share = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(
-                Block(text, link_share, scope.in_heading, scope.in_article, in_furniture)
+                Block(text, link_share, scope.heading, scope.in_article, in_header, scope.furniture)
             )
         self._parts, self._linked, self._origin = [], 0, None
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None], number: int) -> _Scope:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "")
     is_page = tag in ("html", "body", "main") or role == "main"
@@ -146,14 +152,15 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
     is_article = (
         tag in ("article", "main")
         or role in ("article", "main")
+        or attributes.get("itemprop") == "articleBody"
         or any(_ARTICLE_NAMES.fullmatch(name.lower()) for name in names)
     )
     return _Scope(
         tag,
         is_silent=outer.is_silent or tag in _SILENT_TAGS or (is_hidden and not is_page),
         in_link=outer.in_link or (tag == "a" and "href" in attributes),
-        in_heading=outer.in_heading or tag in _HEADING_TAGS,
+        heading=_HEADING_LEVELS.get(tag, outer.heading),
         in_header=(outer.in_header and not is_article) or tag == "header" or "header" in words,
         in_article=outer.in_article or is_article,
-        in_furniture=(outer.in_furniture or is_furniture) and not is_page,
+        furniture=0 if is_page else number if is_furniture else outer.furniture,
     )

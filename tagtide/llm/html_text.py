@@ -5,7 +5,9 @@ of Pomikálek's thesis (2011). The second lets the short and doubtful blocks inh
 nearest decided blocks on either side. Pages are independent, so the job does not shuffle.
 """
 
-from collections.abc import Iterable
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,6 +32,16 @@ STOP_WORDS = {
 
 GOOD, BAD, DOUBTFUL, SHORT = "good", "bad", "doubtful", "short"
 
+# Phrases of legal and cookie notices, and headings under which readers write.
+_NOTICE = re.compile(
+    r"©|all rights reserved|\b(we use|site uses) cookies|subscribe to our newsletter", re.IGNORECASE
+)
+_DISCUSSION = re.compile(
+    r"(\d+|no|one|readers?'?|user) (comment|response|repl(y|ie)|thought)s?( (on|to) [“\"].*)?"
+    r"|comments \(\d+\)|(add|leave|post) a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -37,6 +49,7 @@ class BlockRules:
 
     short_length: int = 70
     long_length: int = 200
+    notice_length: int = 400
     low_stop_words: float = 0.08
     high_stop_words: float = 0.16
     max_links: float = 0.33
@@ -47,22 +60,33 @@ class BlockRules:
         """The good blocks of one page, a line each.
 
         Markup narrows the field first. Menus, adverts, comments and the like are set aside, and so
-        is everything outside the article if the page marks one.
+        is everything outside the article if the page marks one. Where that leaves neither prose nor
+        an article, an element that was set aside but holds the title is taken for a mere wrapper,
+        as is a form around a whole page.
         """
-        blocks = [block for block in page_blocks(html) if not block.in_furniture]
-        labelled = [(block, self.first_label(block)) for block in blocks]
-        article = [(block, label) for block, label in labelled if block.in_article]
-        has_prose = [any(label == GOOD for _, label in part) for part in (article, labelled)]
-        is_marked = any(label == DOUBTFUL for _, label in article) or has_prose[0] == has_prose[1]
-        is_marked = is_marked and bool(article)
-        return "\n".join(_second_pass(article if is_marked else labelled, is_marked))
+        regions = defaultdict(list)
+        for block in page_blocks(html):
+            if not block.in_header:
+                regions[block.furniture].append(block)
+
+        def labelled(blocks: list[Block]) -> list[tuple[Block, str]]:
+            return [(block, self.first_label(block)) for block in _without_discussion(blocks)]
+
+        choices = [labelled(regions.pop(0, []))]
+        if not any(block.in_article or label == GOOD for block, label in choices[0]):
+            titled = (part for part in regions.values() if any(b.heading == 1 for b in part))
+            choices += map(labelled, titled)
+        return max(map(_good_text, choices), key=len)
 
     def first_label(self, block: Block) -> str:
         """What a block is on its own evidence. In an article, only links condemn it outright."""
         limit = self.max_article_links if block.in_article else self.max_links
-        if block.link_share > limit and not (block.is_heading and block.in_article):
+        if block.link_share > limit and not (block.heading and block.in_article):
+            return BAD
+        may_be_notice = not block.in_article and len(block.text) < self.notice_length
+        if may_be_notice and _NOTICE.search(block.text):
             return BAD
-        if len(block.text) < self.short_length or block.is_heading:
+        if len(block.text) < self.short_length or block.heading:
             return SHORT
         words = block.text.lower().replace(",", " ").replace(".", " ").split()
         density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
@@ -89,6 +113,28 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None) -> Data
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _without_discussion(blocks: list[Block]) -> Iterator[Block]:
+    """Skip from a heading that announces reader comments up to one of the same or a higher rank."""
+    skipped_level = 0
+    for block in blocks:
+        if 0 < block.heading <= skipped_level:
+            skipped_level = 0
+        if block.heading > 1 and not skipped_level:
+            is_bare = not block.in_article and block.text.lower() == "comments"
+            skipped_level = block.heading if is_bare or _DISCUSSION.fullmatch(block.text) else 0
+        if not skipped_level:
+            yield block
+
+
+def _good_text(labelled: list[tuple[Block, str]]) -> str:
+    """The good blocks of the marked article, unless all prose lies outside it."""
+    article = [(block, label) for block, label in labelled if block.in_article]
+    has_prose = [any(label == GOOD for _, label in part) for part in (article, labelled)]
+    is_marked = any(label == DOUBTFUL for _, label in article) or has_prose[0] == has_prose[1]
+    is_marked = is_marked and bool(article)
+    return "\n".join(_second_pass(article if is_marked else labelled, is_marked))
+
+
 def _second_pass(labelled: list[tuple[Block, str]], is_article: bool) -> list[str]:
     """Let undecided blocks follow their neighbours, and return the texts of the good ones.
 
@@ -107,7 +153,7 @@ def _second_pass(labelled: list[tuple[Block, str]], is_article: bool) -> list[st
             labels[n] = GOOD if GOOD in neighbours else BAD
     for n, (before, after) in enumerate(_decided_neighbours(labels, edge)):
         if labels[n] == SHORT:
-            labels[n] = after if blocks[n].is_heading or before == after else edge
+            labels[n] = after if blocks[n].heading or before == after else edge
     return [block.text for block, label in zip(blocks, labels, strict=True) if label == GOOD]
 
 

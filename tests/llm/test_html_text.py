@@ -71,6 +71,35 @@ def test_an_article_keeps_its_odd_blocks_but_not_its_link_lists():
     assert main_text(page).split("\n") == ["Title", KEYWORDS, "中文 link and more"]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=sidebar-layout", "div id=nav-and-content"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_an_element_around_the_whole_page_is_not_furniture(wrapper, inner):
+    body = f"<{inner}><h1>Title</h1><p>{ONE}</p><p class=ad>{OTHER}</p><p>{TWO}</p></{inner}>"
+    page = f"<p>Skip to content</p><{wrapper}>{LINKS}{body}<aside>{OTHER}</aside>"
+    assert main_text(page).split("\n") == ["Title", ONE, TWO]
+
+
+def test_furniture_never_stands_in_for_a_short_or_missing_article():
+    assert main_text(f"<div class=banner><h1>Site</h1><p>{OTHER}</div><article>Yes.") == "Yes."
+    assert main_text(f"<h1>Gone</h1><section id=comments><article><p>{OTHER}") == ""
+
+
+@pytest.mark.parametrize(
+    ("wrapper", "heading"),
+    [("div", "Comments"), ("main", "12 Replies"), ("main", "One thought on “Title”")],
+)
+def test_comments_without_markup_are_known_by_their_heading(wrapper, heading):
+    comments = f"<h2>{heading}</h2><h3>Kim wrote</h3><p>{OTHER}"
+    page = f"<{wrapper}><h1>Title</h1><p>{ONE}{comments}<h2>Appendix</h2><p>{TWO}"
+    assert main_text(page).split("\n") == ["Title", ONE, "Appendix", TWO]
+
+
+def test_notices_without_markup_go_but_an_article_may_speak_of_them():
+    notice = f"We use cookies to {OTHER[:250].strip()}"
+    assert main_text(f"<div>{notice}</div><p>{ONE}<p>© 2024 {OTHER[:90]}") == ONE
+    assert main_text(f"<article><h2>Comments</h2><p>{notice}") == f"Comments\n{notice}"
+
+
 def test_references_and_white_space():
     page = "<main><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;<br>c<b>d</b> <i>e</i>&amp;amp; </p><p> "
     assert main_text(page) == "a&b <p> é😀 cd e&amp;"
