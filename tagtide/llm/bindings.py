@@ -4,11 +4,12 @@ One lexer serves the common languages and formats, since web text does not say w
 """
 
 import re
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 # A line without any of these binds nothing, which lets the lexer skip most prose.
-_MARKER = re.compile(r"[=:>(]")
+_MARKER = re.compile(r"[=:>(]|--|#define|ENV")
 
 _TARGET = re.compile(
     r"""
@@ -16,6 +17,8 @@ _TARGET = re.compile(
     | <(?P<element>[A-Za-z_][\w.-]*+)>                                # <name>
     | \b(?P<setter>(?:set|with)[A-Z_]\w*+)\(                          # setName(
     | \b(?:define|[gs]etenv|put|setdefault)\(["'](?P<argument>[\w.-]++)["'],  # define("name",
+    | (?:\#define|\bENV)[ \t]++(?P<directive>\w++)[ \t]               # #define NAME, ENV NAME
+    | (?<!\S)--(?P<option>[a-z][\w-]*+)[ \t]++(?![-:=])               # --name
     | (?<![\w$.-])(?P<name>[\w$.-]++)["']?\]?                         # name, "name" or ["name"]
       (?::[ \t]*+&?[A-Za-z_][\w\[\]<>?]*+(?=[ \t]++=[ \t]))?          # : Type
       [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))
@@ -33,6 +36,10 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
+_ENTRY_NAME = re.compile(r"""[ \t]*+["']?([\w.-]++)""")
+_TEXT_BLOCK = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n( {1,32}+)(?=\S)")
+_INDENTED_LINES = re.compile(r"( ++)(.++(?:\n\1.*+)*+)")
+_SCHEME = re.compile(r"[ \t]*+(?:Basic|Bearer)(?= )")
 _OPENING = re.compile(r"[ \t]*+\(\s*+")
 _JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+[\"'$])|\\\r?\n)\s*+")
 _ADJACENT = re.compile(r"\s*+(?=[\"'])")
@@ -68,24 +75,36 @@ class Value:
 
 
 def bindings(text: str) -> Iterator[tuple[str, Value]]:
-    """Every name and the value assigned to it, with earlier constants propagated.
+    """Every name and the value assigned to it, with constants propagated.
 
-    Constants flow through aliases, concatenation, ``+=`` and interpolation. A call or a subscript
-    is not known and adds nothing. The password in a URL is bound to the name ``password``.
+    Constants flow through aliases, concatenation, ``+=`` and interpolation. A name stands for its
+    latest value, and one that is assigned only once may also be used before that. A call or a
+    subscript is not known and adds nothing. The password in a URL is bound to ``password``.
     """
-    constants: dict[str, Value] = {}
-    position = 0
+    found = list(_in_order(text, {}))
+    times = Counter(name for name, _ in found)
+    fixed = {name: value for name, value in found if times[name] == 1}
+    return _in_order(text, fixed) if fixed and len(found) > 1 else iter(found)
+
+
+def _in_order(text: str, fixed: dict[str, Value]) -> Iterator[tuple[str, Value]]:
+    """The bindings from top to bottom. A ``value`` after a ``name`` entry takes that name."""
+    earlier: dict[str, Value] = {}
+    constants = ChainMap(earlier, fixed)
+    position, announced = 0, None
     while marker := _MARKER.search(text, position):
         position = max(position, text.rfind("\n", position, marker.start()) + 1)
         line_end = text.find("\n", marker.start()) + 1 or len(text)
         while target := _TARGET.search(text, position, line_end):
-            names = target.group("name", "attribute", "element", "setter", "argument")
-            name = next(filter(None, names)).lstrip("$-")
+            name = next(filter(None, target.groups())).lstrip("$-")
+            if announced and name.lower() == "value":
+                name = announced[1]
             value = Value()
-            if target["operator"] == "+=" and name in constants:
-                value.add_constant(constants[name])
+            if target["operator"] == "+=" and name in earlier:
+                value.add_constant(earlier[name])
             position = _read_expression(text, target.end(), value, constants)
-            constants[name] = value
+            earlier[name] = value
+            announced = name.lower() in ("key", "name") and _ENTRY_NAME.match(text, target.end())
             yield name, value
         position = max(position, line_end)
 
@@ -95,12 +114,21 @@ def bindings(text: str) -> Iterator[tuple[str, Value]]:
         yield "password", value
 
 
-def _read_expression(text: str, position: int, value: Value, constants: dict[str, Value]) -> int:
+def _read_expression(text: str, position: int, value: Value, constants: Mapping[str, Value]) -> int:
     """Add the terms that start at ``position`` to ``value``, and tell where lexing goes on.
 
     That is inside the last string, because strings such as connection settings hold bindings too.
     """
+    block = _TEXT_BLOCK.match(text, position)
+    if block and not text.startswith(block[1], text.rfind("\n", 0, position) + 1):
+        start, end = _INDENTED_LINES.match(text, block.start(1)).span(2)
+        _read_template(text, start, end, value, constants)
+        value.is_quoted = True
+        return start
+
     resume = position
+    if scheme := _SCHEME.match(text, position):
+        position = scheme.end()
     if opening := _OPENING.match(text, position):
         position = opening.end()
     while (term := _TERM.match(text, position)) and not term["call"]:
@@ -119,7 +147,7 @@ def _read_expression(text: str, position: int, value: Value, constants: dict[str
 
 
 def _read_template(
-    text: str, start: int, end: int, value: Value, constants: dict[str, Value]
+    text: str, start: int, end: int, value: Value, constants: Mapping[str, Value]
 ) -> None:
     """Add a literal with its interpolated names. Unknown ones in braces add nothing."""
     is_whole = (start, end).__eq__

@@ -6,7 +6,6 @@ Every text is scanned on its own, so neither job shuffles.
 """
 
 import re
-from collections.abc import Iterator
 from math import log2
 from typing import NamedTuple
 
@@ -123,9 +122,10 @@ def secret_spans(text: str, min_score: float = 0.5) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def _literals(text: str, min_score: float) -> Iterator[Span]:
+def _literals(text: str, min_score: float) -> list[Span]:
     """The literals behind every value that scores enough, each once."""
     reported: set[Value] = set()
+    spans: dict[tuple[int, int], Span] = {}
     for name, value in bindings(text):
         weight = _name_weight(name)
         score = weight and weight * _looks_secret(value)
@@ -136,7 +136,8 @@ def _literals(text: str, min_score: float) -> Iterator[Span]:
                 pending += part.uses
                 for start, end in part.spans:
                     if not _PLACEHOLDER.search(text[start:end]):
-                        yield Span("literal", start, end, start, score)
+                        spans.setdefault((start, end), Span("literal", start, end, start, score))
+    return list(spans.values())
 
 
 def _name_weight(name: str) -> float:

@@ -61,6 +61,15 @@ def test_pattern_spans_match_brute_force(text):
         ('user.setPassword("k3Jd92m"); define("DB_PASS", "Zx81Qp")', ["k3Jd92m", "Zx81Qp"]),
         ('dsn := "Server=db;Pwd=k3Jd92mQ;"', ["k3Jd92mQ"]),
         ("see postgres://app:k3Jd92m@db.example/x", ["k3Jd92m"]),
+        ('def login():\n  connect(pwd=LATER)\nLATER = "q7!Lm#zz"', ["q7!Lm#zz"]),
+        ("db.pass=${shared.pwd}\nshared.pwd=k3Jd92m", ["k3Jd92m"]),
+        ("- name: DB_PASS\n  value: k3Jd92m\n- name: HOST\n  value: db01east", ["k3Jd92m"]),
+        ('[{"Key": "api-key", "Value": "Zx81Qp07"}]', ["Zx81Qp07"]),
+        ("tls:\n  private_key: |\n    k3Jd92m\n    77aBc\n  port: 1", ["k3Jd92m\n    77aBc"]),
+        ('#define WIFI_PASS "k3Jd92m"\nENV API_TOKEN Zx81Qp07', ["k3Jd92m", "Zx81Qp07"]),
+        ("tool --user adm1n42 --password k3Jd92m --token --v3rbose", ["k3Jd92m"]),
+        ("Authorization: Bearer k3Jd92m.Zx81", ["k3Jd92m.Zx81"]),
+        ("Give the --password option -- or the --token instead.", []),
         ('a = "q7!Lm#zz"\na = load()\npwd = a', []),
         ('title = "q7!Lm#zz"; password_file = "/etc/p4ss!"; compass = "n0rth-e4st"', []),
         ('pwd = getpass("Pr0mpt!!"); pwd = config["k3Jd92m"]', []),
@@ -74,7 +83,8 @@ def test_literals_are_secrets_if_they_flow_into_sensitive_names(text, expected):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', "x", "pwd = pwd + pwd\n", 'pwd += "a1"\n', "token ", "<a>"]
+    "unit",
+    ["a=", 'a="', "x", "pwd = pwd + pwd\n", 'pwd += "a1"\n', "token ", "<a>", " a: |\n", "--a "],
 )
 def test_long_hostile_texts_take_linear_time(unit):
     assert secret_spans(f'pwd = "k3Jd92m"\n{unit * 30_000}:')[0][:3] == ("literal", 7, 14)
