@@ -4,8 +4,9 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ UNAVAILABLE = 503
 NO_PAUSE = Retry(pause_s=0)
 
 _SHARDS = 8
+# A request decodes whole row groups, so they are kept small.
+_GROUP_ROWS = 2**11
 _MIRROR_SCHEMA = "metric string, series_key string, ms bigint, value double, shard int, day int"
 
 
@@ -39,6 +42,8 @@ class FolderStore:
     """A store in a shared Parquet folder that answers name lookups and requests for raw series."""
 
     path: str
+    # A task keeps the folders that it has opened, and with them the footers of their files.
+    _opened: dict[str, ds.Dataset | None] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def publish(cls, points: DataFrame, path: str) -> "FolderStore":
@@ -55,7 +60,8 @@ class FolderStore:
         ordered = rows.hint("rebalance", "shard", "day").sortWithinPartitions(
             "shard", "day", "metric", "ms"
         )
-        ordered.write.option("parquet.block.size", 2**20).partitionBy("shard", "day").parquet(path)
+        writer = ordered.write.option("parquet.block.row.count.limit", _GROUP_ROWS)
+        writer.partitionBy("shard", "day").parquet(path)
         saved = points.sparkSession.read.schema(_MIRROR_SCHEMA).parquet(path)
         saved.select("metric").distinct().write.parquet(f"{path}/names")
         return cls(path)
@@ -85,22 +91,23 @@ class FolderStore:
 
     def _series(self, metric: str, start_ms: int, end_ms: int) -> dict[str, dict[int, float]]:
         shard = f"{self._root}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
-        filters = [("metric", "=", metric), ("ms", ">=", start_ms), ("ms", "<=", end_ms)]
+        ms = ds.field("ms")
+        wanted = (ds.field("metric") == metric) & (ms >= start_ms) & (ms <= end_ms)
         series = defaultdict(dict)
         for day in range(start_ms // DAY, end_ms // DAY + 1):
+            if (files := self._open(f"{shard}/day={day}")) is not None:
+                rows = files.to_table(["series_key", "ms", "value"], wanted, use_threads=False)
+                for key, time, value in zip(*rows.to_pydict().values()):
+                    series[key][time] = value
+        return series
+
+    def _open(self, folder: str) -> ds.Dataset | None:
+        if folder not in self._opened:
             try:
-                rows = pq.read_table(
-                    f"{shard}/day={day}",
-                    columns=["series_key", "ms", "value"],
-                    filters=filters,
-                    partitioning=None,
-                    use_threads=False,
-                )
+                self._opened[folder] = ds.dataset(folder)
             except FileNotFoundError:
-                continue
-            for key, ms, value in zip(*rows.to_pydict().values()):
-                series[key][ms] = value
-        return series
+                self._opened[folder] = None
+        return self._opened[folder]
 
 
 def _passes(value: str | None, test: str) -> bool:
