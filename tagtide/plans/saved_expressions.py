@@ -1,7 +1,8 @@
 """Computing a table of derived-metric definitions for every host.
 
 Definitions are code, so they are compiled into the plan. They are read a page at a time, which
-bounds both the memory for them and the size of each plan.
+bounds both the memory for them and the size of each plan. The points are read once, into hourly
+means that all pages share.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,14 +15,21 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.arithmetic import arithmetic
 from tagtide.functions.numbers import check_fill_policy, fill_value
-from tagtide.functions.tags import tag_map
+from tagtide.functions.tags import has_tags, tag, tag_map
+from tagtide.functions.times import floor_time
 from tagtide.operators.align import hourly_host_means, operand_names
+from tagtide.operators.joins import fits_broadcast
+from tagtide.operators.select import select_points
 from tagtide.operators.settle import with_series_key
 from tagtide.plans.expression_query import DEFAULT_FILL
+from tagtide.runtime import materialize
 from tagtide.sources.quarantine import rejected, write_quarantine
 from tagtide.store.points import PointStore
 
-_PAGE_SIZE = 200
+PAGE_SIZE = 200
+
+# Metric names up to this size become a filter on the scan.
+_FILTER_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -62,14 +70,15 @@ def save_derived_metrics(
     points: DataFrame, saved: DataFrame, store: PointStore, quarantine_path: str
 ) -> None:
     """Evaluate every saved definition into ``store``; report the unsound ones with a reason."""
+    means = materialize(_operand_means(points, saved), "operand-means")
     for definitions in sound_definitions(saved, quarantine_path):
-        store.upsert(derive_metrics(points, definitions))
+        store.upsert(derive_metrics(means, definitions))
 
 
 def sound_definitions(saved: DataFrame, quarantine_path: str) -> Iterator[list[Definition]]:
     """Pages of the definitions that can be evaluated. The others are reported with a reason."""
     rows = saved.select("expr_id", "metrics", "expr", F.coalesce("vpol", F.lit(DEFAULT_FILL)))
-    for page in batched((Definition(*row) for row in rows.toLocalIterator()), _PAGE_SIZE):
+    for page in batched((Definition(*row) for row in rows.toLocalIterator()), PAGE_SIZE):
         faults = [each.fault() for each in page]
         columns = [[each.expr_id for each in page], pa.array(faults, pa.string())]
         report = saved.sparkSession.createDataFrame(pa.table(columns, ["expr_id", "reason"]))
@@ -78,6 +87,20 @@ def sound_definitions(saved: DataFrame, quarantine_path: str) -> Iterator[list[D
             yield [each for each, fault in zip(page, faults) if not fault]
 
 
+def _operand_means(points: DataFrame, saved: DataFrame) -> DataFrame:
+    """One point per metric, host and hour, in an order that lets a page skip other metrics."""
+    listed = saved.select(F.explode("metrics").alias("metric")).dropna().distinct()
+    if fits_broadcast(listed, _FILTER_BYTES):
+        points = select_points(points, [row.metric for row in listed.collect()])
+    return (
+        points.where(has_tags(["host"]))
+        .groupBy("metric", tag("host").alias("host"), floor_time("ts", "1h").alias("ts"))
+        .agg(F.avg("value").alias("value"))
+        .select("metric", tag_map({"host": F.col("host")}).alias("tags"), "ts", "value")
+        .sortWithinPartitions("metric")
+    )
+
+
 def _result(definition: Definition, means: dict[str, Column]) -> Column:
     found = [means.get(metric, fill_value("null")) for metric in definition.metrics]
     filled = [F.coalesce(mean, fill_value(definition.fill)) for mean in found]

@@ -7,11 +7,13 @@ from tagtide.functions.tags import tag
 from tagtide.operators.interpolate import sum_interpolated
 from tagtide.operators.select import Selector, select_points
 from tagtide.operators.shape import as_matrix
+from tagtide.plans import saved_expressions
 from tagtide.plans.expression_query import query_expressions, query_sum
 from tagtide.plans.saved_expressions import Definition, derive_metrics
 from tagtide.plans.saved_queries import answer_saved_queries, check_saved_queries
 from tagtide.plans.series_query import SubQuery, as_series, merged, query
 from tagtide.sources.quarantine import accepted
+from tagtide.store.points import PointStore
 from tests.rows import at, curve, frame, points, series, tuples
 
 RANGE = {"start": at(0), "end": at(239)}
@@ -215,6 +217,28 @@ def test_derived_metrics_keep_null_and_nan_apart(ten):
     ]
 
 
+def test_pages_of_definitions_share_one_pass_over_the_points(spark, ten, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(saved_expressions, "PAGE_SIZE", 1)
+    saved = [("double", ["mem"], "2 * m1", None), ("next", ["mem", None], "m1 + m2", "1")]
+    store = PointStore(spark, f"{tmp_path}/store")
+    saved_expressions.save_derived_metrics(
+        ten.mapInArrow(counting, ten.schema),
+        frame(spark, "saved_expressions", saved),
+        store,
+        f"{tmp_path}/skipped",
+    )
+    expected = [("double", 0), ("double", 6), ("next", 1), ("next", 4)]
+    assert tuples(store.read(), "metric", "value") == expected
+    assert rows_read.value == 10
+
+
 def test_any_aggregator_can_ask_for_linear_alignment(ten):
     expected = {
         "sum": {0: 11, 30: 28, 60: 49, 180: 3},
