@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.analytics import correlation, incidents, monitoring, shapes, trend
+from tagtide.analytics import correlation, fleet, incidents, monitoring, shapes, trend
 from tagtide.functions.tags import tag
 from tagtide.functions.times import Moment
 from tagtide.jobs.common import NOW, WEEK_START, finite_points
@@ -36,6 +36,22 @@ def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.flat_spells(finite_points(spark, data_dir), min_hours=4)
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str, budget: float = 0.001) -> DataFrame:
+    """How fast each data centre uses up its allowance of failed requests, and when to alert."""
+    points = finite_points(spark, data_dir)
+    return fleet.burn_rates(points, "http.errors", "http.requests", by="dc", budget=float(budget))
+
+
+def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of every metric's values in power-of-two buckets, for heat maps."""
+    return fleet.exponential_histogram(finite_points(spark, data_dir), "1h")
+
+
+def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hour of every series lies from the series of hosts with the same role."""
+    return fleet.peer_scores(finite_points(spark, data_dir), by="role")
+
+
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each series resembles itself some hours earlier, which reveals daily cycles."""
     return monitoring.hourly_autocorrelation(finite_points(spark, data_dir), [1, 2, 3, 6, 12, 24])
