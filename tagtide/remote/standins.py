@@ -97,7 +97,8 @@ class FolderStore:
         for day in range(start_ms // DAY, end_ms // DAY + 1):
             if (files := self._open(f"{shard}/day={day}")) is not None:
                 rows = files.to_table(["series_key", "ms", "value"], wanted, use_threads=False)
-                for key, time, value in zip(*rows.to_pydict().values()):
+                columns = (column.to_numpy().tolist() for column in rows.drop_null().columns)
+                for key, time, value in zip(*columns):
                     series[key][time] = value
         return series
 
