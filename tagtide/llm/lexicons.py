@@ -3,11 +3,14 @@
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from sys import intern
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagtide.llm.voters import Voter
+from tagtide.llm.voters import Voter, find_cues
+from tagtide.runtime import materialize
 
 STEM_LETTERS = (4, 8)
 MIN_SUPPORT = 3
@@ -19,8 +22,8 @@ _MAX_HITS_PER_TEXT = 3
 _MIN_COMPANION_MERIT = 2
 
 
-def candidate_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The words and word stems that the labelled texts use almost only in toxic ones."""
+def candidate_cues(examples: DataFrame) -> list[str]:
+    """All words and word stems that the labelled texts use almost only in toxic ones."""
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word")
     by_word = (
         examples.select(words, "label")
@@ -41,7 +44,27 @@ def candidate_cues(examples: DataFrame, limit: int) -> list[str]:
     )
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
     telling = by_cue.where((toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * F.col("n")))
-    return [row.cue for row in telling.orderBy(-toxic / (clean + 3), "cue").limit(limit).collect()]
+    return sorted(row.cue for row in telling.select("cue").collect())
+
+
+def example_cues(examples: DataFrame, candidates: list[str], given: list[str]) -> list[Row]:
+    """Per text: its ``label``, the given ``cues`` that it shows, and the ``evidence`` for mining.
+
+    Evidence is the hits that count: those of the text's dense cues, and only a few of each.
+    """
+    hits = F.map_from_arrays("cues", "hits")
+    dense = F.map_filter(hits, lambda _, n: n * SPACING >= F.col("n_chars"))
+    counted = F.transform_values(dense, lambda _, n: F.least(n, F.lit(_MAX_HITS_PER_TEXT)))
+    shown = find_cues(examples, [*given, *candidates], also=["label"]).select(
+        "label",
+        F.filter("cues", lambda cue: cue.isin(*given)).alias("cues"),
+        counted.alias("evidence"),
+    )
+    # Near copies repeat the same cues, which are therefore held once.
+    return [
+        Row(label=label, cues=cues, evidence={intern(cue): n for cue, n in evidence.items()})
+        for label, cues, evidence in materialize(shown, "evidence").toLocalIterator()
+    ]
 
 
 def vetted_voters(examples: list[Row], given: Sequence[Voter]) -> list[Voter]:
@@ -65,11 +88,12 @@ def vetted_voters(examples: list[Row], given: Sequence[Voter]) -> list[Voter]:
 def mined_voters(examples: list[Row], candidates: list[str], given: Sequence[Voter]) -> list[Voter]:
     """Word lists that explain the toxic examples which the given voters miss.
 
-    An example has a ``label`` and the columns of :func:`~tagtide.llm.voters.find_cues`.
+    The examples are those of :func:`example_cues`, in any order.
     """
     known = {cue for voter in given if voter.label for cue in voter.cues}
-    missed = [_evidence(row) for row in examples if row.label and known.isdisjoint(row.cues)]
-    in_clean = _total([_evidence(row) for row in examples if not row.label])
+    missed = [row.evidence for row in examples if row.label and known.isdisjoint(row.cues)]
+    missed.sort(key=lambda hits: crc32(repr(sorted(hits.items())).encode()))
+    in_clean = _total([row.evidence for row in examples if not row.label])
 
     all_stems = {cue for cue in candidates if cue.endswith("*")}
     all_words = set(candidates) - all_stems
@@ -88,15 +112,6 @@ def mined_voters(examples: list[Row], candidates: list[str], given: Sequence[Vot
     ]
 
 
-def _evidence(example: Row) -> dict[str, int]:
-    """The hits that count in one text: those of its dense cues, and only a few of each."""
-    return {
-        cue: min(hits, _MAX_HITS_PER_TEXT)
-        for cue, hits in zip(example.cues, example.hits, strict=True)
-        if hits * SPACING >= example.n_chars
-    }
-
-
 def _total(texts: Collection[dict[str, int]]) -> Counter:
     total = Counter()
     for hits in texts:

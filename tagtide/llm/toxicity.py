@@ -7,7 +7,6 @@
 3. A logistic regression over the votes and the single cues is trained on those posteriors.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +17,9 @@ from pyspark.sql import functions as F
 from tagtide.llm.documents import doc_id, whole_text
 from tagtide.llm.label_model import LabelModel
 from tagtide.llm.learning import bounded_sample, fit_logistic, known_labels, linear, sigmoid
-from tagtide.llm.lexicons import candidate_cues, mined_voters, vetted_voters
+from tagtide.llm.lexicons import candidate_cues, example_cues, mined_voters, vetted_voters
 from tagtide.llm.voters import DEFAULT_VOTERS, Voter, find_cues
-from tagtide.runtime import materialize
+from tagtide.runtime import materialize, spread
 
 # The label model holds a row per pattern of votes: with the four mined voters, 2 ** 20 at most.
 MAX_VOTERS = 16
@@ -39,8 +38,7 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id``, ``score`` and ``predicted`` of any documents, from their texts alone."""
-        cues = [cue for voter in self.voters for cue in voter.cues]
-        return self.score_cues(find_cues(docs, [*cues, *self.cue_weights]))
+        return self.score_cues(find_cues(docs, [*_cues_of(self.voters), *self.cue_weights]))
 
     def score_cues(self, found: DataFrame) -> DataFrame:
         """The same for documents whose cues have been found already."""
@@ -61,15 +59,15 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_training_rows: int = 20_000,
-    max_cues: int = 500,
 ) -> tuple[ToxicityModel, DataFrame]:
     """Train on a corpus, and return the model and its scores for every row of that corpus.
 
     ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1. Word lists are mined from at most
-    ``max_training_rows`` labelled documents, and the classifier is fitted on as many with posterior
-    labels. Both use at most ``max_cues`` cues. The label model counts the votes of all documents.
+    ``max_training_rows`` distinct labelled texts, in which every telling word and stem is weighed.
+    The classifier is fitted on as many documents with posterior labels, over all given and mined
+    cues. The label model counts the votes of all documents.
 
-    A null or empty text gets the score of any text without cues. Repeated rows each count and get
+    A null or empty text gets the score of any text without cues. Repeated rows each vote and get
     equal scores, and rows without an id count as unlabelled.
     """
     if not 1 <= len(voters) <= MAX_VOTERS:
@@ -77,21 +75,33 @@ def fit_toxicity(
     if labels is None:
         labels = docs.sparkSession.createDataFrame([], "doc_id long, toxic int")
     labels = known_labels(labels, "toxic")
-    examples = F.broadcast(materialize(bounded_sample(labels, max_training_rows), "examples"))
 
-    taught = docs.select(doc_id(), whole_text()).join(examples, "doc_id")
-    candidates = candidate_cues(taught, max_cues)
-    given = [cue for voter in voters for cue in voter.cues]
-    found = materialize(find_cues(docs, [*given, *candidates]), "cues")
-
-    shown = bounded_sample(found.join(examples, "doc_id"), max_training_rows).collect()
+    examples = _distinct_examples(docs, labels, max_training_rows)
+    given, candidates = _cues_of(voters), candidate_cues(examples)
+    shown = example_cues(examples, candidates, given)
     voters = vetted_voters(shown, voters)
     voters = (*voters, *mined_voters(shown, candidates, voters))
+
+    found = materialize(find_cues(docs, [*given, *_cues_of(voters)]), "cues")
     label_model = _fit_label_model(found.join(labels, "doc_id", "left"), voters)
-    model = _fit_classifier(bounded_sample(found, max_training_rows), voters, label_model, max_cues)
+    model = _fit_classifier(bounded_sample(found, max_training_rows), voters, label_model)
     return model, model.score_cues(found)
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """A sample of labelled texts. Copies are merged first, so that they cannot crowd it."""
+    texts = docs.select(doc_id(), whole_text()).withColumn("checksum", F.xxhash64("text"))
+    labelled = texts.drop("text").join(labels, "doc_id")
+    firsts = labelled.groupBy("checksum", "label").agg(F.min("doc_id").alias("doc_id"))
+    chosen = bounded_sample(materialize(firsts, "labelled"), limit)
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "checksum"]).drop("checksum")
+    return spread(materialize(examples.distinct(), "examples"))
+
+
+def _cues_of(voters: Sequence[Voter]) -> list[str]:
+    return [cue for voter in voters for cue in voter.cues]
+
+
 def _votes(voters: Sequence[Voter]) -> list[Column]:
     return [voter.fires().cast("int") for voter in voters]
 
@@ -109,12 +119,12 @@ def _fit_label_model(found: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 
 
 def _fit_classifier(
-    sample: DataFrame, voters: tuple[Voter, ...], label_model: LabelModel, max_cues: int
+    sample: DataFrame, voters: tuple[Voter, ...], label_model: LabelModel
 ) -> ToxicityModel:
     rows = sample.select(F.array(*_votes(voters)).alias("votes"), "cues").collect()
     fired = np.array([row.votes for row in rows], np.int8).reshape(-1, len(voters))
-    frequent = Counter(cue for row in rows for cue in row.cues).most_common(max_cues)
-    place_of = {cue: place for place, (cue, _) in enumerate(frequent)}
+    seen = sorted({cue for row in rows for cue in row.cues})
+    place_of = {cue: place for place, cue in enumerate(seen)}
     shows = np.zeros((len(rows), len(place_of)), np.int8)
     for number, row in enumerate(rows):
         shows[number, [place_of[cue] for cue in row.cues if cue in place_of]] = 1

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.llm.documents import doc_id, whole_text
 from tagtide.llm.tasks import slices
@@ -67,10 +68,11 @@ DEFAULT_VOTERS = (
 )
 
 
-def find_cues(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
+def find_cues(docs: DataFrame, cues: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """Per row: ``doc_id``, the ``cues`` in its lower-cased text, their ``hits``, and ``n_chars``.
 
-    One automaton finds all words, so a longer list costs hardly more time.
+    One automaton finds all words, so a longer list costs hardly more time. ``also`` names further
+    columns to keep.
     """
     patterns = sorted({cue for cue in cues if cue.startswith("/")})
     by_spelling: dict[str, list[str]] = {}
@@ -94,10 +96,12 @@ def find_cues(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
                     "cues": pa.array([list(hits) for hits in found], pa.list_(pa.string())),
                     "hits": pa.array([list(hits.values()) for hits in found], pa.list_(pa.int64())),
                     "n_chars": pc.utf8_length(texts).cast(pa.int64()),
+                    **{name: batch[name] for name in also},
                 }
             )
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(search, _FOUND)
+    schema = StructType([*StructType.fromDDL(_FOUND), *(docs.schema[name] for name in also)])
+    return docs.select(doc_id(), whole_text(), *also).mapInArrow(search, schema)
 
 
 def _words_in(text: str, automaton: ahocorasick.Automaton) -> Counter:

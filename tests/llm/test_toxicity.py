@@ -3,8 +3,10 @@
 The abusive sentences are made up for the test.
 """
 
+import random
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -103,6 +105,35 @@ def test_unlisted_slang_is_mined_but_not_the_other_words_of_a_much_copied_text(s
     assert rows_of(unseen, "doc_id", "predicted") == {(1, 0): 1, (2, 1): 1}
 
 
+@pytest.mark.parametrize(("n_near", "max_training_rows"), [(1000, 20_000), (0, 400)])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_slang(spark, n_near, max_training_rows):
+    dice = random.Random(1)
+    rare = ["".join(dice.choices(ascii_lowercase, k=9)) for _ in range(300)]
+    rant = f"{' '.join(rare)} disgusting trash"
+    slang = ["grolx", "snarv", "twerq", "blomp", "krudz"]
+    rows = [(n, f"{prose(n, 30)} {f'{slang[n % 5]} ' * 2 * (n < 100)}") for n in range(350)]
+    rows += [(500 + n, f"{prose(500 + n, 30)} zwonk zwonk") for n in range(3)]
+    rows += [(1000 + n, rant) for n in range(2000)]
+    rows += [(5000 + n, rant.replace(rare[n % 300], str(n))) for n in range(n_near)]
+    truth = [(n, int(not 100 <= n < 350)) for n, _ in rows]
+    model, scores = fit_toxicity(
+        documents(spark, rows), frame(spark, LABELS, truth), max_training_rows=max_training_rows
+    )
+    assert rows_of(scores, "doc_id", "predicted") == Counter(truth)
+    unseen = model.score(documents(spark, [(1, " ".join(rare)), (2, "Zwonk, zwonk!")]))
+    assert rows_of(unseen, "doc_id", "predicted") == {(1, 0): 1, (2, 1): 1}
+
+
+def test_every_word_of_a_large_slang_is_mined_and_weighted(spark):
+    dice = random.Random(2)
+    slang = ["".join(dice.choices(ascii_lowercase, k=6)) for _ in range(520)]
+    rows = [(n, f"{n} {slang[n % 520]}" if n < 1560 else prose(n, 10)) for n in range(4000)]
+    truth = [(n, int(n < 1560)) for n, _ in rows]
+    model, scores = fit_toxicity(documents(spark, rows), frame(spark, LABELS, truth))
+    assert model.cue_weights.keys() >= set(slang)
+    assert rows_of(scores, "doc_id", "predicted") == Counter(truth)
+
+
 def test_odd_rows_and_labels(spark, odd_docs, no_docs):
     labels = frame(spark, LABELS, [(1, 0), (8, 0), (8, 0), (7, None), (None, 1)])
     scores = fit_toxicity(odd_docs, labels)[1]
