@@ -9,7 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagtide.llm.voters import Voter, find_cues
+from tagtide.llm.voters import Voter, find_cues, is_dense
 from tagtide.runtime import materialize
 
 STEM_LETTERS = (4, 8)
@@ -50,11 +50,11 @@ def candidate_cues(examples: DataFrame) -> list[str]:
 def example_cues(examples: DataFrame, candidates: list[str], given: list[str]) -> list[Row]:
     """Per text: its ``label``, the given ``cues`` that it shows, and the ``evidence`` for mining.
 
-    Evidence is the hits that count: those of the text's dense cues, and only a few of each.
+    Evidence is the hits that count: those of cues that are dense somewhere, and only a few of each.
     """
-    hits = F.map_from_arrays("cues", "hits")
-    dense = F.map_filter(hits, lambda _, n: n * SPACING >= F.col("n_chars"))
-    counted = F.transform_values(dense, lambda _, n: F.least(n, F.lit(_MAX_HITS_PER_TEXT)))
+    places, most = F.map_from_arrays("cues", "places"), F.lit(_MAX_HITS_PER_TEXT)
+    dense = F.map_filter(places, lambda _, hits: is_dense(hits, SPACING))
+    counted = F.transform_values(dense, lambda _, hits: F.least(F.size(hits), most))
     shown = find_cues(examples, [*given, *candidates], also=["label"]).select(
         "label",
         F.filter("cues", lambda cue: cue.isin(*given)).alias("cues"),

@@ -1,6 +1,6 @@
 """Cheap, noisy signs of toxic or civil text: word lists and patterns that each cast a vote."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.llm.documents import doc_id, whole_text
+from tagtide.llm.documents import doc_id, let, whole_text
 from tagtide.llm.tasks import slices
 
-_FOUND = "doc_id long, cues array<string>, hits array<long>, n_chars long"
+# The window in which density is measured is so many spacings long, and so needs as many hits.
+WINDOW_SPACINGS = 3
+
+_FOUND = "doc_id long, cues array<string>, places array<array<int>>, n_chars long"
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,8 @@ class Voter:
 
     A cue is a lower-case word or phrase, the start of a word followed by ``*``, or an RE2 pattern
     between slashes, which counts once. With a ``spacing``, the text also needs a hit per that many
-    characters, so that stray uses of an ambiguous word do not add up in a long text.
+    characters, overall or in its densest window. Stray uses of an ambiguous word thus do not add up
+    in a long text, while one abusive passage counts however much text surrounds it.
     """
 
     name: str
@@ -34,10 +38,22 @@ class Voter:
 
     def fires(self) -> Column:
         """Whether it votes, given the columns of :func:`find_cues`."""
-        own = F.zip_with("cues", "hits", lambda cue, n: n * cue.isin(*self.cues).cast("int"))
-        hits = F.aggregate(own, F.lit(0).cast("long"), lambda total, n: total + n)
-        is_dense = hits * self.spacing >= F.col("n_chars") if self.spacing else F.lit(True)
-        return (hits >= self.least) & is_dense
+        own = F.flatten(F.filter("places", lambda _, n: F.col("cues")[n].isin(*self.cues)))
+        if not self.spacing:
+            return F.size(own) >= self.least
+        return let(own, lambda hits: (F.size(hits) >= self.least) & is_dense(hits, self.spacing))
+
+
+def is_dense(places: Column, spacing: int) -> Column:
+    """Whether there is a hit per ``spacing`` characters, in the whole text or in some window."""
+
+    def fills_a_window(ordered: Column) -> Column:
+        later = F.slice(ordered, WINDOW_SPACINGS, F.size(ordered))
+        shortest = F.array_min(F.zip_with(ordered, later, lambda first, last: last - first))
+        return F.coalesce(shortest < WINDOW_SPACINGS * spacing, F.lit(False))
+
+    fills_the_text = F.size(places).cast("long") * spacing >= F.col("n_chars")
+    return fills_the_text | let(F.sort_array(places), fills_a_window)
 
 
 def _listed(name: str, cues: str, label: int = 1) -> Voter:
@@ -69,7 +85,7 @@ DEFAULT_VOTERS = (
 
 
 def find_cues(docs: DataFrame, cues: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """Per row: ``doc_id``, the ``cues`` in its lower-cased text, their ``hits``, and ``n_chars``.
+    """Per row: ``doc_id``, the ``cues`` in its lower-cased text, their ``places`` and ``n_chars``.
 
     One automaton finds all words, so a longer list costs hardly more time. ``also`` names further
     columns to keep.
@@ -89,12 +105,13 @@ def find_cues(docs: DataFrame, cues: Sequence[str], also: Sequence[str] = ()) ->
             found = [_words_in(text, automaton) for text in texts.to_pylist()]
             for pattern in patterns:
                 for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern[1:-1])):
-                    found[row.as_py()][pattern] = 1
+                    found[row.as_py()][pattern] = [_first_match(texts[row.as_py()], pattern[1:-1])]
+            places = [list(hits.values()) for hits in found]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "cues": pa.array([list(hits) for hits in found], pa.list_(pa.string())),
-                    "hits": pa.array([list(hits.values()) for hits in found], pa.list_(pa.int64())),
+                    "places": pa.array(places, pa.list_(pa.list_(pa.int32()))),
                     "n_chars": pc.utf8_length(texts).cast(pa.int64()),
                     **{name: batch[name] for name in also},
                 }
@@ -104,10 +121,17 @@ def find_cues(docs: DataFrame, cues: Sequence[str], also: Sequence[str] = ()) ->
     return docs.select(doc_id(), whole_text(), *also).mapInArrow(search, schema)
 
 
-def _words_in(text: str, automaton: ahocorasick.Automaton) -> Counter:
-    found = Counter()
+def _first_match(text: pa.Scalar, pattern: str) -> int:
+    n_bytes = pc.find_substring_regex(text, pattern).as_py()
+    return len(text.as_py().encode()[:n_bytes].decode(errors="ignore"))
+
+
+def _words_in(text: str, automaton: ahocorasick.Automaton) -> dict[str, list[int]]:
+    found = defaultdict(list)
     for last, (size, cues) in automaton.iter(text) if len(automaton) else ():
         if last < size or not text[last - size].isalpha():
             ends_word = not text[last + 1 : last + 2].isalpha()
-            found.update(cue for cue in cues if ends_word or cue.endswith("*"))
+            for cue in cues:
+                if ends_word or cue.endswith("*"):
+                    found[cue].append(last + 1 - size)
     return found

@@ -78,6 +78,25 @@ def test_stray_and_innocent_uses_are_left_alone_but_a_buried_insult_is_not(spark
     assert model.score(buried).first().predicted == 1
 
 
+def test_a_buried_passage_of_mined_slang_counts_but_scattered_uses_do_not(spark):
+    endings = ["grolxa grolxe grolxa", "disgusting trash", "grolxa", *[""] * 7]
+    rows = [(n, f"{prose(n, 900 if n % 10 == 2 else 30)} {endings[n % 10]}") for n in range(300)]
+    labels = frame(spark, LABELS, [(n, int(n % 10 < 2)) for n in range(300)])
+    model, _ = fit_toxicity(documents(spark, rows), labels)
+    parts = [prose(1000 + n, 1700) for n in range(10)]
+    buried = " ".join([*parts[:5], "grolxa and grolxe, " * 5, *parts[5:]])
+    scattered = " ".join(f"{part} grolxa" for part in parts)
+    scores = model.score(documents(spark, [(1, buried), (2, scattered)]))
+    assert rows_of(scores, "doc_id", "predicted") == {(1, 1): 1, (2, 0): 1}
+
+
+def test_slang_is_mined_from_buried_passages(spark):
+    rows = [(n, f"{'calm ' * 1500} {'grolxa ' * 4 * (n < 10)} {prose(n, 30)}") for n in range(60)]
+    truth = [(n, int(n < 10)) for n, _ in rows]
+    _, scores = fit_toxicity(documents(spark, rows), frame(spark, LABELS, truth))
+    assert rows_of(scores, "doc_id", "predicted") == Counter(truth)
+
+
 def test_cues_respect_word_boundaries(spark):
     texts = ["«SCUM»!", "scumming and prescum", "you IDIOTS", "shut up, ab12", "éidiot"]
     found = find_cues(documents(spark, enumerate(texts)), ["scum", "idiot*", "shut up", r"/b\d+/"])
