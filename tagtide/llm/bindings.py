@@ -46,6 +46,12 @@ _ADJACENT = re.compile(r"\s*+(?=[\"'])")
 _REFERENCE = re.compile(r"\$\{([\w.-]++)\}|\$([A-Za-z_]\w*+)|\{\{ *+([\w.-]++) *+\}\}|\{(\w++)\}")
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s:/@]++)@")
 
+# Signs of code or configuration: a name of several parts, an entry of a mapping, a value's end.
+_COMPOUND_NAME = re.compile(r"\w[_.-]\w|[a-z][A-Z]")
+_BEFORE_ENTRY = re.compile(r"""(?:\t|[ -] |[{,] ?|["'])\Z""")
+_VALUE_END = re.compile(r"""[ \t]*+(?:[\r\n;,)}<"'`\\#]|//|&&|--|\w++=|\Z)""")
+_VARIABLE = re.compile(r"[A-Za-z]*+[_.][A-Za-z_.]++|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)++")
+
 _LONGEST = 2**31
 
 
@@ -58,6 +64,8 @@ class Value:
     length: int = 0
     alphabet: set[str] = field(default_factory=set)
     is_quoted: bool = False
+    # Whether the syntax around it is clearly that of code or configuration, rather than prose.
+    is_setting: bool = False
 
     def add_literal(self, text: str, start: int, end: int) -> None:
         """Append a stretch of ``text``."""
@@ -103,17 +111,40 @@ def _in_order(text: str, fixed: dict[str, Value]) -> Iterator[tuple[str, Value]]
             if target["operator"] == "+=" and name in earlier:
                 value.add_constant(earlier[name])
             position = _read_expression(text, target.end(), value, constants)
+            value.is_setting = _is_setting(text, target, position, value)
             earlier[name] = value
             announced = name.lower() in ("key", "name") and _ENTRY_NAME.match(text, target.end())
             yield name, value
         position = max(position, line_end)
 
     for password in _URL_PASSWORD.finditer(text):
-        value = Value(is_quoted=True)
+        value = Value(is_quoted=True, is_setting=True)
         _read_template(text, *password.span(1), value, constants)
         yield "password", value
 
 
+def _is_setting(text: str, target: re.Match, end: int, value: Value) -> bool:
+    """False for ``word: text``, for a word of a running sentence and for an unknown variable."""
+    name, start = target["name"] or "", target.start()
+    begins_line = text[start - 1 : start] in ("", "\n")
+    if target["operator"] == ":" and not _COMPOUND_NAME.search(name):
+        is_entry = _BEFORE_ENTRY.search(text, max(start - 2, 0), start)
+        is_key = (is_entry or begins_line) and not name.istitle()
+        if sum(map(bool, (is_entry, is_key, value.is_quoted))) < 2:
+            return False
+    if value.is_quoted:
+        return True
+    is_tight = target[0] == f"{name}=" and not text[target.end() : target.end() + 1].isspace()
+    if is_tight and name.isupper():
+        return True
+    is_own_line = is_tight and begins_line
+    may_be_code = target["setter"] or target["argument"] or target["operator"] not in (None, ":")
+    if may_be_code and not is_own_line and any(_VARIABLE.fullmatch(text, *s) for s in value.spans):
+        return False
+    ends_sentence = not is_tight and text[end - 1] in ".!?"
+    return not ends_sentence and bool(_VALUE_END.match(text, end))
+
+
 def _read_expression(text: str, position: int, value: Value, constants: Mapping[str, Value]) -> int:
     """Add the terms that start at ``position`` to ``value``, and tell where lexing goes on.
 

@@ -2,6 +2,7 @@
 
 Three patterns catch secrets by their form. Beyond those, a literal is a secret if it flows into a
 name that sounds sensitive and itself looks like a credential; see :mod:`tagtide.llm.bindings`.
+In clear code or configuration, an unmistakable name makes a long literal a secret however plain.
 Every text is scanned on its own, so neither job shuffles.
 """
 
@@ -42,6 +43,15 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 
+_SETTING_MIN_CHARS = 8
+_SETTING_SCORE = 0.6
+# What else a sensitive setting may hold: a prompt or label, a keyword, a path, a URL or a date.
+_ABOUT_A_SECRET = re.compile(
+    r"(?<![a-z])(password|passphrase|token|credential|api.key)s?(?![a-z])|[:?] ?$"
+    r"|^(disabled|optional|required|undefined)$|^[~.]{0,2}/|^\w++://|^\d{4}-\d\d-\d\d",
+    re.IGNORECASE,
+)
+
 _SPANS = "array<struct<kind: string, start: long, end: long, value_start: long, score: double>>"
 _ARROW_SPANS = pa.list_(
     pa.struct(
@@ -124,18 +134,22 @@ def secret_spans(text: str, min_score: float = 0.5) -> list[Span]:
 
 def _literals(text: str, min_score: float) -> list[Span]:
     """The literals behind every value that scores enough, each once."""
-    reported: set[Value] = set()
+    reported: set[tuple[Value, bool]] = set()
     spans: dict[tuple[int, int], Span] = {}
     for name, value in bindings(text):
         weight = _name_weight(name)
         score = weight and weight * _looks_secret(value)
+        is_plain = score < min_score
+        if weight == 1 and _is_long_setting(value):
+            score = max(score, _SETTING_SCORE)
+        harmless = (_PLACEHOLDER, _ABOUT_A_SECRET) if is_plain else (_PLACEHOLDER,)
         pending = [value] if score and score >= min_score else []
         while pending:
-            if (part := pending.pop()) not in reported:
-                reported.add(part)
+            if (part := pending.pop(), is_plain) not in reported:
+                reported.add((part, is_plain))
                 pending += part.uses
                 for start, end in part.spans:
-                    if not _PLACEHOLDER.search(text[start:end]):
+                    if not any(pattern.search(text[start:end]) for pattern in harmless):
                         spans.setdefault((start, end), Span("literal", start, end, start, score))
     return list(spans.values())
 
@@ -148,6 +162,10 @@ def _name_weight(name: str) -> float:
     return next((weight for weight, pattern in _NAME_WEIGHTS if pattern.search(ending)), 0.0)
 
 
+def _is_long_setting(value: Value) -> bool:
+    return value.is_setting and value.length >= _SETTING_MIN_CHARS and len(value.alphabet) > 1
+
+
 def _looks_secret(value: Value) -> float:
     """From 0 to 1. A bare word or a sentence stays below a half, so prose is left alone."""
     alphabet = value.alphabet

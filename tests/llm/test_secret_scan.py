@@ -82,6 +82,50 @@ def test_literals_are_secrets_if_they_flow_into_sensitive_names(text, expected):
     assert literals(text) == expected
 
 
+# These credentials are made up for the test.
+@pytest.mark.parametrize(
+    ("setting", "secret"),
+    [
+        ("SECRET_KEY=%s", "qwertyasdfghzxcvb"),
+        ("run with SECRET_KEY=%s and wait", "correctHorseBattery"),
+        ("db_pass: %s", "84927361"),
+        ('passphrase = "%s"', "correct horse battery staple"),
+        ('passphrase: "%s"', "correct horse battery staple"),
+        ('words = "%s"\npassphrase = words', "correct horse battery staple"),
+        ('{"passphrase": "%s"}', "my secret horse staple"),
+        ("db:\n  pwd: %s # main\n  port: 5432", "qwertyasdfgh"),
+        ("- name: DB_PASS\n  value: %s", "84927361"),
+        ("[db]\npass = %s\r\n", "qwertyasdfgh"),
+        ("db.pass=%s", "correct_horse_battery"),
+        ("<pwd>%s</pwd>", "84927361"),
+        ("tool --password %s --verbose", "qwertyasdfgh"),
+    ],
+)
+def test_plain_literals_are_secrets_in_sensitive_settings(setting, secret):
+    assert literals(setting % secret) == [secret]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Secret: friendship\ncredentials: unbelievable\nThe pass: 84927361",
+        'Her secret: "nobody will ever know"',
+        "The mountain-pass: beautiful in winter. Use --password whenever asked.",
+        "db_pass = user_input\nself.pwd = args.phrase\nconnect(pwd=storedValue)",
+        'SECRET_KEY=changemeplease\npwd = "Type it again: "\ndb_pass: required',
+        "private_key: /etc/ssl/server.pem\nfirst_pass: 2024-03-04\nsort_key=lastname",
+    ],
+)
+def test_prose_variables_and_placeholders_are_not_plain_secrets(text):
+    assert literals(text) == []
+
+
+def test_plain_secrets_are_masked(spark):
+    text = 'SECRET_KEY=qwertyasdfghzxcvb\ndb_pass: 84927361\npassphrase = "correct horse staple"'
+    masked = 'SECRET_KEY=[REDACTED]\ndb_pass: [REDACTED]\npassphrase = "[REDACTED]"'
+    assert redact_secrets(documents(spark, [(1, text)])).first().text == masked
+
+
 @pytest.mark.parametrize(
     "unit",
     ["a=", 'a="', "x", "pwd = pwd + pwd\n", 'pwd += "a1"\n', "token ", "<a>", " a: |\n", "--a "],
