@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.tags import TAGS_TYPE, series_key
+from tagtide.operators.runs import RUN, in_runs
 
 SERIES = ("metric", "series_key")
 # The time comes first because, where Spark has to sort, it tells rows apart most cheaply.
@@ -51,12 +52,34 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
     return rows.groupBy(*keys).agg(*winners)
 
 
+def latest_in_runs(runs: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Like :func:`keep_latest` for rows in runs, which stay in their task and come out in order.
+
+    Nearly every write is a point of its own, so combining before the shuffle would only fill the
+    memory of the tasks that scan.
+    """
+    # With a struct for a rank, Spark sorts the rows once instead of hashing them twice.
+    rank = F.struct(*precedence)
+    if len(precedence) == 1:
+        rank = F.when(F.isnotnull(precedence[0]), rank)
+    keys = [RUN, *keys]
+    winners = [F.max_by(name, rank).alias(name) for name in runs.columns if name not in keys]
+    return runs.groupBy(*keys).agg(*winners).drop(RUN)
+
+
+def winning_writes(writes: DataFrame) -> DataFrame:
+    """The highest ``write_id`` per series and time, with ``series_key`` in place of the tags."""
+    keyed = with_series_key(writes).select(*SERIES, "ts", "value", "write_id")
+    return latest_in_runs(in_runs(keyed, SERIES), ["ts", *SERIES], ["write_id"])
+
+
 def settle(writes: DataFrame, precedence: Sequence[str] = ("write_id",)) -> DataFrame:
     """The points that ``writes`` leave behind, whatever their value."""
     check_point_schema(writes)
     columns = dict.fromkeys([*POINT_TYPES, *precedence])
     addressed = writes.select(*columns).where(F.isnotnull("metric") & F.isnotnull("ts"))
-    points = with_series_key(keep_latest(addressed, POINT_KEY, precedence))
+    runs = in_runs(addressed, ["metric", "tags"])
+    points = with_series_key(latest_in_runs(runs, POINT_KEY, precedence))
     return points.select("metric", "tags", "series_key", "ts", "value")
 
 

@@ -1,19 +1,21 @@
 """Receivers and a store that need no server, for rehearsing transfers and their failures."""
 
 import json
-import zlib
-from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.json as pj
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import DAY
 from tagtide.operators.catalog import SUGGESTION_LIMIT
+from tagtide.operators.runs import RUN_MS
 from tagtide.remote.sending import Attempt, Retry
+from tagtide.runtime import save
 
 ACCEPTED = 204
 UNAVAILABLE = 503
@@ -21,10 +23,11 @@ UNAVAILABLE = 503
 # A stand-in gains nothing from being left alone between attempts.
 NO_PAUSE = Retry(pause_s=0)
 
-_SHARDS = 8
-# A request decodes whole row groups, so they are kept small.
-_GROUP_ROWS = 2**11
-_MIRROR_SCHEMA = "metric string, series_key string, ms bigint, value double, shard int, day int"
+# A request reads whole footers and decodes whole row groups, so both are kept small.
+_FILE_ROWS, _GROUP_ROWS = 2**17, 2**11
+_POINTS = pa.schema(
+    {"metric": pa.string(), "series_key": pa.string(), "ms": pa.int64(), "value": pa.string()}
+)
 
 
 @dataclass(frozen=True)
@@ -42,28 +45,26 @@ class FolderStore:
     """A store in a shared Parquet folder that answers name lookups and requests for raw series."""
 
     path: str
-    # A task keeps the folders that it has opened, and with them the footers of their files.
-    _opened: dict[str, ds.Dataset | None] = field(default_factory=dict, compare=False, repr=False)
+    # A task keeps the index entries and the footers that its requests have needed.
+    _entries: dict[str, pa.Table] = field(default_factory=dict, compare=False, repr=False)
+    _opened: dict[str, ds.Dataset] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def publish(cls, points: DataFrame, path: str) -> "FolderStore":
-        """Write ``points`` so that a metric and a time range can be read without the rest."""
-        ms = F.unix_millis("ts")
-        rows = points.select(
-            "metric",
-            "series_key",
-            ms.alias("ms"),
-            "value",
-            (F.crc32("metric") % _SHARDS).alias("shard"),
-            F.floor(ms / DAY).alias("day"),
+        """Write ``points`` with an index of the times that each file holds of each metric."""
+        rows = points.select("metric", "series_key", F.unix_millis("ts").alias("ms"), "value")
+        rows = rows.withColumn("span", F.floor(F.col("ms") / RUN_MS))
+        ordered = rows.hint("rebalance", "metric", "span").sortWithinPartitions("metric", "ms")
+        texts = ordered.withColumn("value", F.col("value").cast("string"))
+        sizes = {"maxRecordsPerFile": _FILE_ROWS, "parquet.block.row.count.limit": _GROUP_ROWS}
+        texts.write.options(**sizes).parquet(f"{path}/points")
+
+        saved = points.sparkSession.read.schema(texts.schema).parquet(f"{path}/points")
+        spans = saved.groupBy("metric", "span", F.col("_metadata.file_name").alias("file")).agg(
+            F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms")
         )
-        ordered = rows.hint("rebalance", "shard", "day").sortWithinPartitions(
-            "shard", "day", "metric", "ms"
-        )
-        writer = ordered.write.option("parquet.block.row.count.limit", _GROUP_ROWS)
-        writer.partitionBy("shard", "day").parquet(path)
-        saved = points.sparkSession.read.schema(_MIRROR_SCHEMA).parquet(path)
-        saved.select("metric").distinct().write.parquet(f"{path}/names")
+        index = save(spans.repartition("metric").sortWithinPartitions("metric"), f"{path}/index")
+        index.select("metric").distinct().write.parquet(f"{path}/names")
         return cls(path)
 
     def suggest(self, request: str) -> tuple[int, str]:
@@ -78,37 +79,68 @@ class FolderStore:
         asked = json.loads(request)
         answer = []
         for sub_query in asked["queries"]:
-            metric, wanted = sub_query["metric"], sub_query["tags"]
-            for key, dps in self._series(metric, asked["start"], asked["end"]).items():
-                tags = json.loads(key)
-                if all(_passes(tags.get(name), test) for name, test in wanted.items()):
-                    answer.append({"metric": metric, "tags": tags, "dps": dps})
-        return 200, json.dumps(answer)
+            rows = self._points(sub_query["metric"], asked["start"], asked["end"])
+            if rows.num_rows and sub_query["tags"]:
+                rows = rows.filter(_matches(rows["series_key"], sub_query["tags"]))
+            if rows.num_rows:
+                answer.append(_series_objects(sub_query["metric"], rows))
+        return 200, f"[{','.join(answer)}]"
 
     @property
     def _root(self) -> str:
         return self.path.replace("s3a://", "s3://")
 
-    def _series(self, metric: str, start_ms: int, end_ms: int) -> dict[str, dict[int, float]]:
-        shard = f"{self._root}/shard={zlib.crc32(metric.encode()) % _SHARDS}"
-        ms = ds.field("ms")
-        wanted = (ds.field("metric") == metric) & (ms >= start_ms) & (ms <= end_ms)
-        series = defaultdict(dict)
-        for day in range(start_ms // DAY, end_ms // DAY + 1):
-            if (files := self._open(f"{shard}/day={day}")) is not None:
-                rows = files.to_table(["series_key", "ms", "value"], wanted, use_threads=False)
-                columns = (column.to_numpy().tolist() for column in rows.drop_null().columns)
-                for key, time, value in zip(*columns):
-                    series[key][time] = value
-        return series
-
-    def _open(self, folder: str) -> ds.Dataset | None:
-        if folder not in self._opened:
-            try:
-                self._opened[folder] = ds.dataset(folder)
-            except FileNotFoundError:
-                self._opened[folder] = None
-        return self._opened[folder]
+    def _points(self, metric: str, start_ms: int, end_ms: int) -> pa.Table:
+        of_metric, ms = ds.field("metric") == metric, ds.field("ms")
+        if metric not in self._entries:
+            index = self._open("index")
+            self._entries[metric] = index.to_table(filter=of_metric, use_threads=False)
+        entries = self._entries[metric]
+        first, last = (entries[name].to_numpy() for name in ("first_ms", "last_ms"))
+        names = entries["file"].filter((first <= end_ms) & (last >= start_ms)).unique()
+        wanted = of_metric & (ms >= start_ms) & (ms <= end_ms)
+        found = [_POINTS.empty_table()]
+        for name in names.to_pylist():
+            file = self._open(f"points/{name}")
+            found.append(file.to_table(_POINTS.names, wanted, use_threads=False))
+        return pa.concat_tables(found, promote_options="default").drop_null()
+
+    def _open(self, name: str) -> ds.Dataset:
+        if name not in self._opened:
+            self._opened[name] = ds.dataset(f"{self._root}/{name}")
+        return self._opened[name]
+
+
+def _joined(texts: pa.ChunkedArray, separator: str) -> pa.StringScalar:
+    as_list = pa.ListArray.from_arrays([0, len(texts)], texts.combine_chunks())
+    return pc.binary_join(as_list, separator)[0]
+
+
+def _matches(keys: pa.ChunkedArray, wanted: Mapping[str, str]) -> pa.ChunkedArray:
+    """Which of the series keys pass every tag filter."""
+    lines = _joined(keys, "\n").as_buffer()
+    schema = pa.schema(dict.fromkeys(wanted, pa.string()))
+    tags = pj.read_json(
+        pa.BufferReader(lines),
+        pj.ReadOptions(use_threads=False, block_size=lines.size + 1),
+        pj.ParseOptions(explicit_schema=schema, unexpected_field_behavior="ignore"),
+    )
+    passing = True
+    for name, test in wanted.items():
+        values = [value for value in tags[name].unique().to_pylist() if _passes(value, test)]
+        passing = pc.and_(passing, pc.is_in(tags[name], pa.array(values, pa.string())))
+    return passing
+
+
+def _series_objects(metric: str, rows: pa.Table) -> str:
+    """One JSON object per series of ``rows``, separated by commas."""
+    join = pc.binary_join_element_wise
+    dps = join('"', rows["ms"].cast(pa.string()), '":', rows["value"], "")
+    by_key = pa.table({"key": rows["series_key"], "dps": dps}).group_by("key", use_threads=False)
+    series = by_key.aggregate([("dps", "list")])
+    start = f'{{"metric":{json.dumps(metric)},"tags":'
+    dps = pc.binary_join(series["dps_list"], ",")
+    return _joined(join(start, series["key"], ',"dps":{', dps, "}}", ""), ",").as_py()
 
 
 def _passes(value: str | None, test: str) -> bool:

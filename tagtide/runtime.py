@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark reports a size that it does not know as an enormous one.
+_UNKNOWN_BYTES = 2**46
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -56,6 +59,13 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``, as far as Spark knows it without running a job."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 class Files:
     """Listing and small text files on whichever Hadoop file system holds ``root``."""
 
