@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.tags import has_tags, tag, tag_map
-from tagtide.operators.percentiles import with_percentiles
+from tagtide.operators.percentiles import with_gathered_percentiles, with_percentiles
 from tagtide.operators.settle import with_series_key
 
 _PLAIN = {
@@ -41,6 +41,7 @@ def aggregate(
     aggregators: Aggregators,
     identity: str,
     known: Sequence[str] = AGGREGATORS,
+    bounded: bool = False,
 ) -> DataFrame:
     """Reduce ``value`` per ``keys``.
 
@@ -48,7 +49,7 @@ def aggregate(
     other aggregator gives NaN if one of its values was NaN and null otherwise.
 
     ``identity`` names a column that tells the rows of a group apart. It orders them for
-    ``first`` and ``last``.
+    ``first`` and ``last``. ``bounded`` says that one task can hold the values of any group.
     """
     named = dict(aggregators) if isinstance(aggregators, Mapping) else {"value": aggregators}
     if not named:
@@ -62,7 +63,9 @@ def aggregate(
         out: _direct(name, usable, identity) for out, name in named.items() if out not in shares
     }
     direct["_saw_nan"] = F.bool_or(F.isnan("value"))
-    if shares:
+    if shares and bounded:
+        grouped = with_gathered_percentiles(rows, keys, usable, shares, direct)
+    elif shares:
         grouped = with_percentiles(rows, keys, usable, shares, F.col(identity), direct)
     else:
         grouped = rows.groupBy(*keys).agg(*[column.alias(out) for out, column in direct.items()])

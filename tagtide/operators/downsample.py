@@ -13,6 +13,7 @@ from tagtide.operators.aggregate import (
     aggregate,
     check_aggregator,
 )
+from tagtide.operators.runs import RUN_MS
 from tagtide.operators.settle import per_series, with_series_key
 
 _PAGE_BUCKETS = 1024
@@ -44,7 +45,10 @@ def downsample(points: DataFrame, interval: str, aggregators: Aggregators = "max
     """One row per series and non-empty bucket; ``ts`` becomes the start of the bucket."""
     bucketed = points.withColumns({"_at": F.col("ts"), "ts": floor_time("ts", interval)})
     keys = ["metric", "tags", "ts"]
-    return with_series_key(aggregate(bucketed, keys, aggregators, "_at", DOWNSAMPLING_AGGREGATORS))
+    # A series has one point per millisecond at most, which bounds a short bucket.
+    is_short = 0 < Interval.parse(interval).millis <= RUN_MS
+    reduced = aggregate(bucketed, keys, aggregators, "_at", DOWNSAMPLING_AGGREGATORS, is_short)
+    return with_series_key(reduced)
 
 
 def fill_buckets(

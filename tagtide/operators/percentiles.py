@@ -59,6 +59,26 @@ def with_percentiles(
     return tallied.select(*keys, *others, *percentiles)
 
 
+def with_gathered_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    shares: Mapping[str, float],
+    others: Mapping[str, Column],
+) -> DataFrame:
+    """Like :func:`with_percentiles` in a single pass, for groups whose size has a bound."""
+    gathered = rows.groupBy(*keys).agg(
+        F.count(value).alias("_n"),
+        F.sort_array(F.collect_list(value)).alias("_values"),
+        *[aggregate.alias(name) for name, aggregate in others.items()],
+    )
+    percentiles = [
+        _interpolate(share, lambda rank: F.get("_values", rank.cast("int"))).alias(name)
+        for name, share in shares.items()
+    ]
+    return gathered.select(*keys, *others, *percentiles)
+
+
 def _brackets(salted: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For crowded groups only: one bracket per share, copied to every salt."""
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("bigint"))).alias("_salt")
