@@ -1,9 +1,10 @@
-"""Comparing two sets of points. They join on series and time, a key that cannot be skewed."""
+"""Comparing two sets of points. They meet on series and time, a key that cannot be skewed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import utc_day
+from tagtide.operators.runs import RUN, in_runs
 from tagtide.operators.settle import SERIES
 from tagtide.runtime import save
 
@@ -14,13 +15,16 @@ _KEY = ["ts", *SERIES]
 
 def with_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Add to each point of ``after`` whether it was 'inserted', 'updated' or 'kept'."""
-    old = before.select(*_KEY, F.struct("value").alias("old"))
+    old = before.dropna(subset=_KEY).select(*_KEY, F.struct("value").alias("old"))
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.col("value").eqNullSafe(F.col("old.value")), "kept")
         .otherwise("updated")
     )
-    return after.join(old, _KEY, "left").withColumn("action", action).drop("old")
+    both = after.withColumn("is_after", F.lit(True)).unionByName(old, allowMissingColumns=True)
+    point = Window.partitionBy(RUN, *_KEY).orderBy("is_after")
+    paired = in_runs(both, SERIES).withColumn("old", F.first("old").over(point))
+    return paired.where("is_after").select(*after.columns, action.alias("action"))
 
 
 def reconcile(local: DataFrame, remote: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
-from tagtide.functions.tags import TagFilter
+from tagtide.functions.tags import TagFilter, tags_from_key
 from tagtide.functions.times import (
     FARTHEST_MS,
     Moment,
@@ -20,14 +20,7 @@ from tagtide.functions.times import (
     utc_day,
 )
 from tagtide.operators.select import select_points
-from tagtide.operators.settle import (
-    POINT_KEY,
-    SERIES,
-    check_point_schema,
-    keep_latest,
-    per_series,
-    with_series_key,
-)
+from tagtide.operators.settle import SERIES, check_point_schema, per_series, winning_writes
 from tagtide.runtime import Files, materialize
 from tagtide.store.journal import Journal
 from tagtide.store.table import Selection, Table, latest_per
@@ -89,6 +82,8 @@ class PointStore:
             partition_by=folders,
             sort_by=[*SERIES, "ts"],
             fold=latest_per("ts", *SERIES, "resolution", *folders, precedence=PRECEDENCE),
+            series=SERIES,
+            derived={"tags": tags_from_key()},
         )
         self.too_late = Journal(spark, f"{path}/too_late", f"{_POINT}, reason string")
 
@@ -110,9 +105,8 @@ class PointStore:
 
     def upsert_writes(self, writes: DataFrame, label: str | None = None) -> None:
         """Add a part of a raw write log. Parts may come in any order and any number of times."""
-        columns = writes.select(*POINT_KEY, "value", "write_id")
-        latest = keep_latest(columns, POINT_KEY, ["write_id"])
-        self.upsert_feed(with_series_key(latest).withColumn("position", F.lit(0)), label)
+        latest = winning_writes(writes).withColumns({"tags": tags_from_key(), "position": F.lit(0)})
+        self.upsert_feed(latest, label)
 
     def upsert_feed(self, writes: DataFrame, label: str | None) -> None:
         """Add one batch of a live feed, with one write per series and time.

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.operators.joins import Lookup, salt_of
-from tagtide.operators.settle import keep_latest
+from tagtide.operators.runs import RUN, deal, in_runs
+from tagtide.operators.settle import keep_latest, latest_in_runs
 from tagtide.runtime import Files, materialize
 
 # A partition that has to be folded is rewritten once this many commits have added to it.
@@ -61,7 +62,12 @@ _Part = tuple[Commit, str]
 
 def latest_per(*keys: str, precedence: Sequence[str] = ()) -> Fold:
     """The fold that makes appends upserts: highest ``precedence`` wins, then the later commit."""
-    return lambda rows: keep_latest(rows, keys, [*precedence, "commit_no"])
+
+    def fold(rows: DataFrame) -> DataFrame:
+        latest = latest_in_runs if RUN in rows.columns else keep_latest
+        return latest(rows, keys, [*precedence, "commit_no"])
+
+    return fold
 
 
 class Table:
@@ -70,6 +76,9 @@ class Table:
     ``fold`` merges rows of different commits that have the same key. It is applied on reading,
     and only to partitions with several commits, so an upsert costs no more than its own rows.
     A partition is named like its folder, e.g. ``day=2024-03-04``.
+
+    A table whose key includes ``ts`` and the ``series`` columns is folded in runs. ``derived``
+    columns follow from the others, and are worked out after a shuffle instead of going through it.
     """
 
     def __init__(
@@ -80,12 +89,16 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         fold: Fold | None = None,
+        series: Sequence[str] = (),
+        derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.fold = fold
+        self.series = list(series)
+        self.derived = dict(derived or {})
         self._fields = StructType.fromDDL(schema)
         self._files = Files(spark, path)
 
@@ -152,13 +165,16 @@ class Table:
 
         rows = scan(whole).select(self._fields.names)
         if scattered:
-            rows = rows.unionByName(self.fold(scan(scattered)).select(self._fields.names))
+            versions = scan(scattered)
+            folded = self.fold(in_runs(versions, self.series) if self.series else versions)
+            rows = rows.unionByName(folded.withColumns(self.derived).select(self._fields.names))
         return rows
 
-    def versions(self) -> DataFrame:
+    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Every row of the current files, overwritten or not, with the path of its ``file``."""
-        parts = self._finished_parts()
-        return self._scan(self._folders(_live(parts), parts), with_file=True)
+        parts = self._finished_parts(partitions)
+        all_parts = parts if partitions is None else None
+        return self._scan(self._folders(_live(parts), all_parts), with_file=True)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
@@ -221,6 +237,7 @@ class Table:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
         if self.sort_by:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        typed = typed.withColumns(self.derived)
         writer = typed.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
         writer.parquet(f"{self._files.root}/{commit.folder}", mode="append" if emptying else None)
         return commit

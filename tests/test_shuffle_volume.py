@@ -59,3 +59,7 @@ def test_tasks_follow_the_size_of_the_input(spark, log_dir, monkeypatch):
 def test_medians_of_short_buckets_take_one_pass(plans):
     (plan,) = plans("downsample")
     assert plan.count("FileScan") == 1 and len(shuffle_keys(plan)) == 2
+
+
+def test_upserts_are_folded_and_compared_in_runs(plans):
+    assert shuffle_keys(plans("store_upsert")[-1]) == [runs.RUN] * 2
