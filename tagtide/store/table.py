@@ -136,10 +136,16 @@ class Table:
         if names := {name for (name,) in due.select("partition").collect()}:
             shares = due.select("partition", F.ceil(F.col("n_rows") / FILE_ROWS).alias("_files"))
             identity = F.struct(*(self.sort_by or self._fields.names))
-            rows = self.read(names).select("*", self._partition_name())
-            sized = Lookup(shares, ["partition"]).attach(rows, salt_of(identity))
-            dealt = sized.repartition("partition", salt_of(identity, F.col("_files")))
-            self._commit(dealt, "replace", None)
+            # Points are folded in the task that writes their file, so that they move only once.
+            in_place = self.fold and self.series
+            if in_place:
+                identity = F.struct(*self.series, "ts")
+            rows = self.versions(names) if in_place else self.read(names)
+            named = rows.select("*", self._partition_name())
+            sized = Lookup(shares, ["partition"]).attach(named, salt_of(identity))
+            file_no = F.hash("partition", salt_of(identity, F.col("_files")))
+            dealt = deal(sized.withColumn(RUN, file_no), RUN)
+            self._commit(self.fold(dealt) if in_place else dealt, "replace", None)
 
     def read(
         self,

@@ -63,3 +63,8 @@ def test_medians_of_short_buckets_take_one_pass(plans):
 
 def test_upserts_are_folded_and_compared_in_runs(plans):
     assert shuffle_keys(plans("store_upsert")[-1]) == [runs.RUN] * 2
+
+
+def test_compaction_shuffles_the_points_once(plans):
+    (rewrite,) = [plan for plan in plans("store_compact") if "_files#" in plan and "max_by" in plan]
+    assert shuffle_keys(rewrite) == [runs.RUN]
