@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import TagFilter, matches_tags, sorted_entries
-from tagtide.operators.settle import with_series_key
+from tagtide.functions.tags import TagFilter, matches_tags, sorted_entries, tags_from_key
+from tagtide.operators.runs import RUN, in_runs
+from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.store.points import PRECEDENCE, PointStore
 
 
@@ -86,11 +87,13 @@ def relabel(store: PointStore, rules: Relabelling, label: str | None = None) ->
         .withColumn("metric_folder", new_folder)
         .withColumns({"metric": F.col("new_metric"), "tags": F.col("new_tags")})
     )
-    merged = renamed.groupBy("ts", "metric", "tags", "resolution", "metric_folder", "day").agg(
+    runs = in_runs(with_series_key(renamed), SERIES)
+    merged = runs.groupBy(RUN, "ts", *SERIES, "resolution", "metric_folder", "day").agg(
         F.max(F.struct(*PRECEDENCE, "value", "n_points")).alias("latest"),
         F.sum(F.coalesce("n_merged", F.lit(1))).alias("n_merged"),
     )
-    table.replace(with_series_key(merged).select("*", "latest.*"), label, emptying=folders)
+    points = merged.select("*", "latest.*", tags_from_key().alias("tags"))
+    table.replace(points, label, emptying=folders)
 
 
 def _rename_key(tags: Column, old: str, new: str) -> Column:

@@ -68,3 +68,7 @@ def test_upserts_are_folded_and_compared_in_runs(plans):
 def test_compaction_shuffles_the_points_once(plans):
     (rewrite,) = [plan for plan in plans("store_compact") if "_files#" in plan and "max_by" in plan]
     assert shuffle_keys(rewrite) == [runs.RUN]
+
+
+def test_relabelling_merges_in_runs(plans):
+    assert set(shuffle_keys(*plans("store_relabel"))) == {runs.RUN, "metric_folder"}
