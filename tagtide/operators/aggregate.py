@@ -63,10 +63,9 @@ def aggregate(
         out: _direct(name, usable, identity) for out, name in named.items() if out not in shares
     }
     direct["_saw_nan"] = F.bool_or(F.isnan("value"))
-    if shares and bounded:
-        grouped = with_gathered_percentiles(rows, keys, usable, shares, direct)
-    elif shares:
-        grouped = with_percentiles(rows, keys, usable, shares, F.col(identity), direct)
+    if shares:
+        percentiles = with_gathered_percentiles if bounded else with_percentiles
+        grouped = percentiles(rows, keys, usable, shares, direct)
     else:
         grouped = rows.groupBy(*keys).agg(*[column.alias(out) for out, column in direct.items()])
 

@@ -4,6 +4,9 @@ Spark's own exact percentile gathers a whole group in one task. Here only small
 gathered. A count finds the crowded ones, and only for those a bounded sketch finds a narrow
 *bracket* of values that must contain each wanted rank. The last pass counts the values on either
 side and gathers those strictly inside, under a thousandth of the group, which pins the rank.
+
+At most one group in :data:`CROWDED_GROUP` rows is crowded, so the brackets are broadcast and the
+rows stay where they are.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import sorted_entries
-from tagtide.operators.joins import salt_of
 
 CROWDED_GROUP = 20_000
 
@@ -21,7 +23,6 @@ CROWDED_GROUP = 20_000
 # values than the accuracy.
 _SKETCH_ACCURACY = 10_000
 _MARGIN = 3 / _SKETCH_ACCURACY
-_SALTS = 256
 # A 128-bit fingerprint of the group, which is far cheaper to sort and join on than its tags.
 _GROUP = ("_group_high", "_group_low")
 
@@ -31,19 +32,16 @@ def with_percentiles(
     keys: Sequence[str],
     value: Column,
     shares: Mapping[str, float],
-    identity: Column,
     others: Mapping[str, Column],
 ) -> DataFrame:
     """Group by ``keys``; give one linearly interpolated percentile of ``value`` per share.
 
-    Nulls are skipped. ``identity`` tells the rows of a group apart and is used to spread crowded
-    groups over tasks. ``others`` are further aggregates to compute in the same pass.
+    Nulls are skipped. ``others`` are further aggregates to compute in the same pass.
     """
     parts = [sorted_entries(key) if key == "tags" else F.col(key) for key in keys]
     fingerprint = {name: F.xxhash64(F.lit(name), *parts, *map(F.isnull, keys)) for name in _GROUP}
     marked = rows.withColumns({**fingerprint, "_value": value})
-    salted = marked.withColumn("_salt", salt_of(identity, _SALTS))
-    bracketed = salted.join(_brackets(salted, list(shares.values())), [*_GROUP, "_salt"], "left")
+    bracketed = marked.join(_brackets(marked, list(shares.values())), list(_GROUP), "left")
 
     small_values = F.collect_list(F.when(F.isnull("_brackets"), F.col("_value")))
     tallied = bracketed.groupBy(*_GROUP, *keys).agg(
@@ -79,14 +77,13 @@ def with_gathered_percentiles(
     return gathered.select(*keys, *others, *percentiles)
 
 
-def _brackets(salted: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For crowded groups only: one bracket per share, copied to every salt."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1).cast("bigint"))).alias("_salt")
-    sizes = salted.groupBy(*_GROUP).agg(F.count("_value").alias("n"))
-    crowded = sizes.where(F.col("n") > CROWDED_GROUP).select(*_GROUP, every_salt)
+def _brackets(marked: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """For crowded groups only: one bracket per share."""
+    sizes = marked.groupBy(*_GROUP).agg(F.count("_value").alias("n"))
+    crowded = sizes.where(F.col("n") > CROWDED_GROUP).select(*_GROUP)
     edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-_MARGIN, _MARGIN)]
     sketched = (
-        salted.join(crowded, [*_GROUP, "_salt"], "left_semi")
+        marked.join(F.broadcast(crowded), list(_GROUP), "left_semi")
         .groupBy(*_GROUP)
         .agg(F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("edges"))
     )
@@ -94,7 +91,7 @@ def _brackets(salted: DataFrame, shares: Sequence[float]) -> DataFrame:
         F.struct(F.col("edges")[i].alias("low"), F.col("edges")[i + 1].alias("high"))
         for i in range(0, len(edges), 2)
     ]
-    return sketched.select(*_GROUP, F.array(*brackets).alias("_brackets"), every_salt)
+    return F.broadcast(sketched.select(*_GROUP, F.array(*brackets).alias("_brackets")))
 
 
 def _tally(bracket: Column) -> Column:

@@ -72,3 +72,11 @@ def test_compaction_shuffles_the_points_once(plans):
 
 def test_relabelling_merges_in_runs(plans):
     assert set(shuffle_keys(*plans("store_relabel"))) == {runs.RUN, "metric_folder"}
+
+
+def test_percentiles_do_not_shuffle_rows_to_their_brackets(spark, plans):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in plans("aggregate_percentiles")[-1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
