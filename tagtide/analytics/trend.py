@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import DAY, Moment, epoch_ms, instant
 from tagtide.operators.joins import Lookup, salt_of
 from tagtide.operators.ordered import with_position
+from tagtide.operators.runs import deal, run_number
 from tagtide.operators.settle import SERIES, per_series
 from tagtide.runtime import materialize, new_folder, save
 
@@ -69,13 +70,13 @@ def huber_trend(
     """
     folder = new_folder(points.sparkSession, "trend")
     pairs = {"x": _days_since(origin), "y": F.col("value")}
-    runs = (
-        with_position(points)
-        .where(F.col("n_positions") >= min_points)
-        .withColumns(pairs)
-        .withColumn("cell", F.floor(F.col("position") / F.ceil(F.col("n_positions") / first_cells)))
+    points = materialize(points.select(*SERIES, "ts", "value"), "trend-points")
+    ends = {"first_x": (F.min, "x"), "last_x": (F.max, "x")}
+    short, long = (
+        _fit_centroids(cells.withColumns(pairs), tolerance, ends)
+        for cells in _first_cells(points, first_cells)
     )
-    fitted = _fit_centroids(runs, tolerance, {"first_x": (F.min, "x"), "last_x": (F.max, "x")})
+    fitted = short.unionByName(long).where(F.col("n_points") >= min_points)
     # Where every cell is a single point, the loss of the centroids is that of the points.
     lines = fitted.select(
         *SERIES,
@@ -105,6 +106,20 @@ def huber_trend(
     return passes.select(*SERIES, "n_points", level, slope, "loss")
 
 
+def _first_cells(points: DataFrame, most_cells: int) -> tuple[DataFrame, DataFrame]:
+    """The points with their ``cell``: those of short series, a cell each, and those of long ones.
+
+    A short series goes straight to the task that fits it. Only long ones have to be numbered.
+    """
+    sizes = points.groupBy(*SERIES).agg(F.count("*").alias("size"))
+    crowded = Lookup(materialize(sizes.where(F.col("size") > most_cells), "long-series"), SERIES)
+    sized = crowded.attach(points, run_number(SERIES), "left")
+    short = deal(sized.where(F.isnull("size")), *SERIES)
+    long = with_position(sized.where(F.isnotnull("size")))
+    cell = F.floor(F.col("position") / F.ceil(F.col("n_positions") / most_cells))
+    return short.withColumn("cell", F.unix_micros("ts")), long.withColumn("cell", cell)
+
+
 def _test_and_improve(paired: DataFrame, lines: DataFrame, tolerance: float) -> DataFrame:
     """Measure each series' last line, and unless that proves it, append a better one."""
     x, last = F.col("x"), F.element_at("tried", -1)

@@ -80,3 +80,9 @@ def test_percentiles_do_not_shuffle_rows_to_their_brackets(spark, plans):
         assert "SortMergeJoin" not in plans("aggregate_percentiles")[-1]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_short_series_go_straight_to_their_trend(plans):
+    settling, _, fitting, _ = plans("robust_trend")
+    assert "write_id" in settling and "write_id" not in fitting
+    assert shuffle_keys(fitting.partition("FileScan")[0]) == ["metric"]
