@@ -22,6 +22,7 @@ RUN_MS = 6 * HOUR
 TASK_BYTES, MOST_TASK_BYTES = 4 * 2**20, 32 * 2**20
 # Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
 _UNBUFFERED_TASKS = 200
+_MASK_WORDS = 2**20
 
 
 def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -47,3 +48,16 @@ def run_number(series: Sequence[str]) -> Column:
 def in_runs(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add :data:`RUN` and shuffle by it. Groups and windows that include it then move no row."""
     return deal(rows.withColumn(RUN, run_number(series)), RUN)
+
+
+def within_runs_of(rows: DataFrame, others: DataFrame, series: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose run occurs in ``others``, and a few more, without shuffling them.
+
+    The runs are broadcast as a bit mask of bounded size, in which several may share a bit.
+    """
+    number = run_number(series)
+    word = F.pmod(F.shiftright(number, 6), F.lit(_MASK_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63))
+    masks = others.groupBy(word).agg(F.bit_or(bit).alias("_mask"))
+    masked = rows.select("*", word).join(F.broadcast(masks), "_word")
+    return masked.where(F.col("_mask").bitwiseAND(bit) != 0).select(rows.columns)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.times import day_start
+from tagtide.operators.runs import RUN, deal
 from tagtide.operators.settle import SERIES
 from tagtide.store.table import Commit, Table, latest_per
 from tagtide.store.write_log import WriteLog
@@ -31,6 +32,7 @@ class Rollups:
                 _SCHEMA,
                 partition_by=["day"],
                 fold=latest_per(*SERIES, "ts", "day"),
+                series=SERIES,
             )
             for tier in (["1h", "1d"] if daily else ["1h"])
         }
@@ -41,7 +43,7 @@ class Rollups:
         usable = F.when(is_finite(), F.col("value"))
         hours = (
             change.affected_points(*SERIES, "hour")
-            .groupBy(*SERIES, "day", F.col("hour").alias("ts"))
+            .groupBy(RUN, *SERIES, "day", F.col("hour").alias("ts"))
             .agg(
                 F.count(usable).alias("n"),
                 F.sum(usable).alias("sum_value"),
@@ -60,15 +62,22 @@ class Rollups:
 
     def _days_around(self, new_hours: Commit) -> DataFrame:
         hourly = self.tiers["1h"]
-        touched = hourly.rows_of(new_hours).select(*SERIES, "day").distinct()
+        is_new = F.col("commit_no") == new_hours.number
+        added = hourly.rows_of(new_hours).withColumn("commit_no", F.lit(new_hours.number))
+        others = hourly.versions(hourly.partitions_of(new_hours)).where(~is_new).drop("file")
+        version = F.struct("commit_no", "n", "sum_value", "min_value", "max_value")
         return (
-            hourly.read(hourly.partitions_of(new_hours), matching=touched)
+            deal(added.unionByName(others), *SERIES, "day")
+            .groupBy("series_key", "metric", "day", "ts")
+            .agg(F.max(version).alias("hour"), F.bool_or(is_new).alias("is_new"))
             .groupBy(*SERIES, "day")
             .agg(
-                F.sum("n").alias("n"),
-                F.sum("sum_value").alias("sum_value"),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
+                F.sum("hour.n").alias("n"),
+                F.sum("hour.sum_value").alias("sum_value"),
+                F.min("hour.min_value").alias("min_value"),
+                F.max("hour.max_value").alias("max_value"),
+                F.bool_or("is_new").alias("is_touched"),
             )
+            .where("is_touched")
             .withColumn("ts", day_start("day"))
         )

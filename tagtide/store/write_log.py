@@ -7,11 +7,12 @@ Parquet rather than in streaming state means that nothing ever has to expire.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import floor_time, hour_index, utc_day
-from tagtide.operators.settle import POINT_KEY, SERIES, keep_latest, with_series_key
+from tagtide.operators.runs import RUN, in_runs, within_runs_of
+from tagtide.operators.settle import SERIES, winning_writes
 from tagtide.store.table import Commit, Table, latest_per
 
 _SCHEMA = (
@@ -28,14 +29,29 @@ class Change:
     commit: Commit
 
     def affected_points(self, *keys: str) -> DataFrame:
-        """The current points, missing values included, that share ``keys`` with a new write."""
+        """The current points, missing values included, that share ``keys`` with a new write.
+
+        The keys include the time or its hour. Add :data:`RUN` to them to group the result in place.
+        """
         added = self.table.rows_of(self.commit)
-        if self.commit.number == 1 and self.table.commits() == [self.commit]:
-            return added
-        (hours,) = added.agg(F.collect_set("hour_no")).first()
-        spans = self.table.partitions_of(self.commit)
-        points = self.table.read(spans, matching=added.select(*keys).distinct())
-        return points.where(F.col("hour_no").isin(hours))
+        series = [key for key in keys if key in SERIES]
+        writes = added.withColumn("is_new", F.lit(True))
+        if self.commit.number > 1 or self.table.commits() != [self.commit]:
+            (hours,) = added.agg(F.collect_set("hour_no")).first()
+            logged = self.table.versions(self.table.partitions_of(self.commit)).where(
+                F.col("hour_no").isin(hours) & (F.col("commit_no") != self.commit.number)
+            )
+            nearby = within_runs_of(logged.select(added.columns), added, series)
+            writes = writes.unionByName(nearby, allowMissingColumns=True)
+        points = (
+            in_runs(writes, series)
+            .groupBy(RUN, "ts", *SERIES, "hour_no", "span_no")
+            .agg(F.max(F.struct("write_id", "value")).alias("won"), F.max("is_new").alias("is_new"))
+            .select("*", "won.*")
+            .withColumns(self.table.derived)
+        )
+        is_affected = F.max("is_new").over(Window.partitionBy(RUN, *keys))
+        return points.withColumn("is_new", is_affected).where("is_new").drop("is_new", "won")
 
 
 class WriteLog:
@@ -56,13 +72,12 @@ class WriteLog:
             fold=latest_per(
                 "ts", *SERIES, "hour", "day", "hour_no", "span_no", precedence=["write_id"]
             ),
+            series=SERIES,
+            derived={"hour": floor_time("ts", "1h"), "day": utc_day()},
         )
 
     def add(self, writes: DataFrame, label: str | None = None) -> Change:
         """Log a batch of raw writes. Repeats and the order of batches do not matter."""
-        columns = writes.select("metric", "tags", "ts", "value", "write_id")
-        winners = with_series_key(keep_latest(columns, POINT_KEY, ["write_id"]))
-        timed = winners.withColumns(
-            {"hour": floor_time("ts", "1h"), "day": utc_day(), "hour_no": hour_index()}
-        ).withColumn("span_no", F.floor(F.col("hour_no") / self.span_hours))
-        return Change(self.table, self.table.append(timed, label))
+        hourly = winning_writes(writes).withColumn("hour_no", hour_index())
+        timed = hourly.withColumn("span_no", F.floor(F.col("hour_no") / self.span_hours))
+        return Change(self.table, self.table.append(timed.withColumns(self.table.derived), label))

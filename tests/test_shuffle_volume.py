@@ -86,3 +86,9 @@ def test_short_series_go_straight_to_their_trend(plans):
     settling, _, fitting, _ = plans("robust_trend")
     assert "write_id" in settling and "write_id" not in fitting
     assert shuffle_keys(fitting.partition("FileScan")[0]) == ["metric"]
+
+
+def test_a_rollup_refresh_needs_no_join(plans):
+    joins = re.findall(r"(\w*Join) \[(\w+)", "".join(plans("rollup_refresh")))
+    # Looking up the broadcast mask of touched runs moves no point.
+    assert joins == [("BroadcastHashJoin", "_word")]
