@@ -9,6 +9,7 @@ from tagtide.functions.arithmetic import arithmetic
 from tagtide.functions.numbers import FillPolicy, fill_value, is_finite
 from tagtide.functions.times import Moment, instant
 from tagtide.operators.align import operand_names
+from tagtide.operators.runs import RUN
 from tagtide.operators.select import select_points
 from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.store.rollups import Rollups
@@ -103,7 +104,7 @@ class LiveExpression(TableStreamJob):
             for name, metric in self.operands.items()
         ]
         points = self.log.add(batch, label).affected_points("series_key", "ts")
-        aligned = points.groupBy("series_key", "ts", "day").agg(*columns)
+        aligned = points.groupBy(RUN, "series_key", "ts", "day").agg(*columns)
         present = F.coalesce(*self.operands).isNotNull()
         self.results.append(aligned.withColumns({"value": self.value, "present": present}), label)
 

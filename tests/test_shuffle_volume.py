@@ -92,3 +92,8 @@ def test_a_rollup_refresh_needs_no_join(plans):
     joins = re.findall(r"(\w*Join) \[(\w+)", "".join(plans("rollup_refresh")))
     # Looking up the broadcast mask of touched runs moves no point.
     assert joins == [("BroadcastHashJoin", "_word")]
+
+
+def test_live_hours_are_recomputed_within_their_runs(plans):
+    mask_word = "_groupingexpression"
+    assert set(shuffle_keys(*plans("stream_downsample"))) == {runs.RUN, "span_no", "day", mask_word}
