@@ -18,6 +18,7 @@ from tagtide.functions.times import HOUR, duration_ms
 from tagtide.operators.aggregate import aggregate
 from tagtide.operators.joins import salt_of, salted_join
 from tagtide.operators.ordered import BLOCK_MS, with_previous
+from tagtide.operators.runs import deal
 from tagtide.operators.settle import with_series_key
 from tagtide.runtime import materialize
 
@@ -150,7 +151,8 @@ def _group_names(by: Sequence[str]) -> list[Column]:
 def _events(linked: DataFrame, block_ms: int) -> DataFrame:
     """Each point's own value, and the opening and closing of the segment that leads up to it.
 
-    A segment is open strictly between its two points. A series' first point has none.
+    A segment is open strictly between its two points. A series' first point has none. Segments
+    are shuffled to their group's block before they unfold, because events are several times larger.
     """
     end = F.unix_millis("ts")
     begin = F.coalesce(F.unix_millis("prev_ts"), end - 1)
@@ -159,7 +161,8 @@ def _events(linked: DataFrame, block_ms: int) -> DataFrame:
     opens, closes = F.greatest(begin + 1 - origin, F.lit(0)), end - origin
     is_open = opens < closes
     slope = (F.col("value") - F.col("prev_value")) / (end - begin)
-    pieces = linked.withColumn("block", F.explode(blocks)).select(
+    placed = deal(linked.withColumn("block", F.explode(blocks)), "block", "group")
+    pieces = placed.select(
         "group",
         "block",
         "value",

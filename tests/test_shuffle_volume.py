@@ -97,3 +97,8 @@ def test_a_rollup_refresh_needs_no_join(plans):
 def test_live_hours_are_recomputed_within_their_runs(plans):
     mask_word = "_groupingexpression"
     assert set(shuffle_keys(*plans("stream_downsample"))) == {runs.RUN, "span_no", "day", mask_word}
+
+
+def test_segments_are_shuffled_before_they_unfold(plans):
+    (plan,) = plans("aggregate_interpolated")
+    assert not shuffle_keys(plan.partition("Generate")[0])
