@@ -19,3 +19,16 @@ def test_a_request_opens_only_the_files_of_its_times(spark, tmp_path, monkeypatc
     (answer,) = ask(store, "m", HOUR, 2 * HOUR)
     assert list(answer["dps"].values()) == [1, 2]
     assert sum(files.count_rows() for files in store._opened.values()) < 24
+
+
+def test_tag_filters_do_not_parse_series_one_by_one(spark, tmp_path, monkeypatch):
+    tags = [{"role": role, "host": str(n)} for role in ("web", 'd"ö\n') for n in range(20)]
+    rows = [("m", each, 0, -1e-20) for each in [*tags, {}]]
+    store = standins.FolderStore.publish(points(spark, rows), str(tmp_path / "store"))
+    parsed, loads = [], json.loads
+    monkeypatch.setattr(json, "loads", lambda text: parsed.append(text) or loads(text))
+    tests = ['d"ö\n', "not_literal_or(web)", "not_key()", "db"]
+    answers = [ask(store, "m", 0, 0, role=test) for test in tests]
+    assert [len(answer) for answer in answers] == [20, 21, 1, 0]
+    assert list(answers[2][0]["dps"].values()) == [-1e-20]
+    assert len(parsed) == 2 * len(tests)
