@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite, population_deviation
 from tagtide.functions.times import DAY, Interval, day_number, duration_ms, seconds_between, utc_day
-from tagtide.operators.joins import Lookup, salt_of
+from tagtide.operators.joins import Lookup
 from tagtide.operators.ordered import earlier_rows
-from tagtide.operators.settle import SERIES, per_series, with_series_key
+from tagtide.operators.runs import RUN, in_runs, run_number
+from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.store.journal import Journal
 from tagtide.store.table import Table, latest_per
 from tagtide.streaming.base import TableStreamJob
@@ -172,7 +173,8 @@ def _add_up_windows(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_finite(writes: DataFrame) -> DataFrame:
-    return per_series(writes.where(is_finite()), ["write_id", "ts", "value"], F.count("*"))
+    finite = with_series_key(writes.where(is_finite())).select("write_id", *SERIES, "ts", "value")
+    return in_runs(finite, SERIES).distinct().drop(RUN)
 
 
 def _baselines(spark: SparkSession, path: str) -> Table:
@@ -185,9 +187,7 @@ def save_baselines(history: DataFrame, path: str, label: str | None = None) -> N
 
     They replace any earlier baselines, unless a fit with the same ``label`` was saved before.
     """
-    baselines = per_series(
-        _distinct_finite(history),
-        [],
+    baselines = _distinct_finite(history).groupBy(*SERIES).agg(
         F.count("*").alias("n_writes"),
         F.avg("value").alias("mean"),
         population_deviation("value").alias("deviation"),
@@ -212,10 +212,11 @@ class BaselineScores(TableStreamJob):
             " score double, day date",
             partition_by=["day"],
             fold=latest_per("write_id", *SERIES, "day"),
+            series=SERIES,
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        paired = self.baselines.attach(_distinct_finite(batch), salt_of("write_id"), "left")
+        paired = self.baselines.attach(_distinct_finite(batch), run_number(SERIES), "left")
         score = (F.col("value") - F.col("mean")) / F.col("deviation")
         self.scores.append(paired.withColumns({"score": score, "day": utc_day()}), label)
 

@@ -102,3 +102,8 @@ def test_live_hours_are_recomputed_within_their_runs(plans):
 def test_segments_are_shuffled_before_they_unfold(plans):
     (plan,) = plans("aggregate_interpolated")
     assert not shuffle_keys(plan.partition("Generate")[0])
+
+
+def test_scored_writes_move_in_runs(plans):
+    keys = shuffle_keys(*plans("stream_baseline_scoring"))
+    assert "write_id" not in keys and keys.count("metric") == 1
