@@ -107,3 +107,7 @@ def test_segments_are_shuffled_before_they_unfold(plans):
 def test_scored_writes_move_in_runs(plans):
     keys = shuffle_keys(*plans("stream_baseline_scoring"))
     assert "write_id" not in keys and keys.count("metric") == 1
+
+
+def test_value_sketches_hold_no_writes_while_scanning(plans):
+    assert "Aggregate" not in plans("approx_percentile_rollup")[0].rpartition("Exchange")[2]
