@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import is_finite
 from tagtide.operators.ordered import with_earlier_max
 from tagtide.operators.rates import change_per_second
+from tagtide.operators.runs import RUN, in_runs
 from tagtide.operators.settle import SERIES, with_series_key
 from tagtide.store.journal import Journal
 from tagtide.store.table import Table, latest_per
@@ -49,11 +50,12 @@ class LiveRates(TableStreamJob):
 
     def _screen(self, batch: DataFrame) -> DataFrame:
         earlier = self.last_accepted.read().withColumn("is_new", F.lit(False))
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
         writes = (
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(earlier)
-            .groupBy(*batch.columns)
+            in_runs(both, SERIES)
+            .groupBy(RUN, *batch.columns)
             .agg(F.bool_and("is_new").alias("is_new"))
+            .drop(RUN)
         )
         # Of two writes to one time the first stands, so the lower id must rank higher.
         claim = F.struct("ts", F.bitwise_not("write_id").alias("earliness"), "value")

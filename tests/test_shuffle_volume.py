@@ -111,3 +111,8 @@ def test_scored_writes_move_in_runs(plans):
 
 def test_value_sketches_hold_no_writes_while_scanning(plans):
     assert "Aggregate" not in plans("approx_percentile_rollup")[0].rpartition("Exchange")[2]
+
+
+def test_live_rates_drop_copies_within_runs(plans):
+    screenings = [plan for plan in plans("stream_rate") if "is_new" in plan]
+    assert screenings and all(runs.RUN in shuffle_keys(plan) for plan in screenings)
