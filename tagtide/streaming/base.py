@@ -93,8 +93,7 @@ def replay(rows: DataFrame, order_by: str, job: StreamJob, waves: int = 3) -> Da
     files = Files(job.spark, job.path)
     resuming = bool(files.glob("waves"))
     if not resuming:
-        numbered = spread(rows).withColumn("wave", _wave_number(rows, order_by, waves))
-        files.write_once("waves", numbered.write.partitionBy("wave").parquet)
+        files.write_once("waves", lambda path: _write_waves(rows, order_by, waves, path))
 
     stream = job.spark.readStream.schema(rows.schema).parquet(f"{job.path}/inbox/*")
     waiting = sorted(int(name.partition("=")[2]) for name in files.glob("waves/wave=*"))
@@ -106,6 +105,14 @@ def replay(rows: DataFrame, order_by: str, job: StreamJob, waves: int = 3) -> Da
     return job.read()
 
 
+def _write_waves(rows: DataFrame, order_by: str, waves: int, path: str) -> None:
+    # One write per wave passes the rows straight through; a partitioned write would sort them all.
+    wave = _wave_number(rows, order_by, waves)
+    for (number,) in rows.select(wave).distinct().collect():
+        spread(rows.where(wave.eqNullSafe(number))).write.parquet(f"{path}/wave={number}")
+    Files(rows.sparkSession, path).touch("_SUCCESS")
+
+
 def _wave_number(rows: DataFrame, order_by: str, waves: int) -> Column:
     is_time = rows.schema[order_by].dataType == TimestampType()
     order = F.unix_micros(order_by) if is_time else F.col(order_by)

@@ -116,3 +116,14 @@ def test_value_sketches_hold_no_writes_while_scanning(plans):
 def test_live_rates_drop_copies_within_runs(plans):
     screenings = [plan for plan in plans("stream_rate") if "is_new" in plan]
     assert screenings and all(runs.RUN in shuffle_keys(plan) for plan in screenings)
+
+
+def test_a_replay_does_not_sort_the_log_into_waves(plans, monkeypatch):
+    partition_by, columns = DataFrameWriter.partitionBy, []
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "partitionBy",
+        lambda writer, *names: columns.extend(names) or partition_by(writer, *names),
+    )
+    plans("stream_threshold_alerts")
+    assert columns and "wave" not in columns
