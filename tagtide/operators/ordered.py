@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import count_up_to
 from tagtide.functions.times import HOUR, Interval, utc_day
+from tagtide.operators.runs import deal
 from tagtide.operators.settle import SERIES
 
 BLOCK_MS = 3 * HOUR
@@ -135,4 +136,4 @@ def with_earlier_max(
 def _in_blocks(rows: DataFrame, block: Column, series: Sequence[str]) -> DataFrame:
     # A key that cannot be null spares the joins an inferred filter, which would set the branches
     # below the shuffle apart.
-    return rows.withColumn("block", F.coalesce(block, F.lit(0))).repartition("block", *series)
+    return deal(rows.withColumn("block", F.coalesce(block, F.lit(0))), "block", *series)

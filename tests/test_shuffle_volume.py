@@ -127,3 +127,8 @@ def test_a_replay_does_not_sort_the_log_into_waves(plans, monkeypatch):
     )
     plans("stream_threshold_alerts")
     assert columns and "wave" not in columns
+
+
+def test_time_blocks_follow_the_size_of_the_input(plans, monkeypatch):
+    monkeypatch.setattr(runs, "input_bytes", lambda rows: 7 * runs.TASK_BYTES)
+    assert re.search(r"hashpartitioning\(block.*, 7\)", plans("time_weighted_mean")[0])
