@@ -132,3 +132,7 @@ def test_a_replay_does_not_sort_the_log_into_waves(plans, monkeypatch):
 def test_time_blocks_follow_the_size_of_the_input(plans, monkeypatch):
     monkeypatch.setattr(runs, "input_bytes", lambda rows: 7 * runs.TASK_BYTES)
     assert re.search(r"hashpartitioning\(block.*, 7\)", plans("time_weighted_mean")[0])
+
+
+def test_resampling_holds_no_writes_while_scanning(plans):
+    assert "Aggregate" not in plans("resample_linear")[0].rpartition("Exchange")[2]
