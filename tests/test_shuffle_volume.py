@@ -136,3 +136,7 @@ def test_time_blocks_follow_the_size_of_the_input(plans, monkeypatch):
 
 def test_resampling_holds_no_writes_while_scanning(plans):
     assert "Aggregate" not in plans("resample_linear")[0].rpartition("Exchange")[2]
+
+
+def test_the_catalog_holds_no_writes_while_scanning(plans):
+    assert "Aggregate" not in plans("series_catalog")[0].rpartition("Exchange")[2]
