@@ -140,3 +140,7 @@ def test_resampling_holds_no_writes_while_scanning(plans):
 
 def test_the_catalog_holds_no_writes_while_scanning(plans):
     assert "Aggregate" not in plans("series_catalog")[0].rpartition("Exchange")[2]
+
+
+def test_combining_series_holds_no_writes_while_scanning(plans):
+    assert "Aggregate" not in plans("aggregate_series")[0].rpartition("Exchange")[2]
