@@ -144,3 +144,8 @@ def test_the_catalog_holds_no_writes_while_scanning(plans):
 
 def test_combining_series_holds_no_writes_while_scanning(plans):
     assert "Aggregate" not in plans("aggregate_series")[0].rpartition("Exchange")[2]
+
+
+def test_reloading_days_holds_no_writes_while_scanning(plans):
+    for load in plans("store_reload_days")[:2]:
+        assert "Aggregate" not in load.rpartition("Exchange")[2]
