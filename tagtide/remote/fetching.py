@@ -67,11 +67,14 @@ class TagSplit:
         return F.coalesce(*[F.when(test, number) for number, test in enumerate(tests)])
 
 
-def ask(requests: DataFrame, fetcher: Fetcher, retry: Retry = Retry()) -> DataFrame:
+def ask(
+    requests: DataFrame, fetcher: Fetcher, retry: Retry = Retry(), order: Sequence[str] = ()
+) -> DataFrame:
     """Put each row's ``request`` to the remote store; add its last ``status`` and ``body``.
 
     Requests are tiny and their answers large, so they are dealt out by number rather than by size,
-    and answers are handed back a few megabytes at a time.
+    and answers are handed back a few megabytes at a time. With ``order``, each task makes a
+    consecutive stretch of them, so that the store finds most of an answer in what it has just read.
     """
 
     def ask_all(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +94,11 @@ def ask(requests: DataFrame, fetcher: Fetcher, retry: Retry = Retry()) -> DataFr
     cores = requests.sparkSession.sparkContext.defaultParallelism
     requests = materialize(requests, "requests")
     n_tasks = max(cores, math.ceil(requests.count() / TASK_REQUESTS))
-    return requests.repartition(n_tasks).mapInArrow(ask_all, schema)
+    if order:
+        dealt = requests.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    else:
+        dealt = requests.repartition(n_tasks)
+    return dealt.mapInArrow(ask_all, schema)
 
 
 def list_metrics(
@@ -218,7 +225,8 @@ def fetch_points(
         asked = F.when(F.isnotnull("share"), narrowed).otherwise(asked)
     request = query_request(F.lit(UNAGGREGATED), asked).alias("request")
 
-    answers = check_query_responses(ask(slices.select(*SLICE, "share", request), fetcher, retry))
+    order = ["metric", *SLICE, "share"]
+    answers = check_query_responses(ask(slices.select(*order, request), fetcher, retry, order))
     failure = F.format_string("slice failed (%s, status %s): %s", "reason", "status", "request")
     elements = F.when(F.isnull("reason"), F.col("elements")).otherwise(F.raise_error(failure))
     entries = response_entries(answers.withColumn("elements", elements), [*SLICE, "share"])

@@ -1,7 +1,7 @@
 """Receivers and a store that need no server, for rehearsing transfers and their failures."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -48,6 +48,8 @@ class FolderStore:
     # A task keeps the index entries and the footers that its requests have needed.
     _entries: dict[str, pa.Table] = field(default_factory=dict, compare=False, repr=False)
     _opened: dict[str, ds.Dataset] = field(default_factory=dict, compare=False, repr=False)
+    # It also keeps its latest slice, which a fetch that is split by tag asks for several times.
+    _latest: dict[tuple, tuple] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def publish(cls, points: DataFrame, path: str) -> "FolderStore":
@@ -79,9 +81,10 @@ class FolderStore:
         asked = json.loads(request)
         answer = []
         for sub_query in asked["queries"]:
-            rows = self._points(sub_query["metric"], asked["start"], asked["end"])
-            if rows.num_rows and sub_query["tags"]:
-                rows = rows.filter(_matches(rows["series_key"], sub_query["tags"]))
+            wanted = sub_query.get("tags") or {}
+            rows, tags = self._slice(sub_query["metric"], asked["start"], asked["end"], *wanted)
+            if tags is not None:
+                rows = rows.filter(_matches(tags, wanted))
             if rows.num_rows:
                 answer.append(_series_objects(sub_query["metric"], rows))
         return 200, f"[{','.join(answer)}]"
@@ -90,6 +93,18 @@ class FolderStore:
     def _root(self) -> str:
         return self.path.replace("s3a://", "s3://")
 
+    def _slice(
+        self, metric: str, start_ms: int, end_ms: int, *names: str
+    ) -> tuple[pa.Table, pa.Table | None]:
+        """The points of a range and, if there are any to filter, their tags of these names."""
+        key = (metric, start_ms, end_ms, names)
+        if not (found := self._latest.get(key)):
+            rows = self._points(metric, start_ms, end_ms).combine_chunks()
+            tags = _tag_columns(rows["series_key"], names) if rows.num_rows and names else None
+            self._latest.clear()
+            found = self._latest[key] = rows, tags
+        return found
+
     def _points(self, metric: str, start_ms: int, end_ms: int) -> pa.Table:
         of_metric, ms = ds.field("metric") == metric, ds.field("ms")
         if metric not in self._entries:
@@ -116,15 +131,19 @@ def _joined(texts: pa.ChunkedArray, separator: str) -> pa.StringScalar:
     return pc.binary_join(as_list, separator)[0]
 
 
-def _matches(keys: pa.ChunkedArray, wanted: Mapping[str, str]) -> pa.ChunkedArray:
-    """Which of the series keys pass every tag filter."""
+def _tag_columns(keys: pa.ChunkedArray, names: Iterable[str]) -> pa.Table:
+    """The named tags of each of the series keys."""
     lines = _joined(keys, "\n").as_buffer()
-    schema = pa.schema(dict.fromkeys(wanted, pa.string()))
-    tags = pj.read_json(
+    schema = pa.schema(dict.fromkeys(names, pa.string()))
+    return pj.read_json(
         pa.BufferReader(lines),
         pj.ReadOptions(use_threads=False, block_size=lines.size + 1),
         pj.ParseOptions(explicit_schema=schema, unexpected_field_behavior="ignore"),
     )
+
+
+def _matches(tags: pa.Table, wanted: Mapping[str, str]) -> pa.ChunkedArray:
+    """Which rows of ``tags`` pass every tag filter."""
     passing = True
     for name, test in wanted.items():
         values = [value for value in tags[name].unique().to_pylist() if _passes(value, test)]

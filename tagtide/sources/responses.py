@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once
-from tagtide.functions.documents import array_elements, as_number, as_text, is_success
+from tagtide.functions.documents import array_elements, as_number, as_text, is_success, parse_whole
 from tagtide.functions.tags import TAGS_TYPE, decoded_tags, series_key
 from tagtide.functions.times import from_epoch, is_epoch
-from tagtide.operators.settle import settle, with_series_key
+from tagtide.operators.settle import settle
 
 # An element of a query response, and an element of the outputs of an expression response.
 SERIES_SCHEMA = f"metric variant, tags {TAGS_TYPE}, dps map<string,variant>"
@@ -18,20 +18,51 @@ OUTPUT_SCHEMA = (
     f" meta array<struct<index int, tags {TAGS_TYPE}>>"
 )
 
+_TYPED_SERIES = f"array<struct<metric string, tags {TAGS_TYPE}, dps map<string,double>>>"
+# Every repetition is possessive, so matching takes one pass and no stack, however long the body.
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,20}+)?+(?:[eE][+-]?+[0-9]{1,3}+)?+"
+
 
 def check_query_responses(responses: DataFrame) -> DataFrame:
-    """Checked responses; ``elements`` holds the parsed body of a successful, complete array."""
-    return _check(responses, array_elements(F.col("body"), SERIES_SCHEMA))
+    """Checked responses; ``elements`` holds the parsed body of a successful, complete array.
+
+    A metric that is no string and a value that is no number are null. Finding those takes a
+    variant for every field, so a body whose text shows that it has none is parsed without them.
+    """
+
+    def typed(series: Column) -> Column:
+        dps = F.transform_values(series["dps"], lambda _, number: as_number(number))
+        metric = as_text(series["metric"])
+        return F.struct(metric.alias("metric"), series["tags"].alias("tags"), dps.alias("dps"))
+
+    body = F.col("body")
+    direct = F.when(_is_well_typed(body), parse_whole(body, _TYPED_SERIES))
+    field_by_field = F.transform(array_elements(body, SERIES_SCHEMA)["fields"], typed)
+    return _check(responses, F.coalesce(direct, field_by_field))
+
+
+def _is_well_typed(body: Column) -> Column:
+    """Whether a body is an array of series as stores write it, each field of its proper type."""
+
+    def listed(item: str) -> str:
+        return f"(?:{item}(?:,{item})*+)?+"
+
+    tags, dps = listed(f"{_TEXT}:{_TEXT}"), listed(f'"-?+[0-9]++":{_NUMBER}')
+    merged = rf'(?:"aggregateTags":\[{listed(_TEXT)}\],)?+'
+    series = rf'\{{"metric":{_TEXT},"tags":\{{{tags}\}},{merged}"dps":\{{{dps}\}}\}}'
+    return body.rlike(rf"\A\[{listed(series)}\]\s*+\z")
 
 
 def check_expression_responses(responses: DataFrame) -> DataFrame:
     """Checked responses; ``elements`` holds the ``outputs`` of a successful, complete object."""
-    return _check(responses, array_elements(F.col("body"), OUTPUT_SCHEMA, inside="outputs"))
+    outputs = array_elements(F.col("body"), OUTPUT_SCHEMA, inside="outputs")
+    return _check(responses, outputs["fields"])
 
 
 def _check(responses: DataFrame, elements: Column) -> DataFrame:
     succeeded = is_success(F.col("status"))
-    parsed = responses.select("*", evaluated_once(elements=F.when(succeeded, elements["fields"])))
+    parsed = responses.select("*", evaluated_once(elements=F.when(succeeded, elements)))
     reason = F.when(~succeeded, "failed_status").when(F.isnull("elements"), "unreadable_body")
     return parsed.withColumn("reason", reason)
 
@@ -42,18 +73,19 @@ def response_entries(parsed: DataFrame, keep: Sequence[str] = ("response_id",))
     Elements without a metric, such as a summary, are skipped, and so are entries whose key is no
     epoch or whose value is no number.
     """
-    names = evaluated_once(
-        metric=as_text(F.col("series.metric")), tags=decoded_tags(F.col("series.tags"))
-    )
+    names = evaluated_once(metric=F.col("series.metric"), tags=decoded_tags(F.col("series.tags")))
     series = (
         parsed.select(*keep, F.explode("elements").alias("series"))
         .select("*", names)
         .where(F.isnotnull("metric"))
+        .select("*", evaluated_once(series_key=series_key()))
     )
-    entries = with_series_key(series).select("*", F.explode("series.dps").alias("epoch", "number"))
-    epoch = F.when(F.col("epoch").rlike(r"\A-?[0-9]{1,13}\z"), F.col("epoch").try_cast("bigint"))
-    point = evaluated_once(ts=from_epoch(epoch), value=as_number(F.col("number")))
-    decoded = entries.select(*keep, "metric", "tags", "series_key", point)
+    entries = series.select("*", F.explode("series.dps").alias("digits", "number"))
+    epoch = F.when(F.col("digits").rlike(r"\A-?[0-9]{1,13}\z"), F.col("digits").try_cast("bigint"))
+    timed = entries.select("*", evaluated_once(epoch=epoch))
+    # Adding zero drops the sign of -0.0, as reading it through a variant does.
+    point = [from_epoch(F.col("epoch")).alias("ts"), (F.col("number") + 0.0).alias("value")]
+    decoded = timed.select(*keep, "metric", "tags", "series_key", *point)
     return decoded.where(F.isnotnull("ts") & F.isnotnull("value"))
 
 

@@ -174,6 +174,17 @@ def test_tasks_are_sized_by_the_number_of_requests(spark):
     assert fetching.ask(requests, lambda request: (200, "")).rdd.getNumPartitions() == 20
 
 
+def test_a_task_asks_for_consecutive_slices(spark):
+    def fetcher(request):
+        dps = {json.loads(request)["start"]: 1}
+        return 200, json.dumps([{"metric": "m", "tags": {}, "dps": dps}])
+
+    metrics = frame(spark, "metric string", [("m",)])
+    wanted = over_range(metrics, TimeRange.of(at(0), at(39 * HOUR)))
+    found = fetch_points(wanted, fetcher, longest_slice="1h").toArrow()
+    assert found["ts"].to_pylist() == [at(hour * HOUR) for hour in range(40)]
+
+
 def test_all_metrics_are_listed_whatever_the_limit(spark, tmp_path):
     names = sorted(["", "größe", *(f"m{n}" for n in range(14))])
     store = FolderStore.publish(points(spark, [(n, {}, 0, 1) for n in names]), f"{tmp_path}/remote")

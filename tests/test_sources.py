@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.jobs import expressions, ingest, querying
 from tagtide.remote.payloads import call_batches
@@ -192,3 +193,36 @@ def test_write_calls_take_datetimes_and_numbers(spark, kind):
     assert tuples(checked, "call_id", "reason") == [(1, None), (2, "bad_timestamp")]
     assert curve(call_points(accepted(checked))) == {0.001: 1.5, 5 - EPOCH: 1e300}
     assert f'"timestamp":{EPOCH}001' in call_batches(accepted(checked)).first().payload
+
+
+def test_well_typed_answers_need_no_variants_and_decode_like_any_other(spark, monkeypatch):
+    def body(metric='"m"', tags='"a":"b"', dps='"1":1', extra=""):
+        return f'[{{"metric":{metric},"tags":{{{tags}}},{extra}"dps":{{{dps}}}}}]'
+
+    def decoded(bodies):
+        rows = [(number, START, 200, text) for number, text in enumerate(bodies)]
+        checked = responses.check_query_responses(frame(spark, "query_responses", rows))
+        entries = responses.response_entries(checked).drop("tags")
+        texts = entries.withColumn("value", F.col("value").cast("string"))
+        return tuples(checked, "response_id", "reason"), tuples(texts)
+
+    typed = [
+        "[]",
+        body(r'"größe"', r'"z":"\"\n\\","a":"😀"', '"1":0.1,"2":-1.5E-20,"3":-0.0,"-4":7'),
+        body(tags='"a":"b","a":"c"', dps='"1":1,"1":2,"12345678901234":3'),
+        body(tags="", extra='"aggregateTags":["host"],'),
+        body(dps=",".join(f'"{n}":{n / 7}' for n in range(20_000))),
+    ]
+    # These faults are made up for the test.
+    others = [
+        *[body(dps=f'"1":{value},"2":2') for value in ('"12"', '"NaN"', "NaN", "true", "01")],
+        body(metric="12"),
+        body(tags='"a":1.50'),
+        body()[:-1],
+        body() + "x",
+    ]
+    assert decoded(typed + others) == decoded([f" {text}" for text in typed + others])
+
+    expected, elements = decoded(typed), responses.array_elements
+    monkeypatch.setattr(responses, "array_elements", lambda _, schema: elements(F.lit(""), schema))
+    assert len(expected[1]) == 20_007 and decoded(typed) == expected

@@ -32,3 +32,20 @@ def test_tag_filters_do_not_parse_series_one_by_one(spark, tmp_path, monkeypatch
     assert [len(answer) for answer in answers] == [20, 21, 1, 0]
     assert list(answers[2][0]["dps"].values()) == [-1e-20]
     assert len(parsed) == 2 * len(tests)
+
+
+def test_the_shares_of_a_slice_are_read_once(spark, tmp_path, monkeypatch):
+    rows = series("m", {0: 1, HOUR: 2}, role="web") + series("m", {0: 3}, role="db", dc="a")
+    store = standins.FolderStore.publish(points(spark, rows), str(tmp_path / "store"))
+    reads, read = [], standins.FolderStore._points
+    monkeypatch.setattr(
+        standins.FolderStore, "_points", lambda *asked: reads.append(asked) or read(*asked)
+    )
+
+    def values(end, **tags):
+        answer = ask(store, "m", 0, end, **tags)
+        return sorted(value for each in answer for value in each["dps"].values())
+
+    assert [values(HOUR, role=role) for role in ("web", "db", "not_key()")] == [[1, 2], [3], []]
+    assert len(reads) == 1
+    assert [values(HOUR, dc="a"), values(0, role="web"), values(0)] == [[3], [1], [1, 3]]
