@@ -25,14 +25,14 @@ def raw_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "points")
 
 
-def all_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_points(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
     """The latest write per series and time."""
-    return settle(raw_writes(spark, data_dir))
+    return settle(raw_writes(spark, data_dir), packed=packed)
 
 
-def finite_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def finite_points(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
     """The latest write per series and time, where its value is finite."""
-    return usable_points(raw_writes(spark, data_dir))
+    return usable_points(raw_writes(spark, data_dir), packed=packed)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def approx_percentile_rollup(
 ) -> DataFrame:
     """Save a sketch of each metric's values per day, and estimate its percentiles from these."""
     out_dir = out_dir or new_folder(spark, "approx-percentile-rollup")
-    daily = sketches.daily_value_sketches(finite_points(spark, data_dir))
+    daily = sketches.daily_value_sketches(finite_points(spark, data_dir, packed=True))
     shares = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
     return sketches.value_percentiles(save(daily, f"{out_dir}/sketches"), shares)
 

@@ -122,7 +122,9 @@ def remote_fetch(
 ) -> DataFrame:
     """Fetch the week of every metric that a remote store lists, in parallel slices."""
     out_dir = out_dir or new_folder(spark, "remote-fetch")
-    remote = remote or FolderStore.publish(finite_points(spark, data_dir), f"{out_dir}/remote")
+    remote = remote or FolderStore.publish(
+        finite_points(spark, data_dir, packed=True), f"{out_dir}/remote"
+    )
     wanted = over_range(list_metrics(spark, remote.suggest), TimeRange.of(start, "now", now))
     sized = with_sizes(wanted, remote.query, split)
     return fetch_points(sized, remote.query, split=split).select(*POINT_COLUMNS)
@@ -146,7 +148,9 @@ def remote_mirror(
     mirror = Mirror(spark, f"{out_dir}/store", start, layout=SHARED_FOLDERS)
     for run_at in (first_run_at, now):
         arrived = raw_writes(spark, data_dir).where(F.col("received_at") < instant(run_at))
-        store = remote or FolderStore.publish(usable_points(arrived), new_folder(spark, "remote"))
+        store = remote or FolderStore.publish(
+            usable_points(arrived, packed=True), new_folder(spark, "remote")
+        )
         mirror.catch_up(store, run_at, split)
     return mirror.read().select(*POINT_COLUMNS, "run_no")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
-from tagtide.functions.tags import TAGS_TYPE, series_key
+from tagtide.functions.tags import TAGS_TYPE, series_key, tags_from_key
 from tagtide.operators.runs import RUN, in_runs
 
 SERIES = ("metric", "series_key")
@@ -73,16 +73,29 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     return latest_in_runs(in_runs(keyed, SERIES), ["ts", *SERIES], ["write_id"])
 
 
-def settle(writes: DataFrame, precedence: Sequence[str] = ("write_id",)) -> DataFrame:
-    """The points that ``writes`` leave behind, whatever their value."""
+def settle(
+    writes: DataFrame, precedence: Sequence[str] = ("write_id",), packed: bool = False
+) -> DataFrame:
+    """The points that ``writes`` leave behind, whatever their value.
+
+    ``packed`` gives the same points, but shuffles and sorts their tags as one text, which halves a
+    row. It suits callers that never look into ``tags``, since these must then be parsed again.
+    """
     check_point_schema(writes)
     columns = dict.fromkeys([*POINT_TYPES, *precedence])
     addressed = writes.select(*columns).where(F.isnotnull("metric") & F.isnotnull("ts"))
-    runs = in_runs(addressed, ["metric", "tags"])
-    points = with_series_key(latest_in_runs(runs, POINT_KEY, precedence))
+    if packed:
+        text = F.when(F.isnotnull("tags"), series_key())
+        runs = in_runs(addressed.withColumn("series_key", text).drop("tags"), SERIES)
+        points = latest_in_runs(runs, ["ts", *SERIES], precedence).withColumns(
+            {"tags": tags_from_key(), "series_key": F.coalesce("series_key", F.lit("{}"))}
+        )
+    else:
+        runs = in_runs(addressed, ["metric", "tags"])
+        points = with_series_key(latest_in_runs(runs, POINT_KEY, precedence))
     return points.select("metric", "tags", "series_key", "ts", "value")
 
 
-def usable_points(writes: DataFrame) -> DataFrame:
+def usable_points(writes: DataFrame, packed: bool = False) -> DataFrame:
     """The settled points with a finite value. A missing value still hides what it overwrote."""
-    return settle(writes).where(is_finite())
+    return settle(writes, packed=packed).where(is_finite())

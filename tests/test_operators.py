@@ -30,6 +30,16 @@ def test_the_last_write_wins_whatever_its_value_and_tag_order(spark):
     assert curve(usable_points(log)) == {0: 2, 2: 1}
 
 
+def test_packed_settling_gives_the_same_points(spark):
+    tag_sets = [{"a": "x", "b": "y"}, {"b": "y", "a": "x"}, {'ö"\n': None}, {"a": "NaN"}, {}, None]
+    log = writes(spark, [("m", tags, 0, n) for n, tags in enumerate(tag_sets)])
+    packed, plain = (
+        tuples(settle(log.union(log), packed=packed).withColumn("tags", F.to_json("tags")))
+        for packed in (True, False)
+    )
+    assert packed == plain and sorted(row[-1] for row in packed) == [1, 2, 3, 4, 5]
+
+
 def test_settling_refuses_other_tables(spark):
     with pytest.raises(ValueError, match="value must be double but is string"):
         settle(writes(spark, []).withColumn("value", F.lit("1")))

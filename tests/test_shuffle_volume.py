@@ -149,3 +149,8 @@ def test_combining_series_holds_no_writes_while_scanning(plans):
 def test_reloading_days_holds_no_writes_while_scanning(plans):
     for load in plans("store_reload_days")[:2]:
         assert "Aggregate" not in load.rpartition("Exchange")[2]
+
+
+def test_value_sketches_sort_no_tag_maps(plans):
+    sorts = [line for line in plans("approx_percentile_rollup")[0].splitlines() if "Sort" in line]
+    assert sorts and all("series_key" in line and "tags" not in line for line in sorts)
