@@ -39,7 +39,8 @@ def downsample_fill(
 
 def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series interpolated onto the quarter hours, but not across gaps of over two hours."""
-    return resample(finite_points(spark, data_dir), "15m", longest_gap="2h").select(*POINT_COLUMNS)
+    points = finite_points(spark, data_dir, packed=True)
+    return resample(points, "15m", longest_gap="2h").select(*POINT_COLUMNS)
 
 
 def collect_series(spark: SparkSession, data_dir: str) -> DataFrame:

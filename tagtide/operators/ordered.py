@@ -50,7 +50,8 @@ def with_previous(points: DataFrame) -> DataFrame:
         F.max_by("value", "ts").alias("last_value"),
     )
     across = Window.partitionBy(*SERIES).orderBy("block")
-    first_of_block = ends.select(
+    # Sparse series have nearly as many blocks as points.
+    first_of_block = deal(ends, *SERIES).select(
         *points.columns,
         F.lag("last_ts").over(across).alias("prev_ts"),
         F.lag("last_value").over(across).alias("prev_value"),

@@ -43,6 +43,14 @@ def plans(spark, log_dir, tmp_path, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def shuffle_sizes(plans, monkeypatch):
+    """Runs a job as if its input filled seven tasks; gives its first write's tasks per shuffle."""
+    monkeypatch.setattr(runs, "input_bytes", lambda rows: 7 * runs.TASK_BYTES)
+    pattern = r"Exchange hashpartitioning\(.*, (\d+)\)"
+    return lambda job: [int(size) for size in re.findall(pattern, plans(job)[0])]
+
+
 def shuffle_keys(*plans: str) -> list[str]:
     """The first key of every shuffle, from the last to the first of each plan."""
     return re.findall(r"Exchange hashpartitioning\((\w+)", "".join(plans))
@@ -154,3 +162,7 @@ def test_reloading_days_holds_no_writes_while_scanning(plans):
 def test_value_sketches_sort_no_tag_maps(plans):
     sorts = [line for line in plans("approx_percentile_rollup")[0].splitlines() if "Sort" in line]
     assert sorts and all("series_key" in line and "tags" not in line for line in sorts)
+
+
+def test_block_summaries_follow_the_size_of_the_input(shuffle_sizes):
+    assert set(shuffle_sizes("resample_linear")) == {7}
