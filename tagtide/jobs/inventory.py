@@ -39,7 +39,8 @@ def metric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save an index of all series, with their span, latest value and usual reporting interval."""
     out_dir = out_dir or new_folder(spark, "series-catalog")
-    return save(catalog.series_index(finite_points(spark, data_dir)), f"{out_dir}/catalog")
+    points = finite_points(spark, data_dir, packed=True)
+    return save(catalog.series_index(points), f"{out_dir}/catalog")
 
 
 def tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

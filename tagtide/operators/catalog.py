@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.times import SECOND, utc_day
-from tagtide.operators.ordered import with_previous
+from tagtide.operators.ordered import step_counts
 from tagtide.operators.settle import SERIES, per_series
 
 # The default number of names that a lookup returns, and the kinds of name that it knows.
@@ -95,18 +95,7 @@ def series_index(points: DataFrame) -> DataFrame:
     in a span of T number at most sqrt(2T), a quarter of a million for a year, so its buffer
     stays small for the densest series.
     """
-    step_ms = F.unix_millis("ts") - F.unix_millis("prev_ts")
-    step_counts = (
-        with_previous(points)
-        .groupBy(*SERIES, step_ms.alias("step_ms"))
-        .agg(
-            F.count("*").alias("n"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("value", "ts").alias("last_value"),
-        )
-    )
-    return step_counts.groupBy(*SERIES).agg(
+    return step_counts(points).groupBy(*SERIES).agg(
         F.sum("n").alias("n_points"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),

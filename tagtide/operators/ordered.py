@@ -64,6 +64,30 @@ def steps(points: DataFrame) -> DataFrame:
     return with_previous(points).where(F.isnotnull("prev_ts"))
 
 
+def step_counts(points: DataFrame) -> DataFrame:
+    """The ``n`` points that come ``step_ms`` after their series' previous one, block by block.
+
+    A row also has their ``first_ts``, ``last_ts`` and ``last_value``. A series' first point has a
+    null step. The rows of a series end up in one task, so grouping by series moves them no further.
+    """
+    in_block = Window.partitionBy(*BLOCK).orderBy("ts")
+    counts = (
+        _in_blocks(points, time_block(), SERIES)
+        .withColumn("step_ms", F.unix_millis("ts") - F.unix_millis(F.lag("ts").over(in_block)))
+        .groupBy(*BLOCK, "step_ms")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max_by("value", "ts").alias("last_value"),
+        )
+    )
+    # Only a block's first point still lacks its step, and all rows before it are of earlier blocks.
+    earlier = earlier_rows(Window.partitionBy(*SERIES).orderBy("block", "step_ms"))
+    from_earlier = F.unix_millis("first_ts") - F.unix_millis(F.max("last_ts").over(earlier))
+    return deal(counts, *SERIES).withColumn("step_ms", F.coalesce("step_ms", from_earlier))
+
+
 def with_block_context(
     rows: DataFrame,
     summary: Mapping[str, Column],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import TimeRange
 from tagtide.operators import ordered
 from tagtide.operators.aggregate import aggregate, aggregate_series
-from tagtide.operators.catalog import suggest
+from tagtide.operators.catalog import series_index, suggest
 from tagtide.operators.components import component_roots
 from tagtide.operators.downsample import downsample, fill_buckets
 from tagtide.operators.interpolate import resample, sum_interpolated
@@ -198,3 +198,15 @@ def test_suggestions_are_literal_ordered_and_limited(spark):
     for arguments in ({"limit": 0}, {"kind": "hosts"}):
         with pytest.raises(ValueError):
             suggest(log, **arguments)
+
+
+def test_median_steps_reach_across_blocks(spark, scattered):
+    rng = random.Random(1)
+    gaps = [1, 1, 60, HOUR, 3 * HOUR, 2 * DAY]
+    times = {f"m{n:02}": (np.cumsum(rng.choices(gaps, k=n)) - DAY).tolist() for n in range(1, 30)}
+    rows = [(metric, {}, time, -time) for metric, each in times.items() for time in each]
+    expected = [
+        (metric, len(ts), ts[0], ts[-1], -ts[-1], np.median(np.diff(ts)) if ts[1:] else None)
+        for metric, ts in times.items()
+    ]
+    assert tuples(series_index(points(spark, rows)).drop("series_key")) == expected

@@ -166,3 +166,7 @@ def test_value_sketches_sort_no_tag_maps(plans):
 
 def test_block_summaries_follow_the_size_of_the_input(shuffle_sizes):
     assert set(shuffle_sizes("resample_linear")) == {7}
+
+
+def test_the_catalog_takes_three_shuffles_that_follow_the_input(shuffle_sizes):
+    assert shuffle_sizes("series_catalog") == [7] * 3
