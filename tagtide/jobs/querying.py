@@ -105,7 +105,8 @@ def aggregate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, range, mean and deviation across the series of each metric, at every time."""
     names = ("sum", "min", "max", "avg", "dev")
     columns = {"n": "count"} | {f"{name}_value": name for name in names}
-    combined = aggregate.aggregate_series(all_points(spark, data_dir), columns)
+    points = all_points(spark, data_dir, packed=True)
+    combined = aggregate.aggregate_series(points, columns, scattered=True)
     return combined.select("metric", "ts", *columns)
 
 

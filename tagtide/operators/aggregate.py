@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import is_finite
 from tagtide.functions.tags import has_tags, tag, tag_map
 from tagtide.operators.percentiles import with_gathered_percentiles, with_percentiles
+from tagtide.operators.runs import deal
 from tagtide.operators.settle import with_series_key
 
 _PLAIN = {
@@ -88,14 +89,21 @@ def aggregate_series(
     aggregators: Aggregators = "sum",
     by: Sequence[str] = (),
     keys: Sequence[str] = ("metric",),
+    scattered: bool = False,
 ) -> DataFrame:
     """Combine series at exactly equal times, per ``keys`` columns and values of the ``by`` tags.
 
     The result carries only the ``by`` tags. Series that lack one of them are left out.
+
+    ``scattered`` says that many times belong to few series, as raw times do. There are then about
+    as many groups as points, so they are spread over tasks by the size of the input instead of
+    being combined before the shuffle. A task receives at most one point per series for each time.
     """
     columns = {key: f"_tag{i}" for i, key in enumerate(by)}
     tagged = points.where(has_tags(by)).withColumns({columns[key]: tag(key) for key in by})
-    combined = aggregate(tagged, [*keys, *columns.values(), "ts"], aggregators, "series_key")
+    group = [*keys, *columns.values(), "ts"]
+    rows = deal(tagged, *group) if scattered else tagged
+    combined = aggregate(rows, group, aggregators, "series_key")
     tags = tag_map({key: F.col(column) for key, column in columns.items()})
     return with_series_key(combined.withColumn("tags", tags)).drop(*columns.values())
 

@@ -170,3 +170,7 @@ def test_block_summaries_follow_the_size_of_the_input(shuffle_sizes):
 
 def test_the_catalog_takes_three_shuffles_that_follow_the_input(shuffle_sizes):
     assert shuffle_sizes("series_catalog") == [7] * 3
+
+
+def test_raw_times_are_combined_in_tasks_that_follow_the_input(shuffle_sizes):
+    assert shuffle_sizes("aggregate_series") == [7] * 2
