@@ -77,8 +77,8 @@ def store_reload_days(
     writes = raw_writes(spark, data_dir)
     nightly = writes.where(F.col("received_at") < instant(first_load_at))
     recent = writes.where(F.col("ts") >= floor_time(instant(reload_from), "1d"))
-    store.replace_days(settle(nightly), label="first-load")
-    store.replace_days(settle(recent), load_no=2)
+    store.replace_days(settle(nightly, packed=True), label="first-load")
+    store.replace_days(settle(recent, packed=True), load_no=2)
     return (
         store.read()
         .groupBy("metric", utc_day().alias("day"), "load_no")

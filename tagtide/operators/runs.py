@@ -6,9 +6,10 @@ Runs keep neighbours together, while the busiest series still spreads over many
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import sorted_entries
@@ -20,6 +21,9 @@ RUN_MS = 6 * HOUR
 
 # Bytes of input files per task. Points take some 25 times as much in memory as in Parquet.
 TASK_BYTES, MOST_TASK_BYTES = 4 * 2**20, 32 * 2**20
+# Compressed shuffle bytes per task that sorts points for a file: just under a million of them.
+SORTED_BYTES = 16 * 2**20
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
 _UNBUFFERED_TASKS = 200
 _MASK_WORDS = 2**20
@@ -30,13 +34,44 @@ def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Spark sizes tasks by compressed bytes, which is too coarse for points unless they are few.
     """
+    return rows.repartition(*_task_count(rows), *keys)
+
+
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`deal` for rows about to be written, but a huge key is split over many tasks.
+
+    Spark splits the small keys of its partition with it, so more partitions give fewer files.
+    """
+    return rows.hint("rebalance", *_task_count(rows), *keys)
+
+
+@contextmanager
+def small_sorts(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark aims at no more than :data:`SORTED_BYTES` when it merges or splits tasks."""
+    given = spark.conf.get(_ADVISORY_SIZE, None)
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if given and as_bytes(given) <= SORTED_BYTES:
+        yield
+        return
+    spark.conf.set(_ADVISORY_SIZE, SORTED_BYTES)
+    try:
+        yield
+    finally:
+        if given:
+            spark.conf.set(_ADVISORY_SIZE, given)
+        else:
+            spark.conf.unset(_ADVISORY_SIZE)
+
+
+def _task_count(rows: DataFrame) -> list[int]:
+    """The number of tasks as an optional argument; few rows leave it to Spark."""
     spark, size = rows.sparkSession, input_bytes(rows)
     wanted = math.ceil(size / TASK_BYTES)
     if wanted <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(*keys)
+        return []
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = min(max(wanted, usual), _UNBUFFERED_TASKS)
-    return rows.repartition(max(n_tasks, math.ceil(size / MOST_TASK_BYTES)), *keys)
+    return [max(n_tasks, math.ceil(size / MOST_TASK_BYTES))]
 
 
 def run_number(series: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.catalog import SUGGESTION_LIMIT
-from tagtide.operators.runs import RUN_MS
+from tagtide.operators.runs import RUN_MS, rebalance, small_sorts
 from tagtide.remote.sending import Attempt, Retry
 from tagtide.runtime import save
 
@@ -56,10 +56,11 @@ class FolderStore:
         """Write ``points`` with an index of the times that each file holds of each metric."""
         rows = points.select("metric", "series_key", F.unix_millis("ts").alias("ms"), "value")
         rows = rows.withColumn("span", F.floor(F.col("ms") / RUN_MS))
-        ordered = rows.hint("rebalance", "metric", "span").sortWithinPartitions("metric", "ms")
+        ordered = rebalance(rows, "metric", "span").sortWithinPartitions("metric", "ms")
         texts = ordered.withColumn("value", F.col("value").cast("string"))
         sizes = {"maxRecordsPerFile": _FILE_ROWS, "parquet.block.row.count.limit": _GROUP_ROWS}
-        texts.write.options(**sizes).parquet(f"{path}/points")
+        with small_sorts(points.sparkSession):
+            texts.write.options(**sizes).parquet(f"{path}/points")
 
         saved = points.sparkSession.read.schema(texts.schema).parquet(f"{path}/points")
         spans = saved.groupBy("metric", "span", F.col("_metadata.file_name").alias("file")).agg(

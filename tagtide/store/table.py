@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.operators.joins import Lookup, salt_of
-from tagtide.operators.runs import RUN, deal, in_runs
+from tagtide.operators.runs import RUN, deal, in_runs, rebalance, small_sorts
 from tagtide.operators.settle import keep_latest, latest_in_runs
 from tagtide.runtime import Files, materialize
 
@@ -228,7 +228,7 @@ class Table:
     def _balanced(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, a rebalance splits a huge partition over many tasks.
         rows = rows.select(self._fields.names)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rebalance(rows, *self.partition_by) if self.partition_by else rows
 
     def _commit(
         self, rows: DataFrame, mode: str, label: str | None, emptying: Collection[str] = ()
@@ -245,7 +245,9 @@ class Table:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
         typed = typed.withColumns(self.derived)
         writer = typed.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        writer.parquet(f"{self._files.root}/{commit.folder}", mode="append" if emptying else None)
+        path = f"{self._files.root}/{commit.folder}"
+        with small_sorts(rows.sparkSession):
+            writer.parquet(path, mode="append" if emptying else None)
         return commit
 
     def _partition_name(self) -> Column:

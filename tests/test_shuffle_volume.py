@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.jobs.registry import all_jobs
 from tagtide.operators import runs
 from tagtide.operators.settle import settle
+from tagtide.store.points import PointStore
 from tests.rows import DAY, HOUR, at, frame, series, writes
 
 
@@ -174,3 +175,36 @@ def test_the_catalog_takes_three_shuffles_that_follow_the_input(shuffle_sizes):
 
 def test_raw_times_are_combined_in_tasks_that_follow_the_input(shuffle_sizes):
     assert shuffle_sizes("aggregate_series") == [7] * 2
+
+
+def test_reloaded_days_are_written_by_tasks_that_follow_the_input(shuffle_sizes):
+    assert shuffle_sizes("store_reload_days") == [7] * 2
+
+
+def test_a_busy_day_is_sorted_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "SORTED_BYTES", 2**16, raising=False)
+    busy = spark.range(40_000, numPartitions=8).selectExpr(
+        "'m' AS metric",
+        "cast(map() AS map<string,string>) AS tags",
+        "'{}' AS series_key",
+        "timestamp_millis(id) AS ts",
+        "double(id) AS value",
+    )
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.replace_days(busy)
+    assert store.files_per_day().first().n_files >= 4
+    assert store.read().count() == 40_000
+
+
+@pytest.mark.parametrize("given, during", [(None, "16777216"), ("1g", "16777216"), ("8m", "8m")])
+def test_small_sorts_leave_the_session_as_it_was(spark, given, during):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if given:
+        spark.conf.set(setting, given)
+    try:
+        with pytest.raises(OSError), runs.small_sorts(spark):
+            assert spark.conf.get(setting) == during
+            raise OSError
+        assert spark.conf.get(setting, None) == given
+    finally:
+        spark.conf.unset(setting)
